@@ -75,8 +75,11 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
 
 def scientific(value: Column | str, decimals: int = 6) -> Column:
     """A finite value written like ``1.234568e+04`` in any locale, else null."""
-    # format_string rounds the shortest decimal text half up; format_number rounds the exact value, as C does.
-    text = F.call_function("format_number", finite(value), F.lit(f"0.{'0' * decimals}E00"))
+    # format_string works from the shortest decimal text; format_number uses the exact value, as C does.
+    # It settles the ties of whole numbers correctly only if they are integers.
+    number, pattern = finite(value), F.lit(f"0.{'0' * decimals}E00")
+    whole = F.when((number % 1 == 0) & (number != 0), number.try_cast("bigint"))
+    text = F.coalesce(*[F.call_function("format_number", form, pattern) for form in (whole, number)])
     return F.replace(F.replace(text, F.lit("E-"), F.lit("e-")), F.lit("E"), F.lit("e+"))
 
 
@@ -88,6 +91,6 @@ def parse_double(text: Column | str) -> Column:
 
 def parse_whole(text: Column | str, integer_type: str) -> Column:
     """Text like ``123`` or ``123.0`` as an integer; null if it has a fraction or does not fit."""
-    text = as_column(text)
-    exact = F.when(F.abs(parse_double(text)) < 1e19, text.try_cast("decimal(38,18)"))
+    approximate = parse_double(text)
+    exact = F.when((F.abs(approximate) < 1e19) & (approximate % 1 == 0), as_column(text).try_cast("decimal(38,18)"))
     return F.when(exact % 1 == 0, exact.try_cast(integer_type))

@@ -1,9 +1,9 @@
 """Maximum-likelihood fit of the Yeo-Johnson exponent in two passes over the data.
 
 In terms of ``u = sign(v) * ln(1 + |v|)`` the transform is a smooth exponential for every exponent. Spark
-therefore condenses each group to the count, mean and deviation of ``u`` in a few thousand narrow cells. Two
-points per cell reproduce those moments, and with them the likelihood to about ten digits, so the search for
-the exponent never goes back to the rows.
+therefore condenses each group to the count and first three moments of ``u`` in a few thousand narrow cells.
+Two weighted points per cell reproduce those moments, and with them the likelihood to about ten digits, so the
+search for the exponent never goes back to the rows.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from hemifit.operators.joins import attach
 from hemifit.session import ship_package
 
 CELLS = 4096
+# Below this variance, in squared cell widths, the skew of a cell is lost in the last digits of its sums.
+MIN_SKEWED_VARIANCE = 1e-10
 EXPONENT_TOLERANCE = 1e-8
 GRID_POINTS = 9
 MAX_GRIDS = 200
@@ -35,33 +37,46 @@ def fit_power(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     ship_package(values.sparkSession)
     logs = values.withColumn("u", F.signum("value") * F.log1p(F.abs("value")))
     ranges = logs.groupBy(*keys).agg(F.min("u").alias("low"), F.max("u").alias("high"))
-    cell = F.floor(fraction_between(F.col("u"), F.col("low"), F.col("high")) * CELLS)
+    place, offset = fraction_between(F.col("u"), F.col("low"), F.col("high")) * CELLS, F.col("offset")
     cells = (
         attach(logs, ranges, keys)
-        .groupBy(*keys, cell.alias("cell"), (F.col("u") < 0).alias("negative"))
+        .withColumns({"cell": F.rint(place), "offset": place - F.rint(place)})
+        .groupBy(*ranges.columns, "cell", (F.col("u") < 0).alias("negative"))
         .agg(
             F.count("*").alias("n"),
-            F.avg("u").alias("mean"),
-            F.stddev_pop("u").alias("deviation"),
+            F.avg(offset).alias("first"),
+            F.avg(offset * offset).alias("second"),
+            F.avg(offset * offset * offset).alias("third"),
             F.min("value").alias("lowest"),
         )
     )
 
     def fit_group(group: pa.Table) -> pa.Table:
-        fitted = {name: [number] for name, number in _fit_cells(group.sort_by("mean")).items()}
+        fitted = {name: [number] for name, number in _fit_cells(group.sort_by("lowest")).items()}
         return pa.table({**{key: group[key][:1] for key in keys}, **fitted})
 
     schema = StructType([*values.select(*keys).schema, *StructType.fromDDL(FIT_SCHEMA)])
     return cells.groupBy(*keys).applyInArrow(fit_group, schema)
 
 
+def _quadrature(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The two Gauss points of every cell, and their weights, which add up to 1."""
+    n, low, high, cell, first, second, third = (
+        cells[name].to_numpy() for name in ("n", "low", "high", "cell", "first", "second", "third")
+    )
+    variance = np.maximum(second - first**2, 0)
+    asymmetry = third - 3 * first * second + 2 * first**3
+    skew = np.divide(asymmetry, variance**1.5, out=np.zeros_like(variance), where=variance > MIN_SKEWED_VARIANCE)
+    scores = skew / 2 + np.outer([-1, 1], np.hypot(1, skew / 2))
+    places = cell + first + np.sqrt(variance) * scores
+    return (low + (high - low) * places / CELLS).ravel(), (n / n.sum() / (1 + scores**2)).ravel()
+
+
 def _fit_cells(cells: pa.Table) -> dict[str, float]:
-    counts, means, deviations = (cells[name].to_numpy() for name in ("n", "mean", "deviation"))
-    n = int(counts.sum())
-    if len(counts) == 1:
+    n = sum(cells["n"].to_pylist())
+    if len(cells) == 1:
         return {"n": n, "center": cells["lowest"][0].as_py(), "spread": 1.0, "lam": 1.0}
-    logs = np.concatenate([means - deviations, means + deviations])
-    weights = np.tile(counts, 2) / (2 * n)
+    logs, weights = _quadrature(cells)
     mean_log = weights @ logs
 
     def mean_log_likelihood(lam: float) -> float:

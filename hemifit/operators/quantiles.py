@@ -61,8 +61,9 @@ def exact_quantiles(
     ranks |= {f"{name}_above": F.ceil(position) for name, position in positions.items()}
 
     def interpolated(name: str) -> Column:
-        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-        return (below + (above - below) * (positions[name] % 1)).alias(name)
+        below, above, fraction = F.col(f"{name}_below"), F.col(f"{name}_above"), positions[name] % 1
+        from_below, from_above = below + (above - below) * fraction, above - (above - below) * (1 - fraction)
+        return F.when(fraction < 0.5, from_below).otherwise(from_above).alias(name)
 
     neighbours = values_at_ranks(values, keys, _logarithmic_cell(F.col("value")), ranks)
     return neighbours.select(*keys, "n", *map(interpolated, probabilities))

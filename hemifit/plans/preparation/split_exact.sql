@@ -1,0 +1,8 @@
+-- Measurements cut 70/10/20 in the order of their digests.
+WITH ordered AS (
+    SELECT row_id, row_number() OVER (ORDER BY md5(row_id || '|42')) - 1 AS pos, count(*) OVER () AS n FROM samples
+)
+SELECT row_id,
+       CASE WHEN pos < n * 7 // 10 THEN 'train'
+            WHEN pos < n * 7 // 10 + (n - n * 7 // 10) // 3 THEN 'val' ELSE 'test' END AS split
+FROM ordered

@@ -47,7 +47,7 @@ def write_results(results: DataFrame, path: str) -> str:
     """
     study = ["feature_set", "study_name"]
     indexed = with_position(results, study, ["trial_number"], name="line_index")
-    verbatim = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    verbatim = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
     numbered_line = F.struct("line_index", F.to_csv(F.struct(*FIELDS), verbatim).alias("line"))
     parts = indexed.groupBy(*study, F.expr(f"line_index div {LINES_PER_FILE}").alias("part")).agg(
         F.sort_array(F.collect_list(numbered_line))["line"].alias("lines")
