@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60e6
-DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-INFINITY_TEXT = r"(?i)^\s*[+-]?inf(inity)?\s*$"
+# A plain cast would also accept NaN and Java's forms such as 1d and 0x1p3.
+NUMBER_TEXT = r"(?i)^\s*[+-]?((\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|inf(inity)?)\s*$"
+WHOLE_TEXT = r"^\s*([+-]?\d+)(\.0*)?\s*$"
 
 
 def as_column(value: Column | str) -> Column:
@@ -47,6 +48,11 @@ def all_finite(values: Column | str) -> Column:
     return no_null_or_lowest & F.coalesce(F.array_max(values) < math.inf, F.lit(True))
 
 
+def exact_mean(value: Column | str) -> Column:
+    """An aggregate: the mean, which unlike ``avg`` cannot miss a constant in its last digit."""
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
+
+
 def indices(length: Column | int) -> Column:
     """The array 0, 1, ..., length - 1, which is empty unless the length is positive."""
     last = (F.lit(length) - 1).cast("int")
@@ -85,12 +91,11 @@ def scientific(value: Column | str, decimals: int = 6) -> Column:
 
 def parse_double(text: Column | str) -> Column:
     """Text read as a decimal number or ``inf``, ignoring spaces around it; anything else is null."""
-    text = as_column(text)
-    return F.when(text.rlike(DECIMAL_NUMBER) | text.rlike(INFINITY_TEXT), text.try_cast("double"))
+    return F.when(as_column(text).rlike(NUMBER_TEXT), as_column(text).try_cast("double"))
 
 
 def parse_whole(text: Column | str, integer_type: str) -> Column:
-    """Text like ``123`` or ``123.0`` as an integer; null if it has a fraction or does not fit."""
-    approximate = parse_double(text)
-    exact = F.when((F.abs(approximate) < 1e19) & (approximate % 1 == 0), as_column(text).try_cast("decimal(38,18)"))
-    return F.when(exact % 1 == 0, exact.try_cast(integer_type))
+    """Text like ``123``, ``123.0`` or ``1e3`` as an integer; null if it has a fraction or does not fit."""
+    digits = F.regexp_extract(text, WHOLE_TEXT, 1).try_cast(integer_type)
+    number = parse_double(text)
+    return F.coalesce(digits, F.when((number % 1 == 0) & (F.abs(number) < 2.0**63), number.try_cast(integer_type)))

@@ -42,8 +42,7 @@ def scale(value: Column, scaler: Column) -> Column:
 def unscale(scaled: Column, scaler: Column) -> Column:
     """The original-unit value that the scaler maps to ``scaled``; null if there is none."""
     shaped = scaled * scaler["spread"] + scaler["center"]
-    original = finite(inverse_yeo_johnson(shaped, scaler["lam"]))
-    return F.when(scaler["lam"].isNull(), shaped).otherwise(original)
+    return F.when(scaler["lam"].isNull(), shaped).otherwise(inverse_yeo_johnson(shaped, scaler["lam"]))
 
 
 def power_of_logs(signed_logs: np.ndarray, lam: float) -> np.ndarray:

@@ -116,4 +116,4 @@ def _whole_data_sums(
         sums = sum_pieces(pieces, n_partitions, sum(weights.nbytes for weights in weight_sets))
     finally:
         shared.destroy()
-    return {index: vectors["sums"] for index, vectors in sums.items()}
+    return {index: np.asarray(vectors["sums"]) for index, vectors in sums.items()}

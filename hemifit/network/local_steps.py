@@ -108,7 +108,7 @@ class Assignment:
     def carry_out(self, shard: Shard) -> Iterator[tuple[str, np.ndarray]]:
         """Metric sums named ``<split>/<epoch>``, then the new state weighted by the shard's ``share``."""
         if len(shard.val) and not self.alone:
-            sums = _validate(self.recipe, self.start[0].value, shard.val)
+            sums = _validate(self.recipe, np.asarray(self.start[0].value), shard.val)
             yield f"val/{self.epochs.start - 1}", np.array(sums)
         if not len(shard.train):
             return
@@ -130,7 +130,7 @@ class Assignment:
     def _starting_state(self) -> State:
         if self.start is None:
             return State.starting_at(layers.initial_weights(self.recipe.architecture, self.recipe.seed))
-        return State(*(vector.value.copy() for vector in self.start))
+        return State(*(np.array(vector.value) for vector in self.start))
 
 
 @np.errstate(all="ignore")

@@ -1,8 +1,8 @@
 """Adding up the vectors that many tasks produce, such as gradients or locally trained weights.
 
-Vectors are cut into pieces and added in a tree of shuffles, so no task holds more than ``FAN_IN`` pieces and
-the application receives little more than the sums. Pieces are added in the order of their sources, which
-makes the result independent of the order in which tasks finish.
+Vectors are cut into pieces and added in a tree of shuffles, so no task holds more than ``FAN_IN`` pieces.
+Pieces are added in the order of their sources, which makes the result independent of the order in which tasks
+finish. Small sums are fetched; large ones stay in the shared folder, where later tasks read them.
 """
 
 from __future__ import annotations
@@ -10,22 +10,28 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-VALUES_PER_PIECE = 2**18
+from hemifit.sources.filesystem import arrow_location
+from hemifit.sources.workspace import LeasedFolder
+
+VALUES_PER_PIECE = 2**17
 FAN_IN = 64
 BATCH_BYTES = 2**22
-MAX_UNREDUCED_BYTES = 2**26
+MAX_FETCHED_BYTES = 2**25
 
 _ARROW_SCHEMA = pa.schema(
     {
         "owner": pa.int32(),
         "name": pa.string(),
+        "length": pa.int64(),
         "start": pa.int64(),
         "source": pa.int64(),
         "dtype": pa.string(),
@@ -33,17 +39,45 @@ _ARROW_SCHEMA = pa.schema(
     }
 )
 PIECE_SCHEMA = from_arrow_schema(_ARROW_SCHEMA)
+# Pieces are large and do not compress, so they are written as they are, a few to a row group.
+_WRITE_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": BATCH_BYTES,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
+
+@dataclass(frozen=True)
+class StoredVector:
+    """A sum that lies in the shared folder. It is tiny to pass around; ``np.asarray`` reads it."""
+
+    folder: LeasedFolder
+    owner: int
+    name: str
+    divisor: float = 1.0
+
+    def __truediv__(self, divisor: float) -> StoredVector:
+        return replace(self, divisor=self.divisor * divisor)
+
+    def __array__(self, dtype: np.dtype | None = None, copy: bool | None = None) -> np.ndarray:
+        pieces = _read(self.folder, [("owner", "=", self.owner), ("name", "=", self.name)])
+        vector = _assemble(pieces)[self.owner][self.name]
+        vector /= self.divisor
+        return vector.astype(dtype or vector.dtype, copy=False)
 
-NamedVectors = Iterable[tuple[str, np.ndarray]]
 
+Vector = np.ndarray | StoredVector
 
-def to_pieces(owner: int, source: int, vectors: NamedVectors) -> Iterator[pa.RecordBatch]:
-    """Rows of :data:`PIECE_SCHEMA` for what one source, numbered from 0, contributes to an owner's sums."""
+
+def to_pieces(owner: int, source: int, vectors: Iterable[tuple[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Rows of :data:`PIECE_SCHEMA` for the named vectors that one source, numbered from 0, gives an owner."""
     pending, size = [], 0
     for name, vector in vectors:
         for start in range(0, len(vector), VALUES_PER_PIECE):
             values = vector[start : start + VALUES_PER_PIECE].tobytes()
-            row = (owner, name, start, source, vector.dtype.str, values)
+            row = (owner, name, len(vector), start, source, vector.dtype.str, values)
             pending.append(dict(zip(_ARROW_SCHEMA.names, row, strict=True)))
             size += len(values)
             if size >= BATCH_BYTES:
@@ -53,27 +87,42 @@ def to_pieces(owner: int, source: int, vectors: NamedVectors) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_pylist(pending, _ARROW_SCHEMA)
 
 
-def sum_pieces(pieces: DataFrame, n_sources: int, bytes_per_source: int) -> dict[int, dict[str, np.ndarray]]:
+def sum_pieces(pieces: DataFrame, n_sources: int, bytes_per_source: int) -> dict[int, dict[str, Vector]]:
     """Run the job and return each owner's summed vectors by name."""
-    while n_sources > FAN_IN or (n_sources > 1 and n_sources * bytes_per_source > MAX_UNREDUCED_BYTES):
+    while n_sources > FAN_IN or (n_sources > 1 and n_sources * bytes_per_source > MAX_FETCHED_BYTES):
         siblings = pieces.withColumn("parent", F.expr(f"source div {FAN_IN}"))
         pieces = siblings.groupBy("owner", "name", "start", "parent").applyInArrow(_merge, PIECE_SCHEMA)
         n_sources = math.ceil(n_sources / FAN_IN)
+    if bytes_per_source <= MAX_FETCHED_BYTES:
+        return _assemble(pieces.toArrow())
+
+    folder = LeasedFolder(pieces.sparkSession)
+    pieces.write.options(**_WRITE_OPTIONS).parquet(folder.path)
+    sums = _assemble(_read(folder, [("length", "<=", VALUES_PER_PIECE)]))
+    for label in _read(folder, [("start", "=", VALUES_PER_PIECE)], ["owner", "name"]).to_pylist():
+        sums[label["owner"]][label["name"]] = StoredVector(folder, **label)
+    return sums
+
+
+def _read(folder: LeasedFolder, filters: list[tuple], columns: list[str] | None = None) -> pa.Table:
+    system, path = arrow_location(folder.path)
+    return pq.read_table(path, filesystem=system, filters=filters, columns=columns, partitioning=None)
+
 
-    parts = defaultdict(list)
-    for (owner, name, _), total in sorted(_totals(pieces.toArrow()).items()):
+def _assemble(pieces: pa.Table) -> dict[int, dict[str, Vector]]:
+    parts, sums = defaultdict(list), defaultdict(dict)
+    for (owner, name, _), total in sorted(_totals(pieces).items()):
         parts[owner, name].append(total)
-    sums = defaultdict(dict)
     for (owner, name), totals in parts.items():
         sums[owner][name] = np.concatenate(totals)
     return sums
 
 
 def _totals(pieces: pa.Table) -> dict[tuple[int, str, int], np.ndarray]:
-    labels, totals = pieces.drop_columns("values").to_pylist(), {}
-    for row, label in sorted(enumerate(labels), key=lambda numbered: numbered[1]["source"]):
+    labels, contents, totals = pieces.drop_columns("values").to_pylist(), list(pieces["values"]), {}
+    for label, content in sorted(zip(labels, contents, strict=True), key=lambda piece: piece[0]["source"]):
         place = (label["owner"], label["name"], label["start"])
-        values = np.frombuffer(pieces["values"][row].as_buffer(), label["dtype"])
+        values = np.frombuffer(content.as_buffer(), label["dtype"])
         totals[place] = totals[place] + values if place in totals else values
     return totals
 

@@ -71,7 +71,8 @@ def density_curves(
     )
     curve = shapes.columns
     cells = _cell_moments(attach(values, shapes.where("low < high AND bandwidth > 0"), keys), curve, terms)
-    sums = fill_series(_kernel_sums(cells, curve, points, terms), curve, "point", "mass", points)
+    # Cells are far fewer than rows, and once a curve's cells are together nothing has to be shuffled again.
+    sums = fill_series(_kernel_sums(cells.repartition(*curve), curve, points, terms), curve, "point", "mass", points)
     return sums.select(
         *curve,
         "point",

@@ -11,7 +11,8 @@ from hemifit.functions.numeric import indices
 from hemifit.sources.workspace import materialize, stored_bytes
 
 BROADCAST_BYTES = 8 * 2**20
-ROWS_PER_SALT = 1_000_000
+ROWS_PER_SALT = 50_000
+SALTS_PER_PARTITION = 4
 # A key that is not among this many largest holds too small a share of the rows to be worth salting.
 MAX_HOT_KEYS = 10_000
 
@@ -34,16 +35,20 @@ def repeat_for_each(rows: DataFrame, variants: DataFrame, row_id: str) -> DataFr
     Rows meet variants in buckets of their unique id. That keeps the work an evenly spread equi-join even if
     the variants should outgrow a broadcast.
     """
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _shuffle_partitions(rows)
     bucketed = rows.withColumn("_bucket", F.pmod(F.hash(row_id), F.lit(buckets)))
     everywhere = variants.withColumn("_bucket", F.explode(indices(buckets)))
     return attach(bucketed, everywhere, ["_bucket"]).drop("_bucket")
 
 
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts"))
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     hot = F.broadcast(materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)))
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(SALTS_PER_PARTITION * _shuffle_partitions(rows))).cast("int")
     # Salting by input partition also parts identical rows, and a retried task salts as it did before.
     salted_rows = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
     copied_facts = facts.join(hot, keys, "left").withColumn("_salt", F.explode(indices(salts)))

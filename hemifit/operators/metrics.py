@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemifit.functions.losses import loss_named
-from hemifit.functions.numeric import is_finite
+from hemifit.functions.numeric import exact_mean, is_finite
+from hemifit.operators.joins import attach
 from hemifit.operators.reshape import one_row_each
+from hemifit.sources.workspace import materialize
 
 # A prediction counts as accurate if it is closer to the truth than this, in scaled units.
 ACCURACY_MARGIN = 0.1
@@ -81,9 +83,8 @@ def _mean_unless_undefined(value: Column | str) -> Column:
     return F.when(F.count(value) == F.count("*"), F.avg(value))
 
 
-def per_batch(batched_pairs: DataFrame, keys: Sequence[str], loss: str = "smooth_l1") -> DataFrame:
-    """The loss and errors of every ``batch`` of finite pairs."""
-    return batched_pairs.groupBy(*keys, "batch").agg(
+def _batch_aggregates(loss: str) -> list[Column]:
+    return [
         F.count("*").alias("n"),
         hits().alias("hits"),
         F.avg(loss_named(loss).of_column(residual())).alias("loss"),
@@ -91,32 +92,38 @@ def per_batch(batched_pairs: DataFrame, keys: Sequence[str], loss: str = "smooth
         mse().alias("mse"),
         smape().alias("smape"),
         nmae().alias("nmae"),
-    )
+    ]
+
+
+def per_batch(batched_pairs: DataFrame, keys: Sequence[str], loss: str = "smooth_l1") -> DataFrame:
+    """The loss and errors of every ``batch`` of finite pairs."""
+    return batched_pairs.groupBy(*keys, "batch").agg(*_batch_aggregates(loss))
 
 
 def per_epoch(batched_pairs: DataFrame, keys: Sequence[str], loss: str = "smooth_l1") -> DataFrame:
-    """The six metrics that training records.
+    """The six metrics that training records, from a single pass over the pairs.
 
     Four are plain means over the batches, in which a short batch weighs as much as a full one. Accuracy and
     R2 are pooled over the rows.
     """
-    epochs = (
-        per_batch(batched_pairs, keys, loss)
-        .groupBy(*keys)
-        .agg(
-            F.sum("n").alias("n"),
-            F.count("*").alias("n_batches"),
-            *[_mean_unless_undefined(name).alias(name) for name in BATCH_MEANS],
-            (100 * F.sum("hits") / F.sum("n")).alias("acc"),
-            (F.sum(F.col("mse") * F.col("n")) / F.sum("n")).alias("pooled_mse"),
-        )
-    )
-    # This branch needs neither batches nor predictions, so Spark prunes the sort and the scoring from it.
-    truths = batched_pairs.groupBy(*keys).agg(F.var_pop("y").alias("variance"))
-    pooled_r2 = _r2_from(F.col("n"), F.col("pooled_mse"), F.col("variance"))
-    return epochs.join(truths, list(keys)).select(
-        *keys, "n", "n_batches", "loss", "acc", "smape", "nmae", "mse", pooled_r2.alias("r2")
+
+    def pooled(batch_mean: Column) -> Column:
+        return F.sum(batch_mean * F.col("n")) / F.sum("n")
+
+    truth = [exact_mean("y").alias("y_mean"), F.var_pop("y").alias("y_variance")]
+    batches = materialize(batched_pairs.groupBy(*keys, "batch").agg(*_batch_aggregates(loss), *truth))
+    # Batch means are measured from one of them, so that a large common offset costs no digits.
+    origins = batches.groupBy(*keys).agg(F.min_by("y_mean", "batch").alias("origin"))
+    offset = F.col("y_mean") - F.col("origin")
+    variance = pooled(F.col("y_variance") + offset * offset) - F.pow(pooled(offset), 2)
+    epochs = attach(batches, origins, keys).groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.count("*").alias("n_batches"),
+        *[_mean_unless_undefined(name).alias(name) for name in BATCH_MEANS],
+        (100 * F.sum("hits") / F.sum("n")).alias("acc"),
+        _r2_from(F.sum("n"), pooled(F.col("mse")), variance).alias("r2"),
     )
+    return epochs.select(*keys, "n", "n_batches", "loss", "acc", "smape", "nmae", "mse", "r2")
 
 
 def error_summary(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemifit.functions.numeric import all_of, as_column
+from hemifit.functions.numeric import all_of, as_column, indices
+from hemifit.sources.workspace import materialize
 
 ROWS_PER_SLICE = 50_000
 # There are 2**depth slices.
@@ -75,8 +76,7 @@ def _with_preceding(
     if keys and largest_group <= ROWS_PER_SLICE:
         sliced = rows.withColumns({"_slice": F.lit(0), "_carried": F.lit(None), "_whole": F.lit(None)})
     else:
-        sliced = rows.withColumn("_slice", _slice_number(rows, [*keys, *order], n_rows))
-        sliced = _with_carry(sliced, keys, value, fold)
+        sliced = _with_carry(_with_slice(rows, [*keys, *order], n_rows), keys, value, fold)
 
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     before = fold.aggregate(value).over(within.rowsBetween(Window.unboundedPreceding, -1))
@@ -94,23 +94,23 @@ def _measure(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
     return n_rows or 0, largest or 0
 
 
-def _slice_number(rows: DataFrame, order: Order, n_rows: int) -> Column:
-    """A number that never falls along ``order``: the leaf a row reaches in a tree of sampled boundaries."""
+def _with_slice(rows: DataFrame, order: Order, n_rows: int) -> DataFrame:
+    """Add ``_slice``, which never falls along ``order``: the last sampled boundary that the row has reached."""
     depth = min(max(math.ceil(math.log2(max(n_rows / ROWS_PER_SLICE, 1))), MIN_DEPTH), MAX_DEPTH)
     sort_key = F.struct(*[as_column(column).alias(f"k{i}") for i, column in enumerate(order)])
-    share = min(1.0, SAMPLES_PER_SLICE * 2**depth / max(n_rows, 1))
-    sampled = rows.select(sort_key.alias("key")).sample(share, seed=0)
-    tree = sampled.agg(F.sort_array(F.collect_list("key")).alias("keys")).selectExpr(
-        f"""transform(sequence(0, {depth - 1}), level ->
-              transform(sequence(0, shiftleft(1, level) - 1), node ->
-                get(keys, int((node + 0.5d) / shiftleft(1, level) * size(keys))))) AS levels"""
-    )
-    levels = F.from_json(F.lit(tree.select(F.to_json("levels")).first()[0]), tree.schema["levels"].dataType)
-
-    def descend(node: Column, level: Column) -> Column:
-        return node * 2 + F.when(sort_key >= F.get(level, node), 1).otherwise(0)
+    sampled = rows.select(sort_key.alias("key")).sample(min(1.0, SAMPLES_PER_SLICE * 2**depth / max(n_rows, 1)), seed=0)
+    evenly_spaced = F.transform(indices(2**depth), lambda i: F.get("keys", (i / 2**depth * F.size("keys")).cast("int")))
+    as_json = sampled.agg(F.sort_array(F.collect_list("key")).alias("keys")).select(F.to_json(evenly_spaced)).first()[0]
+    key_type = sampled.schema["key"].dataType.simpleString()
+    boundaries = F.from_json(F.lit(as_json), f"array<{key_type}>")
 
-    return F.aggregate(levels, F.lit(0), descend)
+    # A binary search, unrolled into one projection per step so that it runs as generated code.
+    rows = rows.withColumns({"_key": sort_key.cast(key_type), "_slice": F.lit(0)})
+    for step in reversed(range(depth)):
+        further = F.col("_slice").bitwiseOR(2**step)
+        has_reached = F.col("_key") >= F.get(boundaries, further)
+        rows = rows.withColumn("_slice", F.when(has_reached, further).otherwise(F.col("_slice")))
+    return rows.drop("_key")
 
 
 def _with_carry(sliced: DataFrame, keys: Sequence[str], value: Column, fold: _Fold) -> DataFrame:
@@ -129,5 +129,5 @@ def _with_carry(sliced: DataFrame, keys: Sequence[str], value: Column, fold: _Fo
         F.count("*").over(whole_group).alias("_slices"),
     )
     same_slice = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items())
-    joined = sliced.join(F.broadcast(carries.where("_slices > 1")), same_slice, "left")
+    joined = sliced.join(F.broadcast(materialize(carries.where("_slices > 1"))), same_slice, "left")
     return joined.drop("_slices", *renamed.values())

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemifit.functions.numeric import finite, indices
+from hemifit.functions.numeric import exact_mean, finite, indices
 from hemifit.functions.scalers import Scaler, scale
 from hemifit.operators.joins import attach
 from hemifit.operators.power_fit import fit_power
@@ -31,9 +31,7 @@ def _fit_by_aggregates(values: DataFrame, keys: Sequence[str], center: Column, s
 
 
 def _fit_standard(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # The computed mean of a constant column can miss the constant in its last digit.
-    center = F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value"))
-    return _fit_by_aggregates(values, keys, center, F.stddev_pop("value"))
+    return _fit_by_aggregates(values, keys, exact_mean("value"), F.stddev_pop("value"))
 
 
 def _fit_robust(values: DataFrame, keys: Sequence[str]) -> DataFrame:

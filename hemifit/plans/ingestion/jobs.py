@@ -8,7 +8,7 @@ from hemifit.operators import datasets
 from hemifit.sources import lots, study_csv
 from hemifit.sources.inputs import read_input, read_inputs
 from hemifit.sources.tables import save_tables
-from hemifit.sources.workspace import output_folder
+from hemifit.sources.workspace import materialize, output_folder
 
 
 def check_input_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def read_study_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes ``study_results`` and, with the path of each, ``malformed_lines``.
     """
-    lines = study_csv.read_archive(read_input(spark, data_dir, "result_files"))
+    lines = materialize(study_csv.read_archive(read_input(spark, data_dir, "result_files")))
     tables = {
         "study_results": study_csv.well_formed(lines).select(*study_csv.STUDY_COLUMNS, *study_csv.FIELDS),
         "malformed_lines": study_csv.malformed(lines),

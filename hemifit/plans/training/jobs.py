@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,7 +118,7 @@ def resume_training(
             run = Run(recipe, shards, State.starting_at(old.weights))
             train_resumably(run, f"{output_dir}/progress", until)
         save_table(run.history_frame(), f"{output_dir}/history")
-        new = replace(new, weights=run.state.weights)
+        new = replace(new, weights=np.asarray(run.state.weights))
     store = CheckpointStore(spark, f"{output_dir}/checkpoints")
     store.save(new)
 

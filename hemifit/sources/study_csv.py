@@ -86,9 +86,10 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
         lines.withColumns(dict(zip(STUDY_COLUMNS, [*study[:2], study[2].try_cast("int")], strict=True)))
         .where(F.col("iteration").isNotNull() & ~F.col("line").isin("", HEADER))
         .withColumn("fields", F.split("line", ","))
-        .withColumns({name: _typed(F.get("fields", i), kind) for i, (name, kind) in enumerate(FIELDS.items())})
+        .withColumn("numbers", F.transform("fields", lambda text: parse_double(text)))
+        .withColumns({name: _typed(position, kind) for position, (name, kind) in enumerate(FIELDS.items())})
         .withColumn("defect", defect)
-        .drop("fields")
+        .drop("fields", "numbers")
     )
 
 
@@ -101,10 +102,11 @@ def read_archive(archive: DataFrame) -> DataFrame:
     return read_lines(spark, root)
 
 
-def _typed(text: Column, kind: str) -> Column:
+def _typed(position: int, kind: str) -> Column:
+    text = F.get("fields", position)
     if kind == "string":
         return F.when(text != "", text)
-    return parse_double(text) if kind == "double" else parse_whole(text, kind)
+    return F.get("numbers", position) if kind == "double" else parse_whole(text, kind)
 
 
 def well_formed(lines: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, finalize
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,8 +60,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_of_scope.reset(token)
-        system, location = filesystem.locate(spark, folder)
-        system.delete(location, True)
+        _discard(folder)
+
+
+class LeasedFolder:
+    """A new scratch folder that is discarded once the application holds nothing that refers to it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.path = scratch_folder(spark)
+        finalize(self, _discard, self.path).atexit = False
+
+
+def _discard(own_folder: str) -> None:
+    """Remove a scratch folder that this module named a moment ago, if anything was written to it."""
+    system, path = filesystem.arrow_location(own_folder)
+    with suppress(FileNotFoundError):
+        system.delete_dir(path)
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

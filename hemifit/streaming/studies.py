@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemifit.operators.joins import attach
 from hemifit.sources.tables import Table
 from hemifit.sources.workspace import materialize
 from hemifit.streaming.runner import LiveTable, for_each_batch, upsert_aggregate
@@ -36,7 +37,7 @@ def follow_studies(updates: DataFrame, store: StudyStore, folder: str, interval:
         replaced = before.join(changes, "trial_id", "left_semi")
         touched = materialize(changes.select("study_id").union(replaced.select("study_id")).distinct())
         after = before.join(changes, "trial_id", "left_anti").unionByName(changes.drop("update_id"))
-        status.upsert(_status(touched, after.join(touched, "study_id", "left_semi")))
+        status.upsert(_status(touched, attach(after, touched, ["study_id"])))
         store.put_trials(changes)
 
     query = for_each_batch(winning_updates(updates), folder, interval, apply)

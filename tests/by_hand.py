@@ -27,7 +27,7 @@ def unscale(scaled, scaler):
         return shaped
     sign, power = (1, lam) if shaped >= 0 else (-1, 2 - lam)
     if power == 0:
-        return sign * (math.exp(abs(shaped)) - 1) if abs(shaped) < 709 else None
+        return sign * (math.exp(abs(shaped)) - 1)
     base = 1 + power * abs(shaped)
     return sign * (base ** (1 / power) - 1) if base > 0 else None
 

@@ -13,7 +13,7 @@ from hemifit.functions import numeric
 from hemifit.functions.geometry import direction_angles, unit_direction
 from hemifit.functions.losses import LOSSES, loss_named
 from hemifit.functions.naming import feature_names
-from hemifit.functions.normal import normal_quantile
+from hemifit.functions.normal import with_normal_quantile
 from hemifit.functions.scalers import Scaler
 from hemifit.network.architecture import WIDTHS, Architecture, count_params, hidden_widths
 from hemifit.session import small_frame
@@ -58,7 +58,8 @@ def test_all_finite_sees_every_kind_of_gap(spark):
 def test_normal_quantile_is_accurate_far_into_the_tails(spark):
     probabilities = [1e-300, 1e-20, 1e-11, 1e-4, 0.074, 0.075, 0.3, 0.5, 0.926, 1 - 1e-13]
     expected = [NormalDist().inv_cdf(p) for p in probabilities]
-    assert evaluate(spark, normal_quantile(F.col("v")), probabilities) == pytest.approx(expected, rel=1e-14)
+    rows = with_normal_quantile(small_frame(spark, [{"p": p} for p in [*probabilities, None]], "p double"), "p", "z")
+    assert [row.z for row in rows.collect()] == pytest.approx([*expected, None], rel=1e-14)
 
 
 @pytest.mark.parametrize("lam", [None, -0.7, 0.0, 0.5, 1.0, 2.0, 3.0])

@@ -1,13 +1,14 @@
 """Data-parallel training: its bookkeeping, its repeatability and its held-out accuracy."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from hemifit.functions.randomness import stable_id
-from hemifit.network import layers, resuming, shards, training, vector_sums
+from hemifit.network import layers, resuming, shards, vector_sums
 from hemifit.network.architecture import Architecture
 from hemifit.network.checkpoints import CheckpointStore
 from hemifit.network.local_steps import Recipe
@@ -122,18 +123,30 @@ def test_an_epoch_of_several_legs_uses_every_row_and_learns(spark, monkeypatch):
     assert learning.history[-1]["val_r2"] > 0.95
 
 
-def test_the_network_does_not_depend_on_file_layout_or_on_its_companions(spark, four_shards, one_shard, monkeypatch):
-    expected = trained(four_shards)
-    monkeypatch.setattr(vector_sums, "MAX_UNREDUCED_BYTES", 0)
-    monkeypatch.setattr(training, "MAX_BROADCAST_PARAMS", 2 * RECIPE.architecture.n_params)
-    rearranged = packed(spark, TRAIN[::-1], VAL[::-1], partitions=11)
-    runs = [Run(replace(RECIPE, epochs=2), one_shard), Run(RECIPE, rearranged), Run(replace(RECIPE, seed=1), rearranged)]
+def test_the_network_does_not_depend_on_file_layout_or_on_its_companions(spark, four_shards, one_shard):
+    expected, reordered = trained(four_shards), packed(spark, TRAIN[::-1], VAL[::-1], partitions=11)
+    runs = [Run(replace(RECIPE, epochs=2), one_shard), Run(RECIPE, reordered), Run(replace(RECIPE, seed=1), reordered)]
     train(runs)
     assert [run.epoch for run in runs] == [2, 4, 4]
     assert_same_run(runs[1], expected)
     assert runs[2].best_loss != expected.best_loss
 
 
+def test_a_large_state_stays_in_the_shared_folder_while_it_is_needed(any_shards, tmp_path, monkeypatch):
+    recipe = replace(RECIPE, architecture=Architecture(2, nhl=2, nhu=400), batch_size=512, epochs=2)
+    expected = trained(any_shards, recipe)
+    monkeypatch.setattr(vector_sums, "MAX_FETCHED_BYTES", 0)
+    run = trained(any_shards, recipe)
+    assert_same_run(run, expected)
+    folder = Path(run.state.weights.folder.path.removeprefix("file:"))
+    assert folder.exists()
+    for until in (1, 2):
+        run = Run(recipe, any_shards)
+        train_resumably(run, str(tmp_path), until)
+    assert_same_run(run, expected)
+    assert not folder.exists()
+
+
 def test_a_crash_costs_only_the_unsaved_epoch(any_shards, tmp_path, monkeypatch):
     started = []
 
