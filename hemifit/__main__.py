@@ -20,7 +20,7 @@ SHOWN_ROWS = 40
 
 def _parser() -> argparse.ArgumentParser:
     places = argparse.ArgumentParser(add_help=False)
-    places.add_argument("--data-dir", required=True, help="folder of the input tables")
+    places.add_argument("--data-dir", default=".", help="folder of the input tables")
     places.add_argument("--output-dir", required=True, help="folder for everything that is written")
     places.add_argument("--master", help="Spark master, unless spark-submit chooses it")
 
@@ -38,6 +38,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--iteration", default=Settings.iteration, type=int)
     run.add_argument("--trials", type=int, help="trials that the study should reach (100)")
     run.add_argument("--epochs", type=int, help="epochs per network (100 in tuning, else 120)")
+    run.add_argument("--save-every", type=int, help="epochs between saves that a rerun continues from")
+    run.add_argument("--arrays-dir", help="read <feature set>.npy and y.npy from here instead of the tables")
+    run.add_argument("--results-dir", help="read tuning_results/ from here instead of the result_files table")
     run.add_argument("--study-reports", action=argparse.BooleanOptionalAction, default=True)
     run.add_argument("--scene", action=argparse.BooleanOptionalAction, default=True)
     return parser

@@ -48,22 +48,26 @@ def align(feature_rows: DataFrame, target_rows: DataFrame) -> DataFrame:
     )
 
 
-def label(feature_rows: DataFrame, target_rows: DataFrame, width: Column | int) -> DataFrame:
-    """Feature rows with their target and the ``reason``, if any, why they cannot be learnt from."""
-    targets = target_rows.select("row_id", TARGET, F.lit(True).alias("has_target"))
-    reason = (
-        F.when(~F.size("features").eqNullSafe(width), "wrong_width")
+def label(feature_rows: DataFrame, target_rows: DataFrame) -> DataFrame:
+    """Feature rows with their target, which is null where there is none."""
+    return feature_rows.join(target_rows.select("row_id", TARGET), "row_id", "left")
+
+
+def _flaw(width: Column | int) -> Column:
+    """Why a labelled row cannot be learnt from; null if it can."""
+    return (
+        F.when(F.isnull("features"), "no_features")
+        .when(F.size("features") != width, "wrong_width")
         .when(~all_finite("features"), "feature_not_finite")
-        .when(F.col("has_target").isNull(), "no_target")
+        .when(F.isnull(TARGET), "no_target")
         .when(~is_finite(TARGET), "target_not_finite")
     )
-    return feature_rows.join(targets, "row_id", "left").withColumn("reason", reason).drop("has_target")
 
 
 def split_all_sets(feature_rows: DataFrame, target_rows: DataFrame) -> DataFrame:
     """The usable rows of all feature sets with their ``split``, each set and width ``n_inputs`` on its own."""
-    sized = feature_rows.withColumn("n_inputs", F.size("features"))
-    usable = label(sized, target_rows, F.col("n_inputs")).where(F.col("reason").isNull()).drop("reason")
+    labelled = label(feature_rows, target_rows).withColumn("n_inputs", F.size("features"))
+    usable = labelled.where(_flaw(F.col("n_inputs")).isNull())
     return split_by_count(materialize(usable), ["feature_set", "n_inputs"])
 
 
@@ -126,27 +130,29 @@ class Dataset:
 
 
 def prepare(
-    feature_rows: DataFrame,
-    target_rows: DataFrame,
+    labelled: DataFrame,
     feature_set: str,
     normalization: str,
+    width: int | None = None,
     shares: Shares = DEFAULT_SHARES,
     seed: int = DEFAULT_SEED,
 ) -> tuple[Dataset, DataFrame]:
-    """Label, split and fit one feature set. Returns the dataset and the rows set aside, with a ``reason``."""
+    """Split and fit one feature set of labelled rows; without a ``width``, its most common one counts.
+
+    Returns the dataset, and the rows that were set aside with the ``reason``.
+    """
     scaling.check_normalization(normalization)
-    matrix = feature_rows.where(F.col("feature_set") == feature_set)
-    width = FEATURE_WIDTHS.get(feature_set) or _usual_width(matrix, feature_set)
-    labelled = materialize(label(matrix, target_rows, width))
-    split_rows = split_by_count(labelled.where(F.col("reason").isNull()), ["feature_set"], shares, seed)
-    dataset = Dataset.from_arrays(split_rows, feature_set, width, normalization)
-    return dataset, labelled.where(F.col("reason").isNotNull())
+    matrix = labelled.where(F.col("feature_set") == feature_set)
+    width = width or _usual_width(matrix, feature_set)
+    checked = materialize(matrix.withColumn("reason", _flaw(width)))
+    split_rows = split_by_count(checked.where(F.isnull("reason")), ["feature_set"], shares, seed)
+    return Dataset.from_arrays(split_rows, feature_set, width, normalization), checked.where(F.isnotnull("reason"))
 
 
 def _usual_width(matrix: DataFrame, feature_set: str) -> int:
     width = matrix.agg(F.mode(F.size("features"), deterministic=True)).first()[0]
     if not width:
-        raise ValueError(f"Feature set {feature_set!r} has no rows and is none of {', '.join(FEATURE_WIDTHS)}")
+        raise ValueError(f"Feature set {feature_set!r} has no rows; the standard sets are {', '.join(FEATURE_WIDTHS)}")
     return width
 
 

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from hemifit.functions.numeric import indices
 from hemifit.sources.workspace import materialize, stored_bytes
 
-BROADCAST_BYTES = 8 * 2**20
+BROADCAST_BYTES = 16 * 2**20
+BROADCAST_ROWS = 1_000_000
+# Files this small cannot hold enough different keys to matter, so their rows are not counted.
+UNCOUNTED_BYTES = 2**16
 ROWS_PER_SALT = 50_000
 SALTS_PER_PARTITION = 4
 # A key that is not among this many largest holds too small a share of the rows to be worth salting.
@@ -24,7 +27,8 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     both sides are shuffled, with the rows of each hot key spread over as many tasks as they need.
     """
     facts = materialize(facts)
-    if stored_bytes(facts) <= BROADCAST_BYTES:
+    size = stored_bytes(facts)
+    if size <= BROADCAST_BYTES and (size <= UNCOUNTED_BYTES or facts.count() <= BROADCAST_ROWS):
         return rows.join(F.broadcast(facts), list(keys), how)
     return _salted_join(rows, facts, list(keys), how)
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hemifit.network.models import read_model
-from hemifit.sources import lots
 from hemifit.sources.inputs import read_input, stream_input
 from hemifit.sources.samples import ANGLE_MODEL
 from hemifit.sources.workspace import output_folder
@@ -18,10 +17,10 @@ from hemifit.studies.store import StudyStore
 
 
 def stream_array_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack the archived lots into a watched folder, and ingest each matrix once its target is there too."""
+    """Unpack array files as they arrive, and ingest each matrix once its target is there too."""
     output_dir = output_folder(spark, output_dir)
-    root = lots.unpack(read_input(spark, data_dir, "array_files"), f"{output_dir}/deliveries")
-    return LotIngestion(spark, root, f"{output_dir}/lot_ingestion").start().final_rows()
+    ingestion = LotIngestion(spark, f"{output_dir}/deliveries", f"{output_dir}/lot_ingestion")
+    return ingestion.follow_archive(stream_input(spark, data_dir, "array_files")).final_rows()
 
 
 def stream_score_samples(

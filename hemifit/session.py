@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -53,7 +54,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(buffer, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        location = f"{application_scratch(spark)}/{package.name}.zip"
+        location = f"{application_scratch(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
         filesystem.write_bytes(spark, location, buffer.getvalue())
         context.addPyFile(location)
         _shipped_to.add(context.applicationId)

@@ -6,13 +6,23 @@ import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemifit.session import ship_package
 from hemifit.sources import filesystem
 
 
+def stays_inside(path: str) -> Column:
+    """Whether a column's relative path has no empty, ``.`` or ``..`` step that could lead out of its folder."""
+    return ~F.arrays_overlap(F.split(path, "/"), F.lit(["", ".", ".."]))
+
+
+def as_folder_name(text: str) -> Column:
+    """A column's text as one step of a path, changed only where it could not be one."""
+    return F.regexp_replace(F.replace(text, F.lit("/"), F.lit("%2F")), r"\A\.{0,2}\z", "%$0")
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to its relative ``path`` under ``folder``, from the executors.
 
@@ -26,12 +36,12 @@ def write_files(files: DataFrame, folder: str) -> None:
         system, root = filesystem.arrow_location(location)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                if not {"", ".", ".."}.isdisjoint(path.split("/")):
-                    raise ValueError(f"{path!r} is not a plain relative path")
                 system.create_dir(posixpath.dirname(f"{root}/{path}"))
                 with system.open_output_stream(f"{root}/{path}", compression=None) as stream:
                     stream.write(content.as_buffer())
             yield batch.select(["path"])
 
-    contents = files.select("path", F.col("content").cast("binary"))
+    refusal = F.raise_error(F.concat("path", F.lit(" is not a plain relative path")))
+    checked_path = F.when(stays_inside("path"), F.col("path")).otherwise(refusal).alias("path")
+    contents = files.select(checked_path, F.col("content").cast("binary"))
     contents.mapInArrow(write_partition, "path string").write.format("noop").mode("append").save()

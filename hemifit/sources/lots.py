@@ -20,12 +20,11 @@ from hemifit.operators.datasets import FEATURE_WIDTHS
 from hemifit.operators.joins import attach
 from hemifit.session import ship_package, small_frame
 from hemifit.sources import filesystem, npy
-from hemifit.sources.archive import write_files
+from hemifit.sources.archive import stays_inside, write_files
+from hemifit.sources.npy import SUFFIX, TARGET_NAME
 from hemifit.sources.workspace import materialize, scratch_folder
 
 LOTS_FOLDER = "data_training"
-TARGET_NAME = "y"
-SUFFIX = ".npy"
 LOT_PATH = rf"\A{LOTS_FOLDER}/([^/]+)/([^/]+)\.npy\z"
 LOTS_PER_TASK = 256
 
@@ -43,7 +42,7 @@ def unpack(archive: DataFrame, root: str | None = None) -> str:
     """Lay out the lot files of a table of paths and contents, by default in scratch, and return their root."""
     root = root or scratch_folder(archive.sparkSession)
     filesystem.make_folder(archive.sparkSession, f"{root}/{LOTS_FOLDER}")
-    write_files(in_lots(archive), root)
+    write_files(in_lots(archive).where(stays_inside("path")), root)
     return root
 
 

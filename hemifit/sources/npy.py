@@ -32,6 +32,9 @@ LENGTH_BYTES = {b"\x01\x00": 2, b"\x02\x00": 4, b"\x03\x00": 4}
 MAX_HEADER_BYTES = 2**20
 SUPPORTED_TYPE = re.compile(r"[<>=|]?[fi][48]")
 OK = "ok"
+# A matrix file is named after its feature set, and the target that matrices share has this name.
+TARGET_NAME = "y"
+SUFFIX = ".npy"
 
 CELLS_PER_RANGE = 2**20
 CELLS_PER_TASK = 2**24
@@ -183,8 +186,7 @@ def decode_pairs(pairs: DataFrame) -> DataFrame:
     return ranges.repartition(tasks, "matrix.location", "start").mapInArrow(decode, StructType([*labels, *decoded]))
 
 
-def read_arrays(spark: SparkSession, matrix_path: str, target_path: str | None = None) -> DataFrame:
-    """One matrix file as ``row_id`` and named feature columns, with the target beside it if one is given."""
+def _read_pair(spark: SparkSession, matrix_path: str, target_path: str | None) -> tuple[DataFrame, int]:
     paths = {"matrix": matrix_path, "target": target_path} if target_path else {"matrix": matrix_path}
     filesystem.require_files(spark, *paths.values())
     files = {role: inspect_file(filesystem.qualified(spark, path)) for role, path in paths.items()}
@@ -193,8 +195,18 @@ def read_arrays(spark: SparkSession, matrix_path: str, target_path: str | None =
             raise ValueError(f"Cannot read {paths[role]}: {file['header']['status']}")
     if target_path and files["target"]["header"]["n_cols"] != 1:
         raise ValueError(f"The target {target_path} must have exactly one column")
-    schema = from_arrow_type(pa.struct({"matrix": FILE_TYPE, "target": FILE_TYPE}))
-    names = feature_names(matrix_path, files["matrix"]["header"]["n_cols"])
-    rows = decode_pairs(small_frame(spark, [files], schema))
-    named = rows.select(F.col("row_no").alias("row_id"), *named_elements("features", names), TARGET)
+    pair = small_frame(spark, [files], from_arrow_type(pa.struct({"matrix": FILE_TYPE, "target": FILE_TYPE})))
+    return decode_pairs(pair).withColumnRenamed("row_no", "row_id"), files["matrix"]["header"]["n_cols"]
+
+
+def read_arrays(spark: SparkSession, matrix_path: str, target_path: str | None = None) -> DataFrame:
+    """One matrix file as ``row_id`` and named feature columns, with the target beside it if one is given."""
+    rows, width = _read_pair(spark, matrix_path, target_path)
+    named = rows.select("row_id", *named_elements("features", feature_names(matrix_path, width)), TARGET)
     return named if target_path else named.drop(TARGET)
+
+
+def read_feature_set(spark: SparkSession, folder: str, feature_set: str) -> DataFrame:
+    """A folder's ``<feature_set>.npy`` and ``y.npy`` as labelled rows with a ``features`` array."""
+    rows, _ = _read_pair(spark, f"{folder}/{feature_set}{SUFFIX}", f"{folder}/{TARGET_NAME}{SUFFIX}")
+    return rows.withColumn("feature_set", F.lit(feature_set))

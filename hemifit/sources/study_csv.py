@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hemifit.functions.numeric import parse_double, parse_whole
 from hemifit.operators.ordering import with_position
 from hemifit.sources import filesystem
-from hemifit.sources.archive import write_files
+from hemifit.sources.archive import as_folder_name, stays_inside, write_files
 from hemifit.sources.tables import Table
 from hemifit.sources.workspace import scratch_folder
 
@@ -54,7 +54,7 @@ def write_results(results: DataFrame, path: str) -> str:
     )
     suffix = F.when(F.col("part") > 0, F.format_string(".part%d.csv", "part")).otherwise(".csv")
     files = parts.select(
-        F.format_string(f"{RESULTS_FOLDER}/%s/%s/study_results%s", *study, suffix).alias("path"),
+        F.format_string(f"{RESULTS_FOLDER}/%s/%s/study_results%s", *map(as_folder_name, study), suffix).alias("path"),
         F.concat_ws("\n", F.lit(HEADER), "lines", F.lit("")).alias("content"),
     )
     with Table(results.sparkSession, path).new_version() as root:
@@ -98,7 +98,7 @@ def read_archive(archive: DataFrame) -> DataFrame:
     spark = archive.sparkSession
     root = scratch_folder(spark)
     filesystem.make_folder(spark, f"{root}/{RESULTS_FOLDER}")
-    write_files(archive.where(F.col("path").rlike(FIRST_FILE)), root)
+    write_files(archive.where(F.col("path").rlike(FIRST_FILE) & stays_inside("path")), root)
     return read_lines(spark, root)
 
 

@@ -60,7 +60,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_of_scope.reset(token)
-        _discard(folder)
+        system, location = filesystem.locate(spark, folder)
+        system.delete(location, True)
 
 
 class LeasedFolder:
@@ -68,14 +69,14 @@ class LeasedFolder:
 
     def __init__(self, spark: SparkSession) -> None:
         self.path = scratch_folder(spark)
-        finalize(self, _discard, self.path).atexit = False
+        # Garbage collection can strike in the middle of a call to the JVM, so Arrow does the removing.
+        system, own_folder = filesystem.arrow_location(self.path)
 
+        def discard() -> None:
+            with suppress(FileNotFoundError):
+                system.delete_dir(own_folder)
 
-def _discard(own_folder: str) -> None:
-    """Remove a scratch folder that this module named a moment ago, if anything was written to it."""
-    system, path = filesystem.arrow_location(own_folder)
-    with suppress(FileNotFoundError):
-        system.delete_dir(path)
+        finalize(self, discard).atexit = False
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

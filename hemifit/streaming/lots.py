@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 
 from hemifit.functions.naming import TARGET
 from hemifit.functions.numeric import all_finite, is_finite
+from hemifit.operators.joins import attach
 from hemifit.sources import filesystem, lots, npy
+from hemifit.sources.archive import stays_inside
 from hemifit.sources.tables import Table
 from hemifit.sources.workspace import materialize
 from hemifit.streaming.runner import LiveTable, for_each_batch
@@ -22,11 +24,10 @@ SUMMARY_SCHEMA = (
 
 
 class LotIngestion:
-    """Watches ``root`` and pairs each matrix with its target, whichever comes first and however late.
+    """Pairs each matrix that reaches ``root`` with its target, whichever comes first and however late.
 
-    The stream only tells which lots have news. Each micro-batch first enters their new files into a ledger
-    and derives all else from that ledger, so a repeated micro-batch does exactly the same again. Files must
-    appear whole, by being moved into place.
+    A stream only tells which lots have news. Each micro-batch first enters their new files into a ledger and
+    derives all else from that ledger, so a repeated micro-batch does exactly the same again.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str) -> None:
@@ -44,27 +45,39 @@ class LotIngestion:
         """The files that cannot be used, with the reason."""
         return self._quarantine.read()
 
-    def start(self, interval: str | None = None, files_per_batch: int | None = None) -> LiveTable:
-        """Start watching. The live table has one row per pair, with its row counts and mean target."""
+    def follow_archive(self, archive: DataFrame, interval: str | None = None) -> LiveTable:
+        """Unpack and ingest a stream of paths and contents.
+
+        The live table has one row per pair, with its row counts and mean target.
+        """
+
+        def unpack_and_ingest(files: DataFrame, batch_id: int) -> None:
+            lots.unpack(files, self._root)
+            self._ingest(lots.in_lots(files).where(stays_inside("path")), batch_id)
+
+        return LiveTable(for_each_batch(archive, self._folder, interval, unpack_and_ingest), self._summary.read)
+
+    def watch_folder(self, interval: str | None = None, files_per_batch: int | None = None) -> LiveTable:
+        """Ingest the files that others deliver to the root. They must appear whole, by being moved into place."""
         watched = f"{self._root}/{lots.LOTS_FOLDER}"
         filesystem.require_folder(self._spark, watched)
         # By default the file source overlooks files that are a week older than the newest it has seen.
-        options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{lots.SUFFIX}", "maxFileAge": "36500d"}
+        options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{npy.SUFFIX}", "maxFileAge": "36500d"}
         if files_per_batch:
             options["maxFilesPerTrigger"] = files_per_batch
         files = self._spark.readStream.load(watched, "binaryFile", BINARY_FILE_SCHEMA, **options)
         path = filesystem.relative_path(self._spark, F.col("_metadata.file_path"), self._root)
-        news = lots.in_lots(files.select(path.alias("path"))).select("lot")
+        news = lots.in_lots(files.select(path.alias("path")))
         return LiveTable(for_each_batch(news, self._folder, interval, self._ingest), self._summary.read)
 
     def _ingest(self, news: DataFrame, batch_id: int) -> None:
         this_batch, stamp = F.col("batch_id") == batch_id, F.lit(batch_id).cast("bigint")
-        touched = materialize(news.distinct())
+        touched = materialize(news.select("lot").distinct())
         found = lots.catalog(lots.spread(touched, touched.count()), self._root)
         unseen = found.join(self._ledger.read(), "path", "left_anti")
         self._ledger.append(unseen.withColumn("batch_id", stamp), batch_id)
 
-        files = materialize(self._ledger.read().join(touched, "lot", "left_semi"))
+        files = materialize(attach(self._ledger.read(), touched, ["lot"]))
         defects = files.where(this_batch).select("path", lots.defect().alias("reason")).dropna()
         self._quarantine.append(defects, batch_id)
 

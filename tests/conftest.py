@@ -17,7 +17,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", options)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -12,6 +12,7 @@ from hemifit.experiment import Experiment, Settings
 from hemifit.functions.randomness import stable_id
 from hemifit.plans.modes import jobs
 from hemifit.plans.preparation import jobs as preparation
+from hemifit.plans.studies import jobs as study_jobs
 from hemifit.sources.filesystem import MissingFileError
 from hemifit.sources.tables import Table
 from hemifit.studies import search, tuner
@@ -216,6 +217,34 @@ def test_later_modes_build_on_a_study_tuned_into_the_same_folder(spark, tiny_dir
         assert {path.split("/")[-1] for path in manifest.output} >= {"rows", "boxes", "densities", "results", *wanted}
 
 
+def test_study_views_cover_just_that_study(spark, data_dir, tmp_path):
+    sizes = {row.output.split("/")[-1]: row.n_rows for row in jobs.study_views(spark, data_dir, str(tmp_path)).collect()}
+    assert len(sizes) == 12 and all(sizes.values())
+    views = {"timeline": study_jobs.trial_timeline, "running_best": study_jobs.optimization_history}
+    for name, job in views.items():
+        view = Table(spark, f"{tmp_path}/{STUDY_FOLDER}/{name}").read()
+        assert_same_rows(view, job(spark, data_dir).where("study_id = 1").select(*view.columns))
+
+
+def test_modes_run_straight_from_array_and_result_files(spark, tiny_dir, tmp_path):
+    matrix = np.random.default_rng(0).random((60, 5))
+    np.save(tmp_path / "X1.npy", matrix)
+    np.save(tmp_path / "y.npy", matrix.sum(axis=1)[:50])
+    study_jobs.export_study_results(spark, tiny_dir, str(tmp_path))
+    sources = {"arrays_dir": str(tmp_path), "results_dir": Table(spark, f"{tmp_path}/exports").newest_folder()}
+
+    def sizes(mode, **options):
+        manifest = jobs.run_configured_mode(spark, "no_tables", str(tmp_path), Settings(mode, "X1", **sources, **options))
+        return {row.output.split("/")[-1]: row.n_rows for row in manifest.collect()}
+
+    assert sizes("analysis").items() >= {"rows": 50, "set_aside": 10, "densities": 3000}.items()
+    assert len(saved(spark, tmp_path, "feature_sets/comparison")) >= 10
+    assert sizes("explore", epochs=1, save_every=1)["history"] == 1
+    first_epoch = saved(spark, tmp_path, "training_results/X1/explored/history").minutes[0]
+    assert sizes("explore", epochs=2, save_every=1).items() >= {"history": 2, "best_epochs": 6, "results": 10}.items()
+    assert saved(spark, tmp_path, "training_results/X1/explored/history").minutes.min() == first_epoch
+
+
 def test_command_line_runs_modes_and_jobs(spark, tiny_dir, tmp_path, capsys):
     places = ["--data-dir", tiny_dir, "--output-dir", str(tmp_path)]
     main(["run", "predict", *places])

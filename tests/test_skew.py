@@ -81,6 +81,11 @@ def test_small_facts_are_broadcast_and_the_rows_stay_put(spark, lopsided):
     assert "hashpartitioning" not in plan
 
 
+def test_facts_that_only_compress_well_are_not_broadcast(spark, monkeypatch, uncoalesced):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 50_000)
+    assert "_salt" in plan_of(joins.attach(spark.range(10), spark.range(50_001), ["id"]))
+
+
 def awkward_distributions() -> dict[str, np.ndarray]:
     random = np.random.default_rng(1)
     return {

@@ -67,10 +67,13 @@ def test_streamed_messages_leave_the_store_as_one_merge_does(spark, awkward_dir,
     assert_same_rows(flatten(stored), merge_trial_updates(spark, awkward_dir).drop("action"))
 
 
-def test_restarted_scoring_scores_each_row_once(spark, awkward_dir, tmp_path):
-    for _ in deliveries(awkward_dir, tmp_path, "samples"):
-        scored = jobs.stream_score_samples(spark, str(tmp_path), f"{tmp_path}/out")
-    assert_same_rows(scored, jobs.stream_score_samples(spark, awkward_dir))
+@pytest.mark.parametrize(
+    ("job", "name"), [(jobs.stream_score_samples, "samples"), (jobs.stream_array_files, "array_files")]
+)
+def test_appending_streams_take_each_row_once_across_restarts(spark, awkward_dir, tmp_path, job, name):
+    for _ in deliveries(awkward_dir, tmp_path, name):
+        table = job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(table, job(spark, awkward_dir))
 
 
 def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
@@ -99,13 +102,13 @@ def test_lots_are_paired_whichever_file_comes_first(spark, tmp_path, monkeypatch
     ingestion = LotIngestion(spark, str(tmp_path), f"{tmp_path}/out")
     # The cut and the empty file are made up for the test.
     deliver({"a/X2": matrix, "b/y": target, "b/cut": matrix[:-3]})
-    assert ingestion.start().final_rows().isEmpty()
+    assert ingestion.watch_folder().final_rows().isEmpty()
     deliver({"a/y": target, "b/X2": matrix, "b/empty": b""})
-    crash_after_writing(monkeypatch, "append", last_written, lambda: ingestion.start().final_rows())
+    crash_after_writing(monkeypatch, "append", last_written, lambda: ingestion.watch_folder().final_rows())
     deliver({"a/X1": matrix})
 
     pairs = [("a", "X1"), ("a", "X2"), ("b", "X2")]
-    assert sorted(ingestion.start().final_rows().collect()) == [(*pair, 3, 2, 1, 10.0) for pair in pairs]
+    assert sorted(ingestion.watch_folder().final_rows().collect()) == [(*pair, 3, 2, 1, 10.0) for pair in pairs]
     assert sorted(ingestion.labelled_rows().collect()) == [(*pair, 0, [1.0, 2.0], 10.0) for pair in pairs]
     assert sorted(ingestion.quarantined().collect()) == [
         ("data_training/b/cut.npy", "truncated"),

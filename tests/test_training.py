@@ -6,9 +6,10 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from hemifit.functions.randomness import stable_id
-from hemifit.network import layers, resuming, shards, vector_sums
+from hemifit.network import layers, resuming, shards, training, vector_sums
 from hemifit.network.architecture import Architecture
 from hemifit.network.checkpoints import CheckpointStore
 from hemifit.network.local_steps import Recipe
@@ -147,6 +148,22 @@ def test_a_large_state_stays_in_the_shared_folder_while_it_is_needed(any_shards,
     assert not folder.exists()
 
 
+def test_tasks_that_die_midway_leave_no_trace(four_shards, monkeypatch, tmp_path):
+    recipe, work = replace(RECIPE, epochs=2), training._work
+
+    def work_and_die_at_first(assignments, batches):
+        for pieces in work(assignments, batches):
+            yield pieces
+            if TaskContext.get().attemptNumber() == 0:
+                (tmp_path / str(TaskContext.get().taskAttemptId())).touch()
+                raise ConnectionError("lost on purpose")
+
+    expected = trained(four_shards, recipe)
+    monkeypatch.setattr(training, "_work", work_and_die_at_first)
+    assert_same_run(trained(four_shards, recipe), expected)
+    assert len(list(tmp_path.iterdir())) >= 3
+
+
 def test_a_crash_costs_only_the_unsaved_epoch(any_shards, tmp_path, monkeypatch):
     started = []
 
