@@ -14,6 +14,7 @@ from hemifit.operators.scaling import NORMALIZATIONS
 from hemifit.plans import all_jobs
 from hemifit.session import build_session
 from hemifit.sources.tables import save_table
+from hemifit.studies.pruning import PRUNERS
 
 SHOWN_ROWS = 40
 
@@ -38,8 +39,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--iteration", default=Settings.iteration, type=int)
     run.add_argument("--trials", type=int, help="trials that the study should reach (100)")
     run.add_argument("--epochs", type=int, help="epochs per network (100 in tuning, else 120)")
+    run.add_argument("--pruner", default=Settings.pruner, choices=PRUNERS, help="how weak trials are stopped")
     run.add_argument("--save-every", type=int, help="epochs between saves that a rerun continues from")
     run.add_argument("--arrays-dir", help="read <feature set>.npy and y.npy from here instead of the tables")
+    run.add_argument("--lots-dir", help="read data_training/<lot>/ from here instead of the tables")
     run.add_argument("--results-dir", help="read tuning_results/ from here instead of the result_files table")
     run.add_argument("--study-reports", action=argparse.BooleanOptionalAction, default=True)
     run.add_argument("--scene", action=argparse.BooleanOptionalAction, default=True)

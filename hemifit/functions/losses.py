@@ -22,7 +22,7 @@ class Loss(NamedTuple):
 _HUBER = Loss(
     lambda error: F.when(F.abs(error) < 1, error * error / 2).otherwise(F.abs(error) - 0.5),
     lambda error: np.where(np.abs(error) < 1, error * error / 2, np.abs(error) - 0.5),
-    lambda error: error.clip(-1, 1),
+    lambda error: np.minimum(np.maximum(error, -1), 1),
 )
 
 LOSSES = {

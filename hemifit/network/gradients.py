@@ -20,7 +20,7 @@ from hemifit.network.architecture import Architecture
 from hemifit.network.models import Model, chunks_of
 from hemifit.network.optimizers import Optimizer, State
 from hemifit.network.vector_sums import PIECE_SCHEMA, sum_pieces, to_pieces
-from hemifit.session import ship_package, small_frame
+from hemifit.session import ship_package, small_frame, spread
 from hemifit.sources.workspace import materialize
 
 # A vector of sums holds the gradient, followed by the loss and the number of rows.
@@ -41,9 +41,9 @@ def _partition_sums(
         for start in range(0, len(matrix), layers.ROWS_PER_BLOCK):
             block = matrix[start : start + layers.ROWS_PER_BLOCK]
             for network, total in zip(networks, sums, strict=True):
-                output, given = layers.forward(network, block[:, :-1])
+                output, trace = layers.forward(network, block[:, :-1])
                 error = output - block[:, -1]
-                layers.backward(network, given, criterion.slope(error), gradient_layers)
+                layers.backward(network, trace, criterion.slope(error), gradient_layers)
                 total[_GRADIENT] += gradient
                 total[_LOSS] += criterion.of_array(error).sum()
                 total[_ROWS] += len(block)
@@ -87,7 +87,7 @@ def trace_descent(
 ) -> DataFrame:
     """The mean loss over finite rows after 0..``steps`` steps of each optimizer; they share each pass."""
     loss_named(loss)
-    scaled = materialize(model.in_scaled_units(rows, features).select(*features, TARGET))
+    scaled = materialize(model.in_scaled_units(spread(rows, "row_id"), features).select(*features, TARGET))
     n_partitions = scaled.rdd.getNumPartitions()
     states = [State.starting_at(model.weights.astype(np.float64)) for _ in optimizers]
     trace = []

@@ -1,10 +1,12 @@
 """The matrix arithmetic that tasks run on their batches of rows.
 
 All parameters of a network lie in one flat vector: layer by layer, the weights unit by unit, then the biases.
+Between the layers a batch is held with one line per unit and one column per row, which multiplies fastest.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -13,7 +15,7 @@ import numpy as np
 from hemifit.network.architecture import Architecture
 
 # Rows are passed through the layers in blocks whose activations stay in the processor's cache.
-ROWS_PER_BLOCK = 1024
+ROWS_PER_BLOCK = 224
 
 
 class Layer(NamedTuple):
@@ -23,6 +25,13 @@ class Layer(NamedTuple):
     bias: np.ndarray
 
 
+class Trace(NamedTuple):
+    """What a forward pass leaves for the backward pass: each layer's input and each hidden unit's slope."""
+
+    given: list[np.ndarray]
+    gates: list[np.ndarray]
+
+
 def layers_of(vector: np.ndarray, architecture: Architecture) -> list[Layer]:
     """The layers of a flat vector, sharing its memory."""
     layers, start = [], 0
@@ -44,39 +53,52 @@ def initial_weights(architecture: Architecture, seed: int) -> np.ndarray:
 
 def forward(
     layers: list[Layer], inputs: np.ndarray, dropout: float = 0.0, random: np.random.Generator | None = None
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The output for each row, and what each layer was given, which :func:`backward` needs."""
-    given = [inputs]
+) -> tuple[np.ndarray, Trace]:
+    """The output for each row of ``inputs``, and the trace that :func:`backward` needs."""
+    given, gates = [inputs.T], []
     for weight, bias in layers[:-1]:
-        hidden = given[-1] @ weight.T
-        hidden += bias
-        np.maximum(hidden, 0, out=hidden)
+        hidden = weight.dot(given[-1])
+        hidden += bias[:, None]
         if dropout:
-            hidden *= random.random(hidden.shape, dtype=np.float32) >= dropout
-            hidden *= 1 / (1 - dropout)
+            gate = ((hidden > 0) & _survivors(hidden.shape, dropout, random)).astype(hidden.dtype)
+            gate *= 1 / (1 - dropout)
+        else:
+            gate = (hidden > 0).astype(hidden.dtype)
+        hidden *= gate
         given.append(hidden)
-    return given[-1] @ layers[-1].weight[0] + layers[-1].bias[0], given
+        gates.append(gate)
+    return layers[-1].weight[0].dot(given[-1]) + layers[-1].bias, Trace(given, gates)
+
+
+def _survivors(shape: tuple[int, int], dropout: float, random: np.random.Generator) -> np.ndarray:
+    """Which units escape dropout. Each 64-bit draw decides for four of them."""
+    count = math.prod(shape)
+    chances = random.bit_generator.random_raw(count // 4 + 1).view(np.uint16)
+    return chances[:count].reshape(shape) >= int(dropout * 2**16)
 
 
-def backward(
-    layers: list[Layer], given: list[np.ndarray], slopes: np.ndarray, into: list[Layer], dropout: float = 0.0
-) -> None:
+def backward(layers: list[Layer], trace: Trace, slopes: np.ndarray, into: list[Layer]) -> None:
     """Fill ``into`` with the gradient of a loss whose derivatives by the outputs are ``slopes``."""
-    delta = slopes[:, None]
+    delta, each_row = slopes[None], np.ones(len(slopes), slopes.dtype)
     for index in reversed(range(len(layers))):
-        np.matmul(delta.T, given[index], out=into[index].weight)
-        np.add.reduce(delta, out=into[index].bias)
+        np.matmul(delta, trace.given[index].T, out=into[index].weight)
+        delta.dot(each_row, out=into[index].bias)
         if index:
-            delta = delta.dot(layers[index].weight)
-            delta *= given[index] > 0
-            if dropout:
-                delta *= 1 / (1 - dropout)
+            delta = layers[index].weight.T.dot(delta)
+            delta *= trace.gates[index - 1]
 
 
 def outputs(layers: list[Layer], inputs: np.ndarray) -> np.ndarray:
     """The output for each row, without dropout."""
-    result = np.empty(len(inputs), dtype=inputs.dtype)
+    result = np.empty(len(inputs), inputs.dtype)
+    # NumPy compares with an array of zeros several times faster than with the number.
+    zeros = np.zeros(ROWS_PER_BLOCK * max(len(layer.bias) for layer in layers), inputs.dtype)
     for start in range(0, len(inputs), ROWS_PER_BLOCK):
         block = slice(start, start + ROWS_PER_BLOCK)
-        result[block], _ = forward(layers, inputs[block])
-    return result
+        hidden = inputs[block].T
+        for weight, bias in layers[:-1]:
+            hidden = weight @ hidden
+            hidden += bias[:, None]
+            np.maximum(hidden, zeros[: hidden.size].reshape(hidden.shape), out=hidden)
+        result[block] = layers[-1].weight[0].dot(hidden)
+    return result + layers[-1].bias

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import Broadcast
 
 from hemifit.functions.losses import loss_named
 from hemifit.functions.randomness import DEFAULT_SEED
@@ -94,12 +93,12 @@ class MetricSums(NamedTuple):
 class Assignment:
     """What every shard is to do for one network in one job.
 
-    Without ``start``, the vectors of a :class:`State`, the network is new. ``alone`` tells a shard that it
-    is the only one, so that its own weights are the average and can be validated on the spot.
+    Without a ``start`` the network is new. ``alone`` tells a shard that it is the only one, so that its own
+    weights are the average and can be validated on the spot.
     """
 
     recipe: Recipe
-    start: tuple[Broadcast, ...] | None
+    start: State | None
     epochs: range
     mean_shard_rows: float
     alone: bool
@@ -108,7 +107,7 @@ class Assignment:
     def carry_out(self, shard: Shard) -> Iterator[tuple[str, np.ndarray]]:
         """Metric sums named ``<split>/<epoch>``, then the new state weighted by the shard's ``share``."""
         if len(shard.val) and not self.alone:
-            sums = _validate(self.recipe, np.asarray(self.start[0].value), shard.val)
+            sums = _validate(self.recipe, np.asarray(self.start.weights), shard.val)
             yield f"val/{self.epochs.start - 1}", np.array(sums)
         if not len(shard.train):
             return
@@ -130,7 +129,7 @@ class Assignment:
     def _starting_state(self) -> State:
         if self.start is None:
             return State.starting_at(layers.initial_weights(self.recipe.architecture, self.recipe.seed))
-        return State(*(np.array(vector.value) for vector in self.start))
+        return State(*map(np.array, self.start))
 
 
 @np.errstate(all="ignore")
@@ -147,9 +146,9 @@ def _train_epoch(recipe: Recipe, state: State, shard: Shard, epoch: int) -> Metr
         if step % STEPS_PER_FLUSH == 0:
             _flush(state)
         batch = slice(start, start + recipe.batch_size)
-        output[batch], given = layers.forward(network, inputs[batch], dropout, random)
+        output[batch], trace = layers.forward(network, inputs[batch], dropout, random)
         error = output[batch] - truth[batch]
-        layers.backward(network, given, slope(error) / len(error), gradient_layers, dropout)
+        layers.backward(network, trace, slope(error) / len(error), gradient_layers)
         recipe.optimizer.step(state, gradient)
     return MetricSums.of(output, truth, recipe)
 

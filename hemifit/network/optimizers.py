@@ -13,11 +13,11 @@ ADAM_SQUARE_DECAY = 0.999
 RMSPROP_SQUARE_DECAY = 0.99
 EPSILON = 1e-8
 # An update makes a dozen passes over its vectors, so it works on blocks that stay in the processor's cache.
-VALUES_PER_BLOCK = 65_536
+VALUES_PER_BLOCK = 32_768
 
 
 class State(NamedTuple):
-    """The weights with what an optimizer remembers: running gradients, their squares and a step count."""
+    """The weights and what an optimizer keeps: decayed sums of gradients and of their squares, and a count."""
 
     weights: np.ndarray
     velocity: np.ndarray
@@ -30,39 +30,39 @@ class State(NamedTuple):
         return cls(weights, np.zeros_like(weights), np.zeros_like(weights), np.zeros(1))
 
 
-def _blend(average: np.ndarray, latest: np.ndarray, decay: float) -> None:
-    """Move a running average towards ``latest``, which is used up."""
-    average *= decay
-    latest *= 1 - decay
-    average += latest
+def _accumulate(total: np.ndarray, latest: np.ndarray, decay: float) -> None:
+    """Add to a decayed sum. Times ``1 - decay`` such a sum is the running average of the textbooks."""
+    total *= decay
+    total += latest
 
 
-def _adam(optimizer: Optimizer, state: State, gradient: np.ndarray) -> np.ndarray:
-    change = np.square(gradient)
-    _blend(state.squares, change, ADAM_SQUARE_DECAY)
-    _blend(state.velocity, gradient, ADAM_MEAN_DECAY)
-    # Both bias corrections are folded into constants.
-    step = float(state.steps[0])
-    warm_up = math.sqrt(1 - ADAM_SQUARE_DECAY**step)
+def _adam(optimizer: Optimizer, state: State, change: np.ndarray) -> None:
+    _accumulate(state.velocity, change, ADAM_MEAN_DECAY)
+    _accumulate(state.squares, np.square(change, out=change), ADAM_SQUARE_DECAY)
+    # What turns the two sums into unbiased averages is folded into constants.
+    step = state.steps.item()
+    to_mean = (1 - ADAM_MEAN_DECAY) / (1 - ADAM_MEAN_DECAY**step)
+    to_root_mean_square = math.sqrt((1 - ADAM_SQUARE_DECAY) / (1 - ADAM_SQUARE_DECAY**step))
     np.sqrt(state.squares, out=change)
-    change += EPSILON * warm_up
+    change += EPSILON / to_root_mean_square
     np.divide(state.velocity, change, out=change)
-    change *= optimizer.learning_rate * warm_up / (1 - ADAM_MEAN_DECAY**step)
-    return change
+    change *= optimizer.learning_rate * to_mean / to_root_mean_square
 
 
-def _sgd(optimizer: Optimizer, state: State, gradient: np.ndarray) -> np.ndarray:
-    state.velocity[:] = optimizer.momentum * state.velocity + gradient
-    return optimizer.learning_rate * (gradient + optimizer.momentum * state.velocity)
+def _sgd(optimizer: Optimizer, state: State, change: np.ndarray) -> None:
+    _accumulate(state.velocity, change, optimizer.momentum)
+    change += optimizer.momentum * state.velocity
+    change *= optimizer.learning_rate
 
 
-def _rmsprop(optimizer: Optimizer, state: State, gradient: np.ndarray) -> np.ndarray:
-    _blend(state.squares, np.square(gradient), RMSPROP_SQUARE_DECAY)
-    state.velocity[:] = optimizer.momentum * state.velocity + gradient / (np.sqrt(state.squares) + EPSILON)
-    return optimizer.learning_rate * state.velocity
+def _rmsprop(optimizer: Optimizer, state: State, change: np.ndarray) -> None:
+    _accumulate(state.squares, np.square(change), RMSPROP_SQUARE_DECAY)
+    change /= np.sqrt((1 - RMSPROP_SQUARE_DECAY) * state.squares) + EPSILON
+    _accumulate(state.velocity, change, optimizer.momentum)
+    np.multiply(state.velocity, optimizer.learning_rate, out=change)
 
 
-# Each rule updates what the optimizer remembers and returns the amount by which the weights fall.
+# Each rule updates what the optimizer keeps and turns the gradient into the amount by which the weights fall.
 _RULES = {"adam": _adam, "sgd": _sgd, "rmsprop": _rmsprop}
 OPTIMIZERS = tuple(_RULES)
 
@@ -89,4 +89,5 @@ class Optimizer:
             if self.weight_decay:
                 slopes += self.weight_decay * weights
             remembered = State(weights, state.velocity[block], state.squares[block], state.steps)
-            weights -= _RULES[self.kind](self, remembered, slopes)
+            _RULES[self.kind](self, remembered, slopes)
+            weights -= slopes

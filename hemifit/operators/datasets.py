@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hemifit.functions.naming import TARGET, feature_names
 from hemifit.functions.numeric import all_finite, finite, is_finite
-from hemifit.functions.randomness import DEFAULT_SEED
+from hemifit.functions.randomness import DEFAULT_SEED, portable_digest
 from hemifit.functions.scalers import Scaler
 from hemifit.operators import scaling
 from hemifit.operators.distributions import density_curves
@@ -18,7 +18,7 @@ from hemifit.operators.joins import repeat_for_each
 from hemifit.operators.profiling import box_statistics, summary_statistics
 from hemifit.operators.quantiles import QUARTILES
 from hemifit.operators.reshape import melt, named_elements
-from hemifit.operators.splitting import DEFAULT_SHARES, Shares, split_by_count
+from hemifit.operators.splitting import DEFAULT_SHARES, Shares, split_along
 from hemifit.session import small_frame
 from hemifit.sources.workspace import materialize
 
@@ -53,22 +53,26 @@ def label(feature_rows: DataFrame, target_rows: DataFrame) -> DataFrame:
     return feature_rows.join(target_rows.select("row_id", TARGET), "row_id", "left")
 
 
-def _flaw(width: Column | int) -> Column:
-    """Why a labelled row cannot be learnt from; null if it can."""
-    return (
+def with_digest(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add the ``digest`` along which matrix rows are split, so that other tools can find the same test rows."""
+    return rows.withColumn("digest", portable_digest(seed, "row_id"))
+
+
+def _inspect(labelled: DataFrame) -> DataFrame:
+    """Add each row's width ``n_inputs``, and the ``reason`` why it cannot be learnt from; null if it can."""
+    reason = (
         F.when(F.isnull("features"), "no_features")
-        .when(F.size("features") != width, "wrong_width")
         .when(~all_finite("features"), "feature_not_finite")
         .when(F.isnull(TARGET), "no_target")
         .when(~is_finite(TARGET), "target_not_finite")
     )
+    return labelled.withColumns({"n_inputs": F.array_size("features"), "reason": reason})
 
 
 def split_all_sets(feature_rows: DataFrame, target_rows: DataFrame) -> DataFrame:
     """The usable rows of all feature sets with their ``split``, each set and width ``n_inputs`` on its own."""
-    labelled = label(feature_rows, target_rows).withColumn("n_inputs", F.size("features"))
-    usable = labelled.where(_flaw(F.col("n_inputs")).isNull())
-    return split_by_count(materialize(usable), ["feature_set", "n_inputs"])
+    usable = _inspect(label(feature_rows, target_rows)).where(F.isnull("reason")).drop("reason")
+    return split_along(materialize(with_digest(usable)), "digest", ["feature_set", "n_inputs"]).drop("digest")
 
 
 @dataclass(frozen=True)
@@ -90,13 +94,14 @@ class Dataset:
         """Fit the scalers of rows that are split already."""
         features = tuple(name for name in rows.columns if name not in ("row_id", "split", TARGET))
         columns = [*features, TARGET]
-        fit = materialize(scaling.fit_columns(rows.where(F.col("split") == "train"), columns, normalization))
+        one_row_per_column = scaling.fit_columns(rows.where(F.col("split") == "train"), columns, normalization)
+        fit = rows.sparkSession.createDataFrame(one_row_per_column.toArrow())
         return cls(feature_set, normalization, features, rows, fit, scaling.load_scalers(fit, columns))
 
     @classmethod
     def from_arrays(cls, split_rows: DataFrame, feature_set: str, width: int, normalization: str) -> Dataset:
-        """Pick one feature set from split rows whose features are still arrays, and fit its scalers."""
-        chosen = split_rows.where((F.col("feature_set") == feature_set) & (F.size("features") == width))
+        """Pick one feature set from rows like those of :func:`split_all_sets`, and fit its scalers."""
+        chosen = split_rows.where((F.col("feature_set") == feature_set) & (F.col("n_inputs") == width))
         features = named_elements("features", feature_names(feature_set, width))
         return cls.fitted(chosen.select("row_id", "split", *features, TARGET), feature_set, normalization)
 
@@ -142,15 +147,16 @@ def prepare(
     Returns the dataset, and the rows that were set aside with the ``reason``.
     """
     scaling.check_normalization(normalization)
-    matrix = labelled.where(F.col("feature_set") == feature_set)
+    matrix = materialize(with_digest(_inspect(labelled.where(F.col("feature_set") == feature_set)), seed))
     width = width or _usual_width(matrix, feature_set)
-    checked = materialize(matrix.withColumn("reason", _flaw(width)))
-    split_rows = split_by_count(checked.where(F.isnull("reason")), ["feature_set"], shares, seed)
-    return Dataset.from_arrays(split_rows, feature_set, width, normalization), checked.where(F.isnotnull("reason"))
+    checked = matrix.withColumn("reason", F.when(F.col("n_inputs") != width, "wrong_width").otherwise(F.col("reason")))
+    split_rows = split_along(checked.where(F.isnull("reason")), "digest", ["feature_set"], shares)
+    set_aside = checked.where(F.isnotnull("reason")).drop("n_inputs", "digest")
+    return Dataset.from_arrays(split_rows, feature_set, width, normalization), set_aside
 
 
 def _usual_width(matrix: DataFrame, feature_set: str) -> int:
-    width = matrix.agg(F.mode(F.size("features"), deterministic=True)).first()[0]
+    width = matrix.agg(F.mode("n_inputs", deterministic=True)).first()[0]
     if not width:
         raise ValueError(f"Feature set {feature_set!r} has no rows; the standard sets are {', '.join(FEATURE_WIDTHS)}")
     return width

@@ -1,4 +1,4 @@
-"""Joining per-group facts back to the rows of their groups."""
+"""Joining per-group facts back to the rows of their groups. Null keys match each other, just as they group."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemifit.functions.numeric import indices
+from hemifit.session import SHUFFLE_PARTITIONS
 from hemifit.sources.workspace import materialize, stored_bytes
 
 BROADCAST_BYTES = 16 * 2**20
@@ -18,6 +19,7 @@ ROWS_PER_SALT = 50_000
 SALTS_PER_PARTITION = 4
 # A key that is not among this many largest holds too small a share of the rows to be worth salting.
 MAX_HOT_KEYS = 10_000
+VARIANT_BUCKETS = 64
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,8 +31,8 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     facts = materialize(facts)
     size = stored_bytes(facts)
     if size <= BROADCAST_BYTES and (size <= UNCOUNTED_BYTES or facts.count() <= BROADCAST_ROWS):
-        return rows.join(F.broadcast(facts), list(keys), how)
-    return _salted_join(rows, facts, list(keys), how)
+        return _join_by_hash(rows, F.broadcast(facts), keys, how)
+    return _salted_join(rows, facts, keys, how)
 
 
 def repeat_for_each(rows: DataFrame, variants: DataFrame, row_id: str) -> DataFrame:
@@ -39,21 +41,30 @@ def repeat_for_each(rows: DataFrame, variants: DataFrame, row_id: str) -> DataFr
     Rows meet variants in buckets of their unique id. That keeps the work an evenly spread equi-join even if
     the variants should outgrow a broadcast.
     """
-    buckets = _shuffle_partitions(rows)
-    bucketed = rows.withColumn("_bucket", F.pmod(F.hash(row_id), F.lit(buckets)))
-    everywhere = variants.withColumn("_bucket", F.explode(indices(buckets)))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.hash(row_id), F.lit(VARIANT_BUCKETS)))
+    everywhere = variants.withColumn("_bucket", F.explode(indices(VARIANT_BUCKETS)))
     return attach(bucketed, everywhere, ["_bucket"]).drop("_bucket")
 
 
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _join_by_hash(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An exact equi-join that finds partners by one 64-bit hash of the keys, and then compares the keys.
+
+    Spark looks up a single integer several times faster than a text or a combination of columns. The
+    comparisons are wrapped in ``least`` so that they stay a filter instead of becoming join keys again.
+    """
+    theirs = {key: f"_their_{key}" for key in keys}
+    hashed_alike = [F.col(theirs[key]).cast(rows.schema[key].dataType) for key in keys]
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*hashed_alike)
+    same_keys = F.least(F.lit(True), *[F.equal_null(key, alias) for key, alias in theirs.items()])
+    return rows.join(other.withColumnsRenamed(theirs), same_hash & same_keys, how).drop(*theirs.values())
 
 
-def _salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     hot = F.broadcast(materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)))
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(SALTS_PER_PARTITION * _shuffle_partitions(rows))).cast("int")
+    most_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(most_salts)).cast("int")
     # Salting by input partition also parts identical rows, and a retried task salts as it did before.
-    salted_rows = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copied_facts = facts.join(hot, keys, "left").withColumn("_salt", F.explode(indices(salts)))
-    return salted_rows.drop("_salts").join(copied_facts.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    salted_rows = _join_by_hash(rows, hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    copied_facts = _join_by_hash(facts, hot, keys, "left").withColumn("_salt", F.explode(indices(salts)))
+    return _join_by_hash(salted_rows.drop("_salts"), copied_facts.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from hemifit.functions.losses import loss_named
 from hemifit.functions.numeric import exact_mean, is_finite
-from hemifit.operators.joins import attach
 from hemifit.operators.reshape import one_row_each
-from hemifit.sources.workspace import materialize
 
 # A prediction counts as accurate if it is closer to the truth than this, in scaled units.
 ACCURACY_MARGIN = 0.1
@@ -104,24 +102,25 @@ def per_epoch(batched_pairs: DataFrame, keys: Sequence[str], loss: str = "smooth
     """The six metrics that training records, from a single pass over the pairs.
 
     Four are plain means over the batches, in which a short batch weighs as much as a full one. Accuracy and
-    R2 are pooled over the rows.
+    R2 are pooled over the rows. All batches of a group but its last must be of the same size.
     """
-
-    def pooled(batch_mean: Column) -> Column:
-        return F.sum(batch_mean * F.col("n")) / F.sum("n")
-
     truth = [exact_mean("y").alias("y_mean"), F.var_pop("y").alias("y_variance")]
-    batches = materialize(batched_pairs.groupBy(*keys, "batch").agg(*_batch_aggregates(loss), *truth))
-    # Batch means are measured from one of them, so that a large common offset costs no digits.
-    origins = batches.groupBy(*keys).agg(F.min_by("y_mean", "batch").alias("origin"))
-    offset = F.col("y_mean") - F.col("origin")
-    variance = pooled(F.col("y_variance") + offset * offset) - F.pow(pooled(offset), 2)
-    epochs = attach(batches, origins, keys).groupBy(*keys).agg(
-        F.sum("n").alias("n"),
+    batches = batched_pairs.groupBy(*keys, "batch").agg(*_batch_aggregates(loss), *truth)
+    n_rows, n_places = F.sum("n"), F.max("n") * F.count("*")
+
+    def pooled(batch_mean: str) -> Column:
+        return F.sum(F.col(batch_mean) * F.col("n")) / n_rows
+
+    # Weighted sums of squares would lose their digits to a large common offset. So the variation between batches
+    # is taken as if all were full, and the rows that the last one lacks are then taken out again.
+    lacking, last_offset = n_places - n_rows, F.max_by("y_mean", "batch") - exact_mean("y_mean")
+    between = (F.var_pop("y_mean") - lacking / n_rows * last_offset * last_offset) * n_places / n_rows
+    epochs = batches.groupBy(*keys).agg(
+        n_rows.alias("n"),
         F.count("*").alias("n_batches"),
         *[_mean_unless_undefined(name).alias(name) for name in BATCH_MEANS],
-        (100 * F.sum("hits") / F.sum("n")).alias("acc"),
-        _r2_from(F.sum("n"), pooled(F.col("mse")), variance).alias("r2"),
+        (100 * F.sum("hits") / n_rows).alias("acc"),
+        _r2_from(n_rows, pooled("mse"), pooled("y_variance") + between).alias("r2"),
     )
     return epochs.select(*keys, "n", "n_batches", "loss", "acc", "smape", "nmae", "mse", "r2")
 

@@ -1,62 +1,71 @@
 """Positions and running aggregates within groups of any size.
 
-A window sorts each group in one task. Here large groups are first cut into ordered slices at sampled
-boundaries. Each slice is sorted on its own and then corrected by the totals of the slices before it. The
-boundaries are constants of the plan, so a recomputed partition agrees with the one that was lost, and they
-affect only the balance of the work, never the result.
+A window sorts each group in one task. Here large groups are first cut into ordered slices. Each slice is sorted
+on its own and then corrected by the totals of the slices before it. A row's slice follows from its values and
+from stored boundaries, so a recomputed partition agrees with the one that was lost. Where the cuts fall
+affects only the balance of the work, never the result.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hemifit.functions.numeric import all_of, as_column, indices
+from hemifit.functions.numeric import as_column, indices
+from hemifit.functions.randomness import random_key
+from hemifit.operators.joins import attach
 from hemifit.sources.workspace import materialize
 
 ROWS_PER_SLICE = 50_000
+# A random order can be cut without a sample, so its slices may be small enough to sort in the processor's cache.
+ROWS_PER_RANDOM_SLICE = 2_000
 # There are 2**depth slices.
-MIN_DEPTH = 3
+MIN_DEPTH = 5
 MAX_DEPTH = 15
 SAMPLES_PER_SLICE = 24
 
 Order = Sequence[Column | str]
+Aggregate = Callable[[Column], Column]
+_HELPERS = ("_slice", "_carried", "_whole")
 
 
-class _Fold(NamedTuple):
-    """An aggregate, and how two of its results, either of which may be null, combine."""
+def fits_one_task(n_rows: Column) -> Column:
+    """Whether so many rows may be sorted together."""
+    return n_rows <= ROWS_PER_SLICE
 
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
 
-
-_SUM = _Fold(F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
-_MIN = _Fold(F.min, F.least)
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str = "pos", size: str | None = None
+) -> DataFrame:
+    """Add each row's position, from 0, in its group by ascending ``order``, and if named the group's ``size``."""
+    return _number(_in_slices(rows, keys, order, F.sum, F.lit(1)), keys, order, name, size)
 
 
-def with_position(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    name: str = "pos",
-    size: str | None = None,
-    weight: Column | str | None = None,
+def with_random_position(
+    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], seed: int, name: str = "pos"
 ) -> DataFrame:
-    """Add each row's position, from 0, in its group by ascending ``order``.
+    """Add each row's position, from 0, in a random order that depends only on the seed and the ``identity``."""
+    depth = _depth(_measure(rows, keys)[1] / ROWS_PER_RANDOM_SLICE)
+    drawn = rows.withColumn("_draw", random_key(seed, *identity))
+    sliced = _with_carry(drawn.withColumn("_slice", F.shiftright("_draw", 64 - depth)), keys, F.sum, F.lit(1))
+    return _number(sliced, keys, ["_draw", *identity], name, None).drop("_draw")
 
-    ``size`` names an extra column for the group's row count. With a ``weight``, a row counts that many times.
-    """
-    counted = (F.lit(1) if weight is None else as_column(weight)).cast("bigint")
-    return _with_preceding(rows, keys, order, counted, _SUM, name, size)
+
+def with_earlier_sum(rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of the group; 0 for its first row."""
+    in_slice = F.sum(value).over(_before(_slice_window(keys, order)))
+    sliced = _in_slices(rows, keys, order, F.sum, F.col(value))
+    return sliced.withColumn(name, F.zeroifnull("_carried") + F.zeroifnull(in_slice)).drop(*_HELPERS)
 
 
 def with_earlier_min(rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
     """Add the lowest ``value`` among the earlier rows of the group; null for its first row."""
-    return _with_preceding(rows, keys, order, F.col(value), _MIN, name, None)
+    in_slice = F.min(value).over(_before(_slice_window(keys, order)))
+    sliced = _in_slices(rows, keys, order, F.min, F.col(value))
+    return sliced.withColumn(name, F.least("_carried", in_slice)).drop(*_HELPERS)
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
@@ -68,23 +77,33 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, fold: _Fold, name: str, size: str | None
-) -> DataFrame:
-    """Add the fold of ``value`` over each row's predecessors and, if asked, over its whole group."""
-    n_rows, largest_group = _measure(rows, keys)
-    if keys and largest_group <= ROWS_PER_SLICE:
-        sliced = rows.withColumns({"_slice": F.lit(0), "_carried": F.lit(None), "_whole": F.lit(None)})
-    else:
-        sliced = _with_carry(_with_slice(rows, [*keys, *order], n_rows), keys, value, fold)
+def _slice_window(keys: Sequence[str], order: Order) -> WindowSpec:
+    # The slice comes first because a sort is fastest when its first column tells most rows apart.
+    return Window.partitionBy("_slice", *keys).orderBy(*order)
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    before = fold.aggregate(value).over(within.rowsBetween(Window.unboundedPreceding, -1))
-    added = {name: fold.combine(F.col("_carried"), before)}
+
+def _entire(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _number(sliced: DataFrame, keys: Sequence[str], order: Order, name: str, size: str | None) -> DataFrame:
+    window = _slice_window(keys, order)
+    added = {name: F.zeroifnull("_carried").cast("bigint") + F.row_number().over(window) - 1}
     if size:
-        whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        added[size] = F.coalesce("_whole", fold.aggregate(value).over(whole_slice))
-    return sliced.withColumns(added).drop("_slice", "_carried", "_whole")
+        added[size] = F.coalesce("_whole", F.count("*").over(_entire(window)))
+    return sliced.withColumns(added).drop(*_HELPERS)
+
+
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, aggregate: Aggregate, value: Column) -> DataFrame:
+    """Add ``_slice`` and the columns of :func:`_with_carry`. If all groups are small, each is one slice."""
+    n_rows, largest_group = _measure(rows, keys)
+    if keys and largest_group <= ROWS_PER_SLICE:
+        return rows.withColumns({"_slice": F.lit(0), "_carried": F.lit(None), "_whole": F.lit(None)})
+    return _with_carry(_with_sampled_slice(rows, [*keys, *order], n_rows), keys, aggregate, value)
 
 
 def _measure(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
@@ -94,40 +113,45 @@ def _measure(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
     return n_rows or 0, largest or 0
 
 
-def _with_slice(rows: DataFrame, order: Order, n_rows: int) -> DataFrame:
-    """Add ``_slice``, which never falls along ``order``: the last sampled boundary that the row has reached."""
-    depth = min(max(math.ceil(math.log2(max(n_rows / ROWS_PER_SLICE, 1))), MIN_DEPTH), MAX_DEPTH)
+def _depth(n_slices: float) -> int:
+    return min(max(math.ceil(math.log2(max(n_slices, 1))), MIN_DEPTH), MAX_DEPTH)
+
+
+def _with_sampled_slice(rows: DataFrame, order: Order, n_rows: int) -> DataFrame:
+    """Add ``_slice``, which never falls along ``order``: the last sampled boundary that the row has reached.
+
+    Whatever the number of rows, the sample has about ``SAMPLES_PER_SLICE`` keys for each slice.
+    """
+    depth = _depth(n_rows / ROWS_PER_SLICE)
+    n_slices = 2**depth
     sort_key = F.struct(*[as_column(column).alias(f"k{i}") for i, column in enumerate(order)])
-    sampled = rows.select(sort_key.alias("key")).sample(min(1.0, SAMPLES_PER_SLICE * 2**depth / max(n_rows, 1)), seed=0)
-    evenly_spaced = F.transform(indices(2**depth), lambda i: F.get("keys", (i / 2**depth * F.size("keys")).cast("int")))
-    as_json = sampled.agg(F.sort_array(F.collect_list("key")).alias("keys")).select(F.to_json(evenly_spaced)).first()[0]
-    key_type = sampled.schema["key"].dataType.simpleString()
-    boundaries = F.from_json(F.lit(as_json), f"array<{key_type}>")
-
-    # A binary search, unrolled into one projection per step so that it runs as generated code.
-    rows = rows.withColumns({"_key": sort_key.cast(key_type), "_slice": F.lit(0)})
-    for step in reversed(range(depth)):
-        further = F.col("_slice").bitwiseOR(2**step)
-        has_reached = F.col("_key") >= F.get(boundaries, further)
-        rows = rows.withColumn("_slice", F.when(has_reached, further).otherwise(F.col("_slice")))
+    sampled = rows.select(sort_key.alias("key")).sample(min(1.0, SAMPLES_PER_SLICE * n_slices / max(n_rows, 1)), seed=0)
+    evenly_spaced = F.transform(indices(n_slices), lambda i: F.get("keys", (i / n_slices * F.size("keys")).cast("int")))
+    sorted_sample = sampled.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    boundaries = materialize(sorted_sample.select(evenly_spaced.alias("boundaries"))).scalar()
+
+    # A binary search, unrolled into one projection per step so that it runs as generated code. A step names the
+    # one before only twice, because the optimizer multiplies these mentions out when it traces a join key.
+    rows = rows.withColumns({"_key": sort_key, "_slice": F.lit(0)})
+    key, reached = F.col("_key"), F.col("_slice")
+    for stride in (2**level for level in reversed(range(depth))):
+        goes_further = key >= F.get(boundaries, reached + stride)
+        rows = rows.withColumn("_slice", reached + F.when(goes_further, stride).otherwise(0))
     return rows.drop("_key")
 
 
-def _with_carry(sliced: DataFrame, keys: Sequence[str], value: Column, fold: _Fold) -> DataFrame:
-    """Add the fold over a group's earlier slices and over all its slices, where it has more than one.
+def _with_carry(sliced: DataFrame, keys: Sequence[str], aggregate: Aggregate, value: Column) -> DataFrame:
+    """Add the aggregate over a group's earlier slices, ``_carried``, and over all of them, ``_whole``.
 
-    Each boundary cuts at most one group, so the broadcast has fewer than ``2 * 2**MAX_DEPTH`` rows.
+    Both are null in a group of one slice. The window here sees at most ``2**MAX_DEPTH`` totals per group.
     """
-    parts = sliced.groupBy(*keys, "_slice").agg(fold.aggregate(value).alias("_part"))
+    slice_keys, part = [*keys, "_slice"], F.col("_part")
     group = Window.partitionBy(*keys).orderBy("_slice")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    renamed = {key: f"_of_{key}" for key in [*keys, "_slice"]}
-    carries = parts.select(
-        *[F.col(key).alias(alias) for key, alias in renamed.items()],
-        fold.aggregate("_part").over(group.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
-        fold.aggregate("_part").over(whole_group).alias("_whole"),
-        F.count("*").over(whole_group).alias("_slices"),
+    totals = sliced.groupBy(*slice_keys).agg(aggregate(value).alias("_part"))
+    carries = totals.select(
+        *slice_keys,
+        aggregate(part).over(_before(group)).alias("_carried"),
+        aggregate(part).over(_entire(group)).alias("_whole"),
+        F.count("*").over(_entire(group)).alias("_slices"),
     )
-    same_slice = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items())
-    joined = sliced.join(F.broadcast(materialize(carries.where("_slices > 1"))), same_slice, "left")
-    return joined.drop("_slices", *renamed.values())
+    return attach(sliced, carries.where("_slices > 1").drop("_slices"), slice_keys, "left")

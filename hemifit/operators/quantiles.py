@@ -1,6 +1,6 @@
 """Exact order statistics without sorting the data, and sketched quantiles in one pass.
 
-Inputs are long tables: group keys and a ``value`` column, whose nulls are ignored.
+Inputs are long tables: group keys and a ``value`` column.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hemifit.functions.numeric import any_of
 from hemifit.operators.joins import attach
-from hemifit.operators.ordering import with_position
+from hemifit.operators.ordering import fits_one_task, with_earlier_sum
 from hemifit.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -23,39 +23,40 @@ CELLS_PER_LOG_UNIT = 256
 LOWEST_LOGARITHM = -746
 
 
-def values_at_ranks(
-    values: DataFrame, keys: Sequence[str], cell: Column, ranks: Mapping[str, Column]
-) -> DataFrame:
+def values_at_ranks(values: DataFrame, keys: Sequence[str], cell: Column, ranks: Mapping[str, Column]) -> DataFrame:
     """Each group's size ``n`` and, under the names of ``ranks``, its values at those sorted positions.
 
-    A rank counts from 0 and is an expression of ``n``. ``cell`` maps a value to one of a bounded number of
-    cells and never falls as the value rises. One pass counts the cells, which tells where each rank lies.
-    A second pass keeps only those cells, so just a sliver of the values is ever shuffled and sorted.
+    A rank counts from 0 and is an expression of ``n``. ``cell`` maps a value, which must not be null, to one of
+    a bounded number of cells and never falls as the value rises. One pass counts the cells, which tells where
+    each rank lies. A second pass keeps only those cells, so just a sliver of the values is shuffled and sorted.
     """
-    cell_keys = [*keys, "_cell"]
-    binned = values.where(F.col("value").isNotNull()).select(*keys, "value", cell.alias("_cell"))
+    cell_keys, first, count = [*keys, "_cell"], F.col("_first"), F.col("count")
+    binned = values.select(*keys, "value", cell.alias("_cell"))
     group = Window.partitionBy(*keys).orderBy("_cell")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cells = binned.groupBy(*cell_keys).count()
-    cells = cells.withColumns(
-        {"_first": F.sum("count").over(group) - F.col("count"), "n": F.sum("count").over(whole_group)}
-    )
-    holds = {name: (rank - F.col("_first")).between(0, F.col("count") - 1) for name, rank in ranks.items()}
-    wanted = cells.where(any_of(holds.values())).drop("count")
-
-    inside = materialize(attach(binned, wanted, cell_keys).groupBy(*cell_keys, "n", "_first", "value").count())
-    placed = with_position(inside, cell_keys, ["value"], weight="count")
-    return (
-        placed.withColumn("_first", F.col("_first") + F.col("pos"))
-        .groupBy(*keys, "n")
-        .agg(*[F.max(F.when(found, F.col("value"))).alias(name) for name, found in holds.items()])
-    )
+    cells = cells.withColumns({"_first": F.sum(count).over(group) - count, "n": F.sum(count).over(whole_group)})
+    last = first + count - 1
+    holds = {name: rank.between(first, last) for name, rank in ranks.items()}
+    wanted = materialize(cells.where(any_of(holds.values())))
+
+    inside = attach(binned, wanted, cell_keys)
+    if wanted.where(~fits_one_task(count)).isEmpty():
+        place = F.row_number().over(Window.partitionBy(*cell_keys, "n").orderBy("value"))
+        runs = inside.repartition(*keys, "n").withColumns({"_first": first + place - 1, "count": F.lit(1)})
+    else:
+        # A crowded cell is often one value repeated, so equal values are counted before any are sorted.
+        tallies = materialize(inside.groupBy(*cell_keys, "n", "_first", "value").count())
+        runs = with_earlier_sum(tallies, cell_keys, ["value"], "count", "_lower")
+        runs = runs.withColumn("_first", first + F.col("_lower"))
+    found = [F.max(F.when(is_held, F.col("value"))).alias(name) for name, is_held in holds.items()]
+    return runs.groupBy(*keys, "n").agg(*found)
 
 
 def exact_quantiles(
     values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """Each group's ``n`` and its quantiles of finite values, interpolated at position ``p * (n - 1)``."""
+    """Each group's ``n`` and its quantiles, interpolated at position ``p * (n - 1)``; nulls are ignored."""
     positions = {name: p * (F.col("n") - 1) for name, p in probabilities.items()}
     ranks = {f"{name}_below": F.floor(position) for name, position in positions.items()}
     ranks |= {f"{name}_above": F.ceil(position) for name, position in positions.items()}
@@ -65,7 +66,7 @@ def exact_quantiles(
         from_below, from_above = below + (above - below) * fraction, above - (above - below) * (1 - fraction)
         return F.when(fraction < 0.5, from_below).otherwise(from_above).alias(name)
 
-    neighbours = values_at_ranks(values, keys, _logarithmic_cell(F.col("value")), ranks)
+    neighbours = values_at_ranks(values.where(F.isnotnull("value")), keys, _logarithmic_cell(F.col("value")), ranks)
     return neighbours.select(*keys, "n", *map(interpolated, probabilities))
 
 

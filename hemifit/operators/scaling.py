@@ -107,5 +107,6 @@ def scale_arrays(rows: DataFrame, fit: DataFrame, keys: Sequence[str], array: st
     gathered = fit.groupBy(*keys).agg(by_position.alias("known"), (F.max("pos") + 1).alias("length"))
     in_order = F.transform(indices(F.col("length")), lambda pos: F.try_element_at("known", pos))
     joined = attach(rows, gathered.select(*keys, in_order.alias("_scalers")), keys, "left")
-    scaled = F.transform(array, lambda value, pos: scale(finite(value), F.get("_scalers", pos)))
-    return joined.withColumn("scaled", scaled).drop("_scalers")
+    scalers = F.coalesce("_scalers", F.array())
+    scaled = F.zip_with(array, scalers, lambda value, scaler: scale(finite(value), scaler))
+    return joined.withColumn("scaled", F.slice(scaled, 1, F.size(array))).drop("_scalers")

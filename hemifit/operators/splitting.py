@@ -9,13 +9,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemifit.functions.randomness import DEFAULT_SEED, portable_digest, random_key, uniform
+from hemifit.functions.numeric import indices
+from hemifit.functions.randomness import DEFAULT_SEED, random_key, uniform
 from hemifit.operators.joins import attach
-from hemifit.operators.ordering import Order, with_position
+from hemifit.operators.ordering import Order, with_position, with_random_position
 from hemifit.operators.quantiles import values_at_ranks
+from hemifit.session import run_concurrently, union_all
 
 BATCH_SIZE = 64
-DIGEST_CELL_DIGITS = 3
+# The cuts of an exact split are first located among the cells that this many leading bits of a draw make.
+CELL_BITS = 12
 
 
 def _exact(share: float) -> Fraction:
@@ -54,29 +57,30 @@ def _split_name(draw: Column, val_from: Column, test_from: Column) -> Column:
 
 def shuffle(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``pos``, the row's place from 0 in a random order that depends only on the seed and the ids."""
-    keyed = rows.withColumn("_draw", random_key(seed, "row_id"))
-    return with_position(keyed, [], ["_draw", "row_id"]).drop("_draw")
+    return with_random_position(rows, [], ["row_id"], seed)
 
 
-def split_by_count(
-    rows: DataFrame, keys: Sequence[str] = (), shares: Shares = DEFAULT_SHARES, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Add ``split`` with exact counts per group, cutting the order of the ids' digests in two places.
+def split_by_count(rows: DataFrame, shares: Shares = DEFAULT_SHARES, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``split`` with exact counts, as if the :func:`shuffle` of the same seed were cut in two places."""
+    return split_along(rows.withColumn("_draw", random_key(seed, "row_id")), "_draw", [], shares).drop("_draw")
+
 
-    Only the two digests at the cuts are searched for. The rows themselves are neither sorted nor shuffled.
+def split_along(rows: DataFrame, draw: str, keys: Sequence[str], shares: Shares = DEFAULT_SHARES) -> DataFrame:
+    """Add ``split`` with exact counts per group, in the order of a column of random 64-bit keys or hex digests.
+
+    Only the two draws at the cuts are searched for. The rows themselves are neither sorted nor shuffled.
     """
-    digest = portable_digest(seed, "row_id")
     n_train, n_val = shares.sizes(F.col("n"))
     ranks = {"_val_from": n_train, "_test_from": n_train + n_val}
-    cell = F.substring("value", 1, DIGEST_CELL_DIGITS)
-    cuts = values_at_ranks(rows.select(*keys, digest.alias("value")), keys, cell, ranks).drop("n")
+    is_digest = dict(rows.dtypes)[draw] == "string"
+    cell = F.substring("value", 1, CELL_BITS // 4) if is_digest else F.shiftright("value", 64 - CELL_BITS)
+    cuts = values_at_ranks(rows.select(*keys, F.col(draw).alias("value")), keys, cell, ranks).drop("n")
     if keys:
         rows = attach(rows, cuts, keys)
     else:
         only = cuts.first() or dict.fromkeys(ranks)
         rows = rows.withColumns({name: F.lit(only[name]) for name in ranks})
-    split = _split_name(F.col("_digest"), F.col("_val_from"), F.col("_test_from"))
-    return rows.withColumn("_digest", digest).withColumn("split", split).drop("_digest", *ranks)
+    return rows.withColumn("split", _split_name(*map(F.col, [draw, *ranks]))).drop(*ranks)
 
 
 def split_by_chance(rows: DataFrame, shares: Shares = DEFAULT_SHARES, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -87,10 +91,14 @@ def split_by_chance(rows: DataFrame, shares: Shares = DEFAULT_SHARES, seed: int
 
 def with_batch(rows: DataFrame, keys: Sequence[str], order: Order, size: int = BATCH_SIZE) -> DataFrame:
     """Add ``batch``, from 0: each group is cut in ``order`` into batches; its last may be shorter."""
+    number = _batch_at_position(size)
+    return with_position(rows, keys, order, name="batch").withColumn("batch", number)
+
+
+def _batch_at_position(size: int) -> Column:
     if size < 1:
         raise ValueError(f"The batch size must be at least 1, not {size}")
-    placed = with_position(rows, keys, order, name="batch")
-    return placed.withColumn("batch", F.expr(f"batch div {size}"))
+    return F.expr(f"batch div {size}")
 
 
 def batches_per_epoch(
@@ -105,6 +113,15 @@ def batches_per_epoch(
 
     Rows for which ``reshuffled`` holds get a new random order in each epoch; the others stay in id order.
     """
-    repeated = rows.withColumn("epoch", F.explode(F.lit(list(range(1, epochs + 1)))))
-    keyed = repeated.withColumn("_draw", F.when(reshuffled, random_key(seed, "epoch", "row_id")).otherwise(0))
-    return with_batch(keyed, ["epoch", *keys], ["_draw", "row_id"], size).drop("_draw")
+    number, each_epoch = _batch_at_position(size), F.explode(indices(epochs))
+
+    def in_random_order() -> DataFrame:
+        repeated = rows.where(reshuffled).withColumn("epoch", each_epoch)
+        return with_random_position(repeated, ["epoch", *keys], ["epoch", "row_id"], seed, name="batch")
+
+    def in_id_order() -> DataFrame:
+        placed = with_position(rows.where(~reshuffled.eqNullSafe(True)), keys, ["row_id"], name="batch")
+        return placed.withColumn("epoch", each_epoch)
+
+    placed = union_all(run_concurrently(rows.sparkSession, [in_random_order, in_id_order]))
+    return placed.withColumns({"epoch": F.col("epoch") + 1, "batch": number})

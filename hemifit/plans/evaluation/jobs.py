@@ -48,6 +48,15 @@ def error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.error_summary(metrics.with_pair(scored, F.col("true_value"), F.col("predicted_value")), _RUN)
 
 
+def error_report_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each run's errors in scaled and in original units; only the latter compare across runs."""
+    in_units = {
+        "scaled": (F.col("true_value"), F.col("predicted_value")),
+        "original": (F.col(TARGET), original_prediction()),
+    }
+    return metrics.error_summary_by_units(read_input(spark, data_dir, "scored_rows"), _RUN, in_units)
+
+
 def error_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each run's errors down by factor level, in original units."""
     levelled = read_input(spark, data_dir, "scored_rows").where(is_finite(FACTOR))

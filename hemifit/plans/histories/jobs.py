@@ -10,6 +10,11 @@ from hemifit.sources.workspace import output_folder
 from hemifit.studies import histories
 
 
+def _trials_and_reports(spark: SparkSession, data_dir: str, numbers: tuple[int, int] | None) -> list[DataFrame]:
+    trials, reports = read_inputs(spark, data_dir, "trials", "epoch_reports")
+    return [trials.where(trials["trial_number"].between(*numbers)) if numbers else trials, reports]
+
+
 def history_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append new reports to a history table with one row per trial, epoch, split and metric."""
     path = f"{output_folder(spark, output_dir)}/long_history"
@@ -32,15 +37,21 @@ def epochs_on_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.target_epochs(*read_inputs(spark, data_dir, "epoch_reports", "trials"))
 
 
-def study_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the validation loss of every trial epoch by epoch, to draw a study's curves over each other."""
-    curves = histories.histories_of(*read_inputs(spark, data_dir, "trials", "epoch_reports"))
+def study_loss_curves(spark: SparkSession, data_dir: str, numbers: tuple[int, int] | None = None) -> DataFrame:
+    """List the validation loss of every trial epoch by epoch, to draw a study's curves over each other.
+
+    ``numbers``, a first and a last trial number, narrows the view to some trials or to one.
+    """
+    curves = histories.histories_of(*_trials_and_reports(spark, data_dir, numbers))
     return curves.select("study_id", "trial_number", "epoch", "val_loss").dropna()
 
 
-def trial_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize every trial's loss curve, with the epoch worth keeping and each study's lowest point."""
-    return histories.curve_summaries(*read_inputs(spark, data_dir, "trials", "epoch_reports"))
+def trial_curves(spark: SparkSession, data_dir: str, numbers: tuple[int, int] | None = None) -> DataFrame:
+    """Summarize every trial's loss curve, with the epoch worth keeping and each study's lowest point.
+
+    ``numbers``, a first and a last trial number, narrows the comparison to some trials.
+    """
+    return histories.curve_summaries(*_trials_and_reports(spark, data_dir, numbers))
 
 
 def best_trial_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hemifit.operators import datasets
-from hemifit.sources import lots, study_csv
+from hemifit.sources import lots, npy, study_csv
 from hemifit.sources.inputs import read_input, read_inputs
+from hemifit.sources.reports import save_reports
 from hemifit.sources.tables import save_tables
 from hemifit.sources.workspace import materialize, output_folder
 
@@ -21,13 +24,17 @@ def audit_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lots.audit(read_input(spark, data_dir, "array_files"))
 
 
-def ingest_array_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_array_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, required: Sequence[str] = ()
+) -> DataFrame:
     """Unpack the archived lots, and pair each matrix with its target row by row in one labelled table.
 
-    Writes ``labelled`` and, with a reason for each unreadable or unpaired file, ``quarantine``.
+    Writes ``labelled`` and, with a reason for each unreadable or unpaired file, ``quarantine``. Fails before
+    reading any array if one of the ``required`` paths is missing.
     """
-    rows, rejected = lots.read_lots(spark, lots.unpack(read_input(spark, data_dir, "array_files")))
-    return save_tables({"labelled": rows, "quarantine": rejected}, output_folder(spark, output_dir))["labelled"]
+    files = lots.catalog_archive(read_input(spark, data_dir, "array_files"), required)
+    tables = {"labelled": lambda: npy.decode_pairs(lots.pair(files)), "quarantine": lambda: lots.rejects(files)}
+    return save_reports(spark, tables, output_folder(spark, output_dir))["labelled"]
 
 
 def read_study_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

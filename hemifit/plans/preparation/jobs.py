@@ -9,6 +9,7 @@ from hemifit.experiment import Experiment, Settings
 from hemifit.functions.randomness import DEFAULT_SEED
 from hemifit.operators import datasets, splitting
 from hemifit.operators.splitting import BATCH_SIZE, DEFAULT_SHARES, Shares
+from hemifit.sources import lots
 from hemifit.sources.inputs import read_input
 from hemifit.sources.samples import TRAINING
 
@@ -20,7 +21,7 @@ def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
 
 def split_exact(spark: SparkSession, data_dir: str, shares: Shares = DEFAULT_SHARES) -> DataFrame:
     """Split the measurements at random into train, val and test with exact counts."""
-    return splitting.split_by_count(read_input(spark, data_dir, "samples").select("row_id"), shares=shares)
+    return splitting.split_by_count(read_input(spark, data_dir, "samples").select("row_id"), shares)
 
 
 def split_approx(spark: SparkSession, data_dir: str, shares: Shares = DEFAULT_SHARES) -> DataFrame:
@@ -45,6 +46,15 @@ def prepare_dataset(
     return Experiment(spark, data_dir, output_dir, settings).save_prepared()
 
 
+def prepare_delivered_lots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings | None = None
+) -> DataFrame:
+    """Go from array files to model-ready rows: stack one feature set's archived lots, then split and scale it."""
+    settings = settings or Settings()
+    labelled = lots.stack(lots.catalog_archive(read_input(spark, data_dir, "array_files")), settings.feature_set)
+    return Experiment(spark, data_dir, output_dir, settings, labelled).save_prepared()
+
+
 def prepared_split_summary(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Summarize every scaled column in each split, to confirm that the scalers suit val and test too."""
     return datasets.split_summary(Experiment(spark, data_dir, settings=settings).dataset)

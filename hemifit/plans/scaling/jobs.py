@@ -13,10 +13,11 @@ from hemifit.functions.naming import TARGET
 from hemifit.functions.numeric import is_finite
 from hemifit.functions.scalers import scale, unscale
 from hemifit.operators import scaling
+from hemifit.operators.datasets import with_digest
 from hemifit.operators.joins import repeat_for_each
 from hemifit.operators.metrics import ACCURACY_MARGIN
 from hemifit.operators.reshape import melt_array
-from hemifit.operators.splitting import split_by_count
+from hemifit.operators.splitting import split_along
 from hemifit.sources.inputs import read_input
 from hemifit.sources.samples import MEASURES, TRAINING, in_folder
 from hemifit.sources.tables import save_table
@@ -73,7 +74,7 @@ def scale_feature_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, normalization: str = "standardScaler"
 ) -> DataFrame:
     """Scale feature matrices of any width position by position, each fitted on its own train split."""
-    rows = split_by_count(read_input(spark, data_dir, "feature_rows"), ["feature_set"])
+    rows = split_along(with_digest(read_input(spark, data_dir, "feature_rows")), "digest", ["feature_set"])
     rows = rows.withColumn("is_train", F.col("split") == "train")
     train_values = melt_array(rows.where("is_train"), ["feature_set"], "features")
     fit = scaling.fit_groups(train_values, ["feature_set", "pos"], normalization)

@@ -8,6 +8,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from pathlib import Path
 from typing import TypeVar
@@ -19,11 +20,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hemifit.sources import filesystem
-from hemifit.sources.workspace import application_scratch
+from hemifit.sources.workspace import application_scratch, is_local
 
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -37,9 +39,15 @@ _shipping = threading.Lock()
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Open a session; without ``master`` the choice is left to spark-submit."""
+    """Open a session; without ``master`` the choice is left to spark-submit.
+
+    On a single machine, shuffles get one partition per core unless their number is configured.
+    """
     builder = SparkSession.builder.appName("hemifit").config(map={**SESSION_DEFAULTS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -66,6 +74,14 @@ def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: str | S
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
 
 
+def spread(rows: DataFrame, *identity: str) -> DataFrame:
+    """Deal rows out over the whole cluster by their ``identity``.
+
+    This is for rows that are small but stand for much work, which Spark would size its tasks too large for.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *identity)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matching columns by name."""
     return reduce(DataFrame.unionByName, frames)
@@ -76,5 +92,6 @@ def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]
     if len(actions) == 1:
         return [actions[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        # Each action keeps the caller's job group and scratch scope.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -5,20 +5,20 @@ A file is named after its feature set, or ``y`` if it is the target that the lot
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from hemifit.functions.naming import TARGET, feature_name, leading_names
 from hemifit.functions.numeric import indices
 from hemifit.operators.datasets import FEATURE_WIDTHS
 from hemifit.operators.joins import attach
-from hemifit.session import ship_package, small_frame
+from hemifit.operators.ordering import with_earlier_sum
+from hemifit.session import ship_package, small_frame, spread
 from hemifit.sources import filesystem, npy
 from hemifit.sources.archive import stays_inside, write_files
 from hemifit.sources.npy import SUFFIX, TARGET_NAME
@@ -26,10 +26,9 @@ from hemifit.sources.workspace import materialize, scratch_folder
 
 LOTS_FOLDER = "data_training"
 LOT_PATH = rf"\A{LOTS_FOLDER}/([^/]+)/([^/]+)\.npy\z"
-LOTS_PER_TASK = 256
-
-_CATALOG = pa.schema({"path": pa.string(), "lot": pa.string(), "name": pa.string(), "file": npy.FILE_TYPE})
-CATALOG_SCHEMA = from_arrow_schema(_CATALOG)
+CATALOG_SCHEMA = from_arrow_schema(
+    pa.schema({"path": pa.string(), "lot": pa.string(), "name": pa.string(), "file": npy.FILE_TYPE})
+)
 
 
 def in_lots(files: DataFrame) -> DataFrame:
@@ -38,12 +37,12 @@ def in_lots(files: DataFrame) -> DataFrame:
     return files.where(F.col("path").rlike(LOT_PATH)).withColumns(parts)
 
 
-def unpack(archive: DataFrame, root: str | None = None) -> str:
-    """Lay out the lot files of a table of paths and contents, by default in scratch, and return their root."""
-    root = root or scratch_folder(archive.sparkSession)
+def unpack(archive: DataFrame, root: str) -> DataFrame:
+    """Lay out the lot files of a table of paths and contents under ``root``, and return the ``path`` of each."""
     filesystem.make_folder(archive.sparkSession, f"{root}/{LOTS_FOLDER}")
-    write_files(in_lots(archive).where(stays_inside("path")), root)
-    return root
+    files = in_lots(archive).where(stays_inside("path"))
+    write_files(files, root)
+    return files.select("path")
 
 
 def readiness(files: DataFrame, feature_sets: Sequence[str] = tuple(FEATURE_WIDTHS)) -> DataFrame:
@@ -75,40 +74,45 @@ def audit(files: DataFrame) -> DataFrame:
     return described.withColumn("column_names", names)
 
 
-def spread(lots: DataFrame, n_lots: int) -> DataFrame:
-    """Partition lot names for inspection: they are tiny, but each stands for several trips to the storage."""
-    tasks = max(math.ceil(n_lots / LOTS_PER_TASK), lots.sparkSession.sparkContext.defaultParallelism)
-    return lots.repartition(tasks, "lot")
-
-
 def list_lots(spark: SparkSession, root: str) -> DataFrame:
-    """The names of the lots under ``root``."""
-    folder = f"{root}/{LOTS_FOLDER}"
-    filesystem.require_folder(spark, folder)
-    system, path = filesystem.arrow_location(filesystem.qualified(spark, folder))
-    lots = [{"lot": entry.base_name} for entry in system.get_file_info(FileSelector(path)) if not entry.is_file]
-    return spread(small_frame(spark, lots, "lot string"), len(lots))
+    """The names of the lots under ``root``, from one listing of their folder."""
+    system, path = filesystem.arrow_location(filesystem.qualified(spark, f"{root}/{LOTS_FOLDER}"))
+    lots = ({"lot": entry.base_name} for entry in system.get_file_info(FileSelector(path)) if not entry.is_file)
+    return small_frame(spark, lots, "lot string")
 
 
-def catalog(lots: DataFrame, root: str) -> DataFrame:
-    """The array files of these lots with their headers, which executors list and read."""
+def list_files(lots: DataFrame, root: str) -> DataFrame:
+    """The ``path`` of every file in these lots, which the executors list."""
     ship_package(lots.sparkSession)
     location = filesystem.qualified(lots.sparkSession, root)
 
-    def files_of(lot: str) -> Iterator[dict]:
-        system, folder = filesystem.arrow_location(f"{location}/{LOTS_FOLDER}/{lot}")
-        for entry in system.get_file_info(FileSelector(folder)):
-            name = entry.base_name.removesuffix(SUFFIX)
-            if entry.is_file and name not in ("", entry.base_name):
-                path = f"{LOTS_FOLDER}/{lot}/{entry.base_name}"
-                yield {"path": path, "lot": lot, "name": name, "file": npy.inspect_file(f"{location}/{path}")}
-
-    def inspect_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = filesystem.arrow_location(location)
         for batch in batches:
-            files = [file for lot in batch["lot"].to_pylist() for file in files_of(lot)]
-            yield pa.RecordBatch.from_pylist(files, _CATALOG)
+            paths = [
+                f"{LOTS_FOLDER}/{lot}/{entry.base_name}"
+                for lot in batch["lot"].to_pylist()
+                for entry in system.get_file_info(FileSelector(f"{top}/{LOTS_FOLDER}/{lot}"))
+                if entry.is_file
+            ]
+            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    return spread(lots.select("lot"), "lot").mapInArrow(list_partition, "path string")
+
+
+def catalog(files: DataFrame, root: str) -> DataFrame:
+    """The array files among these paths under ``root``, with their headers.
+
+    The files are dealt out one by one, so a lot of any size is inspected by the whole cluster.
+    """
+    ship_package(files.sparkSession)
+    location = filesystem.qualified(files.sparkSession, root)
 
-    return lots.select("lot").mapInArrow(inspect_lots, CATALOG_SCHEMA)
+    def inspect_files(paths: pa.Array) -> pa.Array:
+        return pa.array([npy.inspect_file(f"{location}/{path}") for path in paths.to_pylist()], npy.FILE_TYPE)
+
+    inspect = F.arrow_udf(inspect_files, from_arrow_type(npy.FILE_TYPE))
+    return spread(in_lots(files.select("path")), "path").withColumn("file", inspect("path"))
 
 
 def defect() -> Column:
@@ -125,6 +129,18 @@ def pair(files: DataFrame) -> DataFrame:
     return attach(matrices, usable.where(is_target).selectExpr("lot", "file AS target"), ["lot"])
 
 
+def stack(files: DataFrame, feature_set: str) -> DataFrame:
+    """One feature set's labelled rows from all lots of a catalog, with a ``row_id`` that runs through them.
+
+    Lots follow each other by name, each as long as its longest usable file. So the headers alone give every id,
+    and a position has the same id, and later the same digest, in every feature set.
+    """
+    lengths = files.where(defect().isNull()).groupBy("lot").agg(F.max("file.header.n_rows").alias("length"))
+    starts = with_earlier_sum(materialize(lengths), [], ["lot"], "length", "first_id").drop("length")
+    pairs = materialize(pair(files).where(F.col("feature_set") == feature_set).join(starts, "lot"))
+    return npy.decode_pairs(pairs.drop("lot")).selectExpr("first_id + row_no AS row_id", "feature_set", "features", TARGET)
+
+
 def rejects(files: DataFrame) -> DataFrame:
     """The ``path`` of every file of a catalog that is in no pair, and the ``reason``."""
     is_target = F.col("name") == TARGET_NAME
@@ -135,11 +151,23 @@ def rejects(files: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def read_lots(spark: SparkSession, root: str, required: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """The labelled rows of all lots under ``root``, and the files that were rejected.
+def catalog_folder(spark: SparkSession, root: str, required: Sequence[str] = ()) -> DataFrame:
+    """The catalog of all lots under ``root``.
 
-    Fails before reading if the folder is missing, or one of the ``required`` paths relative to it.
+    Fails before reading if their folder is missing, or one of the ``required`` paths relative to the root.
     """
-    filesystem.require_files(spark, *(f"{root}/{path}" for path in required))
-    files = materialize(catalog(list_lots(spark, root), root))
-    return npy.decode_pairs(pair(files)), rejects(files)
+    _require(spark, root, required)
+    return materialize(catalog(list_files(list_lots(spark, root), root), root))
+
+
+def catalog_archive(archive: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """Lay out a table of paths and contents in the shared folder, and return the catalog of those files."""
+    root = scratch_folder(archive.sparkSession)
+    paths = unpack(archive, root)
+    _require(archive.sparkSession, root, required)
+    return materialize(catalog(paths, root))
+
+
+def _require(spark: SparkSession, root: str, paths: Sequence[str]) -> None:
+    filesystem.require_folder(spark, f"{root}/{LOTS_FOLDER}")
+    filesystem.require_files(spark, *(f"{root}/{path}" for path in paths))

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,15 @@ class Table:
         """Every row written since the last replacement, with a ``version`` that sorts by age."""
         return self._scan(self._live_versions())
 
+    def read_newest(self) -> DataFrame:
+        """The rows of the last completed write, however many came before it."""
+        return self._scan(list(islice(self._newest_first(), 1))).drop(VERSION)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders from before the last replacement, which may be removed once no reader uses them."""
+        oldest_live = min(self._live_versions(), default="")
+        return [self._folder(version) for version in self._started_versions() if version < oldest_live]
+
     def newest_folder(self) -> str:
         """The folder of the last completed write."""
         version = next(self._newest_first(), None)

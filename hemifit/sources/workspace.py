@@ -18,13 +18,18 @@ _scratch_of_application: dict[str, str] = {}
 _scratch_of_scope: ContextVar[str | None] = ContextVar("scratch_of_scope", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hemifit-"))
     return context.getCheckpointDir()

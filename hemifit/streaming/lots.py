@@ -10,14 +10,14 @@ from hemifit.functions.naming import TARGET
 from hemifit.functions.numeric import all_finite, is_finite
 from hemifit.operators.joins import attach
 from hemifit.sources import filesystem, lots, npy
-from hemifit.sources.archive import stays_inside
 from hemifit.sources.tables import Table
 from hemifit.sources.workspace import materialize
 from hemifit.streaming.runner import LiveTable, for_each_batch
 
 PAIR = ["lot", "feature_set"]
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-LABELLED_SCHEMA = "lot string, feature_set string, row_no bigint, features array<double>, f_1 double, batch_id bigint"
+LEDGER_SCHEMA = StructType([*lots.CATALOG_SCHEMA]).add("batch_id", "long")
+LABELLED_SCHEMA = "lot string, feature_set string, row_no bigint, features array<double>, f_1 double"
 SUMMARY_SCHEMA = (
     "lot string, feature_set string, n_feature_rows bigint, n_target_rows bigint, n_usable bigint, mean_f_1 double"
 )
@@ -26,20 +26,20 @@ SUMMARY_SCHEMA = (
 class LotIngestion:
     """Pairs each matrix that reaches ``root`` with its target, whichever comes first and however late.
 
-    A stream only tells which lots have news. Each micro-batch first enters their new files into a ledger and
-    derives all else from that ledger, so a repeated micro-batch does exactly the same again.
+    Each micro-batch first enters its new files into a ledger and derives all else from that ledger, so a
+    repeated micro-batch does exactly the same again.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str) -> None:
         self._spark, self._root, self._folder = spark, root, folder
-        self._ledger = Table(spark, f"{folder}/ledger", StructType([*lots.CATALOG_SCHEMA]).add("batch_id", "long"))
+        self._ledger = Table(spark, f"{folder}/ledger", LEDGER_SCHEMA)
         self._labelled = Table(spark, f"{folder}/labelled", LABELLED_SCHEMA)
         self._summary = Table(spark, f"{folder}/table", SUMMARY_SCHEMA)
         self._quarantine = Table(spark, f"{folder}/quarantine", "path string, reason string")
 
     def labelled_rows(self) -> DataFrame:
         """The usable rows of all pairs so far."""
-        return self._labelled.read().drop("batch_id")
+        return self._labelled.read()
 
     def quarantined(self) -> DataFrame:
         """The files that cannot be used, with the reason."""
@@ -52,8 +52,7 @@ class LotIngestion:
         """
 
         def unpack_and_ingest(files: DataFrame, batch_id: int) -> None:
-            lots.unpack(files, self._root)
-            self._ingest(lots.in_lots(files).where(stays_inside("path")), batch_id)
+            self._ingest(lots.unpack(files, self._root).distinct(), batch_id)
 
         return LiveTable(for_each_batch(archive, self._folder, interval, unpack_and_ingest), self._summary.read)
 
@@ -68,23 +67,24 @@ class LotIngestion:
         files = self._spark.readStream.load(watched, "binaryFile", BINARY_FILE_SCHEMA, **options)
         path = filesystem.relative_path(self._spark, F.col("_metadata.file_path"), self._root)
         news = lots.in_lots(files.select(path.alias("path")))
-        return LiveTable(for_each_batch(news, self._folder, interval, self._ingest), self._summary.read)
-
-    def _ingest(self, news: DataFrame, batch_id: int) -> None:
-        this_batch, stamp = F.col("batch_id") == batch_id, F.lit(batch_id).cast("bigint")
-        touched = materialize(news.select("lot").distinct())
-        found = lots.catalog(lots.spread(touched, touched.count()), self._root)
-        unseen = found.join(self._ledger.read(), "path", "left_anti")
-        self._ledger.append(unseen.withColumn("batch_id", stamp), batch_id)
-
-        files = materialize(attach(self._ledger.read(), touched, ["lot"]))
-        defects = files.where(this_batch).select("path", lots.defect().alias("reason")).dropna()
-        self._quarantine.append(defects, batch_id)
-
-        pairs = materialize(lots.pair(files).join(lots.pair(files.where(~this_batch)), PAIR, "left_anti"))
-        rows = npy.decode_pairs(pairs).where(all_finite("features") & is_finite(TARGET))
-        self._labelled.append(rows.withColumn("batch_id", stamp), batch_id)
-        self._summary.append(_summarize(pairs, self._labelled.read().where(this_batch)), batch_id)
+
+        def list_and_ingest(noticed: DataFrame, batch_id: int) -> None:
+            # The file source passes over empty files, so it only tells which lots are worth listing.
+            self._ingest(lots.list_files(noticed.select("lot").distinct(), self._root), batch_id)
+
+        return LiveTable(for_each_batch(news, self._folder, interval, list_and_ingest), self._summary.read)
+
+    def _ingest(self, paths: DataFrame, batch_id: int) -> None:
+        unseen = lots.catalog(paths.join(self._ledger.read(), "path", "left_anti"), self._root)
+        self._ledger.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        entered = self._ledger.read_newest()
+        self._quarantine.append(entered.select("path", lots.defect().alias("reason")).dropna(), batch_id)
+
+        files = materialize(attach(self._ledger.read(), entered.select("lot").distinct(), ["lot"]))
+        stamped = files.withColumn("file", F.col("file").withField("batch_id", F.col("batch_id")))
+        pairs = lots.pair(stamped).where(F.greatest("matrix.batch_id", "target.batch_id") == batch_id)
+        self._labelled.append(npy.decode_pairs(pairs).where(all_finite("features") & is_finite(TARGET)), batch_id)
+        self._summary.append(_summarize(pairs, self._labelled.read_newest()), batch_id)
 
 
 def _summarize(pairs: DataFrame, usable_rows: DataFrame) -> DataFrame:

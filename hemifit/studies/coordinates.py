@@ -10,6 +10,7 @@ from hemifit.operators.joins import attach
 from hemifit.operators.reshape import one_row_each
 from hemifit.sources.workspace import materialize
 from hemifit.studies.params import with_codes
+from hemifit.studies.trials import LOG_PARAMS
 
 # The axes in order, by label, with the column of the results table that each one shows.
 AXES = {"st": "st", "nhu": "nhu", "nhl": "nhl", "lr": "lr", "bs": "bs", "wd": "wd", "do": "dropout"}
@@ -30,12 +31,17 @@ FIXED_COLOR_RANGE = (1, 10)
 
 
 def parallel_axes(
-    results: DataFrame, color_by: str = "nmae", fixed_ranges: bool = True, color_axis: bool = False
+    results: DataFrame,
+    color_by: str = "nmae",
+    fixed_ranges: bool = True,
+    color_axis: bool = False,
+    log_axes: bool = False,
 ) -> DataFrame:
     """One row per trial and axis: its ``raw`` value, its height ``z`` and the trial's ``color_pos``.
 
     Width and batch size are shown as their codes within the study. Without ``fixed_ranges``, and for coded
     columns, a range is that of the study's own trials. ``color_axis`` also shows the colouring column, last.
+    With ``log_axes``, learning rate and weight decay are placed by their logarithms.
     """
     if color_by not in results.columns:
         raise ValueError(f"Cannot colour by {color_by!r}; the results table has {', '.join(results.columns)}")
@@ -59,7 +65,10 @@ def parallel_axes(
     def point(axis_no: int, label: str) -> dict:
         column = axes[label]
         raw = F.col(column).cast("double")
-        rescaled = bottom + fraction_between(raw, *ends(column, FIXED_RANGES.get(column))) * (top - bottom)
+        marks = [raw, *ends(column, FIXED_RANGES.get(column))]
+        if log_axes and column in LOG_PARAMS:
+            marks = [F.log(mark) for mark in marks]
+        rescaled = bottom + fraction_between(*marks) * (top - bottom)
         return {"axis_no": axis_no, "axis": label, "raw": raw, "z": rescaled if axis_no else raw}
 
     color_pos = fraction_between(F.col(color_by), *ends(color_by, FIXED_COLOR_RANGE)).alias("color_pos")

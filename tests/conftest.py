@@ -54,3 +54,10 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 2)
+    monkeypatch.setattr(ordering, "ROWS_PER_RANDOM_SLICE", 2)
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -3,21 +3,26 @@
 import io
 import os
 import re
-from itertools import product, zip_longest
+from collections import Counter
+from itertools import accumulate, product, zip_longest
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from hemifit.experiment import Settings
+from hemifit.plans import equivalent_sql
 from hemifit.plans.ingestion import jobs
+from hemifit.plans.preparation.jobs import prepare_dataset, prepare_delivered_lots
 from hemifit.plans.streams.jobs import stream_array_files
 from hemifit.session import small_frame
 from hemifit.sources import lots, npy
 from hemifit.sources.archive import write_files
 from hemifit.sources.filesystem import MissingFileError, MissingFolderError
+from hemifit.sources.inputs import read_input
 from hemifit.sources.tables import Table
-from tests.support import assert_same_rows, npy_bytes, read_records
+from tests.support import assert_same_rows, npy_bytes, read_records, run_sql, write_tables
 
 
 def load(content):
@@ -31,12 +36,16 @@ def load(content):
     return (array[:, None] if array.ndim == 1 else array).astype(float)
 
 
-def pairs_in(folder):
-    arrays = {
+def arrays_in(folder):
+    return {
         found.groups(): load(file["content"])
         for file in read_records(folder, "array_files")
         if (found := re.fullmatch(r"data_training/([^/]+)/([^/]+)\.npy", file["path"]))
     }
+
+
+def pairs_in(folder):
+    arrays = arrays_in(folder)
     for (lot, name), matrix in arrays.items():
         target = arrays.get((lot, "y"))
         if name != "y" and matrix is not None and target is not None and target.shape[1] == 1:
@@ -57,6 +66,29 @@ def test_ingestion_pairs_rows_by_position_and_reruns_add_nothing(spark, any_dir,
     assert_same_rows(jobs.ingest_array_files(spark, any_dir, str(tmp_path)), expected, rel=0, margin=0)
 
 
+def test_lots_are_stacked_split_and_scaled(spark, any_dir, tmp_path):
+    lengths = Counter()
+    for (lot, name), array in arrays_in(any_dir).items():
+        if array is not None and (name != "y" or array.shape[1] == 1):
+            lengths[lot] = max(lengths[lot], len(array))
+    starts = dict(zip(sorted(lengths), accumulate(map(lengths.get, sorted(lengths)), initial=0)))
+    rows = [
+        {"row_id": starts[lot] + row_no, "feature_set": name, "features": features, "f_1": value}
+        for lot, name, matrix, target in pairs_in(any_dir)
+        for row_no, (features, value) in enumerate(zip(matrix, target))
+        if name == "X4"
+    ]
+    as_tables = write_tables(tmp_path, feature_rows=rows, target_rows=rows)
+    assert_same_rows(prepare_delivered_lots(spark, any_dir), run_sql(equivalent_sql(prepare_dataset), as_tables))
+
+
+def test_a_folder_of_lots_reads_like_its_archive(spark, awkward_dir, tmp_path):
+    lots.unpack(read_input(spark, awkward_dir, "array_files"), str(tmp_path))
+    from_folder = prepare_dataset(spark, "no_tables", settings=Settings(feature_set="X3", lots_dir=str(tmp_path)))
+    assert not from_folder.isEmpty()
+    assert_same_rows(from_folder, prepare_delivered_lots(spark, awkward_dir, settings=Settings(feature_set="X3")))
+
+
 def test_streamed_ingestion_summarizes_every_pair(spark, any_dir):
     expected = []
     for lot, name, matrix, target in pairs_in(any_dir):
@@ -134,9 +166,9 @@ def test_a_matrix_can_be_read_without_a_target(spark, tmp_path):
 def test_missing_folder_and_missing_file_are_different_errors(spark, tmp_path):
     (tmp_path / "data_training" / "a").mkdir(parents=True)
     with pytest.raises(MissingFolderError):
-        lots.read_lots(spark, f"{tmp_path}/nowhere")
+        lots.catalog_folder(spark, f"{tmp_path}/nowhere")
     with pytest.raises(MissingFileError):
-        lots.read_lots(spark, str(tmp_path), required=["data_training/a/y.npy"])
+        lots.catalog_folder(spark, str(tmp_path), required=["data_training/a/y.npy"])
     with pytest.raises(MissingFolderError):
         npy.read_arrays(spark, f"{tmp_path}/nowhere/X4.npy")
 

@@ -59,7 +59,9 @@ def test_normal_quantile_is_accurate_far_into_the_tails(spark):
     probabilities = [1e-300, 1e-20, 1e-11, 1e-4, 0.074, 0.075, 0.3, 0.5, 0.926, 1 - 1e-13]
     expected = [NormalDist().inv_cdf(p) for p in probabilities]
     rows = with_normal_quantile(small_frame(spark, [{"p": p} for p in [*probabilities, None]], "p double"), "p", "z")
-    assert [row.z for row in rows.collect()] == pytest.approx([*expected, None], rel=1e-14)
+    *quantiles, of_null = [row.z for row in rows.collect()]
+    assert quantiles == pytest.approx(expected, rel=1e-14)
+    assert of_null is None
 
 
 @pytest.mark.parametrize("lam", [None, -0.7, 0.0, 0.5, 1.0, 2.0, 3.0])

@@ -52,13 +52,21 @@ def test_backward_pass_matches_finite_differences(dropout):
 
     gradient = np.empty_like(weights)
     network = layers.layers_of(weights, architecture)
-    layers.backward(network, forward(weights)[1], slopes, layers.layers_of(gradient, architecture), dropout)
+    layers.backward(network, forward(weights)[1], slopes, layers.layers_of(gradient, architecture))
     nudges = 1e-6 * np.eye(len(weights))
     expected = [slopes @ (forward(weights + nudge)[0] - forward(weights - nudge)[0]) / 2e-6 for nudge in nudges]
     np.testing.assert_allclose(gradient, expected, atol=1e-6)
     assert np.count_nonzero(gradient) > len(gradient) / 2
 
 
+def test_dropout_silences_its_share_of_units_and_keeps_their_mean():
+    architecture = Architecture(1, nhl=1, nhu=333)
+    network = layers.layers_of(np.ones(architecture.n_params), architecture)
+    _, trace = layers.forward(network, np.zeros((301, 1)), 0.3, np.random.default_rng(0))
+    assert np.mean(trace.given[1] == 0) == pytest.approx(0.3, abs=0.01)
+    assert trace.given[1].mean() == pytest.approx(1, abs=0.01)
+
+
 def test_gradient_of_every_cell(spark, any_dir):
     network, inputs, targets = problem(any_dir)
     expected = [

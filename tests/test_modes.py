@@ -42,7 +42,16 @@ def error_against_the_mean(results, folder):
 
 
 @pytest.mark.parametrize(
-    "flaw", [{"mode": "serve"}, {"feature_set": "../X4"}, {"normalization": "minMax"}, {"iteration": -1}, {"epochs": 0}]
+    "flaw",
+    [
+        {"mode": "serve"},
+        {"feature_set": "../X4"},
+        {"normalization": "minMax"},
+        {"iteration": -1},
+        {"epochs": 0},
+        {"pruner": "median"},
+        {"lots_dir": "a", "arrays_dir": "b"},
+    ],
 )
 def test_settings_are_validated(flaw):
     with pytest.raises(ValueError, match=f"(?i){next(iter(flaw)).replace('_', ' ')}"):
@@ -178,6 +187,23 @@ def test_tuning_prunes_guides_and_keeps_checkpoints(spark, data_dir, tmp_path, s
     assert f"X4Model_standardScaler_4,{complete.value.idxmin()}," in best_params.read_text()
 
 
+def test_brackets_spare_some_trials_from_the_first_rung(spark, tiny_dir, small_networks):
+    outcome = jobs.tune_study(spark, tiny_dir, settings=Settings("tuning", trials=10, epochs=26, pruner="hyperband"))
+    pruned = {row.trial_number for row in outcome.where("state = 'PRUNED'").collect()}
+    assert pruned and pruned <= {1, 4, 5, 8, 9}
+
+
+def test_epochs_reach_the_store_while_their_trial_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tuner, "REPORT_SECONDS", 0)
+    rows = spark.range(3000).selectExpr("id AS row_id", "'line' AS feature_set", "array(id / 9) AS features", "id / 2 AS f_1")
+    experiment = Experiment(spark, "no_tables", str(tmp_path), Settings(feature_set="line"), labelled=rows)
+    Tuner(experiment.dataset, 1, experiment.store, experiment.checkpoints, SMALL_NETWORKS).run(Budget(trials=1, epochs=3))
+    reports = experiment.store.reports().orderBy("epoch").collect()
+    assert [report.epoch for report in reports] == [1, 2, 3]
+    assert reports[0].reported_at < reports[1].reported_at < reports[2].reported_at
+    assert all(math.isfinite(report.val_loss) for report in reports)
+
+
 def test_a_stopped_study_keeps_its_trials_and_goes_on(spark, tiny_dir, tmp_path, monkeypatch):
     def new_tuner():
         experiment = Experiment(spark, tiny_dir, str(tmp_path))
@@ -219,7 +245,7 @@ def test_later_modes_build_on_a_study_tuned_into_the_same_folder(spark, tiny_dir
 
 def test_study_views_cover_just_that_study(spark, data_dir, tmp_path):
     sizes = {row.output.split("/")[-1]: row.n_rows for row in jobs.study_views(spark, data_dir, str(tmp_path)).collect()}
-    assert len(sizes) == 12 and all(sizes.values())
+    assert len(sizes) == 13 and all(sizes.values())
     views = {"timeline": study_jobs.trial_timeline, "running_best": study_jobs.optimization_history}
     for name, job in views.items():
         view = Table(spark, f"{tmp_path}/{STUDY_FOLDER}/{name}").read()

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hemifit.plans.histories import jobs as history_jobs
 from hemifit.plans.search import jobs
 from hemifit.session import small_frame
 from hemifit.sources.inputs import SCHEMAS, read_inputs
@@ -145,3 +146,23 @@ def test_axes_can_span_the_studys_own_range_and_show_the_colour(spark, data_dir)
     assert list(ends.axis) == ["st", "nhu", "nhl", "bs", "wd", "do", "lr"]
     np.testing.assert_allclose(ends[["min", "max"]], [[0, 2]] * 7)
     assert (axes.color_pos.min(), axes.color_pos.max()) == (0, 1)
+
+
+def test_log_axes_place_rates_by_their_logarithms(spark, tiny_dir):
+    linear, logarithmic = (
+        jobs.parallel_coordinates(spark, tiny_dir, log_axes=choice).toPandas().set_index(["axis", "trial_id"]).sort_index()
+        for choice in (False, True)
+    )
+    top = linear.loc["st"].groupby("study_id").raw.transform("max")
+    np.testing.assert_allclose(logarithmic.z["lr"], (np.log10(linear.raw["lr"]) + 5) / 2 * top, atol=1e-12)
+    np.testing.assert_allclose(logarithmic.z["wd"], (np.log10(linear.raw["wd"]) + 6) / 3 * top, atol=1e-12)
+    assert logarithmic.drop(["lr", "wd"]).equals(linear.drop(["lr", "wd"]))
+
+
+def test_curves_can_be_narrowed_to_a_range_of_trials(spark, data_dir):
+    chosen = history_jobs.trial_curves(spark, data_dir, numbers=(3, 9)).toPandas()
+    assert set(chosen.trial_id) == set(read_table(data_dir, "trials").query("3 <= trial_number <= 9").trial_id)
+    winners = chosen[chosen.is_study_best].set_index("study_id").min_loss
+    assert winners.to_dict() == chosen.groupby("study_id").min_loss.min().dropna().to_dict()
+    one = history_jobs.study_loss_curves(spark, data_dir, numbers=(3, 3))
+    assert_same_rows(one, history_jobs.study_loss_curves(spark, data_dir).where("trial_number = 3"))

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hemifit.operators import joins, ordering
+from hemifit.operators import joins, metrics, ordering
 from hemifit.operators.distributions import density_curves
 from hemifit.operators.quantiles import exact_quantiles
 from tests import by_hand
@@ -74,6 +74,23 @@ def test_salted_join_keeps_every_row_and_spreads_the_hot_key(spark, lopsided, as
     assert largest_task_share(joined) < 0.3
 
 
+def test_null_keys_match_and_keys_with_equal_hashes_do_not(spark, any_size):
+    # A null adds nothing to a hash, so the first two rows collide.
+    rows = spark.createDataFrame([(1, None), (None, 1), (None, None), (2, 2)], "a bigint, b bigint")
+    facts = spark.createDataFrame([(1, None, "first"), (None, None, "neither"), (2, 2, "both")], "a int, b int, f string")
+    joined = joins.attach(rows, facts, ["a", "b"], "left").collect()
+    assert len(joined) == 4
+    assert set(joined) == {(1, None, "first"), (None, 1, None), (None, None, "neither"), (2, 2, "both")}
+
+
+def test_pooled_r2_keeps_its_digits_far_from_zero(spark):
+    random = np.random.default_rng(2)
+    truth = 1e8 + np.sort(random.normal(size=130))
+    pairs = pd.DataFrame({"run": 1, "batch": np.arange(130) // 64, "y": truth, "p": truth + random.normal(size=130)})
+    (epoch,) = metrics.per_epoch(spark.createDataFrame(pairs), ["run"]).collect()
+    assert epoch.r2 == pytest.approx(by_hand.epoch_metrics(truth, pairs.p.to_numpy())["r2"], abs=1e-6)
+
+
 def test_small_facts_are_broadcast_and_the_rows_stay_put(spark, lopsided):
     rows = spark.createDataFrame(lopsided)
     plan = plan_of(joins.attach(rows, rows.groupBy("key").count(), ["key"]))
@@ -102,7 +119,7 @@ def long_table(spark, groups):
     return spark.createDataFrame(pd.concat(pd.DataFrame({"key": key, "value": v}) for key, v in groups.items()))
 
 
-def test_quantiles_are_exact_for_any_distribution(spark, as_if_large):
+def test_quantiles_are_exact_for_any_distribution(spark, any_size):
     groups = {**awkward_distributions(), "single": np.array([4.0]), "subnormal": np.array([5e-324, 0.0, -5e-324])}
     probabilities = {"low": 0.0, "p01": 0.01, "q1": 0.25, "median": 0.5, "p90": 0.9, "high": 1.0}
     rows = exact_quantiles(long_table(spark, groups), ["key"], probabilities).collect()

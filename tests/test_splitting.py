@@ -1,7 +1,10 @@
 """Shuffles, splits and batches are random, complete and independent of how rows are stored."""
 
+import struct
+
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from hemifit.operators import splitting
 from hemifit.operators.splitting import Shares
@@ -48,6 +51,16 @@ def test_only_the_ids_and_the_seed_matter(spark, operator):
     assert sorted(operator(rows, seed=1).collect()) != sorted(operator(rows).collect())
 
 
+def test_shuffle_and_exact_split_equal_a_plain_sort_by_hash(spark, any_dir, any_size):
+    seed = xxh64_intdigest(struct.pack("<i", 42), 42)
+    order = sorted(read_table(any_dir, "samples").row_id, key=lambda i: xxh64_intdigest(struct.pack("<q", i), seed) ^ 2**63)
+    n_train = len(order) * 7 // 10
+    n_val = (len(order) - n_train) // 3
+    names = ["train"] * n_train + ["val"] * n_val + ["test"] * (len(order) - n_train - n_val)
+    assert list(jobs.shuffle_rows(spark, any_dir).toPandas().set_index("row_id").pos[order]) == list(range(len(order)))
+    assert sorted(jobs.split_exact(spark, any_dir).collect()) == sorted(zip(order, names, strict=True))
+
+
 def test_rows_keep_their_chance_split_when_others_arrive(spark):
     grown = splitting.split_by_chance(ids(spark, 900))
     assert_same_rows(grown.where("row_id < 300"), splitting.split_by_chance(ids(spark, 300)))

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from hemifit.session import run_concurrently
 from hemifit.sources import filesystem, tables, workspace
 from hemifit.sources.inputs import read_input
 from hemifit.sources.reports import save_report
@@ -43,6 +44,17 @@ def test_replacing_a_table_touches_no_other_file(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_only_folders_from_before_the_last_replacement_are_superseded(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/t")
+    table.replace(spark.range(1))
+    first = table.newest_folder()
+    assert table.superseded_folders() == []
+    table.replace(spark.range(2))
+    table.append(spark.range(2, 3))
+    assert table.superseded_folders() == [first]
+    assert (ids(table.read()), ids(table.read_newest())) == ([0, 1, 2], [2])
+
+
 def test_paths_may_hold_pattern_characters(spark, tmp_path):
     assert ids(tables.save_table(spark.range(2), f"{tmp_path}/run [1] {{a,b}}*")) == [0, 1]
 
@@ -90,11 +102,15 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
 
 
 def test_a_scope_discards_only_its_own_scratch(spark):
-    kept = workspace.materialize(spark.range(3))
+    def store():
+        return workspace.materialize(spark.range(3))
+
+    kept = store()
     with workspace.scratch_scope(spark):
-        temporary = Path(workspace.materialize(spark.range(3)).inputFiles()[0].removeprefix("file:"))
-        assert temporary.exists()
-    assert not temporary.exists()
+        frames = [store(), *run_concurrently(spark, [store, store])]
+        temporary = [Path(frame.inputFiles()[0].removeprefix("file:")) for frame in frames]
+        assert all(path.exists() for path in temporary)
+    assert not any(path.exists() for path in temporary)
     assert ids(kept) == [0, 1, 2]
 
 

@@ -1,5 +1,6 @@
 """Data-parallel training: its bookkeeping, its repeatability and its held-out accuracy."""
 
+import math
 from dataclasses import replace
 from pathlib import Path
 
@@ -133,6 +134,14 @@ def test_the_network_does_not_depend_on_file_layout_or_on_its_companions(spark,
     assert runs[2].best_loss != expected.best_loss
 
 
+def test_many_networks_share_their_tasks_and_come_out_the_same(spark, four_shards):
+    runs = [Run(replace(RECIPE, epochs=1, seed=seed), four_shards) for seed in range(spark.sparkContext.defaultParallelism)]
+    readings = list(training._shards_with_owners([training._Course(run, 1) for run in runs]))
+    assert len(readings) == math.ceil(len(runs) / four_shards.count)
+    train(runs)
+    assert_same_run(runs[-1], trained(four_shards, runs[-1].recipe))
+
+
 def test_a_large_state_stays_in_the_shared_folder_while_it_is_needed(any_shards, tmp_path, monkeypatch):
     recipe = replace(RECIPE, architecture=Architecture(2, nhl=2, nhu=400), batch_size=512, epochs=2)
     expected = trained(any_shards, recipe)
