@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,8 @@ from hemifit.sources.filesystem import escape_glob
 from hemifit.sources.workspace import scratch_folder
 
 MIN_SHARD_ROWS = 512
-MAX_SHARD_ROWS = 2**18
+# Each matrix of a shard takes about 16 MiB at most, however many features there are.
+MAX_SHARD_CELLS = 2**22
 # The shards of a *leg* are trained side by side and then averaged. An epoch has as many legs as it needs.
 SHARDS_PER_LEG = 4096
 # Validation shards hold whole batches of any size that divides this number.
@@ -66,27 +68,30 @@ class Shards:
         """The number of legs in an epoch."""
         return math.ceil(self.train_shards / SHARDS_PER_LEG)
 
+    @cached_property
+    def _stored(self) -> DataFrame:
+        """All shards; their files are listed once for all epochs."""
+        return self.spark.read.schema(f"{_SCHEMA}, leg bigint").parquet(escape_glob(self.folder))
+
     def scan(self, leg: int | None, with_val: bool) -> DataFrame:
         """The training matrices of one leg, if any, and if asked the validation matrices of all shards."""
-        reader = self.spark.read.schema(_SCHEMA)
-        nothing = F.lit(None).cast("binary")
+        val_only = ("shard", "binary(NULL) AS train", "val")
         if leg is None:
-            return reader.parquet(escape_glob(self.folder)).withColumn("train", nothing).drop("leg")
-        current = reader.parquet(f"{escape_glob(self.folder)}/leg={leg}")
-        if not with_val:
-            return current.withColumn("val", nothing)
-        if self.count <= SHARDS_PER_LEG:
-            return current
-        return current.unionByName(self.scan(None, True).where(f"shard div {SHARDS_PER_LEG} != {leg}"))
+            return self._stored.selectExpr(*val_only)
+        val = "val" if with_val else "binary(NULL) AS val"
+        current = self._stored.where(f"leg = {leg}").selectExpr("shard", "train", val)
+        if with_val and self.count > SHARDS_PER_LEG:
+            return current.union(self._stored.where(f"leg != {leg}").selectExpr(*val_only))
+        return current
 
 
-def shard_count(n_rows: int) -> int:
-    """Twice the shards for four times the rows, until shards reach their greatest size.
+def shard_count(n_rows: int, max_rows: int) -> int:
+    """Twice the shards for four times the rows, until shards have ``max_rows``.
 
     More shards run in parallel, larger ones take more steps between averagings; growth is shared by both.
     """
     doublings = max(n_rows // MIN_SHARD_ROWS, 1).bit_length() - 1
-    return max(2 ** (doublings // 2), math.ceil(n_rows / MAX_SHARD_ROWS))
+    return max(2 ** (doublings // 2), math.ceil(n_rows / max_rows))
 
 
 def pack(
@@ -96,9 +101,12 @@ def pack(
     spark = train.sparkSession
     ship_package(spark)
     n_train, n_val = run_concurrently(spark, [train.count, val.count])
-    train_shards = shard_count(n_train)
-    val_rows = batch_multiple * math.ceil(min(max(n_val / train_shards, 1), MAX_SHARD_ROWS) / batch_multiple)
     columns = [*features, TARGET]
+    max_rows = math.ceil(MAX_SHARD_CELLS / len(columns))
+    train_shards = shard_count(n_train, max_rows)
+    # Validation rows that are fewer than one training shard's stay together, which spares numbering them.
+    val_share = n_val if n_val <= n_train / train_shards else min(n_val / train_shards, max_rows)
+    val_rows = batch_multiple * max(math.ceil(val_share / batch_multiple), 1)
 
     def placed(rows: DataFrame, shard: Column, is_val: bool) -> DataFrame:
         values = [F.col(name).cast("float") for name in columns]

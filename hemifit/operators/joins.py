@@ -31,10 +31,15 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     facts = materialize(facts)
     size = stored_bytes(facts)
     if size <= BROADCAST_BYTES and (size <= UNCOUNTED_BYTES or facts.count() <= BROADCAST_ROWS):
-        return _join_by_hash(rows, F.broadcast(facts), keys, how)
+        return look_up(rows, facts, keys, how)
     return _salted_join(rows, facts, keys, how)
 
 
+def look_up(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A broadcast join, for a side whose size the caller has already bounded."""
+    return _join_by_hash(rows, F.broadcast(bounded), keys, how)
+
+
 def repeat_for_each(rows: DataFrame, variants: DataFrame, row_id: str) -> DataFrame:
     """Every row once for each of a few ``variants``, such as models or feature sets, with its columns.
 
@@ -61,10 +66,10 @@ def _join_by_hash(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: s
 
 def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    hot = F.broadcast(materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)))
+    hot = materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
     most_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(most_salts)).cast("int")
     # Salting by input partition also parts identical rows, and a retried task salts as it did before.
-    salted_rows = _join_by_hash(rows, hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copied_facts = _join_by_hash(facts, hot, keys, "left").withColumn("_salt", F.explode(indices(salts)))
+    salted_rows = look_up(rows, hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    copied_facts = look_up(facts, hot, keys, "left").withColumn("_salt", F.explode(indices(salts)))
     return _join_by_hash(salted_rows.drop("_salts"), copied_facts.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -20,8 +20,9 @@ from hemifit.operators.joins import attach
 from hemifit.sources.workspace import materialize
 
 ROWS_PER_SLICE = 50_000
-# A random order can be cut without a sample, so its slices may be small enough to sort in the processor's cache.
+# A random order can be cut without a sample, so it can afford finer slices, which sort faster.
 ROWS_PER_RANDOM_SLICE = 2_000
+ROWS_PER_SORT_TASK = 125_000
 # There are 2**depth slices.
 MIN_DEPTH = 5
 MAX_DEPTH = 15
@@ -48,9 +49,10 @@ def with_random_position(
     rows: DataFrame, keys: Sequence[str], identity: Sequence[str], seed: int, name: str = "pos"
 ) -> DataFrame:
     """Add each row's position, from 0, in a random order that depends only on the seed and the ``identity``."""
-    depth = _depth(_measure(rows, keys)[1] / ROWS_PER_RANDOM_SLICE)
-    drawn = rows.withColumn("_draw", random_key(seed, *identity))
-    sliced = _with_carry(drawn.withColumn("_slice", F.shiftright("_draw", 64 - depth)), keys, F.sum, F.lit(1))
+    n_rows, largest_group = _measure(rows, keys)
+    leading_bits = F.shiftright("_draw", 64 - _depth(largest_group / ROWS_PER_RANDOM_SLICE)).cast("int")
+    drawn = rows.withColumn("_draw", random_key(seed, *identity)).withColumn("_slice", leading_bits)
+    sliced = _in_sort_tasks(_with_carry(drawn, keys, F.sum, F.lit(1)), keys, n_rows)
     return _number(sliced, keys, ["_draw", *identity], name, None).drop("_draw")
 
 
@@ -103,7 +105,14 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, aggregate: Ag
     n_rows, largest_group = _measure(rows, keys)
     if keys and largest_group <= ROWS_PER_SLICE:
         return rows.withColumns({"_slice": F.lit(0), "_carried": F.lit(None), "_whole": F.lit(None)})
-    return _with_carry(_with_sampled_slice(rows, [*keys, *order], n_rows), keys, aggregate, value)
+    sliced = _with_sampled_slice(rows, [*keys, *order], n_rows)
+    return _in_sort_tasks(_with_carry(sliced, keys, aggregate, value), keys, n_rows)
+
+
+def _in_sort_tasks(sliced: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """The one shuffle of the rows, into as many tasks as their number calls for."""
+    tasks = max(n_rows // ROWS_PER_SORT_TASK, sliced.sparkSession.sparkContext.defaultParallelism)
+    return sliced.repartition(min(tasks, 2**MAX_DEPTH), "_slice", *keys)
 
 
 def _measure(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:

@@ -16,6 +16,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,7 +80,8 @@ def spread(rows: DataFrame, *identity: str) -> DataFrame:
 
     This is for rows that are small but stand for much work, which Spark would size its tasks too large for.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *identity)
+    # Without the hash, Spark could take an earlier shuffle on the same columns, and its few tasks, for this one.
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*identity))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,12 +32,9 @@ def write_files(files: DataFrame, folder: str) -> None:
     location = filesystem.qualified(spark, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = filesystem.arrow_location(location)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                system.create_dir(posixpath.dirname(f"{root}/{path}"))
-                with system.open_output_stream(f"{root}/{path}", compression=None) as stream:
-                    stream.write(content.as_buffer())
+                filesystem.publish(f"{location}/{path}", content.as_buffer())
             yield batch.select(["path"])
 
     refusal = F.raise_error(F.concat("path", F.lit(" is not a plain relative path")))

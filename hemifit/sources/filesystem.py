@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
 from functools import cache
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+# Arrow's names of the storages on which a file appears only once it is complete.
+_OBJECT_STORES = ("s3", "gcs", "abfs")
 
 
 class MissingFolderError(FileNotFoundError):
@@ -105,6 +109,18 @@ def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
     return system, top.rstrip("/") + path.removeprefix(storage)
 
 
+def publish(path: str, content: pa.Buffer) -> None:
+    """Write a file at a qualified path from inside a task. A task that dies never leaves half a file there."""
+    system, final = arrow_location(path)
+    folder = posixpath.dirname(final)
+    draft = final if system.type_name in _OBJECT_STORES else f"{folder}/.{uuid.uuid4().hex}.part"
+    system.create_dir(folder)
+    with system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    if draft != final:
+        system.move(draft, final)
+
+
 @cache
 def _arrow_storage(scheme_and_host: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", scheme_and_host) + "/")

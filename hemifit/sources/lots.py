@@ -137,8 +137,8 @@ def stack(files: DataFrame, feature_set: str) -> DataFrame:
     """
     lengths = files.where(defect().isNull()).groupBy("lot").agg(F.max("file.header.n_rows").alias("length"))
     starts = with_earlier_sum(materialize(lengths), [], ["lot"], "length", "first_id").drop("length")
-    pairs = materialize(pair(files).where(F.col("feature_set") == feature_set).join(starts, "lot"))
-    return npy.decode_pairs(pairs.drop("lot")).selectExpr("first_id + row_no AS row_id", "feature_set", "features", TARGET)
+    pairs = materialize(pair(files).where(F.col("feature_set") == feature_set).join(starts, "lot").drop("lot"))
+    return npy.decode_pairs(pairs).selectExpr("first_id + row_no AS row_id", "feature_set", "features", TARGET)
 
 
 def rejects(files: DataFrame) -> DataFrame:

@@ -152,7 +152,8 @@ def _decode_range(work: dict) -> dict[str, pa.Array]:
     if work["target"]:
         known = _read_rows(work["target"], start, stop)
         target[: len(known)] = known[:, 0]
-    return {"row_no": pa.array(np.arange(start, stop)), "features": features, TARGET: pa.array(target, from_pandas=True)}
+    row_numbers = pa.array(np.arange(start, stop))
+    return {"row_no": row_numbers, "features": features, TARGET: pa.array(target, from_pandas=True)}
 
 
 def decode_pairs(pairs: DataFrame) -> DataFrame:

@@ -8,15 +8,27 @@ from pyspark.sql import functions as F
 from hemifit.operators.joins import attach
 from hemifit.sources.tables import Table
 from hemifit.sources.workspace import materialize
-from hemifit.streaming.runner import LiveTable, for_each_batch, upsert_aggregate
+from hemifit.streaming.runner import LiveTable, for_each_batch
 from hemifit.studies import histories, summaries
 from hemifit.studies.store import StudyStore, winning_updates
 from hemifit.studies.trials import PARAMS
 
 
 def follow_trials(reports: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Keep one current row per trial: latest and best loss, first epoch on target, and divergence."""
-    return upsert_aggregate(histories.progress(reports), ["trial_id"], folder, interval)
+    """Keep one current row per trial: latest and best loss, first epoch on target, and divergence.
+
+    The stream's state is one small row per stretch of epochs. Only trials with a changed stretch are summed up anew.
+    """
+    spark, state = reports.sparkSession, histories.stretches(reports)
+    stretches = Table(spark, f"{folder}/stretches", state.schema, keys=["trial_id", "stretch"])
+    progress = Table(spark, f"{folder}/table", histories.progress(state).schema, keys=["trial_id"])
+
+    def apply(changed: DataFrame, _: int) -> None:
+        changed = materialize(changed)
+        stretches.upsert(changed)
+        progress.upsert(histories.progress(stretches.read().join(changed, "trial_id", "left_semi")))
+
+    return LiveTable(for_each_batch(state, folder, interval, apply), progress.read)
 
 
 def _status(study_ids: DataFrame, trials: DataFrame) -> DataFrame:

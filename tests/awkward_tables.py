@@ -192,7 +192,7 @@ class _Maker:
         ]
 
     def array_files(self):
-        matrix = np.array([[self._rarely(self.random.uniform(-9, 9), np.nan, np.inf) for _ in "xyzu"] for _ in range(40)])
+        matrix = np.reshape([self._rarely(self.random.uniform(-9, 9), np.nan, np.inf) for _ in range(160)], (40, 4))
         target, whole = matrix[:, 0] + 1, np.arange(-9, 15).reshape(8, 3)
         files = {
             "a/y": npy_bytes(target[:30]),

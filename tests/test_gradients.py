@@ -84,8 +84,9 @@ def test_optimizers_follow_their_update_rules(spark, any_dir):
 def test_many_partitions_are_summed_in_a_tree(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(vector_sums, "FAN_IN", 3)
     write_tables(tmp_path, **{name: read_records(awkward_dir, name) for name in ("models", "model_weights")})
+    samples = read_records(awkward_dir, "samples")
     for part in range(7):
-        write_records(tmp_path / f"samples.parquet/{part}.parquet", "samples", read_records(awkward_dir, "samples")[part::7])
+        write_records(tmp_path / f"samples.parquet/{part}.parquet", "samples", samples[part::7])
     assert_same_rows(jobs.optimizer_steps(spark, str(tmp_path)), list(expected_trace(awkward_dir)))
 
 

@@ -82,7 +82,8 @@ def test_preparation_needs_both_inputs_and_a_train_row(spark, tmp_path):
 
 
 def test_other_feature_sets_take_their_width_from_the_data(spark, tmp_path):
-    rows = [{"row_id": i, "feature_set": "F-din", "features": [1.0, i, 3.0][: 2 + (i == 0)], "f_1": i} for i in range(9)]
+    rows = [{"row_id": i, "feature_set": "F-din", "features": [1.0, i], "f_1": i} for i in range(9)]
+    rows[0]["features"].append(3.0)
     folder = write_tables(tmp_path, feature_rows=rows, target_rows=rows)
     prepared = preparation.prepare_dataset(spark, folder, settings=Settings(feature_set="F-din"))
     assert (prepared.columns, prepared.count()) == (["row_id", "split", "sph_0", "sph_1", "f_1"], 8)
@@ -125,7 +126,8 @@ def test_predict_mode_uses_the_datasets_own_scalers(spark, any_dir, tmp_path):
     errors = saved(spark, tmp_path, f"{folder}/errors").set_index("units")
     assert errors.mae["scaled"] == pytest.approx(np.abs(scaled[:, 4] - output).mean())
     assert saved(spark, tmp_path, f"{folder}/residual_histogram").n.sum() == len(test)
-    assert {len(saved(spark, tmp_path, f"{folder}/{name}")) for name in ("results", "residuals", "qq_points")} == {len(test)}
+    for name in ("results", "residuals", "qq_points"):
+        assert len(saved(spark, tmp_path, f"{folder}/{name}")) == len(test)
 
 
 def test_training_mode_is_accurate_and_blind_to_test_values(spark, data_dir, tmp_path):
@@ -166,7 +168,8 @@ def test_analysis_mode_writes_legend_and_gaps(spark, awkward_dir, tmp_path):
 
 def test_tuning_prunes_guides_and_keeps_checkpoints(spark, data_dir, tmp_path, small_networks):
     settings = Settings("tuning", trials=14, epochs=52)
-    outcome = jobs.tune_study(spark, data_dir, str(tmp_path), settings).toPandas().set_index("trial_number").sort_index()
+    outcome = jobs.tune_study(spark, data_dir, str(tmp_path), settings).toPandas()
+    outcome = outcome.set_index("trial_number").sort_index()
     assert list(outcome.index) == list(range(14))
     assert outcome.groupby("state").epochs_run.apply(set).to_dict() == {"COMPLETE": {52}, "PRUNED": {25, 50}}
     assert (outcome.best_loss <= outcome.value).all() and outcome.best_epoch.between(1, outcome.epochs_run).all()
@@ -195,9 +198,12 @@ def test_brackets_spare_some_trials_from_the_first_rung(spark, tiny_dir, small_n
 
 def test_epochs_reach_the_store_while_their_trial_runs(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tuner, "REPORT_SECONDS", 0)
-    rows = spark.range(3000).selectExpr("id AS row_id", "'line' AS feature_set", "array(id / 9) AS features", "id / 2 AS f_1")
+    rows = spark.range(3000).selectExpr(
+        "id AS row_id", "'line' AS feature_set", "array(id / 9) AS features", "id / 2 AS f_1"
+    )
     experiment = Experiment(spark, "no_tables", str(tmp_path), Settings(feature_set="line"), labelled=rows)
-    Tuner(experiment.dataset, 1, experiment.store, experiment.checkpoints, SMALL_NETWORKS).run(Budget(trials=1, epochs=3))
+    study = Tuner(experiment.dataset, 1, experiment.store, experiment.checkpoints, SMALL_NETWORKS)
+    study.run(Budget(trials=1, epochs=3))
     reports = experiment.store.reports().orderBy("epoch").collect()
     assert [report.epoch for report in reports] == [1, 2, 3]
     assert reports[0].reported_at < reports[1].reported_at < reports[2].reported_at
@@ -244,7 +250,8 @@ def test_later_modes_build_on_a_study_tuned_into_the_same_folder(spark, tiny_dir
 
 
 def test_study_views_cover_just_that_study(spark, data_dir, tmp_path):
-    sizes = {row.output.split("/")[-1]: row.n_rows for row in jobs.study_views(spark, data_dir, str(tmp_path)).collect()}
+    manifest = jobs.study_views(spark, data_dir, str(tmp_path))
+    sizes = {row.output.split("/")[-1]: row.n_rows for row in manifest.collect()}
     assert len(sizes) == 13 and all(sizes.values())
     views = {"timeline": study_jobs.trial_timeline, "running_best": study_jobs.optimization_history}
     for name, job in views.items():
@@ -260,7 +267,8 @@ def test_modes_run_straight_from_array_and_result_files(spark, tiny_dir, tmp_pat
     sources = {"arrays_dir": str(tmp_path), "results_dir": Table(spark, f"{tmp_path}/exports").newest_folder()}
 
     def sizes(mode, **options):
-        manifest = jobs.run_configured_mode(spark, "no_tables", str(tmp_path), Settings(mode, "X1", **sources, **options))
+        settings = Settings(mode, "X1", **sources, **options)
+        manifest = jobs.run_configured_mode(spark, "no_tables", str(tmp_path), settings)
         return {row.output.split("/")[-1]: row.n_rows for row in manifest.collect()}
 
     assert sizes("analysis").items() >= {"rows": 50, "set_aside": 10, "densities": 3000}.items()

@@ -149,10 +149,8 @@ def test_axes_can_span_the_studys_own_range_and_show_the_colour(spark, data_dir)
 
 
 def test_log_axes_place_rates_by_their_logarithms(spark, tiny_dir):
-    linear, logarithmic = (
-        jobs.parallel_coordinates(spark, tiny_dir, log_axes=choice).toPandas().set_index(["axis", "trial_id"]).sort_index()
-        for choice in (False, True)
-    )
+    views = [jobs.parallel_coordinates(spark, tiny_dir, log_axes=choice).toPandas() for choice in (False, True)]
+    linear, logarithmic = (view.set_index(["axis", "trial_id"]).sort_index() for view in views)
     top = linear.loc["st"].groupby("study_id").raw.transform("max")
     np.testing.assert_allclose(logarithmic.z["lr"], (np.log10(linear.raw["lr"]) + 5) / 2 * top, atol=1e-12)
     np.testing.assert_allclose(logarithmic.z["wd"], (np.log10(linear.raw["wd"]) + 6) / 3 * top, atol=1e-12)

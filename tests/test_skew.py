@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hemifit.operators import joins, metrics, ordering
 from hemifit.operators.distributions import density_curves
 from hemifit.operators.quantiles import exact_quantiles
+from hemifit.studies import histories
 from tests import by_hand
 from tests.support import plan_of
 
@@ -59,9 +60,11 @@ def test_running_minimum_is_carried_across_slices(spark, lopsided, as_if_large):
 
 def test_a_hot_group_of_tied_values_is_sorted_by_many_tasks(spark, lopsided, monkeypatch, uncoalesced):
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 100)
+    monkeypatch.setattr(ordering, "ROWS_PER_SORT_TASK", 1000)
     placed = ordering.with_position(spark.createDataFrame(lopsided), ["key"], ["value", "id"])
     assert largest_task_share(placed) < 0.3
     assert "SinglePartition" not in plan_of(placed)
+    assert plan_of(placed).count("Exchange hashpartitioning") == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -77,8 +80,8 @@ def test_salted_join_keeps_every_row_and_spreads_the_hot_key(spark, lopsided, as
 def test_null_keys_match_and_keys_with_equal_hashes_do_not(spark, any_size):
     # A null adds nothing to a hash, so the first two rows collide.
     rows = spark.createDataFrame([(1, None), (None, 1), (None, None), (2, 2)], "a bigint, b bigint")
-    facts = spark.createDataFrame([(1, None, "first"), (None, None, "neither"), (2, 2, "both")], "a int, b int, f string")
-    joined = joins.attach(rows, facts, ["a", "b"], "left").collect()
+    facts = [(1, None, "first"), (None, None, "neither"), (2, 2, "both")]
+    joined = joins.attach(rows, spark.createDataFrame(facts, "a int, b int, f string"), ["a", "b"], "left").collect()
     assert len(joined) == 4
     assert set(joined) == {(1, None, "first"), (None, 1, None), (None, None, "neither"), (2, 2, "both")}
 
@@ -103,6 +106,14 @@ def test_facts_that_only_compress_well_are_not_broadcast(spark, monkeypatch, unc
     assert "_salt" in plan_of(joins.attach(spark.range(10), spark.range(50_001), ["id"]))
 
 
+def test_a_very_long_trial_is_followed_without_gathering_its_epochs(spark):
+    epochs = spark.range(-70, 5000).where("id % 7 != 3").selectExpr("1 AS trial_id", "int(id) AS epoch")
+    reports = epochs.union(epochs).selectExpr("*", "double(abs(epoch - 64)) AS val_loss", "9d AS val_nmae")
+    progress = histories.progress(histories.stretches(reports))
+    assert progress.collect() == [(1, epochs.count(), 4999, 4935.0, 0.0, 64, None, False)]
+    assert "collect_" not in plan_of(progress)
+
+
 def awkward_distributions() -> dict[str, np.ndarray]:
     random = np.random.default_rng(1)
     return {

@@ -52,8 +52,11 @@ def test_only_the_ids_and_the_seed_matter(spark, operator):
 
 
 def test_shuffle_and_exact_split_equal_a_plain_sort_by_hash(spark, any_dir, any_size):
-    seed = xxh64_intdigest(struct.pack("<i", 42), 42)
-    order = sorted(read_table(any_dir, "samples").row_id, key=lambda i: xxh64_intdigest(struct.pack("<q", i), seed) ^ 2**63)
+    def signed_hash(row_id):
+        return np.uint64(xxh64_intdigest(struct.pack("<q", row_id), hashed_seed)).astype(np.int64)
+
+    hashed_seed = xxh64_intdigest(struct.pack("<i", 42), 42)
+    order = sorted(read_table(any_dir, "samples").row_id, key=signed_hash)
     n_train = len(order) * 7 // 10
     n_val = (len(order) - n_train) // 3
     names = ["train"] * n_train + ["val"] * n_val + ["test"] * (len(order) - n_train - n_val)

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,13 @@ def test_a_missing_report_cannot_be_saved(tmp_path):
         save_report(None, str(tmp_path), "boxes")
 
 
+def test_a_task_that_dies_while_writing_leaves_the_whole_earlier_file(tmp_path):
+    filesystem.publish(f"file:{tmp_path}/lot/y.npy", pa.py_buffer(b"whole"))
+    with pytest.raises(TypeError):
+        filesystem.publish(f"file:{tmp_path}/lot/y.npy", None)
+    assert (tmp_path / "lot" / "y.npy").read_bytes() == b"whole"
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     with pytest.raises(filesystem.MissingFileError, match="samples.parquet"):
         read_input(spark, str(tmp_path), "samples")

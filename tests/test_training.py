@@ -33,7 +33,7 @@ def curved_rows(n, seed):
     )
 
 
-TRAIN, VAL = curved_rows(9000, 0), curved_rows(1300, 1)
+TRAIN, VAL = curved_rows(9000, 0), curved_rows(2300, 1)
 
 
 def packed(spark, train_rows=TRAIN, val_rows=VAL, partitions=3):
@@ -81,14 +81,14 @@ def assert_same_run(actual, expected):
 
 
 def test_shards_grow_in_number_and_stay_bounded():
-    assert [shards.shard_count(n) for n in (0, 2047, 2048, 8192, 200_000)] == [1, 1, 2, 4, 16]
-    assert all(n / shards.shard_count(n) <= shards.MAX_SHARD_ROWS for n in (10**power for power in range(14)))
+    assert [shards.shard_count(n, 2**18) for n in (0, 2047, 2048, 8192, 200_000)] == [1, 1, 2, 4, 16]
+    assert all(n / shards.shard_count(n, 2**18) <= 2**18 for n in (10**power for power in range(14)))
 
 
 def test_shards_hold_every_row_once_and_validation_rows_in_order(four_shards):
     batch = four_shards.scan(0, with_val=True).toArrow().sort_by("shard").combine_chunks().to_batches()[0]
     unpacked = [shards.unpack(batch, row, len(FEATURES)) for row in range(len(batch))]
-    assert len(unpacked) == 4
+    assert [len(shard.val) for shard in unpacked] == [1024, 1024, 252, 0]
     train_rows = np.concatenate([shard.train for shard in unpacked])
     assert sorted(train_rows.tolist()) == sorted(TRAIN[[*FEATURES, "f_1"]].to_numpy().tolist())
     np.testing.assert_array_equal(np.concatenate([shard.val for shard in unpacked]), VAL[[*FEATURES, "f_1"]])
@@ -112,10 +112,10 @@ def test_validation_metrics_belong_to_the_last_and_the_best_weights(any_shards):
 
 
 def test_an_epoch_of_several_legs_uses_every_row_and_learns(spark, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 1800)
+    monkeypatch.setattr(shards, "MAX_SHARD_CELLS", 1800 * (len(FEATURES) + 1))
     monkeypatch.setattr(shards, "SHARDS_PER_LEG", 2)
     data = packed(spark)
-    assert (data.count, data.legs, data.val_shards) == (5, 3, 3)
+    assert (data.count, data.legs, data.val_shards) == (5, 3, 5)
     frozen = Run(Recipe(replace(RECIPE.architecture, dropout=0.0), Optimizer("sgd", 0.0), "huber", 32, 2), data)
     learning = Run(replace(RECIPE, epochs=2), data)
     train([frozen, learning])
@@ -135,7 +135,8 @@ def test_the_network_does_not_depend_on_file_layout_or_on_its_companions(spark,
 
 
 def test_many_networks_share_their_tasks_and_come_out_the_same(spark, four_shards):
-    runs = [Run(replace(RECIPE, epochs=1, seed=seed), four_shards) for seed in range(spark.sparkContext.defaultParallelism)]
+    cores = spark.sparkContext.defaultParallelism
+    runs = [Run(replace(RECIPE, epochs=1, seed=seed), four_shards) for seed in range(cores)]
     readings = list(training._shards_with_owners([training._Course(run, 1) for run in runs]))
     assert len(readings) == math.ceil(len(runs) / four_shards.count)
     train(runs)
