@@ -39,11 +39,12 @@ def align(feature_rows: DataFrame, target_rows: DataFrame) -> DataFrame:
         .when(F.col("has_target"), "both")
         .otherwise("features_only")
     )
+    cleaned = F.transform("features", lambda value: finite(value))
     return feature_rows.join(targets, ["feature_set", "row_id"], "full").select(
         "feature_set",
         "row_id",
         side.alias("side"),
-        F.transform("features", lambda value: finite(value)).alias("features"),
+        F.when(all_finite("features"), F.col("features")).otherwise(cleaned).alias("features"),
         finite(TARGET).alias(TARGET),
     )
 

@@ -6,8 +6,9 @@ import io
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import reduce
 from pathlib import Path
@@ -26,11 +27,14 @@ from hemifit.sources.workspace import application_scratch, is_local
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+BYTES_PER_BATCH = 2**24
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Enough for the largest network of the search space. Under spark-submit, its own setting holds instead.
+    "spark.driver.memory": "6g",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -51,6 +55,19 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return spark
 
 
+@contextmanager
+def unless_configured(spark: SparkSession, option: str, value: int) -> Iterator[None]:
+    """Give a session option a value for the length of a block, unless the user has chosen one."""
+    if spark.conf.get(option, None) is not None:
+        yield
+        return
+    spark.conf.set(option, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(option)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, once per application."""
     package = Path(__file__).parent
@@ -70,9 +87,14 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: str | StructType) -> DataFrame:
-    """A DataFrame of a few records that Spark can plan around without starting Python tasks."""
+    """A DataFrame of a bounded number of records, made without starting Python tasks.
+
+    Bulky records, such as a network's weights, are cut into batches that each fit the message of one task.
+    """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(struct))
+    batches = table.to_batches(max_chunksize=BYTES_PER_BATCH * len(table) // (table.nbytes + 1) + 1)
+    return spark.createDataFrame(pa.Table.from_batches(batches) if batches else table, struct)
 
 
 def spread(rows: DataFrame, *identity: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hemifit.functions.numeric import parse_double, parse_whole
 from hemifit.operators.ordering import with_position
+from hemifit.session import unless_configured
 from hemifit.sources import filesystem
 from hemifit.sources.archive import as_folder_name, stays_inside, write_files
 from hemifit.sources.tables import Table
@@ -38,6 +39,7 @@ LINES_PER_FILE = 100_000
 STUDY_FOLDER = rf"\A{RESULTS_FOLDER}/([^/]+)/\1Model_([^/]+)_([0-9]+)/"
 FIRST_FILE = STUDY_FOLDER + r"study_results\.csv\z"
 ANY_FILE = STUDY_FOLDER + r"study_results(\.part[0-9]+)?\.csv\z"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_results(results: DataFrame, path: str) -> str:
@@ -70,9 +72,10 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = f"{root}/{RESULTS_FOLDER}"
     filesystem.require_folder(spark, folder)
-    text = spark.read.text(
-        filesystem.escape_glob(folder), lineSep="\n", pathGlobFilter="study_results*.csv", recursiveFileLookup=True
-    )
+    options = {"lineSep": "\n", "pathGlobFilter": "study_results*.csv", "recursiveFileLookup": True}
+    # Spark would start a task for every study's folder, which costs far more than listing it.
+    with unless_configured(spark, LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        text = spark.read.text(filesystem.escape_glob(folder), **options)
     lines = text.select(
         filesystem.relative_path(spark, F.col("_metadata.file_path"), root).alias("path"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),

@@ -25,7 +25,7 @@ VERSION = "version"
 COMMIT_MARKER = "_COMMITTED"
 FULL = "full"
 CHANGES = "changes"
-UPSERTS_PER_REWRITE = 16
+WRITES_PER_COMPACTION = 16
 
 
 def _label(version: str) -> str:
@@ -37,7 +37,7 @@ class Table:
     """A table in ``path``.
 
     With a ``schema`` it reads as empty until it is written. With ``keys``, a later row replaces an earlier
-    one that has the same key.
+    one that has the same key. A table that ``compacts`` merges many small appends now and then.
     """
 
     spark: SparkSession
@@ -45,6 +45,7 @@ class Table:
     schema: StructType | str | None = None
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    compacts: bool = False
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -86,18 +87,19 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A stream that repeats its last ``batch_id`` after a restart adds nothing."""
-        if batch_id is None:
-            self._write(rows, CHANGES)
-        elif next(map(_label, self._newest_first()), None) != f"batch{batch_id}":
-            self._write(rows, f"batch{batch_id}")
+        label = CHANGES if batch_id is None else f"batch{batch_id}"
+        if batch_id is not None and next(map(_label, self._newest_first()), None) == label:
+            return
+        if self.compacts:
+            self._compact_if_due()
+        self._write(rows, label)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key. Only they are written, apart from an occasional compaction."""
         if not self.keys:
             raise ValueError(f"Table {self.path} needs keys to be upserted into")
         self._write(rows, CHANGES)
-        if len(self._live_versions()) > UPSERTS_PER_REWRITE:
-            self.replace(self.read())
+        self._compact_if_due()
 
     @contextmanager
     def new_version(self, label: str = FULL) -> Iterator[str]:
@@ -107,6 +109,10 @@ class Table:
         yield folder
         filesystem.write_bytes(self.spark, f"{folder}/{COMMIT_MARKER}", b"")
 
+    def _compact_if_due(self) -> None:
+        if len(self._live_versions()) > WRITES_PER_COMPACTION:
+            self.replace(self.read())
+
     def _write(self, rows: DataFrame, label: str) -> None:
         with self.new_version(label) as folder:
             rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)

@@ -32,10 +32,10 @@ class LotIngestion:
 
     def __init__(self, spark: SparkSession, root: str, folder: str) -> None:
         self._spark, self._root, self._folder = spark, root, folder
-        self._ledger = Table(spark, f"{folder}/ledger", LEDGER_SCHEMA)
+        self._ledger = Table(spark, f"{folder}/ledger", LEDGER_SCHEMA, compacts=True)
         self._labelled = Table(spark, f"{folder}/labelled", LABELLED_SCHEMA)
-        self._summary = Table(spark, f"{folder}/table", SUMMARY_SCHEMA)
-        self._quarantine = Table(spark, f"{folder}/quarantine", "path string, reason string")
+        self._summary = Table(spark, f"{folder}/table", SUMMARY_SCHEMA, compacts=True)
+        self._quarantine = Table(spark, f"{folder}/quarantine", "path string, reason string", compacts=True)
 
     def labelled_rows(self) -> DataFrame:
         """The usable rows of all pairs so far."""
@@ -81,6 +81,7 @@ class LotIngestion:
         self._quarantine.append(entered.select("path", lots.defect().alias("reason")).dropna(), batch_id)
 
         files = materialize(attach(self._ledger.read(), entered.select("lot").distinct(), ["lot"]))
+        # A pair is new if the later of its two files came with this micro-batch.
         stamped = files.withColumn("file", F.col("file").withField("batch_id", F.col("batch_id")))
         pairs = lots.pair(stamped).where(F.greatest("matrix.batch_id", "target.batch_id") == batch_id)
         self._labelled.append(npy.decode_pairs(pairs).where(all_finite("features") & is_finite(TARGET)), batch_id)

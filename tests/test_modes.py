@@ -156,6 +156,13 @@ def test_explore_mode_saves_and_reloads_its_network(spark, data_dir, tmp_path):
     assert errors.mae["original"] == pytest.approx((results.prediction - results.f_1).abs().mean())
 
 
+@pytest.mark.parametrize("job", [jobs.retrain_best_trial, jobs.explore_fixed_network])
+def test_every_usable_test_row_among_odd_ones_gets_a_finite_prediction(spark, awkward_dir, job):
+    results = job(spark, awkward_dir, settings=Settings(epochs=2, scene=False)).toPandas()
+    assert dict(zip(results.row_id, results.f_1)) == by_hand.split_rows(awkward_dir, "X4", 4)["test"][4].to_dict()
+    assert np.isfinite(results.prediction).all()
+
+
 def test_analysis_mode_writes_legend_and_gaps(spark, awkward_dir, tmp_path):
     compared = jobs.compare_feature_sets(spark, awkward_dir, str(tmp_path)).toPandas()
     sizes = compared.n_params[compared.iteration == 4]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hemifit.session import run_concurrently
+from hemifit.session import run_concurrently, small_frame, unless_configured
 from hemifit.sources import filesystem, tables, workspace
 from hemifit.sources.inputs import read_input
 from hemifit.sources.reports import save_report
@@ -67,8 +67,18 @@ def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     assert ids(table.read()) == [0, 1]
 
 
+def test_compaction_keeps_every_batch_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_COMPACTION", 2)
+    table = Table(spark, f"{tmp_path}/t", compacts=True)
+    for batch_id in sorted(2 * list(range(5))):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+        assert ids(table.read_newest()) == [batch_id]
+    assert ids(table.read()) == list(range(5))
+    assert table.read_versions().select("version").distinct().count() == 3
+
+
 def test_upserts_keep_the_newest_row_through_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_REWRITE", 3)
+    monkeypatch.setattr(tables, "WRITES_PER_COMPACTION", 3)
     table, expected = Table(spark, f"{tmp_path}/t", keys=["id"]), {}
     for step in range(7):
         changes = {step: step, step // 2: step, 0: None}
@@ -104,6 +114,19 @@ def test_missing_inputs_are_named(spark, tmp_path):
         read_input(spark, f"{tmp_path}/nowhere", "samples")
 
 
+def test_bulky_records_travel_in_many_tasks(spark):
+    frame = small_frame(spark, [{"content": bytes(2**20)}] * 100, "content binary")
+    sizes = frame.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 100 and sizes.max() <= 17
+
+
+def test_a_passing_option_yields_to_the_users_choice_and_is_taken_back(spark):
+    option = "spark.sql.files.maxPartitionNum"
+    with unless_configured(spark, option, 3), unless_configured(spark, option, 4):
+        assert spark.conf.get(option) == "3"
+    assert spark.conf.get(option, None) is None
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     files = workspace.materialize(spark.range(3)).inputFiles()
     assert files and all(workspace.shared_root(spark).removeprefix("file:") in file for file in files)

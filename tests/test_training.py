@@ -20,6 +20,7 @@ from hemifit.network.training import Run, train
 from hemifit.plans.training import jobs
 from hemifit.sources.tables import Table
 from tests import by_hand
+from tests.awkward_tables import WIDTH_OF_SET
 from tests.support import assert_same_rows
 
 FEATURES = ["a", "b"]
@@ -253,7 +254,32 @@ def test_every_scaled_feature_set_beats_the_mean(spark, data_dir):
     rows = jobs.compare_input_choices(spark, data_dir).collect()
     assert len(rows) == 8
     for row in rows:
-        splits = by_hand.split_rows(data_dir, row.feature_set, {"X1": 17, "X2": 10, "X3": 3, "X4": 4}[row.feature_set])
+        splits = by_hand.split_rows(data_dir, row.feature_set, WIDTH_OF_SET[row.feature_set])
         misses = (splits["test"].iloc[:, -1] - splits["train"].iloc[:, -1].mean()).abs()
         assert (row.n_test, row.baseline_mae) == (len(misses), pytest.approx(misses.mean()))
         assert row.test_mae <= 0.75 * row.baseline_mae or row.normalization == "None"
+
+
+def test_training_on_measurements_leaves_out_exactly_the_unusable_ones(spark, awkward_dir):
+    train_rows, held_out = (by_hand.usable_samples(awkward_dir, name) for name in ("training", "test_validation"))
+    recipe = replace(RECIPE, architecture=Architecture(3, nhl=1, nhu=8))
+    history = jobs.train_network(spark, awkward_dir, recipe=recipe).toPandas()
+    assert set(zip(history.n_train, history.n_val)) == {(len(train_rows), len(held_out))}
+    assert np.isfinite(history.astype(float)).all(axis=None)
+
+    resumed = jobs.resume_training(spark, awkward_dir, epochs=2, pause_after=1).toPandas()
+    assert sorted(resumed.row_id) == list(held_out.row_id)
+    assert np.isfinite(resumed.new_prediction).all()
+
+    choices = jobs.compare_training_choices(spark, awkward_dir).toPandas()
+    np.testing.assert_allclose(choices.baseline_mae, [(held_out.f_1 - train_rows.f_1.mean()).abs().mean()] * 6)
+    assert np.isfinite(choices.val_mae).all()
+
+
+def test_training_on_matrices_leaves_out_exactly_the_unusable_rows(spark, awkward_dir):
+    rows = jobs.compare_input_choices(spark, awkward_dir).collect()
+    assert [row[:2] for row in rows] == list(jobs.INPUT_CHOICES)
+    for row in rows:
+        splits = by_hand.split_rows(awkward_dir, row.feature_set, WIDTH_OF_SET[row.feature_set])
+        assert row.n_test == len(splits["test"])
+        assert math.isfinite(row.test_mae)
