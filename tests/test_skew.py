@@ -86,6 +86,38 @@ def test_null_keys_match_and_keys_with_equal_hashes_do_not(spark, any_size):
     assert set(joined) == {(1, None, "first"), (None, 1, None), (None, None, "neither"), (2, 2, "both")}
 
 
+def collect_despite_a_loss(frame) -> list:
+    """Compute half of the partitions, lose all shuffle output as a dead executor would, and compute the rest."""
+    context, rdd = frame.sparkSession.sparkContext, frame.rdd
+    partitions = range(rdd.getNumPartitions())
+    before = context.runJob(rdd, list, partitions[::2])
+    environment = context._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
+    after = context.runJob(rdd, list, partitions[1::2])
+    assert before and after
+    return before + after
+
+
+def test_partitions_recomputed_after_a_loss_fit_those_that_survived(spark, lopsided, as_if_large, uncoalesced):
+    readings = spark.sparkContext.accumulator(0)
+
+    def in_a_new_order_each_time(batches):
+        for batch in batches:
+            readings.add(1)
+            yield batch.sample(frac=1, random_state=np.random.default_rng())
+
+    source = spark.createDataFrame(lopsided[:500].fillna("none")).repartition(4, "id")
+    rows = source.mapInPandas(in_a_new_order_each_time, source.schema)
+    sized = joins.attach(rows, rows.groupBy("key").count(), ["key"])
+    placed = ordering.with_position(sized, ["key"], ["value", "id"])
+    planned = readings.value
+    collected = pd.DataFrame(collect_despite_a_loss(placed), columns=placed.columns)
+    assert readings.value == planned + 2 * 4
+    for _, group in collected.sort_values(["value", "id"]).groupby("key"):
+        assert list(group.pos) == list(range(group["count"].max()))
+    assert len(collected) == 500
+
+
 def test_pooled_r2_keeps_its_digits_far_from_zero(spark):
     random = np.random.default_rng(2)
     truth = 1e8 + np.sort(random.normal(size=130))
