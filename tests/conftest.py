@@ -15,8 +15,6 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # Most plans run several times, on different tables, so their compiled code is worth keeping.
-        "spark.sql.codegen.cache.maxEntries": "10000",
     }
     # As on a cluster, a failed task is tried again.
     session = build_session("local[*,2]", options)
