@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hemifit.functions.numeric import indices
 from hemifit.session import SHUFFLE_PARTITIONS
@@ -69,7 +70,10 @@ def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: st
     hot = materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
     most_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(most_salts)).cast("int")
-    # Salting by input partition also parts identical rows, and a retried task salts as it did before.
-    salted_rows = look_up(rows, hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    # Ids part the rows of a key that lie in one partition, and partitions part identical rows. Unlike computed
+    # fractions, both are the same when a task is tried again.
+    ids = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), salts)
+    salted_rows = look_up(rows, hot, keys, "left").withColumn("_salt", salt)
     copied_facts = look_up(facts, hot, keys, "left").withColumn("_salt", F.explode(indices(salts)))
     return _join_by_hash(salted_rows.drop("_salts"), copied_facts.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -77,6 +77,12 @@ def test_salted_join_keeps_every_row_and_spreads_the_hot_key(spark, lopsided, as
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread_too(spark, lopsided, as_if_large, uncoalesced):
+    rows = spark.createDataFrame(lopsided).repartition(8, "key")
+    assert largest_task_share(rows) > 0.75
+    assert largest_task_share(joins.attach(rows, rows.groupBy("key").count(), ["key"])) < 0.3
+
+
 def test_null_keys_match_and_keys_with_equal_hashes_do_not(spark, any_size):
     # A null adds nothing to a hash, so the first two rows collide.
     rows = spark.createDataFrame([(1, None), (None, 1), (None, None), (2, 2)], "a bigint, b bigint")
