@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary, finalize
@@ -94,12 +94,19 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy outlives lost executors, and its size is known to the planner.
     """
-    if frame in _folder_of:
-        return frame
-    spark = frame.sparkSession
+    return frame if frame in _folder_of else _store(frame, scratch_folder(frame.sparkSession))
+
+
+def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that ``build`` returns, and discard all intermediate data that went into it."""
     folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _store(build(), folder)
+
+
+def _store(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
-    stored = spark.read.schema(frame.schema).parquet(filesystem.escape_glob(folder))
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(filesystem.escape_glob(folder))
     _folder_of[stored] = folder
     return stored
 
