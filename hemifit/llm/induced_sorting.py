@@ -87,9 +87,12 @@ def _induce(symbols: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> n
     for start in range(0, len(seeds), _LONGEST_WAVE):
         wave = seeds[start : start + _LONGEST_WAVE]
         _enqueue(slots, cursors, wave, symbols[wave])
+    # The empty suffix, which sorts before all others, induces the last one.
+    cursors = bounds[:-1].copy()
+    _enqueue(slots, cursors, np.array([size - 1]), symbols[-1:])
     bucket_before = np.full(size, -1, np.int32)
     bucket_before[1:] = np.where(is_smaller[:-1], np.int32(-1), symbols[:-1])
-    _scan(slots, bounds[:-1].copy(), bucket_before)
+    _scan(slots, cursors, bucket_before)
     backwards = np.where(holds_smaller, np.int32(_UNFILLED), slots)[::-1].copy()
     bucket_before[1:] = np.where(is_smaller[:-1], symbols[:-1], np.int32(-1))
     _scan(backwards, size - bounds[1:], bucket_before)
