@@ -4,6 +4,9 @@ A row per hash would shuffle many times the corpus. Instead the texts are dealt
 distinct hashes and sends them, packed into arrays, to the groups that their values name. Answers come back for
 the shared hashes only. Beyond ``FAN`` blocks, tallies travel in several hops and are merged at each, so no group
 hears from more than ``FAN`` senders, even about a hash that every document has.
+
+A document counts once for each block that holds a piece of it. So a hash may be called shared although only one
+document has it, but never the other way round.
 """
 
 from __future__ import annotations

@@ -34,6 +34,8 @@ SHARD_BYTES = 3 * 2**19
 # Anchors within so many bytes of a text share a route, and a route takes so many occurrences of an anchor.
 ROUTE_BYTES = 1024
 OCCURRENCES_PER_ROUTE = 256
+# The most bits of salt in each pass. A pass leaves one document per salt, and the last one settles everything.
+SALT_BITS = (24, 16, 8, 0)
 _ROUTED_SCHEMA = f"{spans.FINDING_SCHEMA}, route bigint, is_split boolean"
 
 
@@ -78,14 +80,16 @@ def _find_repeats(rows: DataFrame, min_bytes: int) -> DataFrame:
         for shard in _shards(batches, shard_bytes):
             yield from _search_shard(Block.of(shard), min_bytes).to_batches()
 
-    router, repeats = _Router(min_bytes, min_bytes // 2, OCCURRENCES_PER_ROUTE, seed=0), []
-    while n_bytes:
+    repeats = []
+    for salt_bits in SALT_BITS:
+        router = _Router(min_bytes, min_bytes if repeats else min_bytes // 2, OCCURRENCES_PER_ROUTE, salt_bits)
         routed = take_census(pieces, 2 * n_bytes / (router.choices + 1), router, _ROUTED_SCHEMA)
         by_route = routed.repartition("route").sortWithinPartitions("route")
         found = materialize(by_route.mapInArrow(search, spans.FINDING_SCHEMA))
         repeats.append(found.where(F.isnull("body")))
         pieces, n_bytes = spans.open_pieces(found)
-        router = _Router(min_bytes, min_bytes, OCCURRENCES_PER_ROUTE, router.seed + 1)
+        if not n_bytes:
+            break
     return union_all(repeats).groupBy(*spans.TEXT_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
@@ -96,7 +100,7 @@ class _Router:
     min_bytes: int
     anchor_bytes: int
     occurrences_per_route: int
-    seed: int
+    salt_bits: int
 
     facts = {"name": np.uint32, "least": np.uint32, "weight": np.uint32}
 
@@ -107,7 +111,7 @@ class _Router:
 
     def sight(self, block: Block) -> Sightings:
         def anchors_of(data: np.ndarray) -> np.ndarray:
-            return slide(np.minimum, window_hashes(data, self.anchor_bytes, self.seed), self.choices)
+            return slide(np.minimum, window_hashes(data, self.anchor_bytes), self.choices)
 
         bounds = block.texts.bounds
         anchors = by_stretches(anchors_of, block.texts.data, self.min_bytes)
@@ -126,9 +130,9 @@ class _Router:
         return Sightings(names, doc_ids, facts, np.column_stack([firsts, firsts + lengths, doc_ids]))
 
     def judge(self, totals: Tally) -> np.ndarray:
-        """The route, and below it the bits of salt: fewer salts than documents, so that every pass settles some."""
+        """The route, and below it the bits of salt: enough for the anchor's load, but fewer than documents."""
         wanted = np.ceil(np.log2(np.maximum(totals["weight"] / self.occurrences_per_route, 1)))
-        bits = np.minimum(wanted, np.floor(np.log2(totals["n_docs"] / 2)))
+        bits = np.minimum(wanted, np.floor(np.log2(totals["n_docs"] / 2))).clip(max=self.salt_bits)
         return totals["least"].astype(np.int64) << 8 | bits.astype(np.int64)
 
     def conclude(self, block: Block, places: np.ndarray, answers: np.ndarray) -> pa.Table:
