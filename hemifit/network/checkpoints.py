@@ -12,7 +12,7 @@ from hemifit.network.models import CheckpointError, Model, load_cards
 from hemifit.operators.joins import attach
 from hemifit.session import small_frame
 from hemifit.sources.inputs import SCHEMAS
-from hemifit.sources.tables import VERSION, Table
+from hemifit.sources.tables import VERSION, Log
 from hemifit.sources.workspace import materialize
 
 TENSOR_KEYS = ["model_id", "layer", "kind"]
@@ -81,9 +81,9 @@ class CheckpointStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = StructType.fromDDL(SCHEMAS["model_weights"]).add("card", StructType.fromDDL(SCHEMAS["models"]))
-        self._card_fields = schema["card"].dataType.names
-        self._table = Table(spark, path, schema, partition_by=["model_id"])
+        card = StructType.fromDDL(SCHEMAS["models"])
+        self._card_fields = card.names
+        self._table = Log(spark, path, f"{SCHEMAS['model_weights']}, card {card.simpleString()}", ["model_id"])
 
     def save_all(self, models: DataFrame, weights: DataFrame) -> None:
         """Save every model of ``models`` with its rows of ``weights``."""

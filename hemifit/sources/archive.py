@@ -34,7 +34,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                filesystem.publish(f"{location}/{path}", content.as_buffer())
+                filesystem.publish(f"{location}/{path}", [content.as_buffer()])
             yield batch.select(["path"])
 
     refusal = F.raise_error(F.concat("path", F.lit(" is not a plain relative path")))

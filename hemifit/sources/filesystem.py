@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Iterable
 from functools import cache
 
 import pyarrow as pa
@@ -68,6 +69,24 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes()
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, creating the target's parents; an existing target is an error."""
+    system, location = locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = locate(spark, folder)
@@ -109,14 +128,15 @@ def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
     return system, top.rstrip("/") + path.removeprefix(storage)
 
 
-def publish(path: str, content: pa.Buffer) -> None:
-    """Write a file at a qualified path from inside a task. A task that dies never leaves half a file there."""
+def publish(path: str, parts: Iterable[pa.Buffer | bytes]) -> None:
+    """Stream a file to a qualified path from inside a task. A task that dies never leaves half a file there."""
     system, final = arrow_location(path)
     folder = posixpath.dirname(final)
     draft = final if system.type_name in _OBJECT_STORES else f"{folder}/.{uuid.uuid4().hex}.part"
     system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+    with system.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
+        for part in parts:
+            stream.write(part)
     if draft != final:
         system.move(draft, final)
 

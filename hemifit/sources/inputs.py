@@ -9,6 +9,8 @@ from hemifit.sources import filesystem
 SPLITS = ("train", "val")
 METRICS = ("loss", "acc", "smape", "nmae", "mse", "r2")
 METRIC_COLUMNS = tuple(f"{split}_{metric}" for metric in METRICS for split in SPLITS)
+# A stream works through a backlog in micro-batches of so many files.
+FILES_PER_BATCH = 1000
 
 _SCALER = "struct<center: double, spread: double, lam: double>"
 _TRIAL = (
@@ -59,12 +61,10 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The same table as a stream, which grows as files are added to its folder."""
     filesystem.require_files(spark, f"{data_dir}/{name}.parquet")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; a pattern may also match a single file.
     return reader.parquet(f"{filesystem.escape_glob(data_dir)}/{{{name}}}.parquet")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemifit.functions.numeric import parse_double, parse_whole
-from hemifit.operators.ordering import with_position
-from hemifit.session import unless_configured
+from hemifit.session import ship_package, unless_configured
 from hemifit.sources import filesystem
 from hemifit.sources.archive import as_folder_name, stays_inside, write_files
 from hemifit.sources.tables import Table
@@ -34,34 +38,37 @@ FIELDS = {
 }
 STUDY_COLUMNS = ("feature_set", "normalization", "iteration")
 
-# A study with more trials than this goes on in study_results.part1.csv and so forth.
-LINES_PER_FILE = 100_000
-STUDY_FOLDER = rf"\A{RESULTS_FOLDER}/([^/]+)/\1Model_([^/]+)_([0-9]+)/"
-FIRST_FILE = STUDY_FOLDER + r"study_results\.csv\z"
-ANY_FILE = STUDY_FOLDER + r"study_results(\.part[0-9]+)?\.csv\z"
+RESULTS_FILE = rf"\A{RESULTS_FOLDER}/([^/]+)/\1Model_([^/]+)_([0-9]+)/study_results\.csv\z"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def write_results(results: DataFrame, path: str) -> str:
-    """Export results tables, by ``feature_set`` and ``study_name``, in place of the earlier export.
+def write_results(results: DataFrame, path: str) -> None:
+    """Export results tables, by ``feature_set`` and ``study_name``, to ``path/current`` in place of earlier ones.
 
-    Returns the root of the new folder tree. Lines are in trial order and indexed from 0 within their study.
+    Each study gets one complete file, with lines in trial order and indexed from 0. Spark sorts the lines, and
+    a task streams them into the file, so a study of any size needs only a batch of them in memory.
     """
-    study = ["feature_set", "study_name"]
-    indexed = with_position(results, study, ["trial_number"], name="line_index")
+    spark, study = results.sparkSession, map(as_folder_name, ["feature_set", "study_name"])
+    ship_package(spark)
     verbatim = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
-    numbered_line = F.struct("line_index", F.to_csv(F.struct(*FIELDS), verbatim).alias("line"))
-    parts = indexed.groupBy(*study, F.expr(f"line_index div {LINES_PER_FILE}").alias("part")).agg(
-        F.sort_array(F.collect_list(numbered_line))["line"].alias("lines")
-    )
-    suffix = F.when(F.col("part") > 0, F.format_string(".part%d.csv", "part")).otherwise(".csv")
-    files = parts.select(
-        F.format_string(f"{RESULTS_FOLDER}/%s/%s/study_results%s", *map(as_folder_name, study), suffix).alias("path"),
-        F.concat_ws("\n", F.lit(HEADER), "lines", F.lit("")).alias("content"),
+    lines = results.select(
+        F.format_string(f"{RESULTS_FOLDER}/%s/%s/study_results.csv", *study).alias("file"),
+        "trial_number",
+        F.to_csv(F.struct(*list(FIELDS)[1:]), verbatim).alias("line"),
     )
-    with Table(results.sparkSession, path).new_version() as root:
-        write_files(files, root)
-    return root
+    in_order = lines.repartition("file").sortWithinPartitions("file", "trial_number")
+    with Table(spark, path).replacement() as folder:
+        root = filesystem.qualified(spark, folder)
+        written = in_order.mapInArrow(lambda batches: _stream_files(batches, root), "file string")
+        written.write.format("noop").mode("append").save()
+
+
+def _stream_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for file, own in groupby(rows, itemgetter("file")):
+        lines = chain([f"{HEADER}\n"], (f"{index},{row['line']}\n" for index, row in enumerate(own)))
+        filesystem.publish(f"{root}/{file}", map(str.encode, lines))
+        yield pa.record_batch({"file": [file]})
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +79,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = f"{root}/{RESULTS_FOLDER}"
     filesystem.require_folder(spark, folder)
-    options = {"lineSep": "\n", "pathGlobFilter": "study_results*.csv", "recursiveFileLookup": True}
+    options = {"lineSep": "\n", "pathGlobFilter": "study_results.csv", "recursiveFileLookup": True}
     # Spark would start a task for every study's folder, which costs far more than listing it.
     with unless_configured(spark, LISTING_TASKS, spark.sparkContext.defaultParallelism):
         text = spark.read.text(filesystem.escape_glob(folder), **options)
@@ -81,7 +88,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_replace("value", r"\r\z", "").alias("line"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("line_order"),
     )
-    study = [F.regexp_extract("path", ANY_FILE, group) for group in (1, 2, 3)]
+    study = [F.regexp_extract("path", RESULTS_FILE, group) for group in (1, 2, 3)]
     defect = F.when(F.size("fields") != len(FIELDS), "wrong_field_count").when(
         F.isnull("trial_number"), "no_whole_trial_number"
     )
@@ -101,7 +108,7 @@ def read_archive(archive: DataFrame) -> DataFrame:
     spark = archive.sparkSession
     root = scratch_folder(spark)
     filesystem.make_folder(spark, f"{root}/{RESULTS_FOLDER}")
-    write_files(archive.where(F.col("path").rlike(FIRST_FILE) & stays_inside("path")), root)
+    write_files(archive.where(F.col("path").rlike(RESULTS_FILE) & stays_inside("path")), root)
     return read_lines(spark, root)
 
 

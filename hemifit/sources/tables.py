@@ -1,156 +1,198 @@
-"""Output tables on plain Parquet that are never changed in place.
+"""Outputs on plain Parquet: tables that are replaced, logs that grow, and tables that are updated by key.
 
-Every write adds a numbered folder, which counts only once its marker file exists. A stop during a write
-therefore leaves the earlier table readable, and nothing has to be deleted to replace it. A table has one
-writer at a time.
+Rows are written to a folder whose name starts with an underscore, which readers pass over, and are put in place
+once they are complete. So no reader sees old or partial rows, and nothing has to be deleted.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from hemifit.session import run_concurrently, small_frame
 from hemifit.sources import filesystem
+from hemifit.sources.workspace import materialize
 
 VERSION = "version"
-COMMIT_MARKER = "_COMMITTED"
-FULL = "full"
-CHANGES = "changes"
-WRITES_PER_COMPACTION = 16
+# The session option that sets the buckets of new keyed tables.
+BUCKETS_OPTION = "spark.hemifit.tableBuckets"
+DEFAULT_BUCKETS = 8
 
 
-def _label(version: str) -> str:
-    return version.split(".")[1]
+def _draft(path: str) -> str:
+    return f"{path}/_drafts/{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table in ``path``.
-
-    With a ``schema`` it reads as empty until it is written. With ``keys``, a later row replaces an earlier
-    one that has the same key. A table that ``compacts`` merges many small appends now and then.
-    """
+    """A table that is replaced as a whole. Its files are in ``path/current``; earlier ones move to ``_replaced``."""
 
     spark: SparkSession
     path: str
     schema: StructType | str | None = None
-    keys: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    compacts: bool = False
+
+    @property
+    def current(self) -> str:
+        """The folder of the files."""
+        return f"{self.path}/current"
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return next(self._newest_first(), None) is not None
+        return filesystem.exists(self.spark, self._complete_folder())
 
     def read(self) -> DataFrame:
-        """The current rows. The frame keeps showing them whatever is written afterwards."""
-        versions = self._live_versions()
-        if not self.keys or len(versions) < 2:
-            return self._scan(versions).drop(VERSION)
-        base = self._scan(versions[:1]).drop(VERSION)
-        newest = F.max_by(F.struct(*base.columns), VERSION).alias("newest")
-        changed = self._scan(versions[1:]).groupBy(*self.keys).agg(newest).select("newest.*")
-        return changed.unionByName(base.join(changed, list(self.keys), "left_anti"))
+        """The rows, until the table is replaced."""
+        if not self.exists():
+            raise filesystem.MissingFileError(f"Nothing has been saved in {self.path}")
+        return self.spark.read.load(filesystem.escape_glob(self._complete_folder()), "parquet", self.schema)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole content."""
+        with self.replacement() as folder:
+            rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """A folder to write into, which becomes the current one if the block ends without an error."""
+        draft = _draft(self.path)
+        yield draft
+        filesystem.make_folder(self.spark, draft)
+        self._switch_to_next()
+        filesystem.move(self.spark, draft, f"{self.path}/_next")
+        self._switch_to_next()
+
+    def _switch_to_next(self) -> None:
+        if filesystem.exists(self.spark, f"{self.path}/_next"):
+            if filesystem.exists(self.spark, self.current):
+                filesystem.move(self.spark, self.current, f"{self.path}/_replaced/{uuid.uuid4().hex}")
+            filesystem.move(self.spark, f"{self.path}/_next", self.current)
+
+    def _complete_folder(self) -> str:
+        """The current folder, or the next one if a writer was stopped in the middle of the switch."""
+        return self.current if filesystem.exists(self.spark, self.current) else f"{self.path}/_next"
+
+
+@dataclass(frozen=True)
+class Log:
+    """A table that only grows. Each write is a partition, whose ``version`` sorts by age."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_by: Sequence[str] = ()
+
+    def read(self) -> DataFrame:
+        """The rows written so far."""
+        return self.read_versions().drop(VERSION)
 
     def read_versions(self) -> DataFrame:
-        """Every row written since the last replacement, with a ``version`` that sorts by age."""
-        return self._scan(self._live_versions())
-
-    def read_newest(self) -> DataFrame:
-        """The rows of the last completed write, however many came before it."""
-        return self._scan(list(islice(self._newest_first(), 1))).drop(VERSION)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders from before the last replacement, which may be removed once no reader uses them."""
-        oldest_live = min(self._live_versions(), default="")
-        return [self._folder(version) for version in self._started_versions() if version < oldest_live]
-
-    def newest_folder(self) -> str:
-        """The folder of the last completed write."""
-        version = next(self._newest_first(), None)
-        if version is None:
-            raise filesystem.MissingFileError(f"Nothing has been saved in {self.path}")
-        return self._folder(version)
+        """The same with their ``version``."""
+        return self._scan(self.path, f"{self.schema}, {VERSION} string")
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add rows and return them as stored. A stream that repeats a ``batch_id`` after a restart adds nothing."""
+        if batch_id is None:
+            version = f"{len(filesystem.list_names(self.spark, self.path)):010d}-{uuid.uuid4().hex[:8]}"
+        else:
+            version = f"{batch_id:010d}-batch"
+        folder, draft = f"{self.path}/{VERSION}={version}", _draft(self.path)
+        if not filesystem.exists(self.spark, folder):
+            rows.write.parquet(draft, partitionBy=list(self.partition_by) or None)
+            filesystem.move(self.spark, draft, folder)
+        return self._scan(folder, self.schema)
+
+    def _scan(self, folder: str, schema: str) -> DataFrame:
+        return _scan(self.spark, [folder] if filesystem.exists(self.spark, folder) else [], schema)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per ``keys``, in buckets by a hash of the first key. It has one writer at a time.
+
+    An update reads and rewrites only the buckets that it touches, each in the order of ``sort_by``. Then one small
+    numbered file names the folder of every bucket, so the update shows as a whole. Only this class can read it.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+    keys: Sequence[str]
+    sort_by: Sequence[str] = ()
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(len(self._newest()[1])))
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only the buckets that the rows of ``near`` fall into."""
+        folders = self._newest()[1]
+        return self._scan(folders if near is None else [folders[bucket] for bucket in self._buckets_of(near)])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, FULL)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A stream that repeats its last ``batch_id`` after a restart adds nothing."""
-        label = CHANGES if batch_id is None else f"batch{batch_id}"
-        if batch_id is not None and next(map(_label, self._newest_first()), None) == label:
-            return
-        if self.compacts:
-            self._compact_if_due()
-        self._write(rows, label)
+        self._rewrite(rows, range(len(self._newest()[1])))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows by key. Only they are written, apart from an occasional compaction."""
-        if not self.keys:
-            raise ValueError(f"Table {self.path} needs keys to be upserted into")
-        self._write(rows, CHANGES)
-        self._compact_if_due()
+        """Insert or replace rows by key. Columns that they lack are null."""
+        rows, folders = materialize(rows), self._newest()[1]
+        if touched := self._buckets_of(rows):
+            others = self._scan(folders[bucket] for bucket in touched).join(rows, list(self.keys), "left_anti")
+            self._rewrite(others.unionByName(rows, allowMissingColumns=True), touched)
 
-    @contextmanager
-    def new_version(self, label: str = FULL) -> Iterator[str]:
-        """A folder to write into, which becomes visible if the block ends without an error."""
-        number = max((int(version.split(".")[0]) for version in self._started_versions()), default=0) + 1
-        folder = self._folder(f"{number:010d}.{label}.{uuid.uuid4().hex[:8]}")
-        yield folder
-        filesystem.write_bytes(self.spark, f"{folder}/{COMMIT_MARKER}", b"")
-
-    def _compact_if_due(self) -> None:
-        if len(self._live_versions()) > WRITES_PER_COMPACTION:
-            self.replace(self.read())
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        with self.new_version(label) as folder:
-            rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)
-
-    def _folder(self, version: str) -> str:
-        return f"{self.path}/{VERSION}={version}"
-
-    def _started_versions(self) -> list[str]:
-        names = filesystem.list_names(self.spark, self.path)
-        return [name.partition("=")[2] for name in names if name.startswith(f"{VERSION}=")]
-
-    def _newest_first(self) -> Iterator[str]:
-        for version in reversed(self._started_versions()):
-            if filesystem.exists(self.spark, f"{self._folder(version)}/{COMMIT_MARKER}"):
-                yield version
-                if _label(version) == FULL:
-                    return
-
-    def _live_versions(self) -> list[str]:
-        return sorted(self._newest_first())
-
-    def _scan(self, versions: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema is not None:
-            declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-            schema = StructType([*declared.fields, StructField(VERSION, StringType())])
-            if not versions:
-                return small_frame(self.spark, [], schema)
-            reader = reader.schema(schema)
-        elif not versions:
-            raise filesystem.MissingFileError(f"Nothing has been saved in {self.path}")
-        return reader.parquet(*[filesystem.escape_glob(self._folder(version)) for version in versions])
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self.bucket()).distinct().collect()]
+
+    def _scan(self, folders: Iterable[str | None]) -> DataFrame:
+        return _scan(self.spark, [f"{self.path}/{folder}" for folder in folders if folder], self.schema)
+
+    def _index_file(self, number: int) -> str:
+        return f"{self.path}/_index/{number}.json"
+
+    def _newest(self) -> tuple[int, list[str | None]]:
+        """The number of completed writes, found without listing them, and the folder of each bucket that has rows."""
+
+        def is_missing(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._index_file(number))
+
+        limit = 1
+        while not is_missing(limit - 1):
+            limit *= 2
+        n_writes = bisect_left(range(limit - 1), True, limit // 2, key=is_missing)
+        if not n_writes:
+            return 0, [None] * int(self.spark.conf.get(BUCKETS_OPTION, str(DEFAULT_BUCKETS)))
+        return n_writes, json.loads(filesystem.read_bytes(self.spark, self._index_file(n_writes - 1)))
+
+    def _rewrite(self, rows: DataFrame, buckets: Iterable[int]) -> None:
+        (n_writes, folders), written = self._newest(), f"_buckets/{uuid.uuid4().hex}"
+        dealt = rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
+        dealt.sortWithinPartitions("bucket", *self.sort_by).write.parquet(f"{self.path}/{written}", partitionBy="bucket")
+        filled = set(filesystem.list_names(self.spark, f"{self.path}/{written}"))
+        for bucket in buckets:
+            folders[bucket] = f"{written}/bucket={bucket}" if f"bucket={bucket}" in filled else None
+        draft = _draft(self.path)
+        filesystem.write_bytes(self.spark, draft, json.dumps(folders).encode())
+        filesystem.move(self.spark, draft, self._index_file(n_writes))
+
+
+def _scan(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    if not folders:
+        return small_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(*map(filesystem.escape_glob, folders))
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table in ``path`` by ``rows`` and return them as stored."""
-    table = Table(rows.sparkSession, path, rows.schema, partition_by=partition_by)
-    table.replace(rows)
+    table = Table(rows.sparkSession, path, rows.schema)
+    table.replace(rows, partition_by)
     return table.read().select(*rows.columns)
 
 
@@ -161,8 +203,7 @@ def save_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataF
     return dict(zip(tables, run_concurrently(spark, writes), strict=True))
 
 
-def save_csv(rows: DataFrame, path: str) -> str:
-    """Replace the CSV export in ``path`` and return the folder of its files, which have headers."""
-    with Table(rows.sparkSession, path).new_version() as folder:
+def save_csv(rows: DataFrame, path: str) -> None:
+    """Replace the CSV export in ``path``. Its files, which have headers, are in ``path/current``."""
+    with Table(rows.sparkSession, path).replacement() as folder:
         rows.write.csv(folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    return folder

@@ -10,7 +10,8 @@ from hemifit.functions.naming import TARGET
 from hemifit.functions.numeric import all_finite, is_finite
 from hemifit.operators.joins import attach
 from hemifit.sources import filesystem, lots, npy
-from hemifit.sources.tables import Table
+from hemifit.sources.inputs import FILES_PER_BATCH
+from hemifit.sources.tables import KeyedTable, Log
 from hemifit.sources.workspace import materialize
 from hemifit.streaming.runner import LiveTable, for_each_batch
 
@@ -32,10 +33,10 @@ class LotIngestion:
 
     def __init__(self, spark: SparkSession, root: str, folder: str) -> None:
         self._spark, self._root, self._folder = spark, root, folder
-        self._ledger = Table(spark, f"{folder}/ledger", LEDGER_SCHEMA, compacts=True)
-        self._labelled = Table(spark, f"{folder}/labelled", LABELLED_SCHEMA)
-        self._summary = Table(spark, f"{folder}/table", SUMMARY_SCHEMA, compacts=True)
-        self._quarantine = Table(spark, f"{folder}/quarantine", "path string, reason string", compacts=True)
+        self._ledger = KeyedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, keys=["lot", "path"])
+        self._labelled = Log(spark, f"{folder}/labelled", LABELLED_SCHEMA)
+        self._summary = Log(spark, f"{folder}/table", SUMMARY_SCHEMA)
+        self._quarantine = Log(spark, f"{folder}/quarantine", "path string, reason string")
 
     def labelled_rows(self) -> DataFrame:
         """The usable rows of all pairs so far."""
@@ -56,14 +57,13 @@ class LotIngestion:
 
         return LiveTable(for_each_batch(archive, self._folder, interval, unpack_and_ingest), self._summary.read)
 
-    def watch_folder(self, interval: str | None = None, files_per_batch: int | None = None) -> LiveTable:
+    def watch_folder(self, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> LiveTable:
         """Ingest the files that others deliver to the root. They must appear whole, by being moved into place."""
         watched = f"{self._root}/{lots.LOTS_FOLDER}"
         filesystem.require_folder(self._spark, watched)
         # By default the file source overlooks files that are a week older than the newest it has seen.
         options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{npy.SUFFIX}", "maxFileAge": "36500d"}
-        if files_per_batch:
-            options["maxFilesPerTrigger"] = files_per_batch
+        options["maxFilesPerTrigger"] = files_per_batch
         files = self._spark.readStream.load(watched, "binaryFile", BINARY_FILE_SCHEMA, **options)
         path = filesystem.relative_path(self._spark, F.col("_metadata.file_path"), self._root)
         news = lots.in_lots(files.select(path.alias("path")))
@@ -75,17 +75,24 @@ class LotIngestion:
         return LiveTable(for_each_batch(news, self._folder, interval, list_and_ingest), self._summary.read)
 
     def _ingest(self, paths: DataFrame, batch_id: int) -> None:
-        unseen = lots.catalog(paths.join(self._ledger.read(), "path", "left_anti"), self._root)
-        self._ledger.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        entered = self._ledger.read_newest()
+        paths = materialize(paths)
+        their_lots, is_new = lots.in_lots(paths.select("path")), F.col("batch_id") == batch_id
+        nearby = self._ledger.read(near=their_lots)
+        if nearby.where(is_new).isEmpty():
+            unseen = lots.catalog(paths.join(nearby, "path", "left_anti"), self._root)
+            self._ledger.upsert(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            nearby = self._ledger.read(near=their_lots)
+        entered = nearby.where(is_new)
+        if entered.isEmpty():
+            return
         self._quarantine.append(entered.select("path", lots.defect().alias("reason")).dropna(), batch_id)
 
-        files = materialize(attach(self._ledger.read(), entered.select("lot").distinct(), ["lot"]))
+        files = materialize(attach(nearby, entered.select("lot").distinct(), ["lot"]))
         # A pair is new if the later of its two files came with this micro-batch.
         stamped = files.withColumn("file", F.col("file").withField("batch_id", F.col("batch_id")))
         pairs = lots.pair(stamped).where(F.greatest("matrix.batch_id", "target.batch_id") == batch_id)
-        self._labelled.append(npy.decode_pairs(pairs).where(all_finite("features") & is_finite(TARGET)), batch_id)
-        self._summary.append(_summarize(pairs, self._labelled.read_newest()), batch_id)
+        usable = npy.decode_pairs(pairs).where(all_finite("features") & is_finite(TARGET))
+        self._summary.append(_summarize(pairs, self._labelled.append(usable, batch_id)), batch_id)
 
 
 def _summarize(pairs: DataFrame, usable_rows: DataFrame) -> DataFrame:

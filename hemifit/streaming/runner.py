@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hemifit.sources.tables import Table
+from hemifit.sources.tables import KeyedTable
 from hemifit.sources.workspace import scratch_scope
 
 
@@ -48,7 +48,7 @@ def for_each_batch(
 
 
 def upsert_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str, interval: str | None) -> LiveTable:
-    """Keep ``<folder>/table`` equal to a streaming aggregate, writing only the groups that change."""
-    table = Table(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
+    """Keep ``<folder>/table`` equal to a streaming aggregate, rewriting only the buckets that change."""
+    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
     query = for_each_batch(aggregate, folder, interval, lambda changed, _: table.upsert(changed))
     return LiveTable(query, table.read)

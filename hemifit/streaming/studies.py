@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemifit.operators.joins import attach
-from hemifit.sources.tables import Table
+from hemifit.sources.tables import KeyedTable
 from hemifit.sources.workspace import materialize
 from hemifit.streaming.runner import LiveTable, for_each_batch
 from hemifit.studies import histories, summaries
 from hemifit.studies.store import StudyStore, winning_updates
 from hemifit.studies.trials import PARAMS
 
+# A part of a study is those of its trials that lie in one bucket of the store.
+PART = ["study_id", "part"]
+
 
 def follow_trials(reports: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep one current row per trial: latest and best loss, first epoch on target, and divergence.
@@ -20,36 +22,50 @@ def follow_trials(reports: DataFrame, folder: str, interval: str | None = None)
     The stream's state is one small row per stretch of epochs. Only trials with a changed stretch are summed up anew.
     """
     spark, state = reports.sparkSession, histories.stretches(reports)
-    stretches = Table(spark, f"{folder}/stretches", state.schema, keys=["trial_id", "stretch"])
-    progress = Table(spark, f"{folder}/table", histories.progress(state).schema, keys=["trial_id"])
+    stretches = KeyedTable(spark, f"{folder}/stretches", state.schema, keys=["trial_id", "stretch"])
+    progress = KeyedTable(spark, f"{folder}/table", histories.progress(state).schema, keys=["trial_id"])
 
     def apply(changed: DataFrame, _: int) -> None:
         changed = materialize(changed)
         stretches.upsert(changed)
-        progress.upsert(histories.progress(stretches.read().join(changed, "trial_id", "left_semi")))
+        progress.upsert(histories.progress(stretches.read(near=changed).join(changed, "trial_id", "left_semi")))
 
     return LiveTable(for_each_batch(state, folder, interval, apply), progress.read)
 
 
-def _status(study_ids: DataFrame, trials: DataFrame) -> DataFrame:
-    return summaries.standings(study_ids, trials).drop(*PARAMS)
+def _tally(parts: DataFrame, trials: DataFrame) -> DataFrame:
+    return summaries.standings(parts, trials, PART).drop(*PARAMS)
+
+
+def _add_up(tallies: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in tallies.columns if name.startswith("n_")]
+    best = F.min(F.when(F.isnotnull("best_value"), F.struct("best_value", "best_trial_number")))
+    return tallies.groupBy("study_id").agg(*counts, best.alias("best")).select("*", "best.*").drop("best")
 
 
 def follow_studies(updates: DataFrame, store: StudyStore, folder: str, interval: str | None = None) -> LiveTable:
     """Upsert trial messages into the store, and keep each study's counts and best trial current.
 
     The stream's state is the winning message of each trial, so late messages and copies need no special care.
+    The whole store is read once, at the start. A micro-batch reads only the buckets of its own trials, tallies the
+    parts of their studies anew, and adds up the stored tallies of these studies.
     """
-    initial = _status(store.trials().select("study_id").distinct(), store.trials())
-    status = Table(updates.sparkSession, f"{folder}/table", initial.schema, keys=["study_id"])
-    status.replace(initial)
+    spark, part = updates.sparkSession, store.trial_bucket()
+    stored = store.trials().withColumn("part", part)
+    initial = _tally(stored.select(*PART).distinct(), stored)
+    tallies = KeyedTable(spark, f"{folder}/tallies", initial.schema, keys=PART)
+    status = KeyedTable(spark, f"{folder}/table", _add_up(initial).schema, keys=["study_id"])
+    tallies.replace(initial)
+    status.replace(_add_up(tallies.read()))
 
     def apply(winners: DataFrame, _: int) -> None:
-        changes, before = store.effective_changes(winners).drop("action"), store.trials()
-        replaced = before.join(changes, "trial_id", "left_semi")
-        touched = materialize(changes.select("study_id").union(replaced.select("study_id")).distinct())
-        after = before.join(changes, "trial_id", "left_anti").unionByName(changes.drop("update_id"))
-        status.upsert(_status(touched, attach(after, touched, ["study_id"])))
+        changes = store.effective_changes(winners).drop("action")
+        new = changes.drop("update_id").withColumn("part", part)
+        before = store.trials(near=changes).withColumn("part", part)
+        touched = materialize(new.unionByName(before.join(new, "trial_id", "left_semi")).select(*PART).distinct())
+        after = before.join(new, "trial_id", "left_anti").unionByName(new)
+        tallies.upsert(_tally(touched, after))
+        status.upsert(_add_up(tallies.read(near=touched).join(touched, "study_id", "left_semi")))
         store.put_trials(changes)
 
     query = for_each_batch(winning_updates(updates), folder, interval, apply)

@@ -1,6 +1,7 @@
 """Streams end with the same table whatever the arrival order, the batches and the stops in between."""
 
 import random
+import threading
 import time
 
 import numpy as np
@@ -11,7 +12,7 @@ from hemifit.plans import equivalent_sql
 from hemifit.plans.streams import jobs
 from hemifit.plans.studies.jobs import merge_trial_updates
 from hemifit.sources.inputs import stream_input
-from hemifit.sources.tables import Table
+from hemifit.sources.tables import KeyedTable, Log
 from hemifit.streaming.lots import LotIngestion
 from hemifit.streaming.measurements import follow_scaler_statistics
 from hemifit.studies.store import StudyStore
@@ -38,15 +39,17 @@ def deliveries(source_dir, folder, name, parts=3):
 
 def crash_after_writing(monkeypatch, method, table_name, run):
     """Let a micro-batch write one of its tables and then die before Spark can record the batch as done."""
-    write = getattr(Table, method)
+    kind = {"upsert": KeyedTable, "append": Log}[method]
+    write = getattr(kind, method)
 
     def write_and_die(table, *arguments):
-        write(table, *arguments)
+        written = write(table, *arguments)
         if table.path.endswith(table_name):
             raise RuntimeError("stopped on purpose")
+        return written
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        patch.setattr(Table, method, write_and_die)
+        patch.setattr(kind, method, write_and_die)
         run()
 
 
@@ -67,6 +70,27 @@ def test_streamed_messages_leave_the_store_as_one_merge_does(spark, awkward_dir,
     assert_same_rows(flatten(stored), merge_trial_updates(spark, awkward_dir).drop("action"))
 
 
+@pytest.mark.parametrize("job", [jobs.stream_study_status, jobs.stream_trial_progress, jobs.stream_array_files])
+def test_a_batch_of_one_row_reads_one_bucket_of_each_table(spark, tiny_dir, tmp_path, monkeypatch, job):
+    name = STREAMED_TABLE.get(job, "array_files")
+    first, *others = read_records(tiny_dir, name)
+    write_tables(tmp_path, trials=read_records(tiny_dir, "trials"))
+    write_records(f"{tmp_path}/{name}.parquet/0.parquet", name, others)
+    job(spark, str(tmp_path), f"{tmp_path}/out")
+    scan, scanned = KeyedTable._scan, []
+
+    def scan_and_count(table, folders):
+        folders = list(folders)
+        if threading.current_thread() is not threading.main_thread():
+            scanned.append(len(folders))
+        return scan(table, folders)
+
+    monkeypatch.setattr(KeyedTable, "_scan", scan_and_count)
+    write_records(f"{tmp_path}/{name}.parquet/1.parquet", name, [first | {"trial_id": -1}])
+    job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert set(scanned) == {1}
+
+
 @pytest.mark.parametrize(
     ("job", "name"), [(jobs.stream_score_samples, "samples"), (jobs.stream_array_files, "array_files")]
 )
@@ -90,8 +114,8 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
         live.query.stop()
 
 
-@pytest.mark.parametrize("last_written", ["ledger", "labelled", "table"])
-def test_lots_are_paired_whichever_file_comes_first(spark, tmp_path, monkeypatch, last_written):
+@pytest.mark.parametrize(("method", "last"), [("upsert", "ledger"), ("append", "labelled"), ("append", "table")])
+def test_lots_are_paired_whichever_file_comes_first(spark, tmp_path, monkeypatch, method, last):
     def deliver(files):
         for name, content in files.items():
             path = tmp_path / "data_training" / f"{name}.npy"
@@ -104,7 +128,7 @@ def test_lots_are_paired_whichever_file_comes_first(spark, tmp_path, monkeypatch
     deliver({"a/X2": matrix, "b/y": target, "b/cut": matrix[:-3]})
     assert ingestion.watch_folder().final_rows().isEmpty()
     deliver({"a/y": target, "b/X2": matrix, "b/empty": b""})
-    crash_after_writing(monkeypatch, "append", last_written, lambda: ingestion.watch_folder().final_rows())
+    crash_after_writing(monkeypatch, method, last, lambda: ingestion.watch_folder().final_rows())
     deliver({"a/X1": matrix})
 
     pairs = [("a", "X1"), ("a", "X2"), ("b", "X2")]

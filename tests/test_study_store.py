@@ -1,11 +1,11 @@
 """What the study jobs write, and that running them again does no harm."""
 
-from pathlib import Path
-
 import pandas as pd
 from pyspark.sql import functions as F
 
 from hemifit.plans.histories import jobs as history_jobs
+from hemifit.plans.ingestion.jobs import read_study_csv
+from hemifit.plans.modes.jobs import compare_feature_sets
 from hemifit.plans.studies import jobs
 from hemifit.sources import study_csv
 from hemifit.sources.inputs import read_input
@@ -38,7 +38,7 @@ def test_applying_the_same_updates_again_changes_nothing(spark, awkward_dir, tmp
 
 def test_best_params_are_exported_with_a_header(spark, data_dir, tmp_path):
     report = jobs.study_report(spark, data_dir, str(tmp_path)).toPandas().dropna(subset="best_trial_number")
-    exported = pd.concat(map(pd.read_csv, Path(Table(spark, f"{tmp_path}/best_params").newest_folder()).glob("*.csv")))
+    exported = pd.concat(map(pd.read_csv, tmp_path.glob("best_params/current/*.csv")))
     exported, report = (rows.set_index("study_name").sort_index() for rows in (exported, report))
     pd.testing.assert_frame_equal(exported, report[exported.columns], check_dtype=False)
 
@@ -46,7 +46,7 @@ def test_best_params_are_exported_with_a_header(spark, data_dir, tmp_path):
 def test_exports_have_the_exchange_layout_and_replace_earlier_ones(spark, data_dir, tiny_dir, tmp_path):
     jobs.export_study_results(spark, data_dir, str(tmp_path))
     results = jobs.export_study_results(spark, tiny_dir, str(tmp_path)).toPandas()
-    root = Path(Table(spark, f"{tmp_path}/exports").newest_folder()) / "tuning_results"
+    root = tmp_path / "exports/current/tuning_results"
     assert len(list(root.rglob("*.csv"))) == results.study_name.nunique()
     for name, study in results.groupby("study_name"):
         file = root / name[:2] / name / "study_results.csv"
@@ -54,11 +54,23 @@ def test_exports_have_the_exchange_layout_and_replace_earlier_ones(spark, data_d
         assert pd.read_csv(file, index_col=0).trial_number.to_dict() == dict(enumerate(sorted(study.trial_number)))
 
 
-def test_exports_read_back_unchanged_also_from_several_parts(spark, any_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(study_csv, "LINES_PER_FILE", 25)
+def test_a_large_study_is_exported_as_one_file_and_read_back_whole(spark, tmp_path):
+    n_trials = 120_000
+    fields = {name: F.lit(1).cast(kind) for name, kind in study_csv.FIELDS.items()}
+    fields |= {"trial_number": F.col("id"), "val_loss": 1 / (F.col("id") + 1)}
+    study = {"feature_set": F.lit("X4"), "study_name": F.lit("X4Model_standardScaler_4")}
+    study_csv.write_results(spark.range(n_trials).withColumns(fields | study), str(tmp_path))
+    (file,) = tmp_path.glob("current/**/*.csv")
+    assert pd.read_csv(file, index_col=0).trial_number.to_dict() == dict(enumerate(range(n_trials)))
+    archived = {"path": str(file.relative_to(tmp_path / "current")), "content": file.read_text()}
+    folder = write_tables(tmp_path, result_files=[archived])
+    assert read_study_csv(spark, folder).count() == n_trials
+    assert compare_feature_sets(spark, folder).orderBy("place").first().trial_number == n_trials - 1
+
+
+def test_exports_read_back_unchanged(spark, any_dir, tmp_path):
     results = jobs.export_study_results(spark, any_dir, str(tmp_path))
-    lines = study_csv.read_lines(spark, Table(spark, f"{tmp_path}/exports").newest_folder())
-    assert list(tmp_path.rglob("study_results.part1.csv"))
+    lines = study_csv.read_lines(spark, f"{tmp_path}/exports/current")
     named = lines.withColumn("study_name", F.format_string("%sModel_%s_%d", *study_csv.STUDY_COLUMNS))
     # The format reads both empty text and NaN as missing.
     expected = results.replace("", None).replace(float("nan"), None)

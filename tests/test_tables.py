@@ -3,15 +3,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow as pa
+import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hemifit.session import run_concurrently, small_frame, unless_configured
 from hemifit.sources import filesystem, tables, workspace
 from hemifit.sources.inputs import read_input
 from hemifit.sources.reports import save_report
-from hemifit.sources.tables import Table
+from hemifit.sources.tables import KeyedTable, Log, Table
 
 
 def ids(frame):
@@ -19,7 +20,8 @@ def ids(frame):
 
 
 def test_a_table_is_empty_or_an_error_until_written(spark, tmp_path):
-    assert ids(Table(spark, f"{tmp_path}/t", "id bigint").read()) == []
+    assert ids(Log(spark, f"{tmp_path}/t", "id bigint").read()) == []
+    assert ids(KeyedTable(spark, f"{tmp_path}/t", "id bigint", ["id"]).read()) == []
     with pytest.raises(filesystem.MissingFileError):
         Table(spark, f"{tmp_path}/t").read()
 
@@ -29,12 +31,14 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="stopped"):
         table.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stopped"))))
-    with pytest.raises(KeyboardInterrupt), table.new_version() as folder:
+    with pytest.raises(KeyboardInterrupt), table.replacement() as folder:
         spark.range(5).write.parquet(folder)
         raise KeyboardInterrupt
-    assert ids(table.read()) == [0, 1]
+    assert ids(table.read()) == ids(spark.read.parquet(f"{tmp_path}/t/current")) == [0, 1]
     table.replace(table.read().selectExpr("id + 10 AS id"))
-    assert ids(table.read()) == [10, 11]
+    assert ids(table.read()) == ids(spark.read.parquet(f"{tmp_path}/t/current")) == [10, 11]
+    assert ids(spark.read.parquet(table.path, recursiveFileLookup=True)) == [10, 11]
+    assert sorted(pd.read_parquet(table.path).id) == [10, 11]
 
 
 def test_replacing_a_table_touches_no_other_file(spark, tmp_path):
@@ -45,15 +49,21 @@ def test_replacing_a_table_touches_no_other_file(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_only_folders_from_before_the_last_replacement_are_superseded(spark, tmp_path):
-    table = Table(spark, f"{tmp_path}/t")
+def test_a_stop_in_the_middle_of_the_switch_loses_nothing(spark, tmp_path, monkeypatch):
+    table, move = Table(spark, f"{tmp_path}/t"), filesystem.move
+
+    def move_but_not_into_place(spark, source, target):
+        if target == table.current:
+            raise KeyboardInterrupt
+        move(spark, source, target)
+
     table.replace(spark.range(1))
-    first = table.newest_folder()
-    assert table.superseded_folders() == []
-    table.replace(spark.range(2))
-    table.append(spark.range(2, 3))
-    assert table.superseded_folders() == [first]
-    assert (ids(table.read()), ids(table.read_newest())) == ([0, 1, 2], [2])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(filesystem, "move", move_but_not_into_place)
+        table.replace(spark.range(2))
+    assert ids(table.read()) == [0, 1]
+    table.replace(spark.range(3))
+    assert ids(table.read()) == [0, 1, 2]
 
 
 def test_paths_may_hold_pattern_characters(spark, tmp_path):
@@ -61,31 +71,33 @@ def test_paths_may_hold_pattern_characters(spark, tmp_path):
 
 
 def test_a_repeated_batch_is_appended_once(spark, tmp_path):
-    table = Table(spark, f"{tmp_path}/t")
+    log = Log(spark, f"{tmp_path}/t", "id bigint")
     for batch_id in (0, 0, 1, 1):
-        table.append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert ids(table.read()) == [0, 1]
-
-
-def test_compaction_keeps_every_batch_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "WRITES_PER_COMPACTION", 2)
-    table = Table(spark, f"{tmp_path}/t", compacts=True)
-    for batch_id in sorted(2 * list(range(5))):
-        table.append(spark.range(batch_id, batch_id + 1), batch_id)
-        assert ids(table.read_newest()) == [batch_id]
-    assert ids(table.read()) == list(range(5))
-    assert table.read_versions().select("version").distinct().count() == 3
+        assert ids(log.append(spark.range(batch_id, batch_id + 1), batch_id)) == [batch_id]
+    with pytest.raises(Exception, match="stopped"):
+        log.append(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stopped"))))
+    assert ids(log.read()) == ids(spark.read.parquet(log.path)) == [0, 1]
 
 
-def test_upserts_keep_the_newest_row_through_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "WRITES_PER_COMPACTION", 3)
-    table, expected = Table(spark, f"{tmp_path}/t", keys=["id"]), {}
+def test_upserts_keep_the_newest_row(spark, tmp_path):
+    table, expected = KeyedTable(spark, f"{tmp_path}/t", "id int, step int", keys=["id"]), {}
     for step in range(7):
         changes = {step: step, step // 2: step, 0: None}
-        table.upsert(spark.createDataFrame(changes.items(), "id int, step int"))
+        table.upsert(small_frame(spark, [{"id": key, "step": value} for key, value in changes.items()], table.schema))
         expected |= changes
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-        assert table.read_versions().select("version").distinct().count() <= 3
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+
+
+def test_an_upsert_rewrites_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/t", "id bigint", keys=["id"])
+    with unless_configured(spark, tables.BUCKETS_OPTION, 5):
+        table.replace(spark.range(100))
+    before = set(table.read().inputFiles())
+    table.upsert(spark.range(100, 101))
+    assert (len(before), len(before & set(table.read().inputFiles()))) == (5, 4)
+    assert ids(table.read()) == list(range(101))
 
 
 @pytest.mark.parametrize(("experiment", "path"), [("X4", "X4/boxes"), (" ", "boxes"), ("", "boxes")])
@@ -101,9 +113,9 @@ def test_a_missing_report_cannot_be_saved(tmp_path):
 
 
 def test_a_task_that_dies_while_writing_leaves_the_whole_earlier_file(tmp_path):
-    filesystem.publish(f"file:{tmp_path}/lot/y.npy", pa.py_buffer(b"whole"))
+    filesystem.publish(f"file:{tmp_path}/lot/y.npy", [b"whole"])
     with pytest.raises(TypeError):
-        filesystem.publish(f"file:{tmp_path}/lot/y.npy", None)
+        filesystem.publish(f"file:{tmp_path}/lot/y.npy", [b"half", None])
     assert (tmp_path / "lot" / "y.npy").read_bytes() == b"whole"
 
 
