@@ -10,6 +10,9 @@ from dataclasses import fields
 
 from hemifit import modes
 from hemifit.experiment import MODES, Experiment, Settings
+from hemifit.functions.losses import LOSSES
+from hemifit.network.architecture import WIDTHS
+from hemifit.network.optimizers import OPTIMIZERS
 from hemifit.operators.scaling import NORMALIZATIONS
 from hemifit.plans import all_jobs
 from hemifit.session import build_session
@@ -17,6 +20,20 @@ from hemifit.sources.tables import save_table
 from hemifit.studies.pruning import PRUNERS
 
 SHOWN_ROWS = 40
+_NUMERIC_SETTINGS = {
+    "workers": "tasks that share the training of one network",
+    "local_steps": "most steps that a worker takes between two averagings",
+    "train_share": "share of the rows to train on",
+    "val_share": "share of the rows to validate on",
+    "scene_factor": "factor level of the predicted surface",
+    "grid_size": "points along each angle of the predicted surface",
+    "nhl": "hidden layers in explore mode",
+    "nhu": "hidden units in explore mode",
+    "dropout": "dropout in explore mode",
+    "learning_rate": "learning rate in explore mode",
+    "weight_decay": "weight decay in explore mode",
+    "batch_size": "batch size in explore mode",
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -38,6 +55,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--normalization", default=Settings.normalization, choices=NORMALIZATIONS)
     run.add_argument("--iteration", default=Settings.iteration, type=int)
     run.add_argument("--trials", type=int, help="trials that the study should reach (100)")
+    run.add_argument("--more-trials", type=int, help="trials to add to those that the study has")
+    run.add_argument("--parallel-trials", type=int, help="trials that train at once (as many as fill the cluster)")
+    run.add_argument("--trial-number", type=int, help="retrain or predict with this trial instead of the best")
+    run.add_argument("--model-name", help="predict with this saved model instead of a trial")
+    for name, purpose in _NUMERIC_SETTINGS.items():
+        default = getattr(Settings, name)
+        run.add_argument(f"--{name.replace('_', '-')}", default=default, type=type(default), help=f"{purpose} ({default})")
+    run.add_argument("--width", default=Settings.width, choices=WIDTHS, help="layer widths in explore mode")
+    run.add_argument("--optimizer", default=Settings.optimizer, choices=OPTIMIZERS, help="optimizer in explore mode")
+    run.add_argument("--loss", default=Settings.loss, choices=LOSSES, help="loss in training and explore mode")
     run.add_argument("--epochs", type=int, help="epochs per network (100 in tuning, else 120)")
     run.add_argument("--pruner", default=Settings.pruner, choices=PRUNERS, help="how weak trials are stopped")
     run.add_argument("--save-every", type=int, help="epochs between saves that a rerun continues from")

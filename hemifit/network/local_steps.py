@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -91,36 +90,21 @@ class MetricSums(NamedTuple):
 
 @dataclass(frozen=True)
 class Assignment:
-    """What every shard is to do for one network in one job.
-
-    Without a ``start`` the network is new. ``alone`` tells a shard that it is the only one, so that its own
-    weights are the average and can be validated on the spot.
-    """
+    """What every shard is to do for one network in one job. Without a ``start`` the network is new."""
 
     recipe: Recipe
     start: State | None
-    epochs: range
+    epoch: int
     mean_shard_rows: float
-    alone: bool
-    best_loss: float = math.inf
 
     def carry_out(self, shard: Shard) -> Iterator[tuple[str, np.ndarray]]:
-        """Metric sums named ``<split>/<epoch>``, then the new state weighted by the shard's ``share``."""
-        if len(shard.val) and not self.alone:
-            sums = _validate(self.recipe, np.asarray(self.start.weights), shard.val)
-            yield f"val/{self.epochs.start - 1}", np.array(sums)
+        """The metric sums of the ``val`` and ``train`` rows, then the new state weighted by the shard's ``share``."""
+        state = self._starting_state() if len(shard.train) else self.start
+        if len(shard.val):
+            yield "val", np.array(_validate(self.recipe, np.asarray(state.weights), shard.val))
         if not len(shard.train):
             return
-        state, best_loss, best_weights = self._starting_state(), self.best_loss, None
-        for epoch in self.epochs:
-            yield f"train/{epoch}", np.array(_train_epoch(self.recipe, state, shard, epoch))
-            if self.alone and len(shard.val):
-                sums = _validate(self.recipe, state.weights, shard.val)
-                yield f"val/{epoch}", np.array(sums)
-                if sums.loss / sums.batches < best_loss:
-                    best_loss, best_weights = sums.loss / sums.batches, state.weights.copy()
-        if best_weights is not None:
-            yield "best_weights", best_weights
+        yield "train", np.array(_train_epoch(self.recipe, state, shard, self.epoch))
         share = len(shard.train) / self.mean_shard_rows
         yield "share", np.array([share])
         for name, vector in state._asdict().items():

@@ -2,7 +2,7 @@
 
 A shard is one row holding two single-precision matrices: a random share of the training rows and a run of
 consecutive validation rows, each with the target in its last column. How rows are cut depends only on their
-ids and number, so training gives the same network on any cluster and any file layout.
+ids, their number and the schedule, so training gives the same network on any cluster and any file layout.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,22 +21,38 @@ from pyspark.sql import functions as F
 from hemifit.functions.naming import TARGET
 from hemifit.functions.randomness import DEFAULT_SEED, random_key
 from hemifit.operators.datasets import Dataset
-from hemifit.operators.splitting import with_batch
+from hemifit.operators.splitting import BATCH_SIZE, with_batch
 from hemifit.session import run_concurrently, ship_package
 from hemifit.sources.filesystem import escape_glob
-from hemifit.sources.workspace import scratch_folder
+from hemifit.sources.workspace import materialize, scratch_folder, scratch_scope
 
-MIN_SHARD_ROWS = 512
 # Each matrix of a shard takes about 16 MiB at most, however many features there are.
 MAX_SHARD_CELLS = 2**22
-# The shards of a *leg* are trained side by side and then averaged. An epoch has as many legs as it needs.
-SHARDS_PER_LEG = 4096
-# Validation shards hold whole batches of any size that divides this number.
-BATCH_MULTIPLE = 512
 
 _SCHEMA = "shard bigint, train binary, val binary"
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """How an epoch is shared out, whatever its number of rows.
+
+    In a *leg*, each of the ``workers`` steps through one shard, and then their weights are averaged. An epoch has
+    as many legs as it takes for a shard to need about ``local_steps`` steps at most. More workers finish an epoch
+    sooner, but their average has taken fewer steps by then.
+    """
+
+    workers: int = 4
+    local_steps: int = 1024
+
+    def __post_init__(self) -> None:
+        if min(self.workers, self.local_steps) < 1:
+            raise ValueError("The numbers of workers and local steps must be at least 1")
+
+
+# Experiments train many or large networks, for which every further worker is costly.
+EXPERIMENT_SCHEDULE = Schedule(workers=2)
+
+
 class Shard(NamedTuple):
     """A shard as a task sees it; either matrix may have no rows."""
 
@@ -47,14 +63,16 @@ class Shard(NamedTuple):
 
 @dataclass(frozen=True)
 class Shards:
-    """Packed shards in the shared folder, where they outlive any executor."""
+    """Packed shards in the shared folder, where they outlive any executor. The ``checksum`` covers all their values."""
 
     spark: SparkSession = field(repr=False)
     folder: str
     n_inputs: int
     n_train: int
     n_val: int
-    train_shards: int
+    checksum: int
+    workers: int
+    legs: int
     val_shards: int
     batch_multiple: int
 
@@ -64,9 +82,9 @@ class Shards:
         return max(self.train_shards, self.val_shards)
 
     @property
-    def legs(self) -> int:
-        """The number of legs in an epoch."""
-        return math.ceil(self.train_shards / SHARDS_PER_LEG)
+    def train_shards(self) -> int:
+        """The number of shards with training rows."""
+        return self.workers * self.legs
 
     @cached_property
     def _stored(self) -> DataFrame:
@@ -80,37 +98,29 @@ class Shards:
             return self._stored.selectExpr(*val_only)
         val = "val" if with_val else "binary(NULL) AS val"
         current = self._stored.where(f"leg = {leg}").selectExpr("shard", "train", val)
-        if with_val and self.count > SHARDS_PER_LEG:
+        if with_val and self.count > self.workers:
             return current.union(self._stored.where(f"leg != {leg}").selectExpr(*val_only))
         return current
 
 
-def shard_count(n_rows: int, max_rows: int) -> int:
-    """Twice the shards for four times the rows, until shards have ``max_rows``.
-
-    More shards run in parallel, larger ones take more steps between averagings; growth is shared by both.
-    """
-    doublings = max(n_rows // MIN_SHARD_ROWS, 1).bit_length() - 1
-    return max(2 ** (doublings // 2), math.ceil(n_rows / max_rows))
-
-
 def pack(
-    train: DataFrame, val: DataFrame, features: Sequence[str], batch_multiple: int = BATCH_MULTIPLE
+    train: DataFrame,
+    val: DataFrame,
+    features: Sequence[str],
+    batch_sizes: Sequence[int] = (BATCH_SIZE,),
+    schedule: Schedule = Schedule(),
 ) -> Shards:
-    """Pack finite, scaled rows with a unique ``row_id``, the features and the target."""
-    spark = train.sparkSession
+    """Pack finite, scaled rows with a unique ``row_id``, the features and the target, for some batch sizes."""
+    spark, columns, batch_multiple = train.sparkSession, [*features, TARGET], math.lcm(*batch_sizes)
     ship_package(spark)
-    n_train, n_val = run_concurrently(spark, [train.count, val.count])
-    columns = [*features, TARGET]
+    train, val = (rows.select("row_id", *[F.col(name).cast("float") for name in columns]) for rows in (train, val))
     max_rows = math.ceil(MAX_SHARD_CELLS / len(columns))
-    train_shards = shard_count(n_train, max_rows)
-    # Validation rows that are fewer than one training shard's stay together, which spares numbering them.
-    val_share = n_val if n_val <= n_train / train_shards else min(n_val / train_shards, max_rows)
-    val_rows = batch_multiple * max(math.ceil(val_share / batch_multiple), 1)
+
+    def measure(rows: DataFrame) -> tuple[int, int]:
+        return rows.agg(F.count("*"), F.zeroifnull(F.bit_xor(F.xxhash64(*rows.columns)))).first()
 
     def placed(rows: DataFrame, shard: Column, is_val: bool) -> DataFrame:
-        values = [F.col(name).cast("float") for name in columns]
-        return rows.select(shard.cast("bigint").alias("shard"), F.lit(is_val).alias("is_val"), "row_id", *values)
+        return rows.select(shard.cast("bigint").alias("shard"), F.lit(is_val).alias("is_val"), "row_id", *columns)
 
     def pack_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("row_id")
@@ -118,26 +128,39 @@ def pack(
         train_bytes, val_bytes = matrix[~is_val].tobytes(), matrix[is_val].tobytes()
         return pa.table({"shard": rows["shard"][:1], "train": [train_bytes], "val": [val_bytes]})
 
-    random_shard = F.pmod(random_key(DEFAULT_SEED, F.lit("shard"), "row_id"), F.lit(train_shards))
-    in_runs = with_batch(val, [], ["row_id"], val_rows) if n_val > val_rows else val.withColumn("batch", F.lit(0))
-    rows = placed(train, random_shard, False).unionByName(placed(in_runs, F.col("batch"), True))
     folder = scratch_folder(spark)
-    (
-        rows.groupBy("shard")
-        .applyInArrow(pack_shard, _SCHEMA)
-        .withColumn("leg", F.expr(f"shard div {SHARDS_PER_LEG}"))
-        .write.option("maxRecordsPerFile", 1)
-        .parquet(folder, partitionBy="leg", compression="none")
-    )
-    val_shards = math.ceil(n_val / val_rows)
-    return Shards(spark, folder, len(features), n_train, n_val, train_shards, val_shards, batch_multiple)
-
-
-def pack_dataset(dataset: Dataset, batch_multiple: int = BATCH_MULTIPLE) -> Shards:
+    with scratch_scope(spark):
+        # Numbering the validation rows takes several passes, which should not go over their source.
+        (n_train, train_sum), val = run_concurrently(spark, [partial(measure, train), partial(materialize, val)])
+        n_val, val_sum = measure(val)
+        shard_rows = min(schedule.local_steps * min(batch_sizes), max_rows)
+        legs = max(math.ceil(n_train / (schedule.workers * shard_rows)), 1)
+        train_shards = schedule.workers * legs
+        # Validation rows that are fewer than one training shard's stay together, which spares numbering them.
+        val_share = n_val if n_val <= n_train / train_shards else min(n_val / train_shards, max_rows)
+        val_rows = batch_multiple * max(math.ceil(val_share / batch_multiple), 1)
+
+        random_shard = F.pmod(random_key(DEFAULT_SEED, F.lit("shard"), "row_id"), F.lit(train_shards))
+        in_runs = with_batch(val, [], ["row_id"], val_rows) if n_val > val_rows else val.withColumn("batch", F.lit(0))
+        rows = placed(train, random_shard, False).unionByName(placed(in_runs, F.col("batch"), True))
+        (
+            rows.groupBy("shard")
+            .applyInArrow(pack_shard, _SCHEMA)
+            .withColumn("leg", F.expr(f"shard div {schedule.workers}"))
+            .write.option("maxRecordsPerFile", 1)
+            .parquet(folder, partitionBy="leg", compression="none")
+        )
+    layout = schedule.workers, legs, math.ceil(n_val / val_rows), batch_multiple
+    return Shards(spark, folder, len(features), n_train, n_val, train_sum - val_sum, *layout)
+
+
+def pack_dataset(
+    dataset: Dataset, batch_sizes: Sequence[int] = (BATCH_SIZE,), schedule: Schedule = Schedule()
+) -> Shards:
     """Pack the train and val splits of a dataset in scaled units; its test rows are left out."""
     scaled = dataset.scaled()
     train, val = (scaled.where(F.col("split") == name) for name in ("train", "val"))
-    return pack(train, val, dataset.features, batch_multiple)
+    return pack(train, val, dataset.features, batch_sizes, schedule)
 
 
 def unpack(batch: pa.RecordBatch, row: int, n_inputs: int) -> Shard:

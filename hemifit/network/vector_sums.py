@@ -3,14 +3,17 @@
 Vectors are cut into pieces and added in a tree of shuffles, so no task holds more than ``FAN_IN`` pieces.
 Pieces are added in the order of their sources, which makes the result independent of the order in which tasks
 finish. Small sums are fetched; large ones stay in the shared folder, where later tasks read them.
+If there are only a few sources, they hand their long vectors over in that folder, and the reader adds them.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hemifit.sources.filesystem import arrow_location
+from hemifit.sources.filesystem import arrow_location, publish
 from hemifit.sources.workspace import LeasedFolder
 
 VALUES_PER_PIECE = 2**17
 FAN_IN = 64
 BATCH_BYTES = 2**22
 MAX_FETCHED_BYTES = 2**25
+# Reading the terms of so many sources is faster than shuffling them.
+MAX_HANDOVER_SOURCES = 4
 
 _ARROW_SCHEMA = pa.schema(
     {
@@ -51,19 +56,27 @@ _WRITE_OPTIONS = {
 
 @dataclass(frozen=True)
 class StoredVector:
-    """A sum that lies in the shared folder. It is tiny to pass around; ``np.asarray`` reads it."""
+    """A sum that lies in the shared folder. It is tiny to pass around; ``np.asarray`` reads it.
+
+    If it was handed over, ``terms`` names the file and the type of each of its terms.
+    """
 
     folder: LeasedFolder
     owner: int
     name: str
+    terms: tuple[tuple[str, str], ...] = ()
     divisor: float = 1.0
 
     def __truediv__(self, divisor: float) -> StoredVector:
         return replace(self, divisor=self.divisor * divisor)
 
     def __array__(self, dtype: np.dtype | None = None, copy: bool | None = None) -> np.ndarray:
-        pieces = _read(self.folder, [("owner", "=", self.owner), ("name", "=", self.name)])
-        vector = _assemble(pieces)[self.owner][self.name]
+        if self.terms:
+            terms = (_read_term(f"{self.folder.path}/{file}", kind) for file, kind in self.terms)
+            vector = reduce(operator.iadd, terms)
+        else:
+            pieces = _read(self.folder, [("owner", "=", self.owner), ("name", "=", self.name)])
+            vector = _assemble(pieces)[self.owner][self.name]
         vector /= self.divisor
         return vector.astype(dtype or vector.dtype, copy=False)
 
@@ -71,10 +84,19 @@ class StoredVector:
 Vector = np.ndarray | StoredVector
 
 
-def to_pieces(owner: int, source: int, vectors: Iterable[tuple[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Rows of :data:`PIECE_SCHEMA` for the named vectors that one source, numbered from 0, gives an owner."""
+def to_pieces(
+    owner: int, source: int, vectors: Iterable[tuple[str, np.ndarray]], handover: LeasedFolder | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Rows of :data:`PIECE_SCHEMA` for the named vectors that one source, numbered from 0, gives an owner.
+
+    With a ``handover`` folder, a vector of several pieces is written there and gets one row without values.
+    """
     pending, size = [], 0
     for name, vector in vectors:
+        if handover and len(vector) > VALUES_PER_PIECE:
+            publish(f"{handover.path}/{owner}-{name}-{source}", [pa.py_buffer(vector)])
+            pending.append({"owner": owner, "name": name, "source": source, "dtype": vector.dtype.str})
+            continue
         for start in range(0, len(vector), VALUES_PER_PIECE):
             values = vector[start : start + VALUES_PER_PIECE].tobytes()
             row = (owner, name, len(vector), start, source, vector.dtype.str, values)
@@ -104,6 +126,25 @@ def sum_pieces(pieces: DataFrame, n_sources: int, bytes_per_source: int) -> dict
     return sums
 
 
+def sum_handed_over(pieces: DataFrame, handover: LeasedFolder) -> dict[int, dict[str, Vector]]:
+    """:func:`sum_pieces` for a few sources that were given a ``handover`` folder."""
+    rows, terms = pieces.toArrow().sort_by("source"), defaultdict(tuple)
+    for row in rows.filter(rows["values"].is_null()).to_pylist():
+        terms[row["owner"], row["name"]] += (("{owner}-{name}-{source}".format(**row), row["dtype"]),)
+    sums = _assemble(rows.filter(rows["values"].is_valid()))
+    for (owner, name), files in terms.items():
+        sums[owner][name] = StoredVector(handover, owner, name, files)
+    return sums
+
+
+def _read_term(file: str, dtype: str) -> np.ndarray:
+    system, path = arrow_location(file)
+    with system.open_input_file(path) as stream:
+        content = np.empty(stream.size(), np.uint8)
+        stream.readinto(content)
+    return content.view(dtype)
+
+
 def _read(folder: LeasedFolder, filters: list[tuple], columns: list[str] | None = None) -> pa.Table:
     system, path = arrow_location(folder.path)
     return pq.read_table(path, filesystem=system, filters=filters, columns=columns, partitioning=None)

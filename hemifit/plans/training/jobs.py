@@ -19,7 +19,7 @@ from hemifit.network.models import read_model
 from hemifit.network.optimizers import OPTIMIZERS, Optimizer, State
 from hemifit.network.resuming import train_resumably
 from hemifit.network.scoring import against_baseline, predict
-from hemifit.network.shards import pack, pack_dataset
+from hemifit.network.shards import EXPERIMENT_SCHEDULE, Schedule, pack, pack_dataset
 from hemifit.network.training import HISTORY_SCHEMA, Run, train
 from hemifit.operators.datasets import FEATURE_WIDTHS, Dataset, split_all_sets
 from hemifit.operators.scaling import NORMALIZATIONS
@@ -80,7 +80,11 @@ def optimizer_steps(
 
 
 def train_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    recipe: Recipe | None = None,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Train a network on all training measurements and validate it after each epoch.
 
@@ -91,7 +95,7 @@ def train_network(
     if not dataset.has_train_rows:
         return small_frame(spark, [], HISTORY_SCHEMA).select(*shown)
     recipe = recipe or _small_network(len(dataset.features), dropout=0.1)
-    run = Run(recipe, pack_dataset(dataset, recipe.batch_size))
+    run = Run(recipe, pack_dataset(dataset, [recipe.batch_size], schedule))
     train([run])
     output_dir = output_folder(spark, output_dir)
     CheckpointStore(spark, f"{output_dir}/checkpoints").save(run.best_model("measurements", dataset))
@@ -99,7 +103,12 @@ def train_network(
 
 
 def resume_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 10, pause_after: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    epochs: int = 10,
+    pause_after: int = 5,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Train the saved angle network further, with a restart in the middle, and predict the held-out rows.
 
@@ -108,7 +117,7 @@ def resume_training(
     output_dir = output_folder(spark, output_dir)
     old = read_model(spark, data_dir, samples.ANGLE_MODEL)
     rows = old.in_scaled_units(_usable_samples(spark, data_dir, samples.TRAINING), ANGLE_FEATURES)
-    shards = pack(rows, rows.limit(0), ANGLE_FEATURES)
+    shards = pack(rows, rows.limit(0), ANGLE_FEATURES, schedule=schedule)
     recipe = Recipe(replace(old.architecture, dropout=0.0), Optimizer("adam", LEARNING_RATE), "huber", epochs=epochs)
     name = f"{old.model_name}_continued"
     new = replace(old, model_id=stable_id(name), model_name=name)
@@ -128,13 +137,13 @@ def resume_training(
     return held_out.select("row_id", TARGET, "old_prediction", "new_prediction")
 
 
-def compare_training_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_training_choices(spark: SparkSession, data_dir: str, schedule: Schedule = Schedule()) -> DataFrame:
     """Train the same network with each optimizer and loss in shared jobs, and compare validation errors."""
     schema = "optimizer string, loss string, n_val bigint, best_epoch int, val_mae double, baseline_mae double"
     dataset = _delivered_dataset(spark, data_dir)
     if not dataset.has_train_rows:
         return small_frame(spark, [], schema)
-    shards = pack_dataset(dataset)
+    shards = pack_dataset(dataset, schedule=schedule)
     runs = [Run(_small_network(shards.n_inputs, 0.1, *choice), shards) for choice in TRAINING_CHOICES]
     train(runs)
 
@@ -146,7 +155,7 @@ def compare_training_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, run_concurrently(spark, [partial(assess, run) for run in runs]), schema)
 
 
-def compare_input_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_input_choices(spark: SparkSession, data_dir: str, schedule: Schedule = EXPERIMENT_SCHEDULE) -> DataFrame:
     """Train the same network on each feature set and normalization in shared jobs, and compare test errors."""
     schema = "feature_set string, normalization string, n_test bigint, test_mae double, baseline_mae double"
     split_rows = materialize(split_all_sets(*read_inputs(spark, data_dir, "feature_rows", "target_rows")))
@@ -154,7 +163,9 @@ def compare_input_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     def set_up(feature_set: str, normalization: str) -> tuple[Dataset, Run] | None:
         width = FEATURE_WIDTHS[feature_set]
         dataset = Dataset.from_arrays(split_rows, feature_set, width, normalization)
-        return (dataset, Run(_small_network(width, 0.0), pack_dataset(dataset))) if dataset.has_train_rows else None
+        if not dataset.has_train_rows:
+            return None
+        return dataset, Run(_small_network(width, 0.0), pack_dataset(dataset, schedule=schedule))
 
     def assess(dataset: Dataset, run: Run) -> dict:
         errors = against_baseline(dataset, "test", run.best_model("candidate", dataset))

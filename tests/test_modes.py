@@ -1,6 +1,7 @@
 """The modes of an experiment from end to end, and the tuning loop beneath the first of them."""
 
 import math
+import time
 from functools import partial
 
 import numpy as np
@@ -10,12 +11,13 @@ from hemifit import modes
 from hemifit.__main__ import main
 from hemifit.experiment import Experiment, Settings
 from hemifit.functions.randomness import stable_id
+from hemifit.network import training
 from hemifit.plans.modes import jobs
 from hemifit.plans.preparation import jobs as preparation
 from hemifit.plans.studies import jobs as study_jobs
 from hemifit.sources.filesystem import MissingFileError
 from hemifit.sources.tables import Table
-from hemifit.studies import search, tuner
+from hemifit.studies import pruning, search, summaries, tuner
 from hemifit.studies.space import SEARCH_SPACE, Choice, Interval
 from hemifit.studies.trials import PARAMS
 from hemifit.studies.tuner import Budget, Tuner
@@ -50,6 +52,10 @@ def error_against_the_mean(results, folder):
         {"iteration": -1},
         {"epochs": 0},
         {"pruner": "median"},
+        {"workers": 0},
+        {"loss": "hinge"},
+        {"grid_size": 1},
+        {"more_trials": 1, "trials": 1},
         {"lots_dir": "a", "arrays_dir": "b"},
     ],
 )
@@ -163,6 +169,37 @@ def test_every_usable_test_row_among_odd_ones_gets_a_finite_prediction(spark, aw
     assert np.isfinite(results.prediction).all()
 
 
+def test_explore_mode_takes_its_network_split_and_scene_from_the_command_line(spark, tiny_dir, tmp_path):
+    command = f"run explore --data-dir {tiny_dir} --output-dir {tmp_path} --epochs 2 --save-every 1 --nhl 1 --nhu 8"
+    command += " --loss mse --optimizer sgd --learning-rate 0 --train-share 0.5 --val-share 0.4"
+    command += " --scene-factor -1 --grid-size 3"
+    main(command.split())
+    history, results, scene = (
+        saved(spark, tmp_path, f"training_results/X4/explored/{name}") for name in ("history", "results", "scene")
+    )
+    assert set(history.n_params) == {4 * 8 + 8 + 8 + 1}
+    assert list(history.val_loss) == pytest.approx([history.val_mse[0]] * 2)
+    assert len(results) == pytest.approx(sum(map(len, by_hand.split_rows(tiny_dir, "X4", 4).values())) / 10, abs=1)
+    assert list(scene.series) == ["pred"] * 9
+    with pytest.raises(ValueError, match="other data"):
+        main([*command.split(), "--normalization", "minMaxScaler"])
+
+
+def test_a_chosen_trial_or_model_takes_the_place_of_the_best(spark, tiny_dir):
+    trials = [row for row in read_records(tiny_dir, "trials") if row["study_id"] == 1 and row["state"] == "PRUNED"]
+    usable = [row for row in trials if row["params"] and row["params"]["width"] == "downward"]
+    number = next(row["trial_number"] for row in usable if None not in row["params"].values())
+    retrained = jobs.retrain_best_trial(spark, tiny_dir, settings=Settings(trial_number=number, epochs=1, scene=False))
+    assert retrained.first().trial_number == number
+    with pytest.raises(ValueError, match="no trial -1 with a checkpoint"):
+        jobs.predict_best_trial(spark, tiny_dir, settings=Settings(trial_number=-1))
+
+    (network,) = by_hand.networks(tiny_dir, model_name="X4_standardScaler")
+    rows = jobs.predict_best_trial(spark, tiny_dir, settings=Settings(model_name="X4_standardScaler", scene=False))
+    rows = rows.toPandas()
+    np.testing.assert_allclose(rows.prediction, network.predictions(rows[["x", "y", "z", "ufac"]].to_numpy()))
+
+
 def test_analysis_mode_writes_legend_and_gaps(spark, awkward_dir, tmp_path):
     compared = jobs.compare_feature_sets(spark, awkward_dir, str(tmp_path)).toPandas()
     sizes = compared.n_params[compared.iteration == 4]
@@ -178,7 +215,7 @@ def test_tuning_prunes_guides_and_keeps_checkpoints(spark, data_dir, tmp_path, s
     outcome = jobs.tune_study(spark, data_dir, str(tmp_path), settings).toPandas()
     outcome = outcome.set_index("trial_number").sort_index()
     assert list(outcome.index) == list(range(14))
-    assert outcome.groupby("state").epochs_run.apply(set).to_dict() == {"COMPLETE": {52}, "PRUNED": {25, 50}}
+    assert list(outcome.state) == ["COMPLETE" if epochs == 52 else "PRUNED" for epochs in outcome.epochs_run]
     assert (outcome.best_loss <= outcome.value).all() and outcome.best_epoch.between(1, outcome.epochs_run).all()
     complete, splits = outcome[outcome.state == "COMPLETE"], by_hand.split_rows(data_dir, "X4", 4)
     val_truth = (splits["val"][4] - splits["train"][4].mean()) / splits["train"][4].std(ddof=0)
@@ -189,11 +226,14 @@ def test_tuning_prunes_guides_and_keeps_checkpoints(spark, data_dir, tmp_path, s
     at_random = search.draw_at_random(store.studies(), store.trials().limit(0), 14, SMALL_NETWORKS)
     drawn = at_random.toPandas().set_index("trial_number")
     assert list((drawn[list(PARAMS)] == outcome[list(PARAMS)]).all(axis=1)) == [True] * 10 + [False] * 4
+    weak = pruning.decide_on_arrival(store.trials(), store.reports(), [25, 50]).where("prune")
+    stopped_at = dict(weak.join(store.trials(), "trial_id").select("trial_number", "rung_epoch").collect())
+    assert 25 in stopped_at.values() and stopped_at == outcome.epochs_run[outcome.state == "PRUNED"].to_dict()
     assert store.reports().count() == outcome.epochs_run.sum()
     assert store.trials().where("start_ts < end_ts").count() == 14
     kept = experiment.checkpoints.load_all()[0].join(store.trials(), "trial_id").toPandas()
     assert sorted(kept.trial_number) == list(complete.index)
-    (best_params,) = tmp_path.glob(f"{STUDY_FOLDER}/best_params/*/*.csv")
+    (best_params,) = tmp_path.glob(f"{STUDY_FOLDER}/best_params/current/*.csv")
     assert f"X4Model_standardScaler_4,{complete.value.idxmin()}," in best_params.read_text()
 
 
@@ -203,39 +243,50 @@ def test_brackets_spare_some_trials_from_the_first_rung(spark, tiny_dir, small_n
     assert pruned and pruned <= {1, 4, 5, 8, 9}
 
 
-def test_epochs_reach_the_store_while_their_trial_runs(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tuner, "REPORT_SECONDS", 0)
-    rows = spark.range(3000).selectExpr(
-        "id AS row_id", "'line' AS feature_set", "array(id / 9) AS features", "id / 2 AS f_1"
-    )
-    experiment = Experiment(spark, "no_tables", str(tmp_path), Settings(feature_set="line"), labelled=rows)
-    study = Tuner(experiment.dataset, 1, experiment.store, experiment.checkpoints, SMALL_NETWORKS)
-    study.run(Budget(trials=1, epochs=3))
+def test_the_whole_search_space_is_tuned_and_each_trial_has_its_own_times(spark, tiny_dir, tmp_path):
+    jobs.tune_study(spark, tiny_dir, str(tmp_path), Settings(trials=10, epochs=2, parallel_trials=3))
+    store = Experiment(spark, tiny_dir, str(tmp_path)).store
+    results = summaries.results(summaries.with_network(store.studies(), store.trials()), store.reports()).toPandas()
+    by_size = results.sort_values("n_params")
+    assert len(by_size) == 10 and by_size.n_params.iloc[-1] > 10**7
+    assert by_size.duration.iloc[-1] > 2 * by_size.duration.iloc[:3].min()
+    assert store.reports().select("reported_at").distinct().count() == 20
+
+
+def test_epochs_reach_the_store_while_their_trial_runs(spark, tiny_dir, tmp_path, monkeypatch):
+    experiment, train, stored = Experiment(spark, tiny_dir, str(tmp_path)), tuner.train, []
+
+    def train_with_a_pause(runs, until, halt):
+        train(runs, 2, halt)
+        deadline = time.monotonic() + 60
+        while experiment.store.reports().count() < 2 and time.monotonic() < deadline:
+            time.sleep(0.2)
+        stored.extend(experiment.store.reports().orderBy("epoch").collect())
+        train(runs, until, halt)
+
+    monkeypatch.setattr(tuner, "train", train_with_a_pause)
+    Tuner(experiment.dataset, 1, experiment.store, experiment.checkpoints, SMALL_NETWORKS).run(Budget(1, epochs=3))
     reports = experiment.store.reports().orderBy("epoch").collect()
-    assert [report.epoch for report in reports] == [1, 2, 3]
+    assert [report.epoch for report in reports] == [1, 2, 3] and stored == reports[:2]
     assert reports[0].reported_at < reports[1].reported_at < reports[2].reported_at
     assert all(math.isfinite(report.val_loss) for report in reports)
 
 
-def test_a_stopped_study_keeps_its_trials_and_goes_on(spark, tiny_dir, tmp_path, monkeypatch):
-    def new_tuner():
-        experiment = Experiment(spark, tiny_dir, str(tmp_path))
-        return Tuner(experiment.dataset, 1, experiment.store, experiment.checkpoints, SMALL_NETWORKS)
+def test_a_stopped_study_finishes_its_trials_and_can_be_extended(spark, tiny_dir, tmp_path, monkeypatch, small_networks):
+    def tune(**counts):
+        return sorted(jobs.tune_study(spark, tiny_dir, str(tmp_path), Settings(epochs=2, **counts)).collect())
 
-    def stop(*_):
+    def train_one_epoch_and_stop(runs, _, halt):
+        training.train(runs, 1, halt)
         raise KeyboardInterrupt
 
-    first = new_tuner()
-    first.run(Budget(trials=2, epochs=2))
-    finished = first.outcome()
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(tuner, "train", stop)
-        first.run(Budget(trials=5, epochs=2, wave=1))
-    second = new_tuner()
-    second.run(Budget(trials=5, epochs=2))
-    outcome = sorted(second.outcome().collect())
-    assert [row[:2] for row in outcome] == list(enumerate(["COMPLETE", "COMPLETE", "FAIL", "COMPLETE", "COMPLETE"]))
-    assert outcome[:2] == sorted(finished.collect())
+        patch.setattr(tuner, "train", train_one_epoch_and_stop)
+        tune(trials=3)
+    resumed, extended = tune(trials=3), tune(more_trials=2)
+    assert [row[:2] for row in extended] == list(enumerate(["COMPLETE"] * 5))
+    assert extended[:3] == resumed
+    assert Experiment(spark, tiny_dir, str(tmp_path)).store.reports().count() == 10
 
 
 def test_a_diverging_trial_fails_without_a_value(spark, tiny_dir, tmp_path):
@@ -245,6 +296,7 @@ def test_a_diverging_trial_fails_without_a_value(spark, tiny_dir, tmp_path):
     reckless.run(Budget(trials=1, epochs=30))
     (trial,) = reckless.outcome().collect()
     assert (trial.state, trial.value, trial.best_loss, trial.best_epoch) == ("FAIL", None, None, None)
+    assert trial.epochs_run == 1
 
 
 def test_later_modes_build_on_a_study_tuned_into_the_same_folder(spark, tiny_dir, tmp_path, small_networks):
@@ -271,7 +323,7 @@ def test_modes_run_straight_from_array_and_result_files(spark, tiny_dir, tmp_pat
     np.save(tmp_path / "X1.npy", matrix)
     np.save(tmp_path / "y.npy", matrix.sum(axis=1)[:50])
     study_jobs.export_study_results(spark, tiny_dir, str(tmp_path))
-    sources = {"arrays_dir": str(tmp_path), "results_dir": Table(spark, f"{tmp_path}/exports").newest_folder()}
+    sources = {"arrays_dir": str(tmp_path), "results_dir": f"{tmp_path}/exports/current"}
 
     def sizes(mode, **options):
         settings = Settings(mode, "X1", **sources, **options)

@@ -16,6 +16,7 @@ from hemifit.network.checkpoints import CheckpointStore
 from hemifit.network.local_steps import Recipe
 from hemifit.network.optimizers import Optimizer
 from hemifit.network.resuming import train_resumably
+from hemifit.network.shards import Schedule
 from hemifit.network.training import Run, train
 from hemifit.plans.training import jobs
 from hemifit.sources.tables import Table
@@ -37,9 +38,9 @@ def curved_rows(n, seed):
 TRAIN, VAL = curved_rows(9000, 0), curved_rows(2300, 1)
 
 
-def packed(spark, train_rows=TRAIN, val_rows=VAL, partitions=3):
+def packed(spark, train_rows=TRAIN, val_rows=VAL, partitions=3, schedule=Schedule()):
     frames = [spark.createDataFrame(rows).repartition(partitions) for rows in (train_rows, val_rows)]
-    return shards.pack(*frames, FEATURES)
+    return shards.pack(*frames, FEATURES, (32, 512), schedule)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,7 @@ def four_shards(spark):
 
 @pytest.fixture(scope="module")
 def one_shard(spark):
-    return packed(spark, TRAIN[:900])
+    return packed(spark, TRAIN[:900], schedule=Schedule(workers=1))
 
 
 @pytest.fixture(params=["one_shard", "four_shards"])
@@ -81,9 +82,19 @@ def assert_same_run(actual, expected):
     assert [record | {"minutes": 0} for record in actual.history] == [r | {"minutes": 0} for r in expected.history]
 
 
-def test_shards_grow_in_number_and_stay_bounded():
-    assert [shards.shard_count(n, 2**18) for n in (0, 2047, 2048, 8192, 200_000)] == [1, 1, 2, 4, 16]
-    assert all(n / shards.shard_count(n, 2**18) <= 2**18 for n in (10**power for power in range(14)))
+@pytest.mark.parametrize("n_rows", [2048, 8192])
+def test_one_more_row_changes_neither_the_schedule_nor_the_accuracy(spark, n_rows):
+    recipe = replace(RECIPE, optimizer=Optimizer("adam", 0.001))
+    fewer, more = (trained(packed(spark, TRAIN[:n], VAL[:400]), recipe) for n in (n_rows - 1, n_rows))
+    assert fewer.shards.train_shards == more.shards.train_shards == 4
+    assert fewer.history[-1]["val_nmae"] == pytest.approx(more.history[-1]["val_nmae"], rel=0.05)
+
+
+def test_few_rows_are_shared_out_too_and_every_epoch_is_timed(spark):
+    run = trained(packed(spark, TRAIN[:100], VAL[:10]))
+    assert run.shards.scan(0, with_val=False).rdd.getNumPartitions() > 1
+    durations = np.diff([0, *(record["minutes"] for record in run.history)])
+    assert len(set(durations.round(9))) == run.epoch and durations.min() > 0
 
 
 def test_shards_hold_every_row_once_and_validation_rows_in_order(four_shards):
@@ -112,11 +123,9 @@ def test_validation_metrics_belong_to_the_last_and_the_best_weights(any_shards):
             assert run.history[epoch - 1][f"val_{name}"] == pytest.approx(value, rel=1e-5)
 
 
-def test_an_epoch_of_several_legs_uses_every_row_and_learns(spark, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_SHARD_CELLS", 1800 * (len(FEATURES) + 1))
-    monkeypatch.setattr(shards, "SHARDS_PER_LEG", 2)
-    data = packed(spark)
-    assert (data.count, data.legs, data.val_shards) == (5, 3, 5)
+def test_an_epoch_of_several_legs_uses_every_row_and_learns(spark):
+    data = packed(spark, schedule=Schedule(workers=2, local_steps=50))
+    assert (data.count, data.legs, data.val_shards) == (6, 3, 5)
     frozen = Run(Recipe(replace(RECIPE.architecture, dropout=0.0), Optimizer("sgd", 0.0), "huber", 32, 2), data)
     learning = Run(replace(RECIPE, epochs=2), data)
     train([frozen, learning])
@@ -144,10 +153,12 @@ def test_many_networks_share_their_tasks_and_come_out_the_same(spark, four_shard
     assert_same_run(runs[-1], trained(four_shards, runs[-1].recipe))
 
 
-def test_a_large_state_stays_in_the_shared_folder_while_it_is_needed(any_shards, tmp_path, monkeypatch):
+@pytest.mark.parametrize("limit", [("MAX_FETCHED_BYTES", 0), ("MAX_HANDOVER_SOURCES", 4)], ids=["summed", "handed_over"])
+def test_a_large_state_stays_in_the_shared_folder_while_it_is_needed(any_shards, tmp_path, monkeypatch, limit):
     recipe = replace(RECIPE, architecture=Architecture(2, nhl=2, nhu=400), batch_size=512, epochs=2)
+    monkeypatch.setattr(vector_sums, "MAX_HANDOVER_SOURCES", 0)
     expected = trained(any_shards, recipe)
-    monkeypatch.setattr(vector_sums, "MAX_FETCHED_BYTES", 0)
+    monkeypatch.setattr(vector_sums, *limit)
     run = trained(any_shards, recipe)
     assert_same_run(run, expected)
     folder = Path(run.state.weights.folder.path.removeprefix("file:"))
@@ -162,8 +173,8 @@ def test_a_large_state_stays_in_the_shared_folder_while_it_is_needed(any_shards,
 def test_tasks_that_die_midway_leave_no_trace(four_shards, monkeypatch, tmp_path):
     recipe, work = replace(RECIPE, epochs=2), training._work
 
-    def work_and_die_at_first(assignments, batches):
-        for pieces in work(assignments, batches):
+    def work_and_die_at_first(*arguments):
+        for pieces in work(*arguments):
             yield pieces
             if TaskContext.get().attemptNumber() == 0:
                 (tmp_path / str(TaskContext.get().taskAttemptId())).touch()
@@ -195,6 +206,13 @@ def test_a_crash_costs_only_the_unsaved_epoch(any_shards, tmp_path, monkeypatch)
         train_resumably(Run(replace(RECIPE, loss="mae"), any_shards), str(tmp_path))
 
 
+def test_progress_on_other_values_is_refused_despite_equal_counts(spark, one_shard, tmp_path):
+    train_resumably(Run(RECIPE, one_shard), str(tmp_path), until=1)
+    changed = packed(spark, TRAIN[:900].replace(TRAIN.f_1[5], 0.0), schedule=Schedule(workers=1))
+    with pytest.raises(ValueError, match="other data"):
+        train_resumably(Run(RECIPE, changed), str(tmp_path))
+
+
 def test_a_diverged_run_has_no_best_epoch(one_shard):
     run = trained(one_shard, replace(RECIPE, optimizer=Optimizer("sgd", 1e6), loss="mse"))
     assert (run.epoch, run.best_epoch, run.best_weights) == (4, None, None)
