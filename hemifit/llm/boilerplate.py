@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemifit.llm import lines
-from hemifit.llm.frames import distilled, unstow
+from hemifit.llm.frames import distilled, join_back, unstow
 from hemifit.operators.joins import attach
 
 
@@ -29,7 +29,7 @@ def remove_boilerplate(
     page, and rows that agree in id (null or not), host and text are one page and get equal results.
     """
     rows = lines.hosted_texts(pages, id_column, host_column, text_column)
-    marked = attach(rows, _find_boilerplate(rows, max_ratio, min_pages), lines.DOCUMENT_KEY, "left")
+    marked = join_back(rows, _find_boilerplate(rows, max_ratio, min_pages), lines.DOCUMENT_KEY)
     return unstow(pages, marked, n_lines=F.size(F.split("text", "\n")).cast("bigint"), **lines.removal_columns())
 
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from hemifit.llm import spans
 from hemifit.llm.arrays import bounds_of, consecutive, covered, window_hashes
 from hemifit.llm.census import Block, Sightings, Tally, take_census
-from hemifit.llm.frames import distilled, unstow, with_computed
+from hemifit.llm.frames import distilled, join_back, unstow, with_computed
 from hemifit.llm.texts import Texts, windows_within
-from hemifit.operators.joins import attach
 from hemifit.session import union_all
 from hemifit.sources.workspace import materialize
 
@@ -49,7 +48,7 @@ def remove_repeated_passages(
     rows = spans.keyed_texts(documents, id_column, text_column)
     repeats = _find_repeats(rows.where(F.isnotnull("doc_id")), min_words, max_words)
     schema = f"n_words bigint, n_removed bigint, removed_spans {spans.SPANS}, kept_text string"
-    cut = with_computed(attach(rows, repeats, spans.TEXT_KEY, "left"), _cut_words, ["text", "spans"], schema)
+    cut = with_computed(join_back(rows, repeats, spans.TEXT_KEY), _cut_words, ["text", "spans"], schema)
     outputs = ("n_words", "n_removed", "removed_spans", "kept_text")
     return unstow(documents, cut, *outputs, longest_repeat=F.zeroifnull("longest"))
 

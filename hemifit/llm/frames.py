@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hemifit.functions.numeric import all_of
 from hemifit.session import ship_package, unless_configured
 from hemifit.sources.workspace import distil
 
@@ -45,6 +46,13 @@ def unstow(frame: DataFrame, worked: DataFrame, *outputs: str, **derived: Column
     return worked.select(*own, *[column.alias(name) for name, column in added.items()])
 
 
+def join_back(rows: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join, in which null keys match, with results that grow with the corpus and so are not broadcast."""
+    theirs = {key: f"their_{key}" for key in keys}
+    agree = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items())
+    return rows.join(results.withColumnsRenamed(theirs), agree, "left").drop(*theirs.values())
+
+
 def once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that the optimizer cannot copy their expressions into later filters and lambdas."""
     return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemifit.llm import lines
-from hemifit.llm.frames import distilled, once, unstow
+from hemifit.llm.frames import distilled, join_back, once, unstow
 from hemifit.llm.texts import WORD
-from hemifit.operators.joins import attach
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOL = r"[#*$%&|<>]"
@@ -62,7 +61,7 @@ def apply_rules(
     """
     rows = lines.hosted_texts(documents, id_column, host_column, text_column)
     measured = _with_signals(rows).withColumn("line_chars", F.length(F.replace("text", F.lit("\n"))))
-    marked = attach(measured, _find_frequent_lines(rows, rules), lines.DOCUMENT_KEY, "left")
+    marked = join_back(measured, _find_frequent_lines(rows, rules), lines.DOCUMENT_KEY)
     n_words, left = F.col("n_words"), F.col("line_chars") - F.col("removed_chars")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     too_little = (left < rules.min_share_left * F.col("line_chars")) | (left < rules.min_chars_left)
