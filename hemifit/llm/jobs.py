@@ -66,7 +66,7 @@ def masked_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a masked language model on all documents, and score each by its pseudo-log-likelihood."""
     documents = read_table(spark, data_dir)
     scored = score_documents(documents, train_model(documents))
-    return scored.select("doc_id", "n_tokens", "pseudo_log_likelihood", "mean_log_probability")
+    return scored.select("doc_id", "n_tokens", "pseudo_log_likelihood", "mean_log_probability", "bits_per_byte")
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -19,8 +20,6 @@ from hemifit.llm.texts import Texts
 from hemifit.llm.window_network import WindowNetwork
 from hemifit.network.vector_sums import PIECE_SCHEMA, sum_pieces, to_pieces
 
-# A token is a run of ASCII punctuation, or a run of anything else but white space.
-_TOKEN_BYTES = bytes(0 if bytes([b]).isspace() else 1 if b >= 0x80 or bytes([b]).isalnum() else 2 for b in range(256))
 RARE_ID = 0
 END_OF_TOKEN = 256
 TOKENS_PER_PASS = 2**13
@@ -82,7 +81,7 @@ class MaskedModel:
 
     def read(self, column: pa.Array) -> Tokens:
         """Cut texts into tokens."""
-        words, radius = Texts.of(column).words(_TOKEN_BYTES), self.network.radius
+        words, radius = Texts.of(column).words(), self.network.radius
         known = pc.index_in(words.hashes().view(np.int64), pa.array(self.vocabulary)).fill_null(-1).to_numpy() + 1
         places = ranges(words.bounds[:-1] + radius * np.arange(1, len(column) + 1), np.diff(words.bounds))
         ids = np.full(len(known) + radius * (len(column) + 1), self.network.edge_id)
@@ -132,16 +131,19 @@ def train_model(documents: DataFrame, recipe: Recipe = Recipe(), text_column: st
 def score_documents(documents: DataFrame, model: MaskedModel, text_column: str = "text") -> DataFrame:
     """Predict every token of every whole text from its neighbours on both sides.
 
-    Adds ``n_tokens``, ``pseudo_log_likelihood`` (the sum of the tokens' natural log-probabilities) and
-    ``mean_log_probability``, by which texts of different lengths compare; junk scores low.
+    Tokens are the words between ASCII white space, with their case and punctuation, since junk shows in these. Adds
+    ``n_tokens``, ``pseudo_log_likelihood`` (the sum of the tokens' natural log-probabilities) and, to compare texts
+    of different lengths, ``mean_log_probability`` per token and ``bits_per_byte``. Garbled texts need unusually many
+    bits and monotonous ones unusually few, so a filter should cut both ends.
 
-    A null or empty text has no tokens, the sum 0 and a null mean. Rows are scored on their own and without a
+    A null or empty text has no tokens, the sum 0 and null ratios. Rows are scored on their own and without a
     shuffle, so ids and repeated rows make no difference.
     """
     rows = stow(documents, text=text_of(text_column))
     scored = with_computed(rows, model.score, ["text"], "n_tokens bigint, pseudo_log_likelihood double")
     mean = F.try_divide("pseudo_log_likelihood", "n_tokens")
-    return unstow(documents, scored, "n_tokens", "pseudo_log_likelihood", mean_log_probability=mean)
+    bits = F.when(F.col("n_tokens") > 0, F.col("pseudo_log_likelihood") / -math.log(2) / F.octet_length("text"))
+    return unstow(documents, scored, "n_tokens", "pseudo_log_likelihood", mean_log_probability=mean, bits_per_byte=bits)
 
 
 def _unigram_model(texts: DataFrame, recipe: Recipe) -> MaskedModel:
@@ -149,7 +151,7 @@ def _unigram_model(texts: DataFrame, recipe: Recipe) -> MaskedModel:
 
     def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = Texts.of(batch["text"]).words(_TOKEN_BYTES).hashes().view(np.int64)
+            hashes = Texts.of(batch["text"]).words().hashes().view(np.int64)
             yield pa.record_batch(list(np.unique_counts(hashes)), ["token", "n"])
             yield pa.record_batch([pa.nulls(1, pa.int64()), pa.array([len(hashes)])], ["token", "n"])
 

@@ -121,7 +121,8 @@ def test_license_lines_of_the_sample_are_found(spark, data_dir):
     assert_rows(jobs.license_matches(spark, data_dir), "doc_id license start", expected)
 
 
-def test_documents_labelled_good_mostly_score_above_poor_ones(spark, data_dir):
+def test_documents_labelled_poor_lie_at_both_ends_of_the_scale(spark, data_dir):
     scores = jobs.masked_model_scores(spark, data_dir).toPandas().merge(read_table(data_dir, "labels"))
-    poor, good = (scores.mean_log_probability[scores.quality == label].to_numpy() for label in (0, 1))
-    assert (good[:, None] > poor).mean() > 0.7
+    oddness = (scores.bits_per_byte - scores.bits_per_byte.median()).abs()
+    poor, good = (oddness[scores.quality == label].to_numpy() for label in (0, 1))
+    assert (poor[:, None] > good).mean() > 0.8

@@ -62,7 +62,7 @@ def test_held_out_texts_score_above_their_shuffled_words_and_junk(spark, model):
 
 
 def test_a_score_is_the_sum_over_all_tokens(spark, model):
-    words = ["w1", "w8", "unheard", ",", "w0"]
+    words = ["w1", "w8", "unheard,", "W0", "w0"]
     ids = [int(model.read(pa.array([word])).ids[2]) for word in words]
     padded, per_byte = [model.network.edge_id] * 2, np.log(model.byte_counts / model.byte_counts.sum())
     padded, expected = padded + ids + padded, 0.0
@@ -70,9 +70,9 @@ def test_a_score_is_the_sum_over_all_tokens(spark, model):
         context = np.array([padded[at : at + 2] + padded[at + 3 : at + 5]])
         expected += model.network.log_probabilities(model.weights, context, np.array([ids[at]]))[0]
         expected += per_byte[[*word.encode(), END_OF_TOKEN]].sum() * (ids[at] == RARE_ID)
-    rows = [*odd_documents(), (1, "w1 w8\nunheard, w0", None), (2, "w3", None)]
+    rows = [*odd_documents(), (1, "w1 w8\nunheard, W0 w0", None), (2, "w3", None)]
     scored = score_documents(spark.createDataFrame(rows, DOCUMENTS).coalesce(1), model).collect()
     by_id = {row.doc_id: row[3:] for row in scored}
     assert len(scored) == len(rows)
-    assert by_id[1] == pytest.approx((5, expected, expected / 5), rel=1e-5)
-    assert by_id[1001] == by_id[1002] == by_id[1003] == (0, 0.0, None)
+    assert by_id[1] == pytest.approx((5, expected, expected / 5, -expected / math.log(2) / 20), rel=1e-5)
+    assert by_id[1001] == by_id[1002] == by_id[1003] == (0, 0.0, None, None)
