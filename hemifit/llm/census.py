@@ -215,5 +215,5 @@ def _reply(mail: pa.Table, merged_into: np.ndarray, shared: np.ndarray, answers:
 
 def _pack(senders: np.ndarray, receivers: np.ndarray, contents: Tally, bounds: np.ndarray) -> pa.Table:
     """A row for each pair of groups that has any entries."""
-    columns = {name: Texts(array.view(np.uint8), bounds * array.itemsize).to_arrow() for name, array in contents.items()}
+    columns = {name: Texts(own.view(np.uint8), bounds * own.itemsize).to_arrow() for name, own in contents.items()}
     return pa.table({"sender": senders, "receiver": receivers, **columns}).filter(np.diff(bounds) > 0)

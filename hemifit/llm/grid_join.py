@@ -185,8 +185,8 @@ def close_intervals(
         ours, theirs = theirs, ours
     middle = (ours.start + ours.stop) // 2
     first, second = slice(ours.start, middle), slice(middle, ours.stop)
-    parts = [(first, first), (first, second), (second, second)] if ours == theirs else [(first, theirs), (second, theirs)]
-    for part in parts:
+    within, across = [(first, first), (first, second), (second, second)], [(first, theirs), (second, theirs)]
+    for part in within if ours == theirs else across:
         yield from close_intervals(points, *part, epsilon, leaf)
 
 

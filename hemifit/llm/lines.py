@@ -43,8 +43,8 @@ def removals(lines: DataFrame, unwanted: DataFrame) -> DataFrame:
     """For each document with ``unwanted`` lines, their ``positions`` and their total ``removed_chars``."""
     hits = attach(lines, unwanted.select(*LINE_KEY), LINE_KEY)
     gathered = hits.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("position", "n_chars")).alias("hits"))
-    removed_chars = F.aggregate("hits.n_chars", F.lit(0), lambda total, n_chars: total + n_chars)
-    return gathered.select(*DOCUMENT_KEY, F.col("hits.position").alias("positions"), removed_chars.alias("removed_chars"))
+    removed_chars = F.aggregate("hits.n_chars", F.lit(0), lambda total, own: total + own).alias("removed_chars")
+    return gathered.select(*DOCUMENT_KEY, F.col("hits.position").alias("positions"), removed_chars)
 
 
 def removal_columns() -> dict[str, Column]:

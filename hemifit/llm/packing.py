@@ -48,7 +48,8 @@ def pack_documents(
     sized = documents.select(named(id_column), source, cluster, size).toDF("doc_id", "source", "cluster", "size")
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(capacity))
     cut = sized.distinct().withColumn("start", F.explode(starts))
-    chunks = materialize(cut.withColumn("length", F.least(F.col("size") - F.col("start"), F.lit(capacity))).drop("size"))
+    length = F.least(F.col("size") - F.col("start"), F.lit(capacity))
+    chunks = materialize(cut.withColumn("length", length).drop("size"))
 
     filled = chunks.where("length > 0")
     n_shards = max(math.ceil(filled.count() / CHUNKS_PER_SHARD), 1)

@@ -119,6 +119,8 @@ def _with_signals(rows: DataFrame) -> DataFrame:
 
 def _having_twins(ordered: str, part: Callable[[Column], Column]) -> Column:
     """The elements of a sorted array that agree with a neighbour in some ``part``."""
-    return F.filter(
-        ordered, lambda own, at: (part(own) == part(F.get(ordered, at - 1))) | (part(own) == part(F.get(ordered, at + 1)))
-    )
+
+    def has_twin(own: Column, at: Column) -> Column:
+        return (part(own) == part(F.get(ordered, at - 1))) | (part(own) == part(F.get(ordered, at + 1)))
+
+    return F.filter(ordered, has_twin)

@@ -86,7 +86,8 @@ def test_digests_of_token_ids(spark, tiny_dir):
     expected = []
     for row in read_records(tiny_dir, "documents"):
         ids = library.encode(row["text"], add_special_tokens=False).ids
-        expected.append((row["doc_id"], len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(row["text"].encode())))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        expected.append((row["doc_id"], len(ids), sha256(packed), sha256(row["text"].encode())))
     assert_rows(jobs.token_round_trip(spark, tiny_dir), "*", expected)
 
 

@@ -46,9 +46,11 @@ def test_text_groups_equal_brute_force(spark, monkeypatch, min_percent, shingles
     ids = random.Random(0).sample(range(1000), len(texts))
     rows = [(doc_id, text, None) for doc_id, text in zip(ids, texts, strict=True)] + odd_documents()
     ids, sets = [row[0] for row in rows], [shingles_of(row[1]) for row in rows]
-    _, least = link_all(ids, lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= min_percent * len(sets[a] | sets[b]))
+    _, least = link_all(
+        ids, lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= min_percent * len(sets[a] | sets[b])
+    )
     grouped = find_near_duplicates(spark.createDataFrame(rows, DOCUMENTS), min_percent)
-    expected = [(own, len(shingles), first, own == first) for own, shingles, first in zip(ids, sets, least, strict=True)]
+    expected = [(own, len(held), first, own == first) for own, held, first in zip(ids, sets, least, strict=True)]
     assert_rows(grouped, "doc_id n_shingles component_id kept", expected)
 
 
@@ -74,7 +76,8 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch, vectors_per_block):
         ids, lambda a, b: labels[a] is not None and labels[a] == labels[b] and cosine(values[a], values[b]) >= 0.93
     )
     expected = [(own, count, first, own == first) for own, count, first in zip(ids, n_links, least, strict=True)]
-    assert_rows(find_near_vectors(spark.createDataFrame(rows, EMBEDDINGS)), "vec_id n_links component_id kept", expected)
+    linked = find_near_vectors(spark.createDataFrame(rows, EMBEDDINGS))
+    assert_rows(linked, "vec_id n_links component_id kept", expected)
 
 
 def test_distant_intervals_of_the_grid_order_are_skipped():

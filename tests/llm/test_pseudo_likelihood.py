@@ -28,7 +28,7 @@ def test_the_gradient_equals_finite_differences():
     windows, gradient = (draw.integers(8, size=(30, 4)), draw.integers(7, size=30)), np.zeros_like(weights)
     NETWORK.log_probabilities(weights, *windows, gradient)
     differences = [
-        (NETWORK.log_probabilities(weights + step, *windows) - NETWORK.log_probabilities(weights - step, *windows)).sum()
+        sum(NETWORK.log_probabilities(weights + step, *windows) - NETWORK.log_probabilities(weights - step, *windows))
         for step in 1e-6 * np.eye(len(weights))
     ]
     np.testing.assert_allclose(gradient, np.array(differences) / 2e-6, atol=1e-6)
