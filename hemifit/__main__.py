@@ -60,8 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--trial-number", type=int, help="retrain or predict with this trial instead of the best")
     run.add_argument("--model-name", help="predict with this saved model instead of a trial")
     for name, purpose in _NUMERIC_SETTINGS.items():
-        default = getattr(Settings, name)
-        run.add_argument(f"--{name.replace('_', '-')}", default=default, type=type(default), help=f"{purpose} ({default})")
+        flag, default = "--" + name.replace("_", "-"), getattr(Settings, name)
+        run.add_argument(flag, default=default, type=type(default), help=f"{purpose} ({default})")
     run.add_argument("--width", default=Settings.width, choices=WIDTHS, help="layer widths in explore mode")
     run.add_argument("--optimizer", default=Settings.optimizer, choices=OPTIMIZERS, help="optimizer in explore mode")
     run.add_argument("--loss", default=Settings.loss, choices=LOSSES, help="loss in training and explore mode")

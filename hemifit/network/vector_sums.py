@@ -159,6 +159,7 @@ def _assemble(pieces: pa.Table) -> dict[int, dict[str, Vector]]:
     return sums
 
 
+@np.errstate(invalid="ignore", over="ignore")
 def _totals(pieces: pa.Table) -> dict[tuple[int, str, int], np.ndarray]:
     labels, contents, totals = pieces.drop_columns("values").to_pylist(), list(pieces["values"]), {}
     for label, content in sorted(zip(labels, contents, strict=True), key=lambda piece: piece[0]["source"]):

@@ -174,7 +174,8 @@ class KeyedTable:
     def _rewrite(self, rows: DataFrame, buckets: Iterable[int]) -> None:
         (n_writes, folders), written = self._newest(), f"_buckets/{uuid.uuid4().hex}"
         dealt = rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
-        dealt.sortWithinPartitions("bucket", *self.sort_by).write.parquet(f"{self.path}/{written}", partitionBy="bucket")
+        in_order = dealt.sortWithinPartitions("bucket", *self.sort_by)
+        in_order.write.parquet(f"{self.path}/{written}", partitionBy="bucket")
         filled = set(filesystem.list_names(self.spark, f"{self.path}/{written}"))
         for bucket in buckets:
             folders[bucket] = f"{written}/bucket={bucket}" if f"bucket={bucket}" in filled else None

@@ -272,7 +272,7 @@ def test_epochs_reach_the_store_while_their_trial_runs(spark, tiny_dir, tmp_path
     assert all(math.isfinite(report.val_loss) for report in reports)
 
 
-def test_a_stopped_study_finishes_its_trials_and_can_be_extended(spark, tiny_dir, tmp_path, monkeypatch, small_networks):
+def test_a_stopped_study_is_finished_and_can_be_extended(spark, tiny_dir, tmp_path, monkeypatch, small_networks):
     def tune(**counts):
         return sorted(jobs.tune_study(spark, tiny_dir, str(tmp_path), Settings(epochs=2, **counts)).collect())
 

@@ -153,7 +153,7 @@ def test_many_networks_share_their_tasks_and_come_out_the_same(spark, four_shard
     assert_same_run(runs[-1], trained(four_shards, runs[-1].recipe))
 
 
-@pytest.mark.parametrize("limit", [("MAX_FETCHED_BYTES", 0), ("MAX_HANDOVER_SOURCES", 4)], ids=["summed", "handed_over"])
+@pytest.mark.parametrize("limit", [("MAX_FETCHED_BYTES", 0), ("MAX_HANDOVER_SOURCES", 4)], ids=["sum", "handover"])
 def test_a_large_state_stays_in_the_shared_folder_while_it_is_needed(any_shards, tmp_path, monkeypatch, limit):
     recipe = replace(RECIPE, architecture=Architecture(2, nhl=2, nhu=400), batch_size=512, epochs=2)
     monkeypatch.setattr(vector_sums, "MAX_HANDOVER_SOURCES", 0)
