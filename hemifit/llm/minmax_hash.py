@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemifit.functions.numeric import indices
 from hemifit.llm import components
-from hemifit.llm.arrays import GOLDEN, STRETCH, bounds_of, changes, mix, ranges, window_hashes
-from hemifit.llm.frames import distilled, named, stow, text_of, unstow, with_computed
-from hemifit.llm.texts import Texts, from_lists, text_at, to_lists
+from hemifit.llm.arrays import GOLDEN, STRETCH, bounds_of, changes, mix, ranges, runs, window_hashes
+from hemifit.llm.frames import distilled, join_back, named, stow, text_of, unstow, with_computed
+from hemifit.llm.texts import Texts, text_at, to_lists
 from hemifit.operators.joins import attach
 from hemifit.sources.workspace import materialize
 
@@ -94,9 +93,9 @@ def find_near_duplicates(
     """Link documents whose shingle sets have a Jaccard similarity of at least ``min_percent``, and group them.
 
     Words are separated by ASCII white space, with A-Z in lower case. A text with fewer words than a shingle has
-    all of them as its only one. Exact copies become one node before anything is compared. Each member of a bucket
-    is then compared with the bucket's most typical one, which settles a large group of near copies in linear time.
-    Members that are still in different components are compared in tiles of bounded size, so no bucket is capped.
+    all of them as its only one. Exact copies become one node before anything is compared. Candidates are compared
+    in tiles of bounded size, first with the most typical member of their buckets, which settles a large group of
+    near copies in linear time. Then those that are still apart meet each other, so no bucket is capped.
 
     Adds ``n_shingles``, ``component_id`` (the least id that links reach) and ``kept`` (whether that is its own).
 
@@ -105,10 +104,11 @@ def find_near_duplicates(
     """
     text = text_of(text_column)
     rows = stow(documents, doc_id=named(id_column), text=text, digest=F.unhex(F.md5(text)))
-    grouped = attach(rows, _group_texts(rows, min_percent, sketch), ["digest"])
+    grouped = join_back(rows, _group_texts(rows, min_percent, sketch), ["digest"])
     can_link = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
     component_id = F.when(can_link, F.col("component_id")).otherwise(F.col("doc_id"))
-    return unstow(documents, grouped, "n_shingles", component_id=component_id, kept=F.equal_null("doc_id", component_id))
+    kept = F.equal_null("doc_id", component_id)
+    return unstow(documents, grouped, "n_shingles", component_id=component_id, kept=kept)
 
 
 @distilled
@@ -120,62 +120,62 @@ def _group_texts(rows: DataFrame, min_percent: int, sketch: Sketch) -> DataFrame
     distinct = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), *alike)
     # Once they are stored, the numbers stay the same whichever executors are lost.
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    followers = _follow_leaders(nodes.where(F.isnotnull("first_id")))
-    sets = _sets_of_candidates(rows, nodes, followers, sketch)
-    roots = components.connect(_links_to_leaders(followers, sets, min_percent))
-    roots = components.connect(roots.unionByName(_links_among_followers(followers, roots, sets, min_percent)))
+    members = _gather_around_leaders(nodes.where(F.isnotnull("first_id")))
+    texts = _texts_of_members(rows, nodes, members)
+    roots = components.connect(_links_within_sides(members, texts, min_percent, sketch))
+    crowded = members.where("n_sides > 1 AND node != leader")
+    if not crowded.isEmpty():
+        roots = components.connect(roots.unionByName(_links_across_sides(crowded, roots, texts, min_percent, sketch)))
     return components.with_component_id(nodes.drop("buckets"), roots).select("digest", "n_shingles", "component_id")
 
 
+def _load() -> Column:
+    """An aggregate: how many sides some members fill."""
+    return F.sum(F.col("n_shingles") + SHINGLES_ADDED_PER_TEXT) / SHINGLES_PER_SIDE
+
+
 @distilled
-def _follow_leaders(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of a shared ``bucket`` but its ``leader``, the member with the most company over all bands.
+def _gather_around_leaders(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` of a shared bucket with its ``leader``, the member that has the most company over all bands.
 
-    Bands that put the very same nodes together give one bucket.
+    The buckets of one leader make one crowd, so that near copies meet once and not in every band. A crowd is dealt
+    into ``n_sides``.
     """
-    banded = nodes.select("node", "n_shingles", F.explode("buckets").alias("band_key"))
-    members = materialize(attach(banded, banded.groupBy("band_key").count().where("count > 1"), ["band_key"]))
-    company = members.groupBy("node").agg(F.sum("count").alias("company"))
-    buckets = members.join(company, "node").groupBy("band_key").agg(
-        F.max_by("node", F.struct("company", "node")).alias("leader"), F.bit_xor(F.xxhash64("node")).alias("bucket")
-    )
-    led = attach(members, buckets, ["band_key"]).where("node != leader")
-    return led.select("bucket", "leader", "node", "n_shingles").distinct()
+    banded = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    shared = materialize(attach(banded, banded.groupBy("bucket").count().where("count > 1"), ["bucket"]))
+    company = shared.groupBy("node").agg(F.sum("count").alias("company"))
+    most_typical = F.max_by("node", F.struct("company", "node")).alias("leader")
+    led = attach(shared, shared.join(company, "node").groupBy("bucket").agg(most_typical), ["bucket"])
+    members = materialize(led.select("leader", "node", "n_shingles").distinct())
+    return attach(members, members.groupBy("leader").agg(F.ceil(_load()).alias("n_sides")), ["leader"])
 
 
 @distilled
-def _sets_of_candidates(rows: DataFrame, nodes: DataFrame, followers: DataFrame, sketch: Sketch) -> DataFrame:
-    """The ``shingles`` of each node in a shared bucket. Storing those of all texts would take more than the corpus."""
-    candidates = followers.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    wanted = nodes.join(candidates, "node").select("node", "digest", F.col("first_id").alias("doc_id"))
-    texts = attach(rows, wanted, ["doc_id", "digest"]).select("node", "text").dropDuplicates(["node"])
+def _texts_of_members(rows: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``text`` of each node in a crowd. Texts are shingled again in their tiles, as sets are twice their size."""
+    wanted = nodes.join(members, "node", "left_semi").select("node", "digest", F.col("first_id").alias("doc_id"))
+    return attach(rows, wanted, ["doc_id", "digest"]).select("node", "text").dropDuplicates(["node"])
 
-    def shingle(column: pa.Array) -> list[pa.Array]:
-        shingles, bounds = sketch.shingle_sets(column)
-        return [to_lists(shingles.view(np.int64), bounds)]
 
-    return with_computed(texts, shingle, ["text"], "shingles array<bigint>").drop("text")
+def _links_within_sides(members: DataFrame, texts: DataFrame, min_percent: int, sketch: Sketch) -> DataFrame:
+    """Each side of a crowd is a tile, and the leader is in all of them."""
+    own_side = F.array(F.pmod(F.xxhash64("node"), "n_sides"))
+    sides = F.when(F.col("node") == F.col("leader"), indices(F.col("n_sides"))).otherwise(own_side)
+    dealt = members.join(texts, "node").select("leader", "node", "text", F.explode(sides).alias("side"))
+    return _link_tiles(dealt.withColumn("other", F.col("side")), min_percent, sketch)
 
 
-def _links_to_leaders(followers: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    pairs = followers.select("node", F.col("leader").alias("root")).distinct()
-    of_leaders = sets.toDF("root", "theirs").join(pairs.select("root").distinct(), "root")
-    both = attach(pairs.join(sets, "node"), of_leaders, ["root"])
-    common = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
-    total = F.size("shingles").cast("bigint") + F.size("theirs")
-    return both.where((100 + min_percent) * common >= min_percent * total).select("node", "root")
-
-
-def _links_among_followers(followers: DataFrame, roots: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The links that join what the leaders left apart.
+def _links_across_sides(
+    members: DataFrame, roots: DataFrame, texts: DataFrame, min_percent: int, sketch: Sketch
+) -> DataFrame:
+    """The links that join what is still apart in large crowds.
 
-    A bucket's largest component, and the rest of it, are each dealt into sides. A side of the rest meets every
+    A crowd's largest component, and the rest of it, are each dealt into new sides. A side of the rest meets every
     side in a tile. Sides of the largest component need not meet each other.
     """
-    members = materialize(followers.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    load = F.sum((F.col("n_shingles") + SHINGLES_ADDED_PER_TEXT) / SHINGLES_PER_SIDE)
-    shares = members.groupBy("bucket", "root").agg(load.alias("load"))
-    layouts = shares.groupBy("bucket").agg(
+    members = materialize(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    shares = members.groupBy("leader", "root").agg(_load().alias("load"))
+    layouts = shares.groupBy("leader").agg(
         F.count("*").alias("n_components"),
         F.max_by("root", "load").alias("largest"),
         F.ceil(F.max("load")).alias("settled_sides"),
@@ -184,40 +184,37 @@ def _links_among_followers(followers: DataFrame, roots: DataFrame, sets: DataFra
     is_settled, n_open, draw = F.col("root") == F.col("largest"), F.col("open_sides"), F.xxhash64("node")
     side = F.when(is_settled, n_open + F.pmod(draw, "settled_sides")).otherwise(F.pmod(draw, n_open))
     others = indices(F.when(is_settled, n_open).otherwise(n_open + F.col("settled_sides")))
-    dealt = attach(members, layouts.where("n_components > 1"), ["bucket"]).join(sets, "node")
-    copies = dealt.select("bucket", "root", "shingles", side.alias("side"), F.explode(others).alias("other"))
-    tiles = copies.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
-    by_tile = tiles.groupBy("bucket", "low", "high")
-    return by_tile.applyInArrow(lambda tile: _link_tile(tile, min_percent), components.LINK_SCHEMA)
-
-
-def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
-    """Compare the two sides of a tile, and return just enough links to connect all similar members."""
-    sides = [tile.filter(tile["side"].to_numpy() == tile[end].to_numpy()) for end in ("low", "high")]
-    (ours, our_bounds), (theirs, their_bounds) = (from_lists(side["shingles"]) for side in sides)
-    common = _intersection_sizes(ours.to_numpy(), our_bounds, theirs.to_numpy(), their_bounds)
-    total = np.add.outer(np.diff(our_bounds), np.diff(their_bounds))
-    left, right = np.nonzero((100 + min_percent) * common >= min_percent * total)
-    return components.spanning_links(sides[0]["root"].to_numpy()[left], sides[1]["root"].to_numpy()[right])
-
-
-def _intersection_sizes(
-    ours: np.ndarray, our_bounds: np.ndarray, theirs: np.ndarray, their_bounds: np.ndarray
-) -> np.ndarray:
-    """The shingles that each of our sets shares with each of theirs, as products of incidence matrices."""
-    shared = np.intersect1d(ours, theirs)
-
-    def incidences(shingles: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        order = np.argsort(shingles)
-        firsts, limits = (np.searchsorted(shingles[order], shared, end) for end in ("left", "right"))
-        for start in range(0, len(shared), _SHINGLES_PER_PRODUCT):
-            part = slice(start, start + _SHINGLES_PER_PRODUCT)
-            counts = limits[part] - firsts[part]
-            matrix = np.zeros((len(bounds) - 1, len(counts)), np.float32)
-            matrix[text_at(bounds, order[ranges(firsts[part], counts)]), np.repeat(np.arange(len(counts)), counts)] = 1
-            yield matrix
-
-    common = np.zeros((len(our_bounds) - 1, len(their_bounds) - 1), np.int64)
-    for left, right in zip(incidences(ours, our_bounds), incidences(theirs, their_bounds), strict=True):
-        common += (left @ right.T).astype(np.int64)
+    laid_out = attach(texts, attach(members, layouts.where("n_components > 1"), ["leader"]), ["node"])
+    dealt = laid_out.select("leader", "node", "text", side.alias("side"), F.explode(others).alias("other"))
+    return _link_tiles(dealt, min_percent, sketch)
+
+
+def _link_tiles(dealt: DataFrame, min_percent: int, sketch: Sketch) -> DataFrame:
+    """Compare each ``side`` with the ``other`` that it meets, and return just enough links to connect similar texts."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        side, nodes = tile["side"].to_numpy(), tile["node"].to_numpy()
+        ours, theirs = (np.flatnonzero(side == tile[end][0].as_py()) for end in ("low", "high"))
+        shingles, bounds = sketch.shingle_sets(tile["text"])
+        sizes, common = np.diff(bounds), _intersection_sizes(shingles, bounds, ours, theirs)
+        left, right = np.nonzero(100 * common >= min_percent * (np.add.outer(sizes[ours], sizes[theirs]) - common))
+        return components.spanning_links(nodes[ours[left]], nodes[theirs[right]])
+
+    tiles = dealt.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
+    return tiles.groupBy("leader", "low", "high").applyInArrow(link, components.LINK_SCHEMA)
+
+
+def _intersection_sizes(shingles: np.ndarray, bounds: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """The shingles that each of our sets shares with each other one of theirs, as products of incidence matrices."""
+    order = np.argsort(shingles)
+    firsts, counts = runs(changes(shingles[order]))
+    firsts, counts = firsts[counts > 1], counts[counts > 1]
+    holders = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[order]
+    common = np.zeros((len(ours), len(theirs)), np.int64)
+    for start in range(0, len(firsts), _SHINGLES_PER_PRODUCT):
+        part = slice(start, start + _SHINGLES_PER_PRODUCT)
+        columns = np.arange(len(counts[part]))
+        incidence = np.zeros((len(bounds) - 1, len(columns)), np.float32)
+        incidence[holders[ranges(firsts[part], counts[part])], np.repeat(columns, counts[part])] = 1
+        common += (incidence[ours] @ incidence[theirs].T).astype(np.int64)
     return common
