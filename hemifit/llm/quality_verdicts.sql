@@ -1,3 +1,4 @@
+-- Each document's quality signals, its lines that the source repeats too often, and the verdict.
 WITH texts AS (
     SELECT doc_id, source, coalesce(text, '') AS text,
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words

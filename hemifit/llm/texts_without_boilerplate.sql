@@ -1,3 +1,4 @@
+-- Each document without the lines that over 2 % of its source's documents, and at least four, contain.
 WITH pages AS (
     SELECT doc_id, source, string_split(coalesce(text, ''), chr(10)) AS lines,
         count(*) OVER (PARTITION BY source) AS n_pages
