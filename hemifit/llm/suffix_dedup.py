@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,9 @@ from pyspark.sql import functions as F
 from hemifit.llm import spans
 from hemifit.llm.arrays import bounds_of, by_stretches, changes, consecutive, mix, ranges, runs, slide, window_hashes
 from hemifit.llm.census import Block, Sightings, Tally, take_census
-from hemifit.llm.frames import distilled, unstow, with_computed
+from hemifit.llm.frames import distilled, join_back, unstow, with_computed
 from hemifit.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from hemifit.llm.texts import Texts, windows_within
-from hemifit.operators.joins import attach
 from hemifit.session import union_all
 from hemifit.sources.workspace import materialize
 
@@ -60,9 +60,9 @@ def remove_repeated_bytes(
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     rows = spans.keyed_texts(documents, id_column, text_column)
-    marked = attach(rows, _find_repeats(rows, min_bytes), spans.TEXT_KEY, "left")
+    marked = join_back(rows, _find_repeats(rows, min_bytes), spans.TEXT_KEY)
     schema = f"n_bytes bigint, n_removed bigint, removed_spans {spans.SPANS}, kept_bytes binary"
-    cut = with_computed(marked, lambda text, found: _cut_bytes(text, found, whole_characters), ["text", "spans"], schema)
+    cut = with_computed(marked, partial(_cut_bytes, whole_characters=whole_characters), ["text", "spans"], schema)
     return unstow(documents, cut, "n_bytes", "n_removed", "removed_spans", "kept_bytes")
 
 
@@ -198,4 +198,5 @@ def _cut_bytes(column: pa.Array, repeats: pa.Array, whole_characters: bool) -> l
     cuts = np.append(np.flatnonzero(texts.data & 0xC0 != 0x80), len(texts.data)) if whole_characters else None
     is_removed, removed_spans, n_removed = spans.resolve(repeats, texts.bounds, cuts)
     n_bytes = np.diff(texts.bounds)
-    return [n_bytes, n_removed, removed_spans, Texts(texts.data[~is_removed], bounds_of(n_bytes - n_removed)).to_arrow()]
+    kept = Texts(texts.data[~is_removed], bounds_of(n_bytes - n_removed))
+    return [n_bytes, n_removed, removed_spans, kept.to_arrow()]
