@@ -180,9 +180,9 @@ def box_report(dataset: Dataset) -> DataFrame:
     """Box plot data of every column and split, in ``form`` 'raw' and 'scaled'."""
     keys, columns = ["split", "column_name"], list(dataset.scalers)
     marks = [*QUARTILES, "whisker_low", "whisker_high"]
-    raw = materialize(box_statistics(melt(dataset.rows, ["split"], columns), keys))
+    raw = materialize(box_statistics(melt(dataset.rows, ["split"], columns), keys, few_groups=True))
     if any(scaler.lam is not None for scaler in dataset.scalers.values()):
-        scaled = box_statistics(melt(dataset.scaled(), ["split"], columns), keys)
+        scaled = box_statistics(melt(dataset.scaled(), ["split"], columns), keys, few_groups=True)
     else:
         # A linear scaler moves a box without changing which values lie outside it.
         moved = {mark: (F.col(mark) - F.col("center")) / F.col("spread") for mark in marks}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hemifit.functions.naming import feature_name
 from hemifit.functions.numeric import finite
-from hemifit.operators.joins import attach
+from hemifit.operators.joins import attach, look_up
 from hemifit.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantiles
 from hemifit.operators.reshape import named_elements
 from hemifit.session import small_frame
@@ -88,11 +88,14 @@ def _fences() -> tuple[Column, Column]:
     return F.col("q1") - reach, F.col("q3") + reach
 
 
-def box_statistics(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What a box plot draws for each group: quartiles, whiskers and the number of values beyond them."""
-    inside = F.col("value").between(*_fences())
+def box_statistics(values: DataFrame, keys: Sequence[str], few_groups: bool = False) -> DataFrame:
+    """What a box plot draws for each group: quartiles, whiskers and the number of values beyond them.
+
+    If the caller knows that there are ``few_groups``, their quartiles are broadcast without being stored first.
+    """
+    inside, join = F.col("value").between(*_fences()), look_up if few_groups else attach
     return (
-        attach(values, exact_quantiles(values, keys), keys)
+        join(values, exact_quantiles(values, keys), keys)
         .groupBy(*keys, "n", *QUARTILES)
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),

@@ -33,7 +33,10 @@ def ingest_array_files(
     reading any array if one of the ``required`` paths is missing.
     """
     files = lots.catalog_archive(read_input(spark, data_dir, "array_files"), required)
-    tables = {"labelled": lambda: npy.decode_pairs(lots.pair(files)), "quarantine": lambda: lots.rejects(files)}
+    tables = {
+        "labelled": lambda: npy.decode_pairs(materialize(lots.pair(files))),
+        "quarantine": lambda: lots.rejects(files),
+    }
     return save_reports(spark, tables, output_folder(spark, output_dir))["labelled"]
 
 
