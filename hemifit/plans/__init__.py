@@ -30,5 +30,8 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB statement that returns the same rows as a job, if it has one."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    statement = resources.files(package) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
