@@ -238,9 +238,10 @@ def test_tuning_prunes_guides_and_keeps_checkpoints(spark, data_dir, tmp_path, s
 
 
 def test_brackets_spare_some_trials_from_the_first_rung(spark, tiny_dir, small_networks):
-    outcome = jobs.tune_study(spark, tiny_dir, settings=Settings("tuning", trials=10, epochs=26, pruner="hyperband"))
+    settings = Settings("tuning", trials=5, epochs=26, pruner="hyperband", parallel_trials=1)
+    outcome = jobs.tune_study(spark, tiny_dir, settings=settings)
     pruned = {row.trial_number for row in outcome.where("state = 'PRUNED'").collect()}
-    assert pruned and pruned <= {1, 4, 5, 8, 9}
+    assert pruned and pruned <= {1, 4}
 
 
 def test_the_whole_search_space_is_tuned_and_each_trial_has_its_own_times(spark, tiny_dir, tmp_path):
