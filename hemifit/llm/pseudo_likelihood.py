@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemifit.llm.arrays import bounds_of, ranges
-from hemifit.llm.frames import prepare_tasks, stow, text_of, unstow, with_computed
+from hemifit.llm.frames import SHUFFLE_CLEANUP, distilled, prepare_tasks, stow, text_of, unstow, with_computed
 from hemifit.llm.texts import Texts
 from hemifit.llm.window_network import WindowNetwork
-from hemifit.network.vector_sums import PIECE_SCHEMA, sum_pieces, to_pieces
+from hemifit.network.vector_sums import FAN_IN, PIECE_SCHEMA, sum_pieces, to_pieces
+from hemifit.session import unless_configured
+from hemifit.sources.workspace import materialize
 
 RARE_ID = 0
 END_OF_TOKEN = 256
@@ -121,7 +123,10 @@ def train_model(documents: DataFrame, recipe: Recipe = Recipe(), text_column: st
     for turn in range(recipe.epochs * recipe.averagings):
         portion = texts.where(F.pmod(F.xxhash64("text"), F.lit(recipe.averagings)) == turn % recipe.averagings)
         pieces = portion.mapInArrow(partial(_train_locally, model, squares, recipe, turn), PIECE_SCHEMA)
-        for sums in sum_pieces(pieces, n_tasks, 2 * model.weights.nbytes).values():
+        with unless_configured(documents.sparkSession, SHUFFLE_CLEANUP, True):
+            # Even a few tasks' weights are added up on the executors, so that only their sum is fetched.
+            totals = sum_pieces(pieces, max(n_tasks, FAN_IN), 2 * model.weights.nbytes)
+        for sums in totals.values():
             n_examples = float(sums["n_examples"][0])
             weights, squares = (np.asarray(sums[name]) / n_examples for name in ("weights", "squares"))
             model = replace(model, weights=weights, byte_counts=model.byte_counts + sums["byte_counts"])
@@ -146,8 +151,9 @@ def score_documents(documents: DataFrame, model: MaskedModel, text_column: str =
     return unstow(documents, scored, "n_tokens", "pseudo_log_likelihood", mean_log_probability=mean, bits_per_byte=bits)
 
 
-def _unigram_model(texts: DataFrame, recipe: Recipe) -> MaskedModel:
-    """The untrained model. Only the most frequent tokens, and the total under a null token, are fetched."""
+@distilled
+def _most_frequent(texts: DataFrame, size: int) -> DataFrame:
+    """The ``size`` highest counts ``n`` with their ``token``. The highest is the total, under a null token."""
 
     def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +162,18 @@ def _unigram_model(texts: DataFrame, recipe: Recipe) -> MaskedModel:
             yield pa.record_batch([pa.nulls(1, pa.int64()), pa.array([len(hashes)])], ["token", "n"])
 
     totals = texts.mapInArrow(count_tokens, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
-    ranked = totals.orderBy(F.desc("n"), F.asc_nulls_first("token")).limit(recipe.vocabulary_size).toArrow()
+    totals = materialize(totals)
+    # Finding the least count that qualifies spares every partition from sending its own leaders to one task.
+    levels = totals.groupBy("n").count().orderBy(F.desc("n")).limit(size).toArrow()
+    n_above = np.cumsum(levels["count"].to_numpy()) - levels["count"].to_numpy()
+    least = min(levels["n"].filter(n_above < size).to_pylist(), default=0)
+    return totals.where(F.col("n") >= least).orderBy(F.desc("n"), F.asc_nulls_first("token")).limit(size)
+
+
+def _unigram_model(texts: DataFrame, recipe: Recipe) -> MaskedModel:
+    """The untrained model, which knows the vocabulary and its counts."""
+    ranked = _most_frequent(texts, recipe.vocabulary_size).toArrow()
+    ranked = ranked.sort_by([("n", "descending"), ("token", "ascending")], null_placement="at_start")
     frequent = ranked["n"].to_numpy()[1:]
     counts = np.append(ranked["n"].to_numpy()[:1].sum() - frequent.sum() + 1, frequent).astype(float)
     # Equal shares of the roots of the counts give frequent tokens small classes, which are quick to evaluate.
