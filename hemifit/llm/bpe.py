@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
 from array import array
-from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -28,16 +27,27 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The bytes that a vocabulary file writes as themselves; it writes the others as the characters from 256 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-CACHED_WORDS = 2**18
-LONGEST_CACHED_WORD = 48
+CACHED_CHUNKS = 600_000
+LONGEST_CACHED_CHUNK = 48
+# Unicode has had all letters below this one for so long that Python and every regex engine agree on them.
+_SETTLED_LETTERS = "\u0530"
+# A priority has the rank of a merge in its high bits, which leaves the low ones for its position.
+_RANK_SHIFT = 32
+_POSITION_MASK = 2**_RANK_SHIFT - 1
+_GONE = -1
 
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """The bytes of every token id, the rank and result of merging two ids, and the ids of the special strings."""
+    """The bytes of every token id, the merges, and the ids of single bytes and of special strings.
+
+    ``priorities[left][right]`` is that of merging two ids, and ``merged_ids`` has the result of each rank. The last
+    entry of ``priorities`` is empty and belongs to a symbol that is gone.
+    """
 
     tokens: list[bytes]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    priorities: list[dict[int, int]]
+    merged_ids: list[int]
     byte_ids: list[int]
     special_ids: dict[bytes, int]
 
@@ -54,9 +64,12 @@ class Tokenizer:
         spelt = {number: content for content, number in special_ids.items()}
         spelt |= {number: bytes(map(byte_of.get, token)) for token, number in ids.items() if number not in spelt}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in described["model"]["merges"])
-        merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
         tokens = [spelt.get(number, b"") for number in range(max(spelt) + 1)]
-        return cls(tokens, merges, [ids[letter[value]] for value in range(256)], special_ids)
+        priorities, merged_ids = [{} for _ in range(len(tokens) + 1)], [_GONE]
+        for rank, (left, right) in enumerate(pairs, 1):
+            priorities[ids[left]][ids[right]] = rank << _RANK_SHIFT
+            merged_ids.append(ids[left + right])
+        return cls(tokens, priorities, merged_ids, [ids[letter[value]] for value in range(256)], special_ids)
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: always merge the pair of lowest rank, and of equal ones the leftmost.
@@ -64,65 +77,79 @@ class Tokenizer:
         Symbols form a doubly linked list, and possible merges wait in a priority queue. A merge leaves stale
         entries for its neighbours there, which are skipped when they come up. That takes O(n log n) for n bytes.
         """
-        merge_of, end = self.merges.get, len(word)
-        # The extra symbol, which merges with nothing, stands both after the last one and before the first.
-        symbols = [*map(self.byte_ids.__getitem__, word), None]
-        before, after = list(range(-1, end)), list(range(1, end + 2))
-        queue = [(merge, at) for at, merge in enumerate(map(merge_of, zip(symbols, symbols[1:]))) if merge]
-        heapq.heapify(queue)
+        priorities, merged_ids, byte_ids, end = self.priorities, self.merged_ids, self.byte_ids, len(word)
+        # The extra symbol stands both after the last one and before the first.
+        symbols = [byte_ids[value] for value in word] + [_GONE]
+        before, after = [*range(-1, end)], [*range(1, end + 2)]
+        queue = [priority | at for at in range(end - 1) if (priority := priorities[symbols[at]].get(symbols[at + 1]))]
+        heapify(queue)
         while queue:
-            merge, left = heapq.heappop(queue)
+            entry = heappop(queue)
+            left = entry & _POSITION_MASK
             right = after[left]
-            if merge_of((symbols[left], symbols[right])) is not merge:
+            if priorities[symbols[left]].get(symbols[right]) != entry - left:
                 continue
-            merged, previous, following = merge[1], before[left], after[right]
-            symbols[left], symbols[right] = merged, None
+            merged, previous, following = merged_ids[entry >> _RANK_SHIFT], before[left], after[right]
+            symbols[left], symbols[right] = merged, _GONE
             after[left], before[following] = following, left
-            if merge := merge_of((symbols[previous], merged)):
-                heapq.heappush(queue, (merge, previous))
-            if merge := merge_of((merged, symbols[following])):
-                heapq.heappush(queue, (merge, left))
-        return [symbol for symbol in symbols if symbol is not None]
+            if priority := priorities[symbols[previous]].get(merged):
+                heappush(queue, priority | previous)
+            if priority := priorities[merged].get(symbols[following]):
+                heappush(queue, priority | left)
+        return [symbol for symbol in symbols if symbol != _GONE]
 
     def encode_batch(self, column: pa.Array) -> pa.Array:
         """The ids of each text. Texts are cut into chunks where a word surely ends, and equal chunks encoded once."""
         texts = Texts.of(column)
-        is_letter = (texts.data | 0x20) - np.uint8(ord("a")) < 26
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (texts.data[1:] < 0x80)
-        for special in self._specials.finditer(texts.data.data):
+        data = texts.data
+        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+        # No character that starts with a byte from C3 to DF is white space.
+        is_cut[:-2] |= (data[:-1] == ord(" ")) & (is_letter | (data - np.uint8(0xC3) <= 0xDF - 0xC3))[1:]
+        for special in self._packed_ids.specials.finditer(texts.data.data):
             is_cut[special.start() + 1 : special.end()] = False
         is_cut[texts.bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        distinct = pa.array(map(self._encode_chunk, chunks.dictionary.to_numpy(False)), pa.large_binary())
+        distinct = pa.array([self._packed_ids[chunk] for chunk in chunks.dictionary.to_numpy(False)], pa.large_binary())
         packed = Texts.of(distinct.take(chunks.indices))
         return to_lists(packed.data.view(np.int32), packed.bounds[np.searchsorted(cuts, texts.bounds)] // 4)
 
     @cached_property
-    def _specials(self) -> re.Pattern[bytes]:
-        longest_first = sorted(self.special_ids, key=len, reverse=True)
-        return re.compile(b"(" + (b"|".join(map(re.escape, longest_first)) or b"(?!)") + b")")
-
-    @cached_property
-    def _encode_chunk(self) -> Callable[[bytes], bytes]:
-        """From a chunk to its packed ids, with a bounded cache that lasts as long as the worker."""
-        # Regex engines differ in the newest letters that they know, so words are cut by the format's own engine.
-        cut = Split(Regex(WORD_PATTERN), "isolated").pre_tokenize_str
+    def _packed_ids(self) -> _PackedIds:
+        return _PackedIds(self)
 
-        def encode_anew(chunk: bytes) -> bytes:
-            if chunk in self.special_ids:
-                return array("i", [self.special_ids[chunk]]).tobytes()
-            parts = self._specials.split(chunk)
-            if len(parts) == 1 and not chunk.removeprefix(b" ").isalpha():
-                parts = [word.encode() for word, _ in cut(chunk.decode(errors="replace"))]
-            return array("i", self.merge(parts[0])).tobytes() if len(parts) == 1 else b"".join(map(encode_chunk, parts))
 
-        def encode_chunk(chunk: bytes) -> bytes:
-            return remembered(chunk) if len(chunk) <= LONGEST_CACHED_WORD else encode_anew(chunk)
+class _PackedIds(dict):
+    """The ids of any chunk as 32-bit integers, with a bounded cache that lasts as long as the worker."""
 
-        remembered = lru_cache(CACHED_WORDS)(encode_anew)
-        return encode_chunk
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        longest_first = sorted(tokenizer.special_ids, key=len, reverse=True)
+        self.specials = re.compile(b"(" + (b"|".join(map(re.escape, longest_first)) or b"(?!)") + b")")
+        # Regex engines differ in the newest letters that they know, so words are cut by the format's own engine.
+        self.splitter = Split(Regex(WORD_PATTERN), "isolated")
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        if len(self) >= CACHED_CHUNKS:
+            self.clear()
+        packed = self._encode(chunk)
+        if len(chunk) <= LONGEST_CACHED_CHUNK:
+            self[chunk] = packed
+        return packed
+
+    def _encode(self, chunk: bytes) -> bytes:
+        if self.specials.search(chunk):
+            if chunk in self.tokenizer.special_ids:
+                return array("i", [self.tokenizer.special_ids[chunk]]).tobytes()
+            return b"".join([self[part] for part in self.specials.split(chunk)])
+        text = chunk.decode(errors="replace")
+        if not (text.removeprefix(" ").isalpha() and (text.isascii() or max(text) < _SETTLED_LETTERS)):
+            words = self.splitter.pre_tokenize_str(text)
+            if len(words) > 1:
+                return b"".join([self[word.encode()] for word, _ in words])
+        return array("i", self.tokenizer.merge(text.encode())).tobytes()
 
 
 def _require_plain_byte_level(described: dict) -> None:
