@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemifit.llm.arrays import bounds_of, ranges
+from hemifit.llm.arrays import STRETCH, bounds_of, ranges
 from hemifit.llm.frames import SHUFFLE_CLEANUP, distilled, prepare_tasks, stow, text_of, unstow, with_computed
 from hemifit.llm.texts import Texts
 from hemifit.llm.window_network import WindowNetwork
@@ -184,26 +184,34 @@ def _unigram_model(texts: DataFrame, recipe: Recipe) -> MaskedModel:
     return MaskedModel(ranked["token"][1:].to_numpy(), network, weights, np.ones(END_OF_TOKEN + 1))
 
 
+def _step(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, learning_rate: float) -> None:
+    """Take one Adagrad step in place and clear the gradient, in blocks that stay in the processor's cache."""
+    for start in range(0, len(weights), STRETCH):
+        block = slice(start, start + STRETCH)
+        change = np.square(gradient[block])
+        squares[block] += change
+        np.divide(gradient[block], np.sqrt(squares[block], out=change), out=change)
+        weights[block] += np.multiply(change, learning_rate, out=change)
+        gradient[block] = 0
+
+
 def _train_locally(
     model: MaskedModel, squares: np.ndarray, recipe: Recipe, turn: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Step through one task's texts, and return its share of the sums that give the next model."""
     task, stride = TaskContext.get().partitionId(), 2 * recipe.radius + 1
     random = np.random.default_rng([recipe.seed, turn, task])
-    weights, squares, gradient = model.weights.copy(), squares.copy(), np.empty_like(squares)
-    byte_counts, n_examples, scratch = np.zeros(END_OF_TOKEN + 1), 0, np.empty_like(squares)
+    weights, squares, gradient = model.weights.copy(), squares.copy(), np.zeros_like(squares)
+    byte_counts, n_examples = np.zeros(END_OF_TOKEN + 1), 0
     for batch in batches:
         tokens = model.read(batch["text"])
         byte_counts += np.append(np.bincount(tokens.spelt.data, minlength=END_OF_TOKEN), len(tokens.rare))
         masked = random.permutation(tokens.places[random.integers(stride) :: stride])
         n_examples += len(masked)
         for start in range(0, len(masked), recipe.batch_size):
-            gradient.fill(0)
             windows = tokens.windows(masked[start : start + recipe.batch_size], recipe.radius)
             model.network.log_probabilities(weights, *windows, gradient)
-            squares += np.square(gradient, out=scratch)
-            gradient /= np.sqrt(squares, out=scratch)
-            weights += np.multiply(gradient, recipe.learning_rate, out=gradient)
+            _step(weights, squares, gradient, recipe.learning_rate)
     if n_examples:
         sums = {"weights": weights * n_examples, "squares": squares * n_examples, "byte_counts": byte_counts}
         yield from to_pieces(0, task, [*sums.items(), ("n_examples", np.array([n_examples]))])

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 from hemifit.llm.arrays import bounds_of
 
+# Bounded units keep scores far below this, and its exponential still fits single precision.
+_LARGEST_SCORE = 60
+
 
 class Layers(NamedTuple):
     """Views of one flat vector of weights, or of their gradients. A matrix has its biases in its last column."""
@@ -47,6 +50,10 @@ class WindowNetwork:
             (self.edge_id, self.hidden_size + 1),
         ]
 
+    @cached_property
+    def _class_of(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.class_bounds) - 1, dtype=np.uint16), np.diff(self.class_bounds))
+
     def layers(self, vector: np.ndarray) -> Layers:
         """The matrices within a flat vector."""
         parts = np.split(vector, np.cumsum([rows * columns for rows, columns in self._shapes])[:-1])
@@ -67,42 +74,64 @@ class WindowNetwork:
         self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None
     ) -> np.ndarray:
         """log P(target | context) for each row. The gradient of their sum is added to ``gradient`` if it is given."""
-        layers = self.layers(weights)
-        classes = np.repeat(np.arange(len(layers.classes), dtype=np.uint16), np.diff(self.class_bounds))[targets]
+        layers, classes = self.layers(weights), self._class_of[targets]
         order = np.argsort(classes, kind="stable")
-        contexts, targets, classes = contexts.take(order, axis=0), targets[order], classes[order]
+        contexts, targets, classes = contexts.take(order, axis=0), targets[order], classes[order].astype(np.int64)
         inputs = layers.embeddings.take(contexts, axis=0).reshape(len(targets), -1)
-        # With a column per example, sums over units run along whole rows.
-        units = np.ones((self.hidden_size + 1, len(targets)), weights.dtype)
-        np.tanh(layers.hidden[:, :-1] @ inputs.T + layers.hidden[:, -1:], out=units[:-1])
-
-        slopes = None if gradient is None else self.layers(gradient)
-        totals, unit_slopes = np.zeros(len(targets)), None if gradient is None else np.zeros_like(units)
-        for layer, outputs, examples, choices in self._softmaxes(targets, classes):
-            matrix, chosen = getattr(layers, layer)[outputs], (choices, np.arange(len(choices)))
-            scores = matrix @ units[:, examples]
-            scores -= scores.max(axis=0)
-            totals[examples] += scores[chosen]
-            sums = np.exp(scores, out=scores).sum(axis=0)
-            totals[examples] -= np.log(sums)
-            if slopes:
-                scores /= -sums
-                scores[chosen] += 1
-                getattr(slopes, layer)[outputs] += scores @ units[:, examples].T
-                unit_slopes[:, examples] += matrix.T @ scores
-        if slopes:
-            below = unit_slopes[:-1] * (1 - units[:-1] ** 2)
-            slopes.hidden[:] += np.column_stack([below @ inputs, below.sum(axis=1)])
+        # One more unit, which tanh always turns into 1, carries the biases of the next layer.
+        hidden = np.vstack([layers.hidden, np.zeros_like(layers.hidden[0])])
+        hidden[-1, -1] = np.inf
+        units = inputs @ hidden[:, :-1].T
+        units += hidden[:, -1].copy()
+        np.tanh(units, out=units)
+
+        slopes = Layers(*[None] * 4) if gradient is None else self.layers(gradient)
+        everything = np.array([[0, len(layers.classes)], [0, len(targets)]])
+        by_class = np.array([self.class_bounds, bounds_of(np.bincount(classes, minlength=len(layers.classes)))])
+        of_class, class_slopes = _softmax(layers.classes, units, classes, everything, slopes.classes)
+        of_token, token_slopes = _softmax(layers.tokens, units, targets, by_class, slopes.tokens)
+        if gradient is not None:
+            below = ((class_slopes + token_slopes) * (1 - units**2))[:, :-1]
+            slopes.hidden[:] += np.column_stack([below.T @ inputs, below.T @ units[:, -1]])
             cells = contexts.reshape(-1, 1) * self.embedding_size + np.arange(self.embedding_size)
-            np.add.at(slopes.embeddings.ravel(), cells.ravel(), (below.T @ layers.hidden[:, :-1]).ravel())
-        in_given_order = np.empty_like(totals)
-        in_given_order[order] = totals
+            np.add.at(slopes.embeddings.ravel(), cells.ravel(), (below @ layers.hidden[:, :-1]).ravel())
+        in_given_order = np.empty(len(targets))
+        in_given_order[order] = of_class + of_token
         return in_given_order
 
-    def _softmaxes(self, targets: np.ndarray, classes: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """For examples sorted by class, each softmax as its layer, its outputs, its examples and their choices."""
-        yield "classes", slice(None), slice(None), classes
-        examples, tokens = bounds_of(np.bincount(classes)).tolist(), self.class_bounds.tolist()
-        for start, stop, first, limit in zip(examples, examples[1:], tokens, tokens[1:]):
-            if stop > start and limit - first > 1:
-                yield "tokens", slice(first, limit), slice(start, stop), targets[start:stop] - first
+
+def _softmax(
+    matrix: np.ndarray, units: np.ndarray, choices: np.ndarray, groups: np.ndarray, slopes: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log-probability of each example's chosen row of ``matrix``, among the rows of its group.
+
+    ``groups`` has the bounds of the rows and those of the examples. If the matrix's ``slopes`` are given, they are
+    added to, and those of the units are returned.
+    """
+    heights, widths = np.diff(groups)
+    cells = bounds_of(heights * widths)
+    scores, sums = np.zeros(cells[-1], units.dtype), np.ones(len(units), units.dtype)
+    origins = cells[:-1] - groups[0, :-1] * widths - groups[1, :-1]
+    chosen = np.repeat(origins, widths) + choices * np.repeat(widths, widths) + np.arange(len(units))
+    # A block has a column per example, so that sums over its rows are quick. A group of one row needs no work.
+    spans = zip(*(map(slice, bounds, bounds[1:]) for bounds in (*groups.tolist(), cells.tolist())), strict=True)
+    blocks = [
+        (rows, examples, scores[own].reshape(rows.stop - rows.start, -1))
+        for rows, examples, own in spans
+        if rows.stop - rows.start > 1 and examples.stop > examples.start
+    ]
+    for rows, examples, block in blocks:
+        np.dot(matrix[rows], units[examples].T, out=block)
+    np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+    for _, examples, block in blocks:
+        np.add.reduce(block, out=sums[examples])
+    log_probabilities = np.log(scores[chosen]) - np.log(sums)
+    if slopes is None:
+        return log_probabilities, None
+    scores[chosen] -= sums
+    scale = (-1 / sums)[:, None]
+    scaled_units, unit_slopes = units * scale, np.zeros_like(units)
+    for rows, examples, block in blocks:
+        slopes[rows] += np.dot(block, scaled_units[examples])
+        np.dot(block.T, matrix[rows], out=unit_slopes[examples])
+    return log_probabilities, unit_slopes * scale
