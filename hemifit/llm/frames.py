@@ -50,7 +50,7 @@ def join_back(rows: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataF
     """A left join, in which null keys match, with results that grow with the corpus and so are not broadcast."""
     theirs = {key: f"their_{key}" for key in keys}
     agree = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items())
-    return rows.join(results.withColumnsRenamed(theirs), agree, "left").drop(*theirs.values())
+    return rows.join(results.withColumnsRenamed(theirs).hint("merge"), agree, "left").drop(*theirs.values())
 
 
 def once(rows: DataFrame, **columns: Column) -> DataFrame:
