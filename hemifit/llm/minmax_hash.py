@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hemifit.functions.numeric import indices
 from hemifit.llm import components
 from hemifit.llm.arrays import GOLDEN, STRETCH, bounds_of, changes, mix, ranges, runs, window_hashes
-from hemifit.llm.frames import distilled, join_back, named, stow, text_of, unstow, with_computed
+from hemifit.llm.frames import distilled, named, stow, text_of, unstow, with_computed
 from hemifit.llm.texts import Texts, text_at, to_lists
 from hemifit.operators.joins import attach
 from hemifit.sources.workspace import materialize
@@ -21,6 +21,9 @@ from hemifit.sources.workspace import materialize
 SHINGLES_PER_SIDE = 2**18
 SHINGLES_ADDED_PER_TEXT = 2**9
 _SHINGLES_PER_PRODUCT = 2**12
+# The copies of a text meet their result in up to so many parts, chosen by their ids.
+SALTS_PER_TEXT = 2**16
+_PART = ["digest", "salt"]
 
 
 @dataclass(frozen=True)
@@ -102,22 +105,29 @@ def find_near_duplicates(
     A text that is null or has no words links with nothing, and neither does a row without an id, which is kept.
     Rows that share an id are judged each by its own text, so repeated rows get equal results.
     """
-    text = text_of(text_column)
-    rows = stow(documents, doc_id=named(id_column), text=text, digest=F.unhex(F.md5(text)))
-    grouped = join_back(rows, _group_texts(rows, min_percent, sketch), ["digest"])
+    grouped = _with_groups(documents, min_percent, sketch, id_column, text_column)
+    return unstow(documents, grouped, "n_shingles", "component_id", "kept")
+
+
+def _with_groups(documents: DataFrame, min_percent: int, sketch: Sketch, id_column: str, text_column: str) -> DataFrame:
+    """The stowed documents with their results, partitioned by ``digest`` and ``salt``."""
+    doc_id, text = named(id_column), text_of(text_column)
+    salt = F.pmod(F.hash(doc_id), F.lit(SALTS_PER_TEXT))
+    rows = stow(documents, doc_id=doc_id, text=text, digest=F.unhex(F.md5(text)), salt=salt)
+    grouped = rows.join(_group_texts(rows, min_percent, sketch).hint("merge"), _PART, "left")
     can_link = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
-    component_id = F.when(can_link, F.col("component_id")).otherwise(F.col("doc_id"))
-    kept = F.equal_null("doc_id", component_id)
-    return unstow(documents, grouped, "n_shingles", component_id=component_id, kept=kept)
+    labelled = grouped.withColumn("component_id", F.when(can_link, F.col("component_id")).otherwise(F.col("doc_id")))
+    return labelled.withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
 @distilled
 def _group_texts(rows: DataFrame, min_percent: int, sketch: Sketch) -> DataFrame:
-    """``n_shingles`` and ``component_id`` for the ``digest`` of every distinct text."""
-    rows = rows.select("doc_id", "digest", "text")
+    """``n_shingles`` and ``component_id`` for the ``digest`` of every distinct text, once per ``salt`` in use."""
+    rows = rows.select("doc_id", *_PART, "text")
     signed = with_computed(rows, sketch.sizes_and_buckets, ["text"], "n_shingles bigint, buckets array<bigint>")
     alike = [F.first(name).alias(name) for name in ("n_shingles", "buckets")]
-    distinct = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), *alike)
+    copies = [F.min("doc_id").alias("first_id"), F.collect_set("salt").alias("salts")]
+    distinct = signed.groupBy("digest").agg(*copies, *alike)
     # Once they are stored, the numbers stay the same whichever executors are lost.
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     members = _gather_around_leaders(nodes.where(F.isnotnull("first_id")))
@@ -126,7 +136,8 @@ def _group_texts(rows: DataFrame, min_percent: int, sketch: Sketch) -> DataFrame
     crowded = members.where("n_sides > 1 AND node != leader")
     if not crowded.isEmpty():
         roots = components.connect(roots.unionByName(_links_across_sides(crowded, roots, texts, min_percent, sketch)))
-    return components.with_component_id(nodes.drop("buckets"), roots).select("digest", "n_shingles", "component_id")
+    labelled = components.with_component_id(nodes.drop("buckets"), roots)
+    return labelled.select("digest", F.explode("salts").alias("salt"), "n_shingles", "component_id")
 
 
 def _load() -> Column:

@@ -6,10 +6,12 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hemifit.llm import components, grid_join, minmax_hash
 from hemifit.llm.grid_join import close_intervals, find_near_vectors
 from hemifit.llm.minmax_hash import Sketch, find_near_duplicates
+from hemifit.session import unless_configured
 from tests.llm.brute_force import DOCUMENTS, assert_rows, edited, link_all, odd_documents, prose, shingles_of
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
@@ -54,6 +56,15 @@ def test_text_groups_equal_brute_force(spark, monkeypatch, min_percent, shingles
     assert_rows(grouped, "doc_id n_shingles component_id kept", expected)
 
 
+def test_the_copies_of_one_text_are_spread_over_all_tasks(spark):
+    copies = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit(prose("copied", 20)).alias("text"))
+    grouped = find_near_duplicates(copies)
+    with unless_configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        tasks = grouped.groupBy(F.spark_partition_id(), "component_id").count().collect()
+    assert {task.component_id for task in tasks} == {0}
+    assert sum(task["count"] for task in tasks) == 2000 and max(task["count"] for task in tasks) < 400
+
+
 def cosine(left, right):
     if not left or not right or len(left) != len(right) or None in left + right or not (any(left) and any(right)):
         return math.nan
