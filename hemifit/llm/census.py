@@ -89,7 +89,9 @@ def take_census(pieces: DataFrame, n_sightings: float, inquiry: Inquiry, schema:
     wanted = max(math.ceil(n_sightings / SIGHTINGS_PER_BLOCK), 2)
     hops = math.ceil(math.log(wanted, FAN))
     post = _Post(inquiry, math.ceil(wanted ** (1 / hops)), hops)
-    blocks = pieces.withColumn("block", F.pmod(F.hash(*PIECE_KEY), F.lit(post.n_groups))).repartition("block")
+    dealt = pieces.withColumn("block", F.pmod(F.hash(*PIECE_KEY), F.lit(post.n_groups))).repartition("block")
+    # A block is held in memory, so a row that is repeated any number of times enters it once.
+    blocks = dealt.dropDuplicates(["block", *PIECE_KEY])
 
     def answer(tallies: DataFrame, hop: int) -> DataFrame:
         received = tallies.repartition("receiver").groupBy("receiver")

@@ -3,9 +3,11 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hemifit.llm import census, suffix_dedup
 from hemifit.llm.doubling import remove_repeated_passages
@@ -45,6 +47,26 @@ def test_suffix_arrays_of_runs_periods_and_prose():
         check_suffix_array(text)
 
 
+def test_a_row_enters_its_block_once_however_often_it_is_repeated(spark):
+    class ListPieces:
+        facts = {"name": np.uint32}
+
+        def sight(self, block):
+            names = block["text_key"].view(np.uint64)
+            return census.Sightings(names, block["doc_id"], {"name": names}, block["start"])
+
+        def judge(self, totals):
+            return totals["n_docs"]
+
+        def conclude(self, block, places, answers):
+            return pa.table({"doc_id": block["doc_id"], "n_docs": answers})
+
+    keys = [F.least("id", F.lit(2)), F.lit(7).cast("bigint"), F.lit(0).cast("bigint")]
+    pieces = spark.range(5000).select(*keys, F.lit(b"body")).toDF(*census.PIECE_KEY, "body")
+    listed = census.take_census(pieces, 5000, ListPieces(), "doc_id bigint, n_docs bigint")
+    assert_rows(listed, "doc_id n_docs", [(0, 3), (1, 3), (2, 3)])
+
+
 @pytest.fixture(params=["small", "large"])
 def any_census(request, monkeypatch):
     """Little data also takes several hops, is cut into pieces and shards, and has frequent anchors."""
