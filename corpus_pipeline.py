@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hemifit.llm.boilerplate import remove_boilerplate
 from hemifit.llm.frames import named, once, stow, unstow
 from hemifit.llm.jobs import pack_by_words, read_table
-from hemifit.llm.minmax_hash import find_near_duplicates
+from hemifit.llm.minmax_hash import remove_near_duplicates
 from hemifit.llm.quality import apply_rules
 from hemifit.llm.suffix_dedup import remove_repeated_bytes
 from hemifit.llm.texts import WORD
@@ -36,10 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that agree in id and text, one stays. Other documents without an id or without words all stay.
     """
-    kept = find_near_duplicates(_inputs(docs), min_percent=80).where("kept")
-    # Shuffling first spares Spark a sort of all texts before the shuffle, which would hardly find a repeated row.
-    by_row = kept.withColumn("text_hash", F.xxhash64("text")).repartition("doc_id", "text_hash")
-    return unstow(docs, by_row.dropDuplicates(["doc_id", "text_hash"]))
+    return remove_near_duplicates(docs, min_percent=80)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

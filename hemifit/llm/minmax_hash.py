@@ -109,6 +109,22 @@ def find_near_duplicates(
     return unstow(documents, grouped, "n_shingles", "component_id", "kept")
 
 
+def remove_near_duplicates(
+    documents: DataFrame,
+    min_percent: int = 80,
+    sketch: Sketch = Sketch(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The documents that :func:`find_near_duplicates` keeps, with their own columns only.
+
+    Of rows that agree in id and text, one stays. Other documents without an id or without words all stay.
+    """
+    kept = _with_groups(documents, min_percent, sketch, id_column, text_column).where("kept")
+    # Repeated rows are in one partition already, so the texts are not shuffled again.
+    return unstow(documents, kept.dropDuplicates([*_PART, "doc_id"]))
+
+
 def _with_groups(documents: DataFrame, min_percent: int, sketch: Sketch, id_column: str, text_column: str) -> DataFrame:
     """The stowed documents with their results, partitioned by ``digest`` and ``salt``."""
     doc_id, text = named(id_column), text_of(text_column)

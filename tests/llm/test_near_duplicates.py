@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from hemifit.llm import components, grid_join, minmax_hash
 from hemifit.llm.grid_join import close_intervals, find_near_vectors
-from hemifit.llm.minmax_hash import Sketch, find_near_duplicates
+from hemifit.llm.minmax_hash import Sketch, find_near_duplicates, remove_near_duplicates
 from hemifit.session import unless_configured
 from tests.llm.brute_force import DOCUMENTS, assert_rows, edited, link_all, odd_documents, prose, shingles_of
+from tests.support import plan_of
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
 
@@ -65,6 +66,17 @@ def test_the_copies_of_one_text_are_spread_over_all_tasks(spark):
     assert sum(task["count"] for task in tasks) == 2000 and max(task["count"] for task in tasks) < 400
 
 
+def test_removing_near_duplicates_shuffles_the_texts_once(spark):
+    text = prose("original", 200)
+    staying = [(1, text, "a"), (3, "", "a"), (4, None, "a"), (None, text, "a")]
+    rows = [*staying, *staying, (2, edited(text, 0, 1), "b"), (5, text, "b")]
+    left = remove_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string, salt string").coalesce(1))
+    assert left.columns == ["doc_id", "text", "salt"]
+    # One exchange for each side of the join.
+    assert plan_of(left).count("Exchange") == 2
+    assert_rows(left, "doc_id text salt", staying)
+
+
 def cosine(left, right):
     if not left or not right or len(left) != len(right) or None in left + right or not (any(left) and any(right)):
         return math.nan
