@@ -143,7 +143,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key. Columns that they lack are null."""
-        rows, folders = materialize(rows), self._newest()[1]
+        folders = self._newest()[1]
+        if not any(folders):
+            # With nothing to merge them into, the rows are read once and need no copy.
+            self.replace(self._scan([]).unionByName(rows, allowMissingColumns=True))
+            return
+        rows = materialize(rows)
         if touched := self._buckets_of(rows):
             others = self._scan(folders[bucket] for bucket in touched).join(rows, list(self.keys), "left_anti")
             self._rewrite(others.unionByName(rows, allowMissingColumns=True), touched)

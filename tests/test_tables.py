@@ -90,6 +90,14 @@ def test_upserts_keep_the_newest_row(spark, tmp_path):
         spark.read.parquet(table.path)
 
 
+def test_the_first_upsert_may_have_no_rows_or_lack_columns(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/t", "id bigint, step int", keys=["id"], sort_by=["step"])
+    table.upsert(spark.range(0))
+    assert table.read().isEmpty()
+    table.upsert(spark.range(2))
+    assert sorted(map(tuple, table.read().collect())) == [(0, None), (1, None)]
+
+
 def test_an_upsert_rewrites_only_its_own_bucket(spark, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/t", "id bigint", keys=["id"])
     with unless_configured(spark, tables.BUCKETS_OPTION, 5):
