@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,16 +14,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemifit.llm.arrays import STRETCH, bounds_of, ranges
+from hemifit.llm.arrays import STRETCH, ranges
 from hemifit.llm.frames import SHUFFLE_CLEANUP, distilled, prepare_tasks, stow, text_of, unstow, with_computed
-from hemifit.llm.texts import Texts
+from hemifit.llm.subwords import FRAGMENT_BYTES, N_BYTE_SUBWORDS, Vocabulary, fragment_keys, word_keys
+from hemifit.llm.texts import Texts, Words
 from hemifit.llm.window_network import WindowNetwork
 from hemifit.network.vector_sums import FAN_IN, PIECE_SCHEMA, sum_pieces, to_pieces
 from hemifit.session import unless_configured
 from hemifit.sources.workspace import materialize
 
-RARE_ID = 0
-END_OF_TOKEN = 256
 TOKENS_PER_PASS = 2**13
 # Keeps the first Adagrad steps of a weight from being as large as the learning rate, whatever its gradient.
 _INITIAL_SQUARES = 1.0
@@ -33,6 +32,9 @@ _INITIAL_SQUARES = 1.0
 class Recipe:
     """The size of the network, and how it is trained.
 
+    Up to ``vocabulary_size`` frequent words stay whole. The others are spelt with ``n_fragments`` frequent fragments
+    and with single bytes, so these sizes decide how finely a word is cut, but not whether it is predicted.
+
     An epoch goes over all documents in ``averagings`` portions. Within a portion, every task takes Adagrad steps on
     its own documents, and then the tasks' weights are averaged.
     """
@@ -47,74 +49,65 @@ class Recipe:
     batch_size: int = 1024
     learning_rate: float = 0.1
     seed: int = 0
+    n_fragments: int = 4096
 
 
 @dataclass(frozen=True)
-class Tokens:
-    """A batch of texts as ``ids``, with edges between the texts; ``places`` are the positions of the real tokens.
+class Subwords:
+    """A batch of texts as ``ids``, with edges between the texts; ``places`` are the positions of the real subwords.
 
-    Text ``i`` has the places from ``bounds[i]`` on. ``spelt`` holds the bytes of the tokens that are ``rare``.
+    Text ``i`` has the places from ``bounds[i]`` on, which spell its ``n_words[i]`` words.
     """
 
     ids: np.ndarray
     places: np.ndarray
     bounds: np.ndarray
-    rare: np.ndarray
-    spelt: Texts
+    n_words: np.ndarray
 
     def windows(self, places: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens around some places, and those at them."""
+        """The subwords around some places, and those at them."""
         offsets = np.delete(np.arange(-radius, radius + 1), radius)
         return self.ids[offsets[:, None] + places].T, self.ids[places]
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A network over the most frequent tokens, whose hashes are the ``vocabulary``. It is a few megabytes.
-
-    For any other token the network predicts that a rare one follows, and the token is then spelt out byte by byte
-    with the frequencies in ``byte_counts``. So every possible token has a probability of its own.
-    """
+    """A network over subwords that spell every possible word. It is a few megabytes."""
 
-    vocabulary: np.ndarray
+    vocabulary: Vocabulary
     network: WindowNetwork
     weights: np.ndarray
-    byte_counts: np.ndarray
-
-    def read(self, column: pa.Array) -> Tokens:
-        """Cut texts into tokens."""
-        words, radius = Texts.of(column).words(), self.network.radius
-        known = pc.index_in(words.hashes().view(np.int64), pa.array(self.vocabulary)).fill_null(-1).to_numpy() + 1
-        places = ranges(words.bounds[:-1] + radius * np.arange(1, len(column) + 1), np.diff(words.bounds))
-        ids = np.full(len(known) + radius * (len(column) + 1), self.network.edge_id)
-        ids[places] = known
-        rare = np.flatnonzero(known == RARE_ID)
-        lengths = words.stops[rare] - words.starts[rare]
-        spelt = Texts(words.data[ranges(words.starts[rare], lengths)], bounds_of(lengths))
-        return Tokens(ids, places, words.bounds, rare, spelt)
+
+    def read(self, column: pa.Array) -> Subwords:
+        """Cut texts into subwords."""
+        texts, radius = Texts.of(column), self.network.radius
+        words = texts.words()
+        subwords, starts = self.vocabulary.cut(words)
+        bounds = np.searchsorted(starts, texts.bounds)
+        places = ranges(bounds[:-1] + radius * np.arange(1, len(column) + 1), np.diff(bounds))
+        ids = np.full(len(subwords) + radius * (len(column) + 1), self.network.edge_id)
+        ids[places] = subwords
+        return Subwords(ids, places, bounds, np.diff(words.bounds))
 
     def score(self, column: pa.Array) -> list[np.ndarray]:
-        """The number of tokens of each text, and the sum of their conditional log-probabilities."""
-        tokens = self.read(column)
-        scores = np.empty(len(tokens.places))
+        """The number of words of each text, and the sum of the conditional log-probabilities of their subwords."""
+        subwords = self.read(column)
+        scores = np.empty(len(subwords.places))
         for start in range(0, len(scores), TOKENS_PER_PASS):
             part = slice(start, start + TOKENS_PER_PASS)
-            windows = tokens.windows(tokens.places[part], self.network.radius)
+            windows = subwords.windows(subwords.places[part], self.network.radius)
             scores[part] = self.network.log_probabilities(self.weights, *windows)
-        per_byte = np.log(self.byte_counts / self.byte_counts.sum())
-        spelling = np.add.reduceat(per_byte[tokens.spelt.data], tokens.spelt.bounds[:-1])
-        scores[tokens.rare] += spelling + per_byte[END_OF_TOKEN]
-        n_tokens, totals = np.diff(tokens.bounds), np.zeros(len(column))
-        totals[n_tokens > 0] = np.add.reduceat(scores, tokens.bounds[:-1][n_tokens > 0])
-        return [n_tokens, totals]
+        has_words, totals = subwords.n_words > 0, np.zeros(len(column))
+        totals[has_words] = np.add.reduceat(scores, subwords.bounds[:-1][has_words])
+        return [subwords.n_words, totals]
 
 
 def train_model(documents: DataFrame, recipe: Recipe = Recipe(), text_column: str = "text") -> MaskedModel:
-    """Count the tokens of all documents, and train the network on all of them.
+    """Choose the subwords by their counts in all documents, and train the network on all of them.
 
     Each epoch tiles the texts with windows and masks the middle of each, so every token takes part, as a target or
     as context. The weights depend on the seed and on how the documents are partitioned. Repeated rows count as
-    often as they occur. A corpus without tokens gives a model that spells every token with equally likely bytes.
+    often as they occur. A corpus without tokens gives a model of equally likely bytes.
     """
     prepare_tasks(documents.sparkSession)
     texts = documents.select(text_of(text_column).alias("text"))
@@ -129,15 +122,16 @@ def train_model(documents: DataFrame, recipe: Recipe = Recipe(), text_column: st
         for sums in totals.values():
             n_examples = float(sums["n_examples"][0])
             weights, squares = (np.asarray(sums[name]) / n_examples for name in ("weights", "squares"))
-            model = replace(model, weights=weights, byte_counts=model.byte_counts + sums["byte_counts"])
+            model = replace(model, weights=weights)
     return model
 
 
 def score_documents(documents: DataFrame, model: MaskedModel, text_column: str = "text") -> DataFrame:
     """Predict every token of every whole text from its neighbours on both sides.
 
-    Tokens are the words between ASCII white space, with their case and punctuation, since junk shows in these. Adds
-    ``n_tokens``, ``pseudo_log_likelihood`` (the sum of the tokens' natural log-probabilities) and, to compare texts
+    Tokens are the words between ASCII white space, with their case and punctuation, since junk shows in these. Each
+    of a token's subwords is masked in turn and predicted from the subwords around it, however rare the token. Adds
+    ``n_tokens``, ``pseudo_log_likelihood`` (the sum of the subwords' natural log-probabilities) and, to compare texts
     of different lengths, ``mean_log_probability`` per token and ``bits_per_byte``. Garbled texts need unusually many
     bits and monotonous ones unusually few, so a filter should cut both ends.
 
@@ -152,14 +146,14 @@ def score_documents(documents: DataFrame, model: MaskedModel, text_column: str =
 
 
 @distilled
-def _most_frequent(texts: DataFrame, size: int) -> DataFrame:
+def _most_frequent(texts: DataFrame, keys_of: Callable[[Words], np.ndarray], size: int) -> DataFrame:
     """The ``size`` highest counts ``n`` with their ``token``. The highest is the total, under a null token."""
 
     def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = Texts.of(batch["text"]).words().hashes().view(np.int64)
-            yield pa.record_batch(list(np.unique_counts(hashes)), ["token", "n"])
-            yield pa.record_batch([pa.nulls(1, pa.int64()), pa.array([len(hashes)])], ["token", "n"])
+            keys = keys_of(Texts.of(batch["text"]).words())
+            yield pa.record_batch(list(np.unique_counts(keys)), ["token", "n"])
+            yield pa.record_batch([pa.nulls(1, pa.int64()), pa.array([len(keys)])], ["token", "n"])
 
     totals = texts.mapInArrow(count_tokens, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
     totals = materialize(totals)
@@ -170,18 +164,27 @@ def _most_frequent(texts: DataFrame, size: int) -> DataFrame:
     return totals.where(F.col("n") >= least).orderBy(F.desc("n"), F.asc_nulls_first("token")).limit(size)
 
 
-def _unigram_model(texts: DataFrame, recipe: Recipe) -> MaskedModel:
-    """The untrained model, which knows the vocabulary and its counts."""
-    ranked = _most_frequent(texts, recipe.vocabulary_size).toArrow()
+def _ranked(texts: DataFrame, keys_of: Callable[[Words], np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The ``size`` most frequent keys, their counts, and the total count of all others."""
+    ranked = _most_frequent(texts, keys_of, size + 1).toArrow()
     ranked = ranked.sort_by([("n", "descending"), ("token", "ascending")], null_placement="at_start")
-    frequent = ranked["n"].to_numpy()[1:]
-    counts = np.append(ranked["n"].to_numpy()[:1].sum() - frequent.sum() + 1, frequent).astype(float)
+    counts = ranked["n"].to_numpy()
+    return ranked["token"][1:].to_numpy(), counts[1:], counts[:1].sum() - counts[1:].sum()
+
+
+def _unigram_model(texts: DataFrame, recipe: Recipe) -> MaskedModel:
+    """The untrained model, which knows the vocabulary and its counts. Single bytes start out equally likely."""
+    words, word_counts, _ = _ranked(texts, word_keys, recipe.vocabulary_size)
+    fragments, fragment_counts, n_others = _ranked(texts, partial(fragment_keys, words), recipe.n_fragments)
+    byte_counts = np.full(N_BYTE_SUBWORDS, 1 + n_others * FRAGMENT_BYTES / N_BYTE_SUBWORDS)
+    counts = np.concatenate([word_counts, fragment_counts, byte_counts])
+    order = np.argsort(-counts, kind="stable")
+    vocabulary, counts = Vocabulary(words, fragments, np.argsort(order)), counts[order]
     # Equal shares of the roots of the counts give frequent tokens small classes, which are quick to evaluate.
     shares = np.cumsum(np.sqrt(counts))
     limits = np.searchsorted(shares, np.linspace(0, shares[-1], recipe.n_classes + 1), "right")
     network = WindowNetwork(np.unique(limits), recipe.radius, recipe.embedding_size, recipe.hidden_size)
-    weights = network.initial_weights(counts, recipe.seed)
-    return MaskedModel(ranked["token"][1:].to_numpy(), network, weights, np.ones(END_OF_TOKEN + 1))
+    return MaskedModel(vocabulary, network, network.initial_weights(counts, recipe.seed))
 
 
 def _step(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, learning_rate: float) -> None:
@@ -202,16 +205,15 @@ def _train_locally(
     task, stride = TaskContext.get().partitionId(), 2 * recipe.radius + 1
     random = np.random.default_rng([recipe.seed, turn, task])
     weights, squares, gradient = model.weights.copy(), squares.copy(), np.zeros_like(squares)
-    byte_counts, n_examples = np.zeros(END_OF_TOKEN + 1), 0
+    n_examples = 0
     for batch in batches:
-        tokens = model.read(batch["text"])
-        byte_counts += np.append(np.bincount(tokens.spelt.data, minlength=END_OF_TOKEN), len(tokens.rare))
-        masked = random.permutation(tokens.places[random.integers(stride) :: stride])
+        subwords = model.read(batch["text"])
+        masked = random.permutation(subwords.places[random.integers(stride) :: stride])
         n_examples += len(masked)
         for start in range(0, len(masked), recipe.batch_size):
-            windows = tokens.windows(masked[start : start + recipe.batch_size], recipe.radius)
+            windows = subwords.windows(masked[start : start + recipe.batch_size], recipe.radius)
             model.network.log_probabilities(weights, *windows, gradient)
             _step(weights, squares, gradient, recipe.learning_rate)
     if n_examples:
-        sums = {"weights": weights * n_examples, "squares": squares * n_examples, "byte_counts": byte_counts}
+        sums = {"weights": weights * n_examples, "squares": squares * n_examples}
         yield from to_pieces(0, task, [*sums.items(), ("n_examples", np.array([n_examples]))])

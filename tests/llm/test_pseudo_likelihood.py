@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hemifit.llm.pseudo_likelihood import END_OF_TOKEN, RARE_ID, Recipe, score_documents, train_model
+from hemifit.llm.pseudo_likelihood import Recipe, score_documents, train_model
 from hemifit.llm.window_network import WindowNetwork
-from tests.llm.brute_force import DOCUMENTS, odd_documents
+from tests.llm.brute_force import DOCUMENTS, odd_documents, prose
 
 NETWORK = WindowNetwork(np.array([0, 1, 3, 7]), radius=2, embedding_size=3, hidden_size=4)
 
@@ -61,15 +61,43 @@ def test_held_out_texts_score_above_their_shuffled_words_and_junk(spark, model):
     assert np.max(others) < math.log(1 / 10)
 
 
+def subwords_of(model, text):
+    read = model.read(pa.array([text]))
+    return tuple(read.ids[read.places].tolist())
+
+
+def test_different_words_never_look_alike_to_the_network(model):
+    texts = {*prose("unseen", 500).split(), *prose("shared", 70).split(), "x" * 4999, "x" * 5001, "😀", "😁"}
+    texts |= {"abcdef", "abc def", "ab cdef", "defabc", "q", "q\x00", "\x00q", "q \x00", "xxxxxx", "xxx xxx"}
+    assert len({subwords_of(model, text) for text in texts}) == len(texts)
+
+
+@pytest.mark.parametrize("sizes", [{}, {"n_fragments": 0}], ids=["fragments", "bytes"])
+def test_rare_words_are_predicted_from_their_context_and_serve_as_context(spark, sizes):
+    # Made-up phrases; below, their rare words are swapped or scrambled on purpose.
+    phrases = ["a a kolimu a a", "b b trensy b b"]
+    rows = [(n, " ".join(random.Random(n).choices(phrases, k=20)), None) for n in range(200)]
+    recipe = Recipe(vocabulary_size=2, batch_size=64, **sizes)
+    trained = train_model(spark.createDataFrame(rows, DOCUMENTS).coalesce(1), recipe)
+    pairs = [("kolimu", "trensy"), ("trensy", "kolimu"), ("umilok", "ysnert")]
+    _, (fluent, swapped, scrambled) = trained.score(pa.array(["a a %s a a b b %s b b" % pair for pair in pairs]))
+    assert fluent > max(swapped, scrambled) + 5
+
+
+def test_a_corpus_without_words_gives_a_model_that_scores_any_text(spark):
+    blank = train_model(spark.createDataFrame([(1, " ", None)], DOCUMENTS).coalesce(1))
+    n_words, totals = blank.score(pa.array(["ab c", None]))
+    assert n_words.tolist() == [2, 0] and totals == pytest.approx([-3 * math.log(512), 0], rel=1e-5)
+
+
 def test_a_score_is_the_sum_over_all_tokens(spark, model):
     words = ["w1", "w8", "unheard,", "W0", "w0"]
-    ids = [int(model.read(pa.array([word])).ids[2]) for word in words]
-    padded, per_byte = [model.network.edge_id] * 2, np.log(model.byte_counts / model.byte_counts.sum())
-    padded, expected = padded + ids + padded, 0.0
-    for at, word in enumerate(words):
+    ids = [subword for word in words for subword in subwords_of(model, word)]
+    edge = [model.network.edge_id] * 2
+    padded, expected = edge + ids + edge, 0.0
+    for at in range(len(ids)):
         context = np.array([padded[at : at + 2] + padded[at + 3 : at + 5]])
         expected += model.network.log_probabilities(model.weights, context, np.array([ids[at]]))[0]
-        expected += per_byte[[*word.encode(), END_OF_TOKEN]].sum() * (ids[at] == RARE_ID)
     rows = [*odd_documents(), (1, "w1 w8\nunheard, W0 w0", None), (2, "w3", None)]
     scored = score_documents(spark.createDataFrame(rows, DOCUMENTS).coalesce(1), model).collect()
     by_id = {row.doc_id: row[3:] for row in scored}
