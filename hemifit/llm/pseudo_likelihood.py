@@ -105,9 +105,9 @@ class MaskedModel:
 def train_model(documents: DataFrame, recipe: Recipe = Recipe(), text_column: str = "text") -> MaskedModel:
     """Choose the subwords by their counts in all documents, and train the network on all of them.
 
-    Each epoch tiles the texts with windows and masks the middle of each, so every token takes part, as a target or
-    as context. The weights depend on the seed and on how the documents are partitioned. Repeated rows count as
-    often as they occur. A corpus without tokens gives a model of equally likely bytes.
+    Each epoch masks every subword of every text once. The weights depend on the seed and on how the documents are
+    partitioned. Repeated rows count as often as they occur. A corpus without words gives a model of equally likely
+    bytes.
     """
     prepare_tasks(documents.sparkSession)
     texts = documents.select(text_of(text_column).alias("text"))
@@ -202,13 +202,13 @@ def _train_locally(
     model: MaskedModel, squares: np.ndarray, recipe: Recipe, turn: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Step through one task's texts, and return its share of the sums that give the next model."""
-    task, stride = TaskContext.get().partitionId(), 2 * recipe.radius + 1
+    task = TaskContext.get().partitionId()
     random = np.random.default_rng([recipe.seed, turn, task])
     weights, squares, gradient = model.weights.copy(), squares.copy(), np.zeros_like(squares)
     n_examples = 0
     for batch in batches:
         subwords = model.read(batch["text"])
-        masked = random.permutation(subwords.places[random.integers(stride) :: stride])
+        masked = random.permutation(subwords.places)
         n_examples += len(masked)
         for start in range(0, len(masked), recipe.batch_size):
             windows = subwords.windows(masked[start : start + recipe.batch_size], recipe.radius)

@@ -84,6 +84,15 @@ def test_rare_words_are_predicted_from_their_context_and_serve_as_context(spark,
     assert fluent > max(swapped, scrambled) + 5
 
 
+def test_every_position_is_trained_on(spark):
+    text = " ".join(f"w{n}" for n in range(50))
+    documents = spark.createDataFrame([(1, text, None)], DOCUMENTS).coalesce(1)
+    models = [train_model(documents, Recipe(n_classes=1, epochs=epochs, averagings=1)) for epochs in (0, 1)]
+    before, after = (own.network.layers(own.weights).tokens[list(subwords_of(own, text)), -1] for own in models)
+    # In a single step, a word's bias rises only if the word is a target.
+    assert (after > before).all()
+
+
 def test_a_corpus_without_words_gives_a_model_that_scores_any_text(spark):
     blank = train_model(spark.createDataFrame([(1, " ", None)], DOCUMENTS).coalesce(1))
     n_words, totals = blank.score(pa.array(["ab c", None]))
