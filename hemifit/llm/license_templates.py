@@ -5,6 +5,8 @@ Words in braces tell a license from similar ones, so a match must have all of th
 
 from __future__ import annotations
 
+from hemifit.llm import license_texts
+
 Template = tuple[str, str]
 
 _MIT_GRANT = """
@@ -38,10 +40,26 @@ _BSD_THIRD_CLAUSE = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to {endorse} or promote
 products derived from this software without specific prior written permission.
 """
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
 _ISC_GRANT = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
 """
+_ISC_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
+AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE.
+"""
 _MPL_HEADER = """
 This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2}.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -51,6 +69,17 @@ This is free and {unencumbered} software released into the public domain. Anyone
 use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
 commercial or non-commercial, and by any means.
 """
+_UNLICENSE_REST = """
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to
+the detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in
+perpetuity of all present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS",
+WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH
+THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to
+https://unlicense.org/
+"""
 _GNU_NOTICES = (
     "This work is licensed under the {GNU} %s Public License, version {%s}.",
     "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU} %s Public "
@@ -80,14 +109,25 @@ TEMPLATES: tuple[Template, ...] = (
     ("MIT", _MIT_GRANT + _MIT_DISCLAIMER),
     ("Apache-2.0", "Licensed under the {Apache} License, Version {2}.0."),
     ("Apache-2.0", _APACHE_HEADER),
+    ("Apache-2.0", license_texts.APACHE_2),
     ("BSD-2-Clause", _BSD_TWO_CLAUSES),
+    ("BSD-2-Clause", _BSD_TWO_CLAUSES + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_TWO_CLAUSES + _BSD_THIRD_CLAUSE),
+    ("BSD-3-Clause", _BSD_TWO_CLAUSES + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
     ("ISC", _ISC_GRANT),
+    ("ISC", _ISC_GRANT + _ISC_DISCLAIMER),
     ("MPL-2.0", _MPL_HEADER),
+    ("MPL-2.0", license_texts.MPL_2),
     ("Unlicense", _UNLICENSE),
+    ("Unlicense", _UNLICENSE + _UNLICENSE_REST),
+    ("GPL-2.0", license_texts.GPL_2),
+    ("GPL-3.0", license_texts.GPL_3),
+    ("LGPL-2.1", license_texts.LGPL_2_1),
+    ("LGPL-3.0", license_texts.LGPL_3),
     *((name, notice % words) for name, words in _GNU_LICENSES.items() for notice in _GNU_NOTICES),
     *((f"CC-{code}-4.0", "Licensed under {CC %s 4}.0." % code) for code in _COMMONS_TERMS),
     *((f"CC-{code}-4.0", _COMMONS_NOTICE % terms) for code, terms in _COMMONS_TERMS.items()),
     ("CC0-1.0", "This work is marked with {CC0} 1.0 Universal."),
+    ("CC0-1.0", license_texts.CC0_1),
     ("LicenseRef-All-Rights-Reserved", "{All rights reserved}."),
 )

@@ -76,23 +76,36 @@ def winnow(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def align(
     template: Sequence[int], is_keyword: Sequence[bool], words: Sequence[int], diagonal: int, band: int
 ) -> Alignment:
-    """The best local alignment that puts template word i within ``band`` words of ``words[diagonal + i]``."""
-    nothing = best = Alignment()
-    above = [nothing] * (2 * band + 2)
+    """The best local alignment that puts template word i within ``band`` words of ``words[diagonal + i]``.
+
+    A cell holds score, matches, matched keywords and start as the digits of one number, so that a whole row of the
+    band is compared at once. Long licenses have millions of cells.
+    """
+    width, origin = 2 * band + 1, diagonal - band
+    per_keyword = len(template) + width
+    per_match = per_keyword * (sum(is_keyword) + 1)
+    per_point = per_match * (len(template) + 1)
+    kind = np.int64 if per_point * (MATCH_SCORE + EDIT_COST) * per_keyword < 2**63 else object
+    words, skips = np.asarray(words, np.uint64), np.arange(width).astype(kind) * (EDIT_COST * per_point)
+    above, best = np.zeros(width + 1, kind), (0, 0)
     for row, (wanted, is_key) in enumerate(zip(template, is_keyword, strict=True)):
-        current, first = [nothing] * len(above), diagonal + row - band
-        for at in range(max(first, 0), min(first + 2 * band + 1, len(words))):
-            lane = at - first
-            before = above[lane]
-            edited = max(before, above[lane + 1], current[lane - 1])
-            if words[at] == wanted and before.score + MATCH_SCORE >= edited.score - EDIT_COST:
-                counts = before.score + MATCH_SCORE, before.matched + 1, before.matched_keywords + is_key
-                current[lane] = Alignment(*counts, before.start if before.score else at, at + 1)
-                best = max(best, current[lane])
-            elif edited.score > EDIT_COST:
-                current[lane] = Alignment(edited.score - EDIT_COST, *edited[1:])
+        current, first = np.zeros(width + 1, kind), origin + row
+        low, high = max(-first, 0), min(width, len(words) - first)
+        if low < high:
+            cells = np.maximum(above[low:high], above[low + 1 : high + 1]) - EDIT_COST * per_point
+            hits = np.flatnonzero(words[first + low : first + high] == wanted)[::-1]
+            if len(hits):
+                before, gain = above[low + hits], MATCH_SCORE * per_point + per_match + is_key * per_keyword
+                grown = np.where(before > 0, before, row + low + hits) + gain
+                cells[hits] = np.maximum(cells[hits], grown)
+                top = grown.argmax()
+                best = max(best, (int(grown[top]), first + low + int(hits[top]) + 1))
+            cells = np.maximum.accumulate(cells + skips[low:high]) - skips[low:high]
+            current[low:high] = np.where(cells >= per_point, cells, 0)
         above = current
-    return best
+    cell, stop = best
+    counts = cell // per_point, cell % per_point // per_match, cell % per_match // per_keyword
+    return Alignment(*counts, origin + cell % per_keyword, stop) if cell else Alignment()
 
 
 def _read(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -165,7 +178,7 @@ class _Index:
         for first, count in zip(firsts[enough], n_hits[enough], strict=True):
             yield int(text[first]), int(template[first]), diagonal[first : first + count]
 
-    def _alignments(self, template: int, diagonals: np.ndarray, words: list[int]) -> Iterator[Alignment]:
+    def _alignments(self, template: int, diagonals: np.ndarray, words: np.ndarray) -> Iterator[Alignment]:
         """Align a template in each band that has enough fingerprints, the most promising ones first."""
         wording, is_keyword = self.words[template], self.is_keyword[template]
         band = max(int(BAND_SHARE * len(wording)), MIN_BAND)
@@ -180,7 +193,7 @@ class _Index:
                     yield fit
 
     def _matches(self, content: np.ndarray, words: Words, candidates: list[tuple[int, np.ndarray]]) -> list[dict]:
-        hashes = words.hashes().tolist()
+        hashes = words.hashes()
         fits = [(template, fit) for template, hits in candidates for fit in self._alignments(template, hits, hashes)]
         fits.sort(key=lambda found: (-found[1].score, -found[1].matched / len(self.words[found[0]])))
         characters_before, is_taken, matches = bounds_of(content & 0xC0 != 0x80), np.zeros(len(hashes), bool), []

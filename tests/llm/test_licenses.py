@@ -44,6 +44,26 @@ def test_edited_repeated_and_merely_similar_notices(spark):
     assert not any(others)
 
 
+def test_whole_licenses_are_matched_to_their_end_and_changes_there_lower_the_coverage(spark):
+    endings = {
+        "BSD-2-Clause": "POSSIBILITY OF SUCH DAMAGE",
+        "BSD-3-Clause": "POSSIBILITY OF SUCH DAMAGE",
+        "ISC": "PERFORMANCE OF THIS SOFTWARE",
+        "Unlicense": "unlicense.org",
+        "GPL-3.0": "why-not-lgpl.html",
+        "LGPL-2.1": "all there is to it",
+        "MPL-2.0": "defined by the Mozilla Public License, v. 2.0",
+    }
+    texts = [max((wording for own, wording in WORDINGS if own == name), key=len).split() for name in endings]
+    # Made up for the test: five words near the end of each license are corrupted.
+    changed = [[*words[:-15], *["lorem"] * 5, *words[-10:]] for words in texts]
+    whole, corrupted = (matches_in(spark, map(" ".join, group)) for group in (texts, changed))
+    for (name, ending), words, (match,), (worse,) in zip(endings.items(), texts, whole, corrupted, strict=True):
+        assert match.license == worse.license == name
+        assert " ".join(words)[: match.stop].endswith(ending)
+        assert worse.coverage < match.coverage == 1.0
+
+
 def test_own_templates(spark):
     templates = [("House", "Only for use within {Example} Works")]
     ((match,),) = matches_in(spark, ["x only for use within example works"], templates=templates)
