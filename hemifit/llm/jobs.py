@@ -76,8 +76,16 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place all documents in sequences of 1,024 words, keeping sources and exact copies apart."""
-    return pack_by_words(read_table(spark, data_dir))
+    """Place all documents in sequences of 1,024 words, keeping sources and near duplicates apart.
+
+    Documents are one cluster if a chain of texts links them whose five-word shingles are at least 80 % alike.
+    """
+    n_words = F.regexp_count("text", F.lit(WORD)).alias("n_words")
+    # A row without an id would link with nothing.
+    link_id = F.coalesce("doc_id", F.xxhash64("text")).alias("link_id")
+    rows = read_table(spark, data_dir).select("doc_id", "source", "text", n_words, link_id)
+    grouped = find_near_duplicates(rows, min_percent=80, id_column="link_id")
+    return pack_documents(grouped, WORDS_PER_SEQUENCE, size_column="n_words")
 
 
 def pack_by_words(documents: DataFrame, capacity: int = WORDS_PER_SEQUENCE) -> DataFrame:

@@ -6,9 +6,9 @@ from collections import defaultdict
 from hypothesis import given
 from hypothesis import strategies as st
 
-from hemifit.llm import packing
+from hemifit.llm import jobs, packing
 from hemifit.llm.packing import best_fit, pack_documents
-from tests.llm.brute_force import assert_rows
+from tests.llm.brute_force import DOCUMENTS, assert_rows, edited, prose
 
 SIZED = "doc_id bigint, n_tokens bigint, source string, component_id bigint"
 
@@ -57,3 +57,13 @@ def test_odd_rows_have_defined_places(spark):
     rows = [(1, 4, None, None)] * 2 + [(2, 4, None, None), (None, 2, "a", 7), (3, 0, "a", 7), (4, None, "a", 7)]
     expected = [(1, 4, 0, 0), (2, 4, 0, 4), (None, 2, 0, 8), (3, 0, None, None), (4, 0, None, None)]
     assert_rows(pack_documents(spark.createDataFrame(rows, SIZED), 10), "doc_id length bin_id offset", expected)
+
+
+def test_the_job_keeps_near_copies_from_different_sources_apart(spark, tmp_path):
+    original = prose("original", 200)
+    copies = [(1, original, "a"), (2, edited(original, 0, 2), "b"), (3, original, "c"), (None, original, "d")]
+    documents = spark.createDataFrame([*copies, (4, prose("other", 100), "e")], DOCUMENTS).coalesce(1)
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    bin_of = {chunk.doc_id: chunk.bin_id for chunk in jobs.packed_sequences(spark, str(tmp_path)).collect()}
+    assert bin_of.pop(4) in bin_of.values()
+    assert len(set(bin_of.values())) == len(copies)
