@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hemifit.llm import lines
 from hemifit.llm.frames import distilled, join_back, once, unstow
 from hemifit.llm.texts import WORD
+from hemifit.operators.joins import attach
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOL = r"[#*$%&|<>]"
@@ -24,8 +25,10 @@ class Rules:
 
     A text needs ``min_words``, of which at most ``max_repeat_percent`` lie in windows that it repeats. A line may
     be in ``max_docs_long_line`` documents of its host, or ``max_docs_short_line`` if its normal form has fewer than
-    ``long_line_chars`` characters, since short lines recur by chance. A document is depleted if losing the other
-    lines leaves it less than ``min_share_left`` of its characters, or fewer than ``min_chars_left``.
+    ``long_line_chars`` characters, since short lines recur by chance. So that this works on small hosts too, a short
+    line that is in ``min_docs_for_share`` documents or more may be in at most ``max_percent_short_line`` of the
+    host's documents. A document is depleted if losing the other lines leaves it less than ``min_share_left`` of its
+    characters, or fewer than ``min_chars_left``.
     """
 
     min_words: int = 50
@@ -35,6 +38,8 @@ class Rules:
     max_docs_short_line: int = 500
     min_share_left: float = 0.25
     min_chars_left: int = 100
+    max_percent_short_line: int = 2
+    min_docs_for_share: int = 6
 
 
 def apply_rules(
@@ -75,7 +80,11 @@ def _find_frequent_lines(rows: DataFrame, rules: Rules) -> DataFrame:
     hashed = lines.hashed_lines(rows, _normal_form)
     is_long = F.col("normal_chars") >= rules.long_line_chars
     limit = F.when(is_long, rules.max_docs_long_line).otherwise(rules.max_docs_short_line)
-    return lines.removals(hashed, lines.count_documents(hashed).where(F.col("n_docs") > limit))
+    too_many, has_share = F.col("n_docs") > limit, ~is_long & (F.col("n_docs") >= rules.min_docs_for_share)
+    too_common = has_share & (100 * F.col("n_docs") > rules.max_percent_short_line * F.col("host_docs"))
+    totals = hashed.where("position = 0").groupBy("host").agg(F.count_distinct("doc_key").alias("host_docs"))
+    repeated = attach(lines.count_documents(hashed).where(too_many | has_share), totals, ["host"])
+    return lines.removals(hashed, repeated.where(too_many | too_common))
 
 
 def _normal_form(line: Column) -> Column:

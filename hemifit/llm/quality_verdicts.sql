@@ -1,6 +1,6 @@
 -- Each document's quality signals, its lines that the source repeats too often, and the verdict.
 WITH texts AS (
-    SELECT doc_id, source, coalesce(text, '') AS text,
+    SELECT doc_id, source, coalesce(text, '') AS text, count(DISTINCT doc_id) OVER (PARTITION BY source) AS host_docs,
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), windows AS (
@@ -16,12 +16,14 @@ WITH texts AS (
     GROUP BY doc_id
 ), lines AS (
     SELECT *, trim(regexp_replace(regexp_replace(lower(line), '[1-9]', '0', 'g'), '[^\pL\pM\pN]+', ' ', 'g')) AS normal
-    FROM (SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line FROM texts)
+    FROM (SELECT doc_id, source, host_docs, unnest(string_split(text, chr(10))) AS line FROM texts)
+), counted_lines AS (
+    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, normal) AS n_docs FROM lines
 ), judged_lines AS (
     SELECT doc_id, line, regexp_matches(line, '[^\x20\x09-\x0D]') AS has_word,
-        normal <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY source, normal)
-            > CASE WHEN length(normal) >= 40 THEN 5 ELSE 500 END AS is_removed
-    FROM lines
+        normal <> '' AND CASE WHEN length(normal) >= 40 THEN n_docs > 5
+            ELSE n_docs > 500 OR (n_docs >= 6 AND 100 * n_docs > 2 * host_docs) END AS is_removed
+    FROM counted_lines
 ), line_totals AS (
     SELECT doc_id, count(*) FILTER (has_word) - count(DISTINCT line) FILTER (has_word) AS n_dup_lines,
         count(*) FILTER (is_removed) AS n_removed_lines,

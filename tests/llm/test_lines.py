@@ -52,6 +52,16 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark, any_size):
     assert_rows(judged, "doc_id n_removed_lines clean_text depleted kept", expected)
 
 
+def test_short_lines_go_by_their_share_of_a_small_host(spark, any_size):
+    def site(host, n_pages, n_with_menu):
+        return [(n, "Home | Contact" if n < n_with_menu else None, host) for n in range(n_pages)]
+
+    rows = [*site("all", 6, 6), *site("over", 299, 6), *site("at", 300, 6), *site("few", 5, 5) * 2, *site(None, 9, 6)]
+    judged = apply_rules(spark.createDataFrame(rows, DOCUMENTS))
+    expected = [(n, host, int(bool(text) and host in ("all", "over", None))) for n, text, host in rows]
+    assert_rows(judged, "doc_id source n_removed_lines", expected)
+
+
 def test_boilerplate_is_relative_to_the_size_of_its_site(spark, any_size):
     def site(host, n_pages, n_with_menu):
         return [(n, f" Menu\t\n\n{host} {n}\nMenu" if n < n_with_menu else None, host) for n in range(n_pages)]
