@@ -21,7 +21,8 @@ from hemifit.studies.pruning import PRUNERS
 
 SHOWN_ROWS = 40
 _NUMERIC_SETTINGS = {
-    "workers": "tasks that share the training of one network",
+    "workers": "least number of workers that share the training of one network",
+    "max_workers": "number up to which workers are added for large data or networks",
     "local_steps": "most steps that a worker takes between two averagings",
     "train_share": "share of the rows to train on",
     "val_share": "share of the rows to validate on",

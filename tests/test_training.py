@@ -135,6 +135,18 @@ def test_an_epoch_of_several_legs_uses_every_row_and_learns(spark):
     assert learning.history[-1]["val_r2"] > 0.95
 
 
+def test_added_workers_use_every_row_and_learn(spark):
+    frames = [spark.createDataFrame(rows) for rows in (TRAIN, VAL)]
+    data = shards.pack(*frames, FEATURES, [RECIPE.batch_size], n_params=10**7)
+    assert (data.workers, data.legs) == (12, 1)
+    frozen = Run(Recipe(replace(RECIPE.architecture, dropout=0.0), Optimizer("sgd", 0.0), "huber", 32, 1), data)
+    learning = Run(RECIPE, data)
+    train([frozen, learning])
+    assert frozen.history[0]["train_r2"] == pytest.approx(metrics_of(frozen.state.weights, TRAIN)["r2"], rel=1e-5)
+    assert frozen.history[0]["val_nmae"] == pytest.approx(metrics_of(frozen.state.weights, VAL)["nmae"], rel=1e-5)
+    assert learning.history[-1]["val_r2"] > 0.95
+
+
 def test_the_network_does_not_depend_on_file_layout_or_on_its_companions(spark, four_shards, one_shard):
     expected, reordered = trained(four_shards), packed(spark, TRAIN[::-1], VAL[::-1], partitions=11)
     runs = [Run(replace(RECIPE, epochs=2), one_shard), Run(RECIPE, reordered), Run(replace(RECIPE, seed=1), reordered)]
