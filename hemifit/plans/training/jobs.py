@@ -143,8 +143,9 @@ def compare_training_choices(spark: SparkSession, data_dir: str, schedule: Sched
     dataset = _delivered_dataset(spark, data_dir)
     if not dataset.has_train_rows:
         return small_frame(spark, [], schema)
-    shards = pack_dataset(dataset, schedule=schedule)
-    runs = [Run(_small_network(shards.n_inputs, 0.1, *choice), shards) for choice in TRAINING_CHOICES]
+    recipes = [_small_network(len(dataset.features), 0.1, *choice) for choice in TRAINING_CHOICES]
+    shards = pack_dataset(dataset, schedule=schedule, n_params=recipes[0].architecture.n_params)
+    runs = [Run(recipe, shards) for recipe in recipes]
     train(runs)
 
     def assess(run: Run) -> dict:

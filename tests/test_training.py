@@ -13,7 +13,7 @@ from hemifit.functions.randomness import stable_id
 from hemifit.network import layers, resuming, shards, training, vector_sums
 from hemifit.network.architecture import Architecture
 from hemifit.network.checkpoints import CheckpointStore
-from hemifit.network.local_steps import Recipe
+from hemifit.network.local_steps import Assignment, Recipe
 from hemifit.network.optimizers import Optimizer
 from hemifit.network.resuming import train_resumably
 from hemifit.network.shards import Schedule
@@ -165,6 +165,20 @@ def test_many_networks_share_their_tasks_and_come_out_the_same(spark, four_shard
     assert_same_run(runs[-1], trained(four_shards, runs[-1].recipe))
 
 
+@pytest.mark.parametrize("kind", ["adam", "sgd", "rmsprop"])
+@pytest.mark.parametrize("cuts", [(1100, 2252, 3400), (5, 5, 70)], ids=["long", "short"])
+def test_stacked_shards_share_their_passes_and_come_out_the_same(kind, cuts, monkeypatch):
+    matrix = TRAIN[[*FEATURES, "f_1"]].to_numpy(np.float32)
+    parts = [shards.Shard(number, rows, matrix[:0]) for number, rows in enumerate(np.split(matrix, cuts)[:-1])]
+    assignment = Assignment(replace(RECIPE, optimizer=Optimizer(kind, 0.01, 1e-5)), None, 1, 1000.0)
+    alone = dict(report for part in parts for report in assignment.carry_out([part]))
+    forward, passes = layers.forward, []
+    monkeypatch.setattr(layers, "forward", lambda *given: passes.append(given[1].shape) or forward(*given))
+    np.testing.assert_equal(dict(assignment.carry_out(parts)), alone)
+    assert sum(math.prod(shape[:-1]) for shape in passes) == cuts[-1]
+    assert passes.count((3, RECIPE.batch_size, 2)) == cuts[0] // RECIPE.batch_size
+
+
 @pytest.mark.parametrize("limit", [("MAX_FETCHED_BYTES", 0), ("MAX_HANDOVER_SOURCES", 4)], ids=["sum", "handover"])
 def test_a_large_state_stays_in_the_shared_folder_while_it_is_needed(any_shards, tmp_path, monkeypatch, limit):
     recipe = replace(RECIPE, architecture=Architecture(2, nhl=2, nhu=400), batch_size=512, epochs=2)
