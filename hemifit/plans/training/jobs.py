@@ -95,7 +95,7 @@ def train_network(
     if not dataset.has_train_rows:
         return small_frame(spark, [], HISTORY_SCHEMA).select(*shown)
     recipe = recipe or _small_network(len(dataset.features), dropout=0.1)
-    run = Run(recipe, pack_dataset(dataset, [recipe.batch_size], schedule))
+    run = Run(recipe, pack_dataset(dataset, [recipe.batch_size], schedule, recipe.architecture.n_params))
     train([run])
     output_dir = output_folder(spark, output_dir)
     CheckpointStore(spark, f"{output_dir}/checkpoints").save(run.best_model("measurements", dataset))
