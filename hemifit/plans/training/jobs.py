@@ -117,7 +117,7 @@ def resume_training(
     output_dir = output_folder(spark, output_dir)
     old = read_model(spark, data_dir, samples.ANGLE_MODEL)
     rows = old.in_scaled_units(_usable_samples(spark, data_dir, samples.TRAINING), ANGLE_FEATURES)
-    shards = pack(rows, rows.limit(0), ANGLE_FEATURES, schedule=schedule)
+    shards = pack(rows, rows.limit(0), ANGLE_FEATURES, schedule=schedule, n_params=old.architecture.n_params)
     recipe = Recipe(replace(old.architecture, dropout=0.0), Optimizer("adam", LEARNING_RATE), "huber", epochs=epochs)
     name = f"{old.model_name}_continued"
     new = replace(old, model_id=stable_id(name), model_name=name)
