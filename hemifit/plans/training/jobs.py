@@ -166,7 +166,8 @@ def compare_input_choices(spark: SparkSession, data_dir: str, schedule: Schedule
         dataset = Dataset.from_arrays(split_rows, feature_set, width, normalization)
         if not dataset.has_train_rows:
             return None
-        return dataset, Run(_small_network(width, 0.0), pack_dataset(dataset, schedule=schedule))
+        recipe = _small_network(width, 0.0)
+        return dataset, Run(recipe, pack_dataset(dataset, schedule=schedule, n_params=recipe.architecture.n_params))
 
     def assess(dataset: Dataset, run: Run) -> dict:
         errors = against_baseline(dataset, "test", run.best_model("candidate", dataset))
