@@ -14,11 +14,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemifit.llm.arrays import STRETCH, ranges
+from hemifit.llm.arrays import ranges
 from hemifit.llm.frames import SHUFFLE_CLEANUP, distilled, prepare_tasks, stow, text_of, unstow, with_computed
 from hemifit.llm.subwords import FRAGMENT_BYTES, N_BYTE_SUBWORDS, Vocabulary, fragment_keys, word_keys
 from hemifit.llm.texts import Texts, Words
-from hemifit.llm.window_network import WindowNetwork
+from hemifit.llm.window_network import Layers, WindowNetwork
 from hemifit.network.vector_sums import FAN_IN, PIECE_SCHEMA, sum_pieces, to_pieces
 from hemifit.session import unless_configured
 from hemifit.sources.workspace import materialize
@@ -187,15 +187,16 @@ def _unigram_model(texts: DataFrame, recipe: Recipe) -> MaskedModel:
     return MaskedModel(vocabulary, network, network.initial_weights(counts, recipe.seed))
 
 
-def _step(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, learning_rate: float) -> None:
-    """Take one Adagrad step in place and clear the gradient, in blocks that stay in the processor's cache."""
-    for start in range(0, len(weights), STRETCH):
-        block = slice(start, start + STRETCH)
-        change = np.square(gradient[block])
-        squares[block] += change
-        np.divide(gradient[block], np.sqrt(squares[block], out=change), out=change)
-        weights[block] += np.multiply(change, learning_rate, out=change)
-        gradient[block] = 0
+def _step(
+    weights: Layers, squares: Layers, learning_rate: float, layer: str, rows: slice | np.ndarray, slopes: np.ndarray
+) -> None:
+    """Take an Adagrad step on some rows of a layer. Rows without a gradient would not move, so they need none."""
+    totals = np.square(slopes)
+    totals += getattr(squares, layer)[rows]
+    getattr(squares, layer)[rows] = totals
+    slopes /= np.sqrt(totals, totals)
+    slopes *= learning_rate
+    getattr(weights, layer)[rows] += slopes
 
 
 def _train_locally(
@@ -204,16 +205,16 @@ def _train_locally(
     """Step through one task's texts, and return its share of the sums that give the next model."""
     task = TaskContext.get().partitionId()
     random = np.random.default_rng([recipe.seed, turn, task])
-    weights, squares, gradient = model.weights.copy(), squares.copy(), np.zeros_like(squares)
-    n_examples = 0
+    weights, squares, n_examples = model.weights.copy(), squares.copy(), 0
+    layers = model.network.layers(weights)
+    step = partial(_step, layers, model.network.layers(squares), recipe.learning_rate)
     for batch in batches:
         subwords = model.read(batch["text"])
         masked = random.permutation(subwords.places)
         n_examples += len(masked)
         for start in range(0, len(masked), recipe.batch_size):
             windows = subwords.windows(masked[start : start + recipe.batch_size], recipe.radius)
-            model.network.log_probabilities(weights, *windows, gradient)
-            _step(weights, squares, gradient, recipe.learning_rate)
+            model.network.evaluate(layers, *windows, step)
     if n_examples:
         sums = {"weights": weights * n_examples, "squares": squares * n_examples}
         yield from to_pieces(0, task, [*sums.items(), ("n_examples", np.array([n_examples]))])

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,9 @@ from hemifit.llm.arrays import bounds_of
 # Bounded units keep scores far below this, and its exponential still fits single precision.
 _LARGEST_SCORE = 60
 
+# Takes the name of a layer, some of its rows and their gradient, which it may overwrite.
+Learner = Callable[[str, slice | np.ndarray, np.ndarray], None]
+
 
 class Layers(NamedTuple):
     """Views of one flat vector of weights, or of their gradients. A matrix has its biases in its last column."""
@@ -74,7 +78,18 @@ class WindowNetwork:
         self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None
     ) -> np.ndarray:
         """log P(target | context) for each row. The gradient of their sum is added to ``gradient`` if it is given."""
-        layers, classes = self.layers(weights), self._class_of[targets]
+
+        def add(layer: str, rows: slice | np.ndarray, slopes: np.ndarray) -> None:
+            getattr(self.layers(gradient), layer)[rows] += slopes
+
+        return self.evaluate(self.layers(weights), contexts, targets, None if gradient is None else add)
+
+    def evaluate(self, layers: Layers, contexts: np.ndarray, targets: np.ndarray, learn: Learner | None) -> np.ndarray:
+        """:meth:`log_probabilities`, handing the gradient to ``learn`` in parts that fit the processor's cache.
+
+        Only the rows that the batch uses are handed over, each once and after its last use, so it may be changed.
+        """
+        classes = self._class_of[targets]
         order = np.argsort(classes, kind="stable")
         contexts, targets, classes = contexts.take(order, axis=0), targets[order], classes[order].astype(np.int64)
         inputs = layers.embeddings.take(contexts, axis=0).reshape(len(targets), -1)
@@ -85,32 +100,43 @@ class WindowNetwork:
         units += hidden[:, -1].copy()
         np.tanh(units, out=units)
 
-        slopes = Layers(*[None] * 4) if gradient is None else self.layers(gradient)
         everything = np.array([[0, len(layers.classes)], [0, len(targets)]])
         by_class = np.array([self.class_bounds, bounds_of(np.bincount(classes, minlength=len(layers.classes)))])
-        of_class, class_slopes = _softmax(layers.classes, units, classes, everything, slopes.classes)
-        of_token, token_slopes = _softmax(layers.tokens, units, targets, by_class, slopes.tokens)
-        if gradient is not None:
-            below = ((class_slopes + token_slopes) * (1 - units**2))[:, :-1]
-            slopes.hidden[:] += np.column_stack([below.T @ inputs, below.T @ units[:, -1]])
-            cells = contexts.reshape(-1, 1) * self.embedding_size + np.arange(self.embedding_size)
-            np.add.at(slopes.embeddings.ravel(), cells.ravel(), (below @ layers.hidden[:, :-1]).ravel())
+        of_class, below = _softmax(layers.classes, units, classes, everything, learn and partial(learn, "classes"))
+        of_token, token_slopes = _softmax(layers.tokens, units, targets, by_class, learn and partial(learn, "tokens"))
+        if learn:
+            below += token_slopes
+            below *= np.subtract(1, np.square(units, out=token_slopes), out=token_slopes)
+            below = below[:, :-1]
+            learn("embeddings", *self._sums_by_token(contexts.ravel(), below @ layers.hidden[:, :-1]))
+            learn("hidden", slice(None), np.column_stack([below.T @ inputs, below.T @ units[:, -1]]))
         in_given_order = np.empty(len(targets))
         in_given_order[order] = of_class + of_token
         return in_given_order
 
+    def _sums_by_token(self, tokens: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct tokens, and for each the sum of the slopes of its embedding wherever it occurs."""
+        is_used, place = np.zeros(self.edge_id + 1, bool), np.empty(self.edge_id + 1, np.intp)
+        is_used[tokens] = True
+        used = np.flatnonzero(is_used)
+        place[used] = np.arange(len(used))
+        sums = np.zeros((len(used), self.embedding_size), slopes.dtype)
+        cells = np.arange(sums.size).reshape(sums.shape).take(place[tokens], axis=0)
+        np.add.at(sums.ravel(), cells.ravel(), slopes.ravel())
+        return used, sums
+
 
 def _softmax(
-    matrix: np.ndarray, units: np.ndarray, choices: np.ndarray, groups: np.ndarray, slopes: np.ndarray | None
+    matrix: np.ndarray, units: np.ndarray, choices: np.ndarray, groups: np.ndarray, learn: Callable | None
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The log-probability of each example's chosen row of ``matrix``, among the rows of its group.
 
-    ``groups`` has the bounds of the rows and those of the examples. If the matrix's ``slopes`` are given, they are
-    added to, and those of the units are returned.
+    ``groups`` has the bounds of the rows and those of the examples. If ``learn`` is given, it gets each group's rows
+    with their slopes, and those of the units are returned.
     """
     heights, widths = np.diff(groups)
     cells = bounds_of(heights * widths)
-    scores, sums = np.zeros(cells[-1], units.dtype), np.ones(len(units), units.dtype)
+    scores, sums = np.empty(cells[-1], units.dtype), np.ones(len(units), units.dtype)
     origins = cells[:-1] - groups[0, :-1] * widths - groups[1, :-1]
     chosen = np.repeat(origins, widths) + choices * np.repeat(widths, widths) + np.arange(len(units))
     # A block has a column per example, so that sums over its rows are quick. A group of one row needs no work.
@@ -120,18 +146,28 @@ def _softmax(
         for rows, examples, own in spans
         if rows.stop - rows.start > 1 and examples.stop > examples.start
     ]
+    scores[chosen] = 1
     for rows, examples, block in blocks:
-        np.dot(matrix[rows], units[examples].T, out=block)
-    np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+        matrix[rows].dot(units[examples].T, block)
+    if max(scores.max(), -scores.min()) > _LARGEST_SCORE:
+        np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
     for _, examples, block in blocks:
-        np.add.reduce(block, out=sums[examples])
+        _sum_columns(np.exp(block, block), sums[examples])
     log_probabilities = np.log(scores[chosen]) - np.log(sums)
-    if slopes is None:
+    if learn is None:
         return log_probabilities, None
     scores[chosen] -= sums
     scale = (-1 / sums)[:, None]
     scaled_units, unit_slopes = units * scale, np.zeros_like(units)
     for rows, examples, block in blocks:
-        slopes[rows] += np.dot(block, scaled_units[examples])
-        np.dot(block.T, matrix[rows], out=unit_slopes[examples])
-    return log_probabilities, unit_slopes * scale
+        block.T.dot(matrix[rows], unit_slopes[examples])
+        learn(rows, block.dot(scaled_units[examples]))
+    return log_probabilities, np.multiply(unit_slopes, scale, out=unit_slopes)
+
+
+def _sum_columns(block: np.ndarray, out: np.ndarray) -> None:
+    """Adds in the same order as ``block.sum(axis=0)``, which is slow for few columns but one."""
+    if len(out) > 1:
+        np.einsum("ij->j", block, out=out)
+    else:
+        np.add.reduce(block, out=out)

@@ -34,6 +34,21 @@ def test_the_gradient_equals_finite_differences():
     np.testing.assert_allclose(gradient, np.array(differences) / 2e-6, atol=1e-6)
 
 
+def test_a_step_touches_only_the_rows_in_use_and_equals_one_along_the_whole_gradient():
+    weights, windows = random_weights(), (np.array([[7, 2, 2, 0], [0, 7, 5, 2]]), np.array([1, 2]))
+    gradient, stepped, touched = np.zeros_like(weights), weights.copy(), {}
+    NETWORK.log_probabilities(weights, *windows, gradient)
+
+    def step(layer, rows, slopes):
+        matrix = getattr(NETWORK.layers(stepped), layer)
+        touched.setdefault(layer, []).extend(np.arange(len(matrix))[rows])
+        matrix[rows] += slopes
+
+    NETWORK.evaluate(NETWORK.layers(stepped), *windows, step)
+    assert (touched["embeddings"], touched["tokens"]) == ([0, 2, 5, 7], [1, 2])
+    np.testing.assert_array_equal(stepped, weights + gradient)
+
+
 def chain(seed, n_words=200):
     """A made-up language of 30 words, in which each word has two possible successors."""
     draw = random.Random(seed)
