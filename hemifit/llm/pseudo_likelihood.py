@@ -66,8 +66,8 @@ class Subwords:
 
     def windows(self, places: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """The subwords around some places, and those at them."""
-        offsets = np.delete(np.arange(-radius, radius + 1), radius)
-        return self.ids[offsets[:, None] + places].T, self.ids[places]
+        whole = np.column_stack([self.ids.take(places + offset) for offset in range(-radius, radius + 1)])
+        return np.delete(whole, radius, axis=1), whole[:, radius]
 
 
 @dataclass(frozen=True)
@@ -80,12 +80,12 @@ class MaskedModel:
 
     def read(self, column: pa.Array) -> Subwords:
         """Cut texts into subwords."""
-        texts, radius = Texts.of(column), self.network.radius
+        texts, radius, edge_id = Texts.of(column), self.network.radius, self.network.edge_id
         words = texts.words()
         subwords, starts = self.vocabulary.cut(words)
         bounds = np.searchsorted(starts, texts.bounds)
         places = ranges(bounds[:-1] + radius * np.arange(1, len(column) + 1), np.diff(bounds))
-        ids = np.full(len(subwords) + radius * (len(column) + 1), self.network.edge_id)
+        ids = np.full(len(subwords) + radius * (len(column) + 1), edge_id, np.min_scalar_type(edge_id))
         ids[places] = subwords
         return Subwords(ids, places, bounds, np.diff(words.bounds))
 
@@ -191,12 +191,23 @@ def _step(
     weights: Layers, squares: Layers, learning_rate: float, layer: str, rows: slice | np.ndarray, slopes: np.ndarray
 ) -> None:
     """Take an Adagrad step on some rows of a layer. Rows without a gradient would not move, so they need none."""
-    totals = np.square(slopes)
-    totals += getattr(squares, layer)[rows]
-    getattr(squares, layer)[rows] = totals
-    slopes /= np.sqrt(totals, totals)
+    matrix, totals = getattr(weights, layer), getattr(squares, layer)
+    if isinstance(rows, slice):
+        _move(matrix[rows], totals[rows], learning_rate, slopes)
+        return
+    copies = matrix.take(rows, axis=0), totals.take(rows, axis=0)
+    _move(*copies, learning_rate, slopes)
+    # A row is put back several times faster as one item than as a run of numbers.
+    row = f"V{matrix[0].nbytes}"
+    matrix.view(row)[:, 0][rows], totals.view(row)[:, 0][rows] = (copy.view(row)[:, 0] for copy in copies)
+
+
+def _move(weights: np.ndarray, squares: np.ndarray, learning_rate: float, slopes: np.ndarray) -> None:
+    spare = np.square(slopes)
+    squares += spare
+    slopes /= np.sqrt(squares, spare)
     slopes *= learning_rate
-    getattr(weights, layer)[rows] += slopes
+    weights += slopes
 
 
 def _train_locally(
@@ -210,11 +221,11 @@ def _train_locally(
     step = partial(_step, layers, model.network.layers(squares), recipe.learning_rate)
     for batch in batches:
         subwords = model.read(batch["text"])
-        masked = random.permutation(subwords.places)
-        n_examples += len(masked)
-        for start in range(0, len(masked), recipe.batch_size):
-            windows = subwords.windows(masked[start : start + recipe.batch_size], recipe.radius)
-            model.network.evaluate(layers, *windows, step)
+        contexts, targets = subwords.windows(random.permutation(subwords.places), recipe.radius)
+        n_examples += len(targets)
+        for start in range(0, len(targets), recipe.batch_size):
+            part = slice(start, start + recipe.batch_size)
+            model.network.evaluate(layers, contexts[part], targets[part], step)
     if n_examples:
         sums = {"weights": weights * n_examples, "squares": squares * n_examples}
         yield from to_pieces(0, task, [*sums.items(), ("n_examples", np.array([n_examples]))])

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from hemifit.llm.arrays import bounds_of
+from hemifit.llm.arrays import bounds_of, changes
 
 # Bounded units keep scores far below this, and its exponential still fits single precision.
 _LARGEST_SCORE = 60
+# A softmax passes over its scores several times, so classes are taken in runs whose scores stay in a core's cache.
+SCORES_PER_RUN = 2**18
 
 # Takes the name of a layer, some of its rows and their gradient, which it may overwrite.
 Learner = Callable[[str, slice | np.ndarray, np.ndarray], None]
@@ -89,9 +92,9 @@ class WindowNetwork:
 
         Only the rows that the batch uses are handed over, each once and after its last use, so it may be changed.
         """
-        classes = self._class_of[targets]
+        classes = self._class_of.take(targets)
         order = np.argsort(classes, kind="stable")
-        contexts, targets, classes = contexts.take(order, axis=0), targets[order], classes[order].astype(np.int64)
+        contexts, targets, classes = (part.take(order, axis=0).astype(np.intp) for part in (contexts, targets, classes))
         inputs = layers.embeddings.take(contexts, axis=0).reshape(len(targets), -1)
         # One more unit, which tanh always turns into 1, carries the biases of the next layer.
         hidden = np.vstack([layers.hidden, np.zeros_like(layers.hidden[0])])
@@ -101,19 +104,33 @@ class WindowNetwork:
         np.tanh(units, out=units)
 
         everything = np.array([[0, len(layers.classes)], [0, len(targets)]])
-        by_class = np.array([self.class_bounds, bounds_of(np.bincount(classes, minlength=len(layers.classes)))])
-        of_class, below = _softmax(layers.classes, units, classes, everything, learn and partial(learn, "classes"))
-        of_token, token_slopes = _softmax(layers.tokens, units, targets, by_class, learn and partial(learn, "tokens"))
+        total, below = _softmax(layers.classes, units, classes, everything, learn and partial(learn, "classes"))
+        learn_tokens = learn and partial(learn, "tokens")
+        for run, by_class in self._runs(classes):
+            of_token, token_slopes = _softmax(layers.tokens, units[run], targets[run], by_class, learn_tokens)
+            total[run] += of_token
+            if learn:
+                below[run] += token_slopes
         if learn:
-            below += token_slopes
-            below *= np.subtract(1, np.square(units, out=token_slopes), out=token_slopes)
+            squares = np.square(units)
+            below *= np.subtract(1, squares, out=squares)
             below = below[:, :-1]
             learn("embeddings", *self._sums_by_token(contexts.ravel(), below @ layers.hidden[:, :-1]))
             learn("hidden", slice(None), np.column_stack([below.T @ inputs, below.T @ units[:, -1]]))
         in_given_order = np.empty(len(targets))
-        in_given_order[order] = of_class + of_token
+        in_given_order[order] = total
         return in_given_order
 
+    def _runs(self, classes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Cut examples that are sorted by class into runs of whole classes, each with the groups of its softmax."""
+        bounds = np.array([self.class_bounds, classes.searchsorted(np.arange(len(self.class_bounds)))])
+        heights, widths = bounds[:, 1:] - bounds[:, :-1]
+        cuts = np.flatnonzero(changes(bounds_of(heights * widths)[:-1] // SCORES_PER_RUN))
+        for start, stop in pairwise([*cuts.tolist(), len(heights)]):
+            run = slice(bounds[1, start], bounds[1, stop])
+            if run.stop > run.start:
+                yield run, bounds[:, start : stop + 1] - [[0], [run.start]]
+
     def _sums_by_token(self, tokens: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct tokens, and for each the sum of the slopes of its embedding wherever it occurs."""
         is_used, place = np.zeros(self.edge_id + 1, bool), np.empty(self.edge_id + 1, np.intp)
@@ -121,8 +138,10 @@ class WindowNetwork:
         used = np.flatnonzero(is_used)
         place[used] = np.arange(len(used))
         sums = np.zeros((len(used), self.embedding_size), slopes.dtype)
-        cells = np.arange(sums.size).reshape(sums.shape).take(place[tokens], axis=0)
-        np.add.at(sums.ravel(), cells.ravel(), slopes.ravel())
+        # Read as complex numbers, two columns are added at once.
+        totals = sums if self.embedding_size % 2 else sums.view(np.result_type(sums, 1j))
+        cells = np.arange(totals.size).reshape(totals.shape).take(place[tokens], axis=0)
+        np.add.at(totals.ravel(), cells.ravel(), slopes.ravel().view(totals.dtype))
         return used, sums
 
 

@@ -2,12 +2,13 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from hemifit.llm.pseudo_likelihood import Recipe, score_documents, train_model
+from hemifit.llm.pseudo_likelihood import Recipe, _step, score_documents, train_model
 from hemifit.llm.window_network import WindowNetwork
 from tests.llm.brute_force import DOCUMENTS, odd_documents, prose
 
@@ -49,6 +50,47 @@ def test_a_step_touches_only_the_rows_in_use_and_equals_one_along_the_whole_grad
     np.testing.assert_array_equal(stepped, weights + gradient)
 
 
+def test_the_scores_of_all_classes_are_never_held_at_once():
+    network = WindowNetwork(400 * np.arange(33), radius=2, embedding_size=4, hidden_size=4)
+    weights, draw = network.initial_weights(np.ones(network.edge_id), 0), np.random.default_rng(0)
+    contexts, targets = draw.integers(network.edge_id, size=(8192, 4)), draw.integers(network.edge_id, size=8192)
+    tracemalloc.start()
+    try:
+        scores = network.log_probabilities(weights, contexts, targets)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(scores, -math.log(network.edge_id), rtol=1e-5)
+    assert peak < len(targets) * 400 * weights.itemsize / 4
+
+
+@pytest.mark.parametrize("embedding_size", [3, 4])
+def test_a_large_batch_equals_its_examples_one_by_one(embedding_size):
+    network = WindowNetwork(np.array([0, 1, 700, 800, 1500, 2200, 2300]), 2, embedding_size, hidden_size=4)
+    draw = np.random.default_rng(0)
+    weights = draw.normal(size=len(network.initial_weights(np.ones(network.edge_id), 0)))
+    # The third class and the last have no examples.
+    contexts, targets = draw.integers(50, size=(701, 4)), np.append(draw.choice(np.r_[1:700, 800:2200], 700), 0)
+    together, apart = np.zeros((2, len(weights)))
+    scores = network.log_probabilities(weights, contexts, targets, together)
+    singles = [network.log_probabilities(weights, contexts[[at]], targets[[at]], apart) for at in range(len(targets))]
+    np.testing.assert_allclose(scores, np.concatenate(singles))
+    np.testing.assert_allclose(together, apart, atol=1e-9)
+    step = 1e-6 * draw.normal(size=len(weights))
+    above, below = (network.log_probabilities(weights + own, contexts, targets).sum() for own in (step, -step))
+    assert together @ step == pytest.approx((above - below) / 2, rel=1e-5)
+
+
+@pytest.mark.parametrize("rows", [slice(1, 4), np.array([0, 2, 7])], ids=["consecutive", "scattered"])
+def test_a_step_follows_adagrad_on_its_rows_alone(rows):
+    weights, slopes = random_weights(), np.random.default_rng(1).normal(size=(3, 3))
+    squares, gradient = np.ones_like(weights), np.zeros_like(weights)
+    NETWORK.layers(gradient).embeddings[rows] = slopes
+    _step(NETWORK.layers(weights), NETWORK.layers(squares), 0.1, "embeddings", rows, slopes)
+    np.testing.assert_array_equal(squares, 1 + gradient**2)
+    np.testing.assert_array_equal(weights, random_weights() + gradient / np.sqrt(squares) * 0.1)
+
+
 def chain(seed, n_words=200):
     """A made-up language of 30 words, in which each word has two possible successors."""
     draw = random.Random(seed)
